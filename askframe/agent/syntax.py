@@ -1,0 +1,106 @@
+"""Finding statements that are not well formed in their data source's dialect.
+
+The grammar is that of DuckDB, which follows PostgreSQL's. It runs inside the tasks and only parses. Another dialect
+is a few patterns that restate its own clauses in that grammar, and one for the clauses that it lacks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from askframe.agent.screening import REFUSAL_MESSAGES, logged_statements
+from askframe.functions import sql_text
+from askframe.operators.frames import compute_once
+
+
+@dataclass(frozen=True)
+class Dialect:
+    restate: tuple[tuple[str, str], ...] = ()
+    lacks: str | None = None
+
+
+_TOP = (r"\b(SELECT(?: +DISTINCT)?) +TOP(?: +\d+| *\( *\d+ *\))(?: +PERCENT)?(?: +WITH +TIES)?", "$1 ")
+
+DIALECTS = {
+    "postgres": Dialect(lacks="`"),
+    "mysql": Dialect(restate=((r"`[^`]*`", '"name"'), (r"\bLIMIT +(\d+) *, *(\d+)", "LIMIT $2 OFFSET $1")), lacks=r"::|\bILIKE\b"),
+    "tsql": Dialect(
+        restate=(_TOP, (r"\[[^\]]*\]", '"name"'), (r"\b(?:CROSS|OUTER) +APPLY\b", "CROSS JOIN LATERAL")),
+        lacks=r"`|\bLIMIT\b|\bILIKE\b",
+    ),
+    "document": Dialect(
+        restate=(_TOP, (r"\b(SELECT(?: +DISTINCT)?) +VALUE\b", "$1"), (r"\b(FROM|JOIN) +(\w+) +IN +([\w.]+)", "$1 UNNEST($3) AS $2"), (r"\bJOIN\b", "CROSS JOIN")),
+        lacks=r"`|(?<!\.)\b(?:WITH|UNION|INTERSECT|EXCEPT|HAVING)\b",
+    ),
+}
+
+# Literals, quoted names and comments, with the marks that ``_outline`` keeps of them.
+_SPANS = r"""(')(?:[^']++|'')*+'|(")(?:[^"]++|"")*+"|(`)[^`]*+`|(/)\*.*?\*/|--.*"""
+
+
+def with_syntax_error(statements: DataFrame, dialects: Mapping[str, Dialect] = DIALECTS) -> DataFrame:
+    """Add ``error`` to rows with a cleaned ``statement`` and the name of its ``dialect``; null if it is well formed."""
+    outline, dialect = F.col("_outline"), F.col("dialect")
+    reason = sql_text.refusal_reason(F.col("_masked"))
+    plain_faults = [F.when(F.col("_reason") == kind, REFUSAL_MESSAGES[kind]) for kind in ("unclosed", "empty")]
+    restated = []
+    for name, rules in dialects.items():
+        text = outline
+        for pattern, replacement in rules.restate:
+            text = F.regexp_replace(text, f"(?i){pattern}", replacement)
+        restated.append(F.when(dialect == name, text))
+        if rules.lacks:
+            foreign = F.regexp_substr(outline, F.lit(f"(?i){rules.lacks}"))
+            plain_faults.append(F.when(dialect == name, F.concat(F.lit(f"The {name} dialect has no "), foreign)))
+
+    rows = compute_once(statements, "_masked", sql_text.mask("statement"))
+    rows = compute_once(compute_once(rows, "_reason", reason), "_outline", _outline(F.col("statement")))
+    rows = compute_once(rows, "_fault", F.coalesce(*plain_faults))
+    parse_error = _parser()(F.when(F.isnull("_fault"), F.coalesce(*restated)))
+    return rows.select(*statements.columns, F.coalesce("_fault", parse_error).alias("error"))
+
+
+def check_sql_syntax(spark: SparkSession, data_dir: str, dialect_of: Mapping[str, str] | None = None) -> DataFrame:
+    """Whether each logged statement is well formed, with the error to give back to the model if it is not.
+
+    ``dialect_of`` maps domain names to ``DIALECTS``; otherwise document stores speak 'document' and the rest
+    'postgres'. This is about form alone: a well-formed DELETE passes here, and is refused by the screen.
+    """
+    dialect = F.when(F.col("is_document_store"), "document").otherwise("postgres")
+    for domain, name in (dialect_of or {}).items():
+        if name not in DIALECTS:
+            raise ValueError(f"Unknown dialect {name!r}; choose from {sorted(DIALECTS)}")
+        dialect = F.when(F.col("domain_name") == domain, name).otherwise(dialect)
+    checked = with_syntax_error(logged_statements(spark, data_dir, "left").withColumn("dialect", dialect))
+    well_formed = F.isnull("error").alias("well_formed")
+    return checked.select("request_id", "attempt", "domain_name", "dialect", well_formed, "error").distinct()
+
+
+def _outline(statement: Column) -> Column:
+    """The statement without the contents of quotes and comments, which cannot affect its form."""
+    return F.regexp_replace(F.regexp_replace(statement, _SPANS, "$1$1$2$2$3$3$4$4 "), r'//(?= )', "").transform(
+        lambda text: F.replace(text, F.lit('""'), F.lit('"name"'))
+    )
+
+
+def _parser():
+    @F.pandas_udf("string")
+    def parse_error(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import duckdb
+
+        with duckdb.connect(config={"threads": 1, "enable_external_access": False}) as parser:
+            for texts in batches:
+                parser.register("batch", pd.DataFrame({"text": texts.dropna().unique()}))
+                errors = parser.sql(
+                    """SELECT text, verdict ->> 'error_message'
+                       FROM (SELECT text, json_serialize_sql(text::VARCHAR) AS verdict FROM batch)
+                       WHERE (verdict ->> 'error_type') = 'parser'"""
+                ).fetchall()
+                yield texts.map(dict(errors).get)
+
+    return parse_error

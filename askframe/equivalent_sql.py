@@ -1,0 +1,24 @@
+"""Finding the SQL that states a job's result independently of Spark."""
+
+from __future__ import annotations
+
+import inspect
+import re
+from collections.abc import Callable
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parent
+
+
+def equivalent_sql(job: Callable) -> str | None:
+    """The DuckDB query in ``<job name>.sql`` beside the job's module; None if there is no such file.
+
+    A line ``-- include <path>`` stands for that file of the package, so that queries can share common tables.
+    """
+    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return _read(path) if path.exists() else None
+
+
+def _read(path: Path) -> str:
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"(?m)^-- include (\S+)$", lambda line: _read(_PACKAGE / line[1]).rstrip(), text)
