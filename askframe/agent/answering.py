@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askframe.agent.domains import policies
-from askframe.agent.executing import Sandbox, screen_for_spark
+from askframe.agent.domains import policies, with_domain
+from askframe.agent.executing import BUSINESS_TABLES, DOCUMENT_FEED, Sandbox
 from askframe.agent.followups import thread_window, with_history
 from askframe.agent.models import Model, ask_once
 from askframe.agent.offline import OfflineModel
@@ -17,6 +17,7 @@ from askframe.agent.rewriting import rewrite
 from askframe.agent.routing import logged_questions, route
 from askframe.functions.code_text import plotting_code
 from askframe.functions.text import fill_template
+from askframe.operators.aggregates import join_on_group
 from askframe.operators.frames import union_all
 from askframe.sources.scratch import snapshot
 from askframe.sources.tables import read_table
@@ -48,7 +49,7 @@ def answer(
     standalone = rewritten.withColumn("question", F.col("rewritten_question")).select(*routed.columns)
     requests = standalone.unionByName(routed.where(F.isnull("domain_name")))
 
-    written = write_statements(requests, domains, model, warehouse, prompts)
+    written = snapshot(write_statements(requests, domains, model, warehouse, prompts))
     run = _with_results(written.where(F.isnull("error")).drop("error"), domains, sandbox, warehouse)
     succeeded = run.where(F.isnull("error")).drop("error")
     replied = respond(succeeded, model, warehouse, prompts.answer)
@@ -86,26 +87,16 @@ def answer_questions(
     """``answer`` every logged question from the business tables beside the log. The default is the ``OfflineModel``."""
     domains = read_table(spark, data_dir, "agent_domains")
     questions = logged_questions(spark, data_dir, "route_reply", "chart_reply", "answer_reply")
-    sandbox = Sandbox.over_folder(spark, data_dir)
+    sandbox = Sandbox.over_folder(spark, data_dir, [*BUSINESS_TABLES, DOCUMENT_FEED])
     return answer(questions, domains, sandbox, model or OfflineModel(domains), Warehouse(spark, target))
 
 
 def _with_results(accepted: DataFrame, domains: DataFrame, sandbox: Sandbox, warehouse: Warehouse) -> DataFrame:
     """Add each statement's result or ``error``. However many requests share a statement, it runs once."""
-    key = ["domain_name", "statement"]
     statements = accepted.select("domain_name", F.col("statement").alias("written")).distinct()
-    judged = snapshot(screen_for_spark(statements.join(policies(domains), "domain_name"), "written"))
-    allowed = judged.where(F.isnull("error"))
-    results = allowed.join(sandbox.run_all(allowed, warehouse, PREVIEW_ROWS), ["statement", "row_cap"])
-    outcomes = union_all([results, judged.where(F.isnotnull("error"))]).select(
-        "domain_name",
-        F.col("written").alias("statement"),
-        "row_count",
-        "column_names",
-        "preview",
-        F.coalesce("error", "run_error").alias("error"),
-    )
-    return accepted.join(snapshot(outcomes), key)
+    results = sandbox.run_each(with_domain(statements, policies(domains)), "written", warehouse, PREVIEW_ROWS)
+    results = results.selectExpr("domain_name", "written AS statement", "row_count", "column_names", "preview", "error")
+    return join_on_group(accepted, results, ["domain_name", "statement"])
 
 
 def _chart_code(succeeded: DataFrame, model: Model, warehouse: Warehouse, prompts: Prompts) -> DataFrame:

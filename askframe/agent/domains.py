@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askframe.functions.text import fill_template, group_concat, or_empty, strip
-from askframe.sources.tables import read_table
+from askframe.functions.text import fill_template, group_concat, strip
+from askframe.sources.tables import broadcast_if_small, read_table
 
 DEFAULT_ROW_CAP = 10_000
 OUT_OF_SCOPE = "out_of_scope"
@@ -26,7 +26,12 @@ def policies(domains: DataFrame) -> DataFrame:
 
 def with_named_domain(df: DataFrame, reply: str, domains: DataFrame, how: str = "left") -> DataFrame:
     """Join the domain whose name a model's reply is, exactly but for padding. A guess could leak another's data."""
-    return df.join(domains, strip(reply) == F.col("domain_name"), how)
+    return df.join(broadcast_if_small(domains), strip(reply) == F.col("domain_name"), how)
+
+
+def with_domain(routed: DataFrame, per_domain: DataFrame) -> DataFrame:
+    """The rows that have a ``domain_name``, with that domain's columns of ``per_domain``."""
+    return routed.join(broadcast_if_small(per_domain), "domain_name")
 
 
 def domain_menu(domains: DataFrame) -> Column:
@@ -84,7 +89,7 @@ def domain_schema_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "agent_domains").select(
         "domain_name",
         F.coalesce(F.array_size(F.array_compact(tables)), F.lit(0)).alias("table_count"),
-        or_empty(schema_text(tables)).alias("schema_text"),
+        schema_text(tables).alias("schema_text"),
     )
 
 

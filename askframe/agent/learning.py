@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from askframe.agent.domains import OUT_OF_SCOPE, with_named_domain
 from askframe.functions.dates import utc_midnight
-from askframe.functions.text import squeeze, words
+from askframe.functions.text import or_empty, squeeze, words
 from askframe.operators.aggregates import overall
 from askframe.sources.scratch import snapshot
 from askframe.sources.tables import read_table
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class QuestionRouter:
-    """Naive Bayes over the words of a question.
+    """Complement naive Bayes (Rennie et al., 2003) over a question's words, which copes with uneven domains.
 
     Words are hashed, so the model's size is fixed however large the log, and training is one pass of integer counts,
     so reruns agree exactly. ``labels`` lists the commonest first; with fewer than two there is nothing to learn.
@@ -44,7 +44,8 @@ class QuestionRouter:
         if len(labels) < 2:
             return cls(labels or [OUT_OF_SCOPE], None)
         indexed = examples.withColumn("_class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        return cls(labels, NaiveBayes(featuresCol="_features", labelCol="_class", smoothing=0.1).fit(_featurize(indexed)))
+        learner = NaiveBayes(featuresCol="_features", labelCol="_class", modelType="complement", smoothing=0.1)
+        return cls(labels, learner.fit(_featurize(indexed)))
 
     def predict(self, questions: DataFrame) -> DataFrame:
         """Add the ``predicted_label`` of each ``question``."""
@@ -105,7 +106,9 @@ def frequent_questions(spark: SparkSession, data_dir: str, min_share: float = 0.
 
 def _featurize(questions: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="_words", outputCol="_features", numFeatures=_WORD_SLOTS, binary=True)
-    return hashing.transform(questions.withColumn("_words", words("question")))
+    # A question without any word gets the empty one, since that says something about it too.
+    tokens = F.split(F.array_join(words(or_empty("question")), " "), " ")
+    return hashing.transform(questions.withColumn("_words", tokens))
 
 
 def _report_accuracy(draft: Draft, predictions: DataFrame, commonest: str) -> None:

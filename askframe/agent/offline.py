@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askframe.agent.domains import with_domain
 from askframe.agent.followups import spell_out
 from askframe.agent.models import LoggedModel, with_reply
 from askframe.functions.text import fill_template, words
@@ -14,7 +15,7 @@ from askframe.operators.frames import compute_once
 class OfflineModel(LoggedModel):
     """Takes routes and chart code from the log, and does the steps whose logged replies would not fit by rule.
 
-    A follow-up is joined to its topic. The SQL is that of the domain's worked example that shares most words with
+    A follow-up is joined to its topic, or lacking one to its domain. The SQL is that of the domain's worked example that shares most words with
     the question, and on each repair the next best; logged SQL is unvetted and never run. The answer quotes the result.
     """
 
@@ -26,8 +27,13 @@ class OfflineModel(LoggedModel):
         return by_rule[step](calls) if step in by_rule else super().ask(step, calls)
 
     def _rewrite(self, calls: DataFrame) -> DataFrame:
-        spelled_out = spell_out(F.col("question"), F.coalesce("topic", "domain_description", "domain_name"))
-        return with_reply(calls, F.when(F.col("is_followup"), spelled_out).otherwise(F.col("question")))
+        question, subject = F.col("question"), F.coalesce("domain_description", "domain_name")
+        rewritten = (
+            F.when(~F.col("is_followup"), question)
+            .when(F.isnotnull("topic"), spell_out(question, F.col("topic")))
+            .otherwise(fill_template("{subject}: {question}", {"subject": subject}))
+        )
+        return with_reply(calls, rewritten)
 
     def _closest_example(self, calls: DataFrame) -> DataFrame:
         def indexed(example: Column) -> Column:
@@ -39,7 +45,7 @@ class OfflineModel(LoggedModel):
             return F.struct((-shared).alias("distance"), index.alias("index"), example.sql.alias("sql"))
 
         examples = self._domains.select("domain_name", F.transform("examples", indexed).alias("_examples"))
-        rows = compute_once(calls, "_words", words("question")).join(examples, "domain_name")
+        rows = with_domain(compute_once(calls, "_words", words("question")), examples)
         choice = F.try_element_at(F.sort_array(F.transform("_examples", scored)), "attempt")
         return with_reply(compute_once(rows, "_sql", choice["sql"]), F.col("_sql")).select(*calls.columns, "reply", "failure")
 

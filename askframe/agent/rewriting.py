@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askframe.agent.domains import with_named_domain
+from askframe.agent.domains import with_domain, with_named_domain
 from askframe.agent.followups import thread_window, with_history, with_topic
 from askframe.agent.models import Model, ask_once
 from askframe.agent.offline import OfflineModel
@@ -30,7 +30,7 @@ def rewrite(
     The model sees the ``history`` and the domain's description. If it fails or says nothing, the question stays.
     """
     descriptions = domains.select("domain_name", F.col("description").alias("domain_description"))
-    calls = with_topic(routed.where(F.isnotnull("domain_name")), window).join(descriptions, "domain_name")
+    calls = with_domain(with_topic(routed.where(F.isnotnull("domain_name")), window), descriptions)
     answered = ask_once(warehouse, "rewrite_replies", model, "rewrite", calls.withColumn("prompt", fill_template(prompts.rewrite)))
     rewritten = F.coalesce(F.nullif(strip("reply"), F.lit("")), "question")
     return answered.select(*routed.columns, "is_followup", rewritten.alias("rewritten_question"))

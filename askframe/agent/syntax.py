@@ -1,13 +1,15 @@
 """Finding statements that are not well formed in their data source's dialect.
 
-The grammar is that of DuckDB, which follows PostgreSQL's. It runs inside the tasks and only parses. Another dialect
-is a few patterns that restate its own clauses in that grammar, and one for the clauses that it lacks.
+The grammar is that of DuckDB, which follows PostgreSQL's. It is used inside the tasks, and only to parse. A dialect
+is a few patterns that restate its own clauses in that grammar, and one for the clauses that it lacks; so the check
+is close, but the database has the last word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,47 +22,55 @@ from askframe.operators.frames import compute_once
 
 @dataclass(frozen=True)
 class Dialect:
-    restate: tuple[tuple[str, str], ...] = ()
-    lacks: str | None = None
+    lacks: str
+    restate: Mapping[str, str] = field(default_factory=dict)
 
 
-_TOP = (r"\b(SELECT(?: +DISTINCT)?) +TOP(?: +\d+| *\( *\d+ *\))(?: +PERCENT)?(?: +WITH +TIES)?", "$1 ")
+# What every dialect has and the grammar lacks, and the reverse: a query that starts with FROM, a trailing comma.
+_RIGHTS = {r"\A *(?:GRANT [\w ,]+ ON [\w .]+ TO|REVOKE [\w ,]+ ON [\w .]+ FROM) [\pL\w ,;]+\z": "SELECT 1"}
+_LIBERTIES = r"\A *FROM\b|, *FROM\b"
+_LOCKS = {r"\bFOR +(?:UPDATE|SHARE)\b(?: +NOWAIT| +SKIP +LOCKED)?": ""}
+_TOP = {r"\b(SELECT(?: +DISTINCT)?) +TOP(?: +\d+| *\( *\d+ *\))(?: +PERCENT)?(?: +WITH +TIES)?": "$1 "}
 
 DIALECTS = {
-    "postgres": Dialect(lacks="`"),
-    "mysql": Dialect(restate=((r"`[^`]*`", '"name"'), (r"\bLIMIT +(\d+) *, *(\d+)", "LIMIT $2 OFFSET $1")), lacks=r"::|\bILIKE\b"),
+    "postgres": Dialect(lacks="`", restate=_LOCKS),
+    "mysql": Dialect(
+        lacks=r"::|\bILIKE\b",
+        restate={**_LOCKS, "`": '"', r"\bLIMIT +(\d+) *, *(\d+)": "LIMIT $2 OFFSET $1"},
+    ),
     "tsql": Dialect(
-        restate=(_TOP, (r"\[[^\]]*\]", '"name"'), (r"\b(?:CROSS|OUTER) +APPLY\b", "CROSS JOIN LATERAL")),
-        lacks=r"`|\bLIMIT\b|\bILIKE\b",
+        lacks=r"`|\b(?:LIMIT|ILIKE)\b",
+        restate={**_TOP, r"\[[^\[\]]*+\]": '"name"', r"\b(?:CROSS|OUTER) +APPLY\b": "CROSS JOIN LATERAL"},
     ),
     "document": Dialect(
-        restate=(_TOP, (r"\b(SELECT(?: +DISTINCT)?) +VALUE\b", "$1"), (r"\b(FROM|JOIN) +(\w+) +IN +([\w.]+)", "$1 UNNEST($3) AS $2"), (r"\bJOIN\b", "CROSS JOIN")),
         lacks=r"`|(?<!\.)\b(?:WITH|UNION|INTERSECT|EXCEPT|HAVING)\b",
+        restate={
+            **_TOP,
+            r"\b(SELECT(?: +DISTINCT)?) +VALUE\b": "$1",
+            r"\bFROM +(\w+) +IN +([\w.]+)": "FROM UNNEST($2) AS $1",
+            r"\bJOIN +(\w+) +IN +([\w.]+)": "CROSS JOIN UNNEST($2) AS $1",
+        },
     ),
 }
 
-# Literals, quoted names and comments, with the marks that ``_outline`` keeps of them.
-_SPANS = r"""(')(?:[^']++|'')*+'|(")(?:[^"]++|"")*+"|(`)[^`]*+`|(/)\*.*?\*/|--.*"""
-
 
 def with_syntax_error(statements: DataFrame, dialects: Mapping[str, Dialect] = DIALECTS) -> DataFrame:
     """Add ``error`` to rows with a cleaned ``statement`` and the name of its ``dialect``; null if it is well formed."""
     outline, dialect = F.col("_outline"), F.col("dialect")
-    reason = sql_text.refusal_reason(F.col("_masked"))
-    plain_faults = [F.when(F.col("_reason") == kind, REFUSAL_MESSAGES[kind]) for kind in ("unclosed", "empty")]
+    faults = [F.when(F.col("_reason") == kind, REFUSAL_MESSAGES[kind]) for kind in ("unclosed", "empty")]
     restated = []
     for name, rules in dialects.items():
+        foreign = F.get(F.regexp_extract_all(outline, F.lit(f"(?i){rules.lacks}|{_LIBERTIES}"), 0), 0)
+        faults.append(F.when(dialect == name, F.concat(F.lit(f"Not allowed in the {name} dialect: "), foreign)))
         text = outline
-        for pattern, replacement in rules.restate:
+        for pattern, replacement in {**_RIGHTS, **rules.restate}.items():
             text = F.regexp_replace(text, f"(?i){pattern}", replacement)
         restated.append(F.when(dialect == name, text))
-        if rules.lacks:
-            foreign = F.regexp_substr(outline, F.lit(f"(?i){rules.lacks}"))
-            plain_faults.append(F.when(dialect == name, F.concat(F.lit(f"The {name} dialect has no "), foreign)))
 
     rows = compute_once(statements, "_masked", sql_text.mask("statement"))
-    rows = compute_once(compute_once(rows, "_reason", reason), "_outline", _outline(F.col("statement")))
-    rows = compute_once(rows, "_fault", F.coalesce(*plain_faults))
+    rows = compute_once(rows, "_reason", sql_text.refusal_reason(F.col("_masked")))
+    rows = compute_once(rows, "_outline", _outline(F.col("statement")))
+    rows = compute_once(rows, "_fault", F.coalesce(*faults))
     parse_error = _parser()(F.when(F.isnull("_fault"), F.coalesce(*restated)))
     return rows.select(*statements.columns, F.coalesce("_fault", parse_error).alias("error"))
 
@@ -82,25 +92,32 @@ def check_sql_syntax(spark: SparkSession, data_dir: str, dialect_of: Mapping[str
 
 
 def _outline(statement: Column) -> Column:
-    """The statement without the contents of quotes and comments, which cannot affect its form."""
-    return F.regexp_replace(F.regexp_replace(statement, _SPANS, "$1$1$2$2$3$3$4$4 "), r'//(?= )', "").transform(
-        lambda text: F.replace(text, F.lit('""'), F.lit('"name"'))
-    )
+    """The statement without comments and with empty literals, since their contents cannot affect its form."""
+    spans = r"""(')(?:[^']++|'')*+'|("(?:[^"]++|"")*+"|`[^`]*+`)|/\*.*?(?:\*/|\z)|--.*"""
+    return F.regexp_replace(statement, spans, "$1$1$2 ")
 
 
 def _parser():
+    """Defined inside a function so that it travels to the executors by value, and they need not import this package."""
+
     @F.pandas_udf("string")
-    def parse_error(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def parse_errors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         import duckdb
 
+        def parse_error(text: str) -> str | None:
+            # A log repeats a few shapes with different numbers, and a sound shape need be parsed only once.
+            shape = re.sub(r"\d+", "0", text)
+            if shape not in sound_shapes:
+                try:
+                    parser.extract_statements(text)
+                except duckdb.Error as error:
+                    return str(error).partition("\n")[0].removeprefix("Parser Error: ")
+                sound_shapes.add(shape)
+            return None
+
         with duckdb.connect(config={"threads": 1, "enable_external_access": False}) as parser:
             for texts in batches:
-                parser.register("batch", pd.DataFrame({"text": texts.dropna().unique()}))
-                errors = parser.sql(
-                    """SELECT text, verdict ->> 'error_message'
-                       FROM (SELECT text, json_serialize_sql(text::VARCHAR) AS verdict FROM batch)
-                       WHERE (verdict ->> 'error_type') = 'parser'"""
-                ).fetchall()
-                yield texts.map(dict(errors).get)
-
-    return parse_error
+                sound_shapes: set[str] = set()
+                yield texts.map(parse_error, na_action="ignore")
+
+    return parse_errors

@@ -41,6 +41,14 @@ def spark_type(type_name: str) -> str:
     return _SPARK_TYPES[name]
 
 
+def is_known_type(type_name: str) -> bool:
+    try:
+        spark_type(type_name)
+    except ValueError:
+        return False
+    return True
+
+
 def cast_as(value: Column, type_name: str) -> Column:
     """Convert to a type named as in ``spark_type``; a value that doesn't fit becomes null."""
     return value.try_cast(spark_type(type_name))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from askframe.functions.numbers import or_zero, ratio
 from askframe.operators.frames import union_labelled
 from askframe.sources.scratch import snapshot
+from askframe.sources.tables import broadcast_if_small
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:
@@ -23,7 +24,7 @@ def join_on_group(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how:
     Spark cannot split a hot key of a join that directly follows an aggregation on that key, and overestimates
     the aggregate's size. Storing the aggregate first cures both.
     """
-    stored = snapshot(per_group)
+    stored = broadcast_if_small(snapshot(per_group))
     joined = rows.join(stored, [rows[column].eqNullSafe(stored[column]) for column in by], how)
     return joined.drop(*(stored[column] for column in by))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from askframe.functions.dates import date_floor
 from askframe.functions.numbers import money, or_zero, ratio, whole_quotient
 from askframe.operators.aggregates import overall
 from askframe.operators.ranking import top_k
+from askframe.sources.tables import literal_table
 
 # The length of each period of a trend line, in months and days.
 _GRAIN_STEPS = {"day": (0, 1), "week": (0, 7), "month": (1, 0), "quarter": (3, 0), "year": (12, 0)}
@@ -96,14 +98,9 @@ def histogram(df: DataFrame, value: Column, bins: int) -> DataFrame:
         bins = 1
     low, extent = F.lit(least), F.lit(greatest - least)
     below = whole_quotient((F.col("value") - low) * bins, extent) if bins > 1 else F.lit(0)
-    counted = values.groupBy(F.least(below + 1, F.lit(bins)).alias("id")).count()
-
-    def edge(bins_below: Column) -> Column:
-        return ratio(low * bins + extent * bins_below.cast("int"), F.lit(bins))
-
-    return df.sparkSession.range(1, bins + 1, 1, 1).join(counted, "id", "left").select(
-        F.col("id").cast("int").alias("bin_no"),
-        edge(F.col("id") - 1).alias("lower_edge"),
-        edge(F.col("id")).alias("upper_edge"),
-        or_zero("count").alias("row_count"),
+    counted = values.groupBy(F.least(below + 1, F.lit(bins)).alias("bin_no")).count()
+    edges = [float(Fraction(least) + Fraction(greatest - least) * n / max(bins, 1)) for n in range(bins + 1)]
+    all_bins = literal_table(
+        df.sparkSession, zip(range(1, bins + 1), edges, edges[1:]), "bin_no int, lower_edge double, upper_edge double"
     )
+    return all_bins.join(counted, "bin_no", "left").select(*all_bins.columns, or_zero("count").alias("row_count"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askframe.operators.aggregates import join_on_group
+from askframe.operators.frames import aggregate_to_rows
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def count_broken_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
         )
         for name, holds in rules.items()
     ]
-    return df.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return aggregate_to_rows(df, tallies)
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askframe.functions import json_values as J
-from askframe.operators.frames import compute_once, plain_names
+from askframe.operators.frames import aggregate_to_rows, compute_once, plain_names
 
 DOCUMENT = "document"
 UNREADABLE_BODY = "unreadable_body"
@@ -55,7 +55,7 @@ def field_presence(df: DataFrame, text: str, paths: Sequence[str]) -> DataFrame:
                 (present - nulls).alias("value_count"),
             )
         )
-    return objects.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return aggregate_to_rows(objects, tallies)
 
 
 def widen(df: DataFrame, key: str, text: str, max_columns: int = 1000) -> DataFrame:

@@ -29,6 +29,11 @@ def compute_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(costly)))
 
 
+def aggregate_to_rows(df: DataFrame, rows: Iterable[Column]) -> DataFrame:
+    """A small table from one scan of ``df``: each of ``rows`` is a struct of aggregates, and becomes a row."""
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def explode_numbered(df: DataFrame, items: Column | str, number: str, item: str) -> DataFrame:
     """One row per element of an array, with its position from 1. Null and empty arrays give no rows."""
     return df.select("*", F.posexplode(items).alias(number, item)).withColumn(number, F.col(number) + 1)

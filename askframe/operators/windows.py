@@ -14,11 +14,12 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from askframe.functions.numbers import or_zero
 from askframe.session import shuffle_width
 
+# Groups up to this size are not worth splitting. A whole table is, since it would leave all other tasks idle.
 MIN_BLOCK_ROWS = 50_000
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 32
@@ -41,10 +42,8 @@ class SplitWindow:
         parts = [*map(F.col, self._by), *self._order]
         self._place = F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
 
-        cuts = self._sample_cuts(like, min_block_rows or MIN_BLOCK_ROWS)
-        place_type = like.select(self._place).schema[0].dataType
-        cuts_text = "[" + ",".join(cut["_place"] for cut in cuts) + "]"
-        self._cuts = F.sort_array(F.from_json(F.lit(cuts_text), ArrayType(place_type)))
+        cuts = self._sample_cuts(like, min_block_rows or (MIN_BLOCK_ROWS if by else _SAMPLES_PER_BLOCK))
+        self._levels = _search_levels([cut["_place"] for cut in cuts], like.select(self._place).schema[0].dataType)
         self.cut_count = len(cuts)
         self.in_split_group = _is_among(by, {cut[by] for cut in cuts}) if by else F.lit(True)
 
@@ -74,16 +73,15 @@ class SplitWindow:
         sample = like.select(*self._by, self._place.alias("_place")).sample(spacing / block_rows, seed=0)
         number = F.row_number().over(Window.partitionBy(*self._by).orderBy("_place"))
         cuts = sample.withColumn("_number", number).where(F.col("_number") % spacing == 0)
-        return cuts.select(*self._by, F.to_json("_place").alias("_place")).collect()
+        return cuts.orderBy("_place").select(*self._by, F.to_json("_place").alias("_place")).collect()
 
-    def _block(self) -> Column:
-        """The number of cut points before a row, by binary search; 0 throughout a group that has none."""
-        steps = [1 << power for power in reversed(range(max(self.cut_count.bit_length(), 1)))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + step - 1) < self._place, passed + step).otherwise(passed)
-
-        return F.when(self.in_split_group, F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+    def _with_block(self, df: DataFrame) -> DataFrame:
+        """Add the number of cut points before each row, by binary search; 0 throughout a group that has none."""
+        df = df.withColumns({_BLOCK: F.lit(0), "_place": F.when(self.in_split_group, self._place)})
+        for cuts in self._levels:
+            goes_right = F.when(F.col("_place") > F.get(cuts, F.col(_BLOCK)), 1).otherwise(0)
+            df = df.withColumn(_BLOCK, F.col(_BLOCK) * 2 + goes_right)
+        return df.drop("_place")
 
     def _blocks(self) -> WindowSpec:
         return Window.partitionBy(*self._by, _BLOCK)
@@ -91,7 +89,7 @@ class SplitWindow:
     def _apply(self, df: DataFrame, running: Mapping, totals: Mapping, previous: Mapping) -> DataFrame:
         values = {**running, **totals, **{name: value for name, (value, _) in previous.items()}}
         depths = {name: depth for name, (_, depth) in previous.items()}
-        rows = df.withColumns({_BLOCK: self._block(), **values})
+        rows = self._with_block(df).withColumns(values)
 
         ordered = self._blocks().orderBy(*self._order)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -145,6 +143,13 @@ class SplitWindow:
         return carried.toDF(*(f"_carry_{name}" for name in carried.columns))
 
 
+def _search_levels(cuts: list[str], place_type: DataType) -> list[Column]:
+    """Sorted cut points, given as JSON, as the levels of a search tree: the middle one, the two quartiles, and so on."""
+    strides = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+    levels = ["[" + ",".join(cuts[stride - 1 :: 2 * stride]) + "]" for stride in strides]
+    return [F.from_json(F.lit(level), ArrayType(place_type)) for level in levels]
+
+
 def _is_among(column: str, values: set) -> Column:
     listed = F.col(column).isin(list(values - {None})) if values - {None} else F.lit(False)
     return listed | F.col(column).isNull() if None in values else listed

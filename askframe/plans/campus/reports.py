@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askframe.functions.numbers import mean
 from askframe.operators.aggregates import count_children, row_counts
 from askframe.operators.closure import transitive_closure
 from askframe.operators.frames import union_labelled
@@ -66,6 +67,35 @@ def top_grade_students(
     return named.selectExpr("name AS student_name", "title AS course_title", "grade").distinct()
 
 
+def campus_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, its instructors with their mean salary and its students with their mean credits."""
+    campus = _valid_tables(spark, data_dir, ["instructor", "student"])
+    people = union_labelled(campus, "role").where(F.isnotnull("dept_name"))
+    return people.groupBy("dept_name").agg(
+        F.count_if(F.col("role") == "instructor").alias("instructors"),
+        mean("salary").alias("avg_salary"),
+        F.count_if(F.col("role") == "student").alias("students"),
+        mean("tot_cred").alias("avg_credits"),
+    )
+
+
+def student_advisors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student with their advisor and the advisor's department, which are null for those without one."""
+    campus = _valid_tables(spark, data_dir, ["instructor", "student", "advisor"])
+    students = campus["student"].selectExpr("id AS student_id", "name AS student_name")
+    links = campus["advisor"].selectExpr("s_id AS student_id", "i_id AS advisor_id")
+    advisors = campus["instructor"].selectExpr("id AS advisor_id", "name AS advisor_name", "dept_name AS advisor_dept")
+    return students.join(links.join(advisors, "advisor_id"), "student_id", "left")
+
+
+def direct_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each course with each course that it directly requires, both by title."""
+    campus = _valid_tables(spark, data_dir, ["course", "prereq"])
+    titles = campus["course"].select("course_id", "title")
+    named = campus["prereq"].join(titles, "course_id").join(titles.toDF("prereq_id", "prereq_title"), "prereq_id")
+    return named.select("course_id", "title", "prereq_id", "prereq_title")
+
+
 def prerequisite_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every direct and indirect prerequisite of each course. A course that requires itself exposes a loop."""
     return transitive_closure(entries(_files(spark, data_dir, ["prereq"]), "prereq"), "course_id", "prereq_id")

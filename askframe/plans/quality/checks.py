@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.functions.text import or_empty
-from askframe.operators.constraints import ForeignKey, broken_dependency, dangling_keys, duplicate_keys
-from askframe.operators.frames import union_all
+from askframe.operators.constraints import (
+    ForeignKey,
+    broken_dependency,
+    count_broken_rules,
+    dangling_keys,
+    duplicate_keys,
+)
+from askframe.operators.frames import union_all, union_labelled
 from askframe.session import SPARK_ERRORS, describe_error, map_concurrently
 from askframe.sources.tables import literal_table, read_table
 
@@ -24,6 +30,28 @@ EXPECTED_ROWS = {
     "playlists": 18,
 }
 
+# Per table, named conditions that every row should meet.
+ROW_RULES = {
+    "films": {
+        "release year is plausible": "release_year BETWEEN 1901 AND 2155",
+        "rating is known": "rating IN ('G', 'PG', 'PG-13', 'R', 'NC-17')",
+        "rate is not negative": "rental_rate >= 0",
+    },
+    "rentals": {
+        "return follows rental": "return_date >= rental_date",
+        "customer has an email": "customer_email IS NOT NULL",
+    },
+    "reservations": {
+        "booked by check-in": "booking_date_key BETWEEN 19000101 AND check_in_date_key",
+        "check-out follows check-in": "check_out_date_key > check_in_date_key",
+        "total equals its parts": "total_revenue = total_room_revenue + food_bev_revenue + spa_revenue + other_revenue",
+    },
+    "fraud_alerts": {
+        "severity is known": "severity IN ('Low', 'Medium', 'High', 'Critical')",
+        "risk score is a fraction": "risk_score BETWEEN 0 AND 1",
+    },
+}
+
 PRIMARY_KEYS = {
     "bank_transactions": ("transaction_id",),
     "fraud_alerts": ("alert_id",),
@@ -49,7 +77,7 @@ DEPENDENCIES = (
 )
 
 
-def _key_text(columns: Sequence[str]):
+def _key_text(columns: Sequence[str]) -> Column:
     return F.concat_ws("|", *(or_empty(F.col(column).cast("string")) for column in columns))
 
 
@@ -67,6 +95,18 @@ def verify_row_counts(spark: SparkSession, data_dir: str, expected: Mapping[str,
     return literal_table(spark, map_concurrently(spark, verify, expected), schema)
 
 
+def check_row_rules(
+    spark: SparkSession, data_dir: str, rules: Mapping[str, Mapping[str, str]] = ROW_RULES
+) -> DataFrame:
+    """How many rows break each rule, from one scan per table. As with CHECK, a rule that yields null is kept."""
+
+    def check(table: str) -> DataFrame:
+        conditions = {name: F.expr(condition) for name, condition in rules[table].items()}
+        return count_broken_rules(read_table(spark, data_dir, table), conditions)
+
+    return union_labelled({table: check(table) for table in rules})
+
+
 def check_unique_keys(
     spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[str]] = PRIMARY_KEYS
 ) -> DataFrame:

@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askframe.functions.numbers import mean
 from askframe.functions.text import capitalize, full_name, group_concat, sorted_list
+from askframe.operators.ranking import top_k
 from askframe.operators.search import WordIndex
-from askframe.sources.tables import read_table
+from askframe.sources.tables import read_for_parsing, read_table
 from askframe.sources.warehouse import Warehouse
 
+RATINGS = ("G", "PG", "PG-13", "R", "NC-17")
 ACTOR = ("actor_id", "first_name", "last_name")
 
 
@@ -32,7 +35,7 @@ def film_search(
     """
     films = read_table(spark, data_dir, "films")
     index = WordIndex(Warehouse(spark, target), "film_words")
-    index.build(films, "film_id", ["title", "description"])
+    index.build(read_for_parsing(spark, data_dir, "films"), "film_id", ["title", "description"])
     return index.search(searches).join(films, "film_id").select("search", "film_id", "title", "hits")
 
 
@@ -58,6 +61,30 @@ def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = F.transform("actors", lambda actor: full_name(actor.first_name, actor.last_name))
     tidied = F.transform("actors", lambda actor: F.concat(capitalize(actor.first_name), capitalize(actor.last_name)))
     casts = {"actor_names": sorted_list(stored), "actor_names_capitalized": sorted_list(tidied)}
-    films = read_table(spark, data_dir, "films").where(F.size("actors") > 0).withColumns(casts)
+    films = read_for_parsing(spark, data_dir, "films").where(F.size("actors") > 0).withColumns(casts)
     listed = films.withColumn("category", F.explode(F.array_distinct("categories"))).where(F.isnotnull("category"))
     return listed.select("film_id", "category", "title", F.col("rental_rate").alias("price"), "rating", *casts)
+
+
+def busiest_actors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The actors who appear in the most films."""
+    actors = _roles(read_table(spark, data_dir, "films")).groupBy(*ACTOR).agg(F.count("*").alias("film_count"))
+    return top_k(actors, [F.desc("film_count"), *ACTOR], k)
+
+
+def longest_films(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The films with the longest running time, also given in hours."""
+    hours = F.round(F.col("length_minutes").cast("decimal(10,0)") / 60, 2).cast("decimal(10,2)").alias("hours")
+    timed = read_table(spark, data_dir, "films").where(F.isnotnull("length_minutes"))
+    return top_k(timed.select("film_id", "title", "length_minutes", hours), [F.desc("length_minutes"), "film_id"], k)
+
+
+def terms_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films, mean rental period and mean rate per age rating. ``strictness`` orders the ratings that are known."""
+    by_rating = read_table(spark, data_dir, "films").groupBy("rating")
+    return by_rating.agg(
+        F.nullifzero(F.array_position(F.lit(list(RATINGS)), F.col("rating"))).cast("int").alias("strictness"),
+        F.count("*").alias("film_count"),
+        mean("rental_duration").alias("avg_rental_days"),
+        mean("rental_rate").alias("avg_rental_rate"),
+    )

@@ -8,17 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askframe.functions.dates import in_range, in_year, period_bounds
-from askframe.functions.numbers import cents, money, ratio, total
+from askframe.functions.dates import date_shift, in_range, in_year, period_bounds, strftime, units_elapsed
+from askframe.functions.numbers import cents, money, or_zero, ratio, total
 from askframe.operators import charts
-from askframe.operators.aggregates import set_operation_counts
+from askframe.operators.aggregates import set_operation_counts, share_of_total
 from askframe.operators.frames import union_labelled
 from askframe.operators.ranking import top_k
 from askframe.operators.windows import nulls_last, number_rows
-from askframe.sources.tables import read_table
+from askframe.sources.scratch import snapshot
+from askframe.sources.tables import broadcast_if_small, read_table
 
+REPORT_DAY = date(2001, 7, 15)
 DELIVERED = "F"
 PENDING = "P"
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 REGIONS = ("AFRICA", "AMERICA", "ASIA", "EUROPE", "MIDDLE EAST")
 
 
@@ -40,8 +43,8 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _places(spark: SparkSession, data_dir: str, regions: str = "left") -> DataFrame:
     """``nation_id``, ``nation`` and ``region``; ``regions`` is the kind of join from nations to regions."""
     nations, all_regions = read_table(spark, data_dir, "nation"), read_table(spark, data_dir, "region")
-    places = nations.join(all_regions, F.col("n_regionkey") == F.col("r_regionkey"), regions)
-    return places.selectExpr("n_nationkey AS nation_id", "n_name AS nation", "r_name AS region")
+    places = nations.join(broadcast_if_small(all_regions), F.col("n_regionkey") == F.col("r_regionkey"), regions)
+    return broadcast_if_small(places.selectExpr("n_nationkey AS nation_id", "n_name AS nation", "r_name AS region"))
 
 
 def _delivered_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +89,7 @@ def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_status.agg(F.count("*").alias("order_count"), total("amount").alias("total_amount"))
 
 
-def orders_by_period(spark: SparkSession, data_dir: str, as_of: date = date(2001, 7, 15)) -> DataFrame:
+def orders_by_period(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Orders of last month, this month, the past seven days and this year, as seen from ``as_of``."""
     periods, ordered_at = period_bounds(as_of), F.col("ordered_at")
     recent = _orders(spark, data_dir).where(in_range(ordered_at, min(start for start, _ in periods.values())))
@@ -113,6 +116,42 @@ def buyer_sets(spark: SparkSession, data_dir: str, years: tuple[int, int] = (199
     return set_operation_counts(_orders(spark, data_dir), ["customer_id"], *sides)
 
 
+def lapsed_customers(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, months: int = 12
+) -> DataFrame:
+    """Customers without an order in the last ``months`` before ``as_of``, or since, including those who never had one."""
+    by_customer = _orders(spark, data_dir).groupBy("customer_id")
+    history = by_customer.agg(F.count("*").alias("order_count"), F.to_date(F.max("ordered_at")).alias("last_order"))
+    last_order, today = F.col("last_order"), F.lit(as_of)
+    customers = _customers(spark, data_dir).join(history, "customer_id", "left")
+    return customers.where(last_order.isNull() | (last_order < date_shift(today, "month", -months))).select(
+        "customer_id",
+        "customer_name",
+        or_zero("order_count").alias("order_count"),
+        last_order,
+        units_elapsed("day", last_order, today).alias("idle_days"),
+    )
+
+
+def sales_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, orders and sales in any status per nation, with its percentage of all sales that have a nation."""
+    by_customer = _orders(spark, data_dir).groupBy("customer_id")
+    buyers = by_customer.agg(F.count("*").alias("orders"), F.sum("amount").alias("spent"))
+    located = buyers.join(_customers(spark, data_dir), "customer_id").join(_places(spark, data_dir), "nation_id")
+    nations = located.groupBy("nation").agg(
+        F.count("*").alias("buyers"), F.sum("orders").alias("order_count"), total("spent").alias("sales")
+    )
+    return share_of_total(snapshot(nations), "sales", "sales_pct")
+
+
+def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cross table of the number of orders, with a row per month and a column per day of the week."""
+    day = F.col("day")
+    daily = _orders(spark, data_dir).groupBy(F.to_date("ordered_at").alias("day")).count().where(day.isNotNull())
+    labelled = daily.select(strftime(day, "%Y-%m").alias("month"), F.lower(strftime(day, "%A")).alias("name"), "count")
+    return labelled.groupBy("month").pivot("name", list(WEEKDAYS)).sum("count").fillna(0)
+
+
 def partner_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and suppliers in one list, each with its nation and region."""
     suppliers = read_table(spark, data_dir, "supplier").select("s_suppkey", "s_name", "s_nationkey")

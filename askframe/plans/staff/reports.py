@@ -54,6 +54,14 @@ def top_performers(spark: SparkSession, data_dir: str, year: int = REPORT_DAY.ye
     return top_k(reviews.where(in_year(F.col("review_date"), year)), best_first, k)
 
 
+def unreviewed_employees(spark: SparkSession, data_dir: str, year: int = REPORT_DAY.year) -> DataFrame:
+    """Active employees who have had no review in a year, with the date of their latest one if there is any."""
+    dates = F.col("reviews.review_date")
+    was_reviewed = F.exists(dates, lambda day: in_year(day, year)).eqNullSafe(True)
+    waiting = _employees(spark, data_dir).where(F.col("is_active") & ~was_reviewed)
+    return waiting.select("employee_id", "employee_name", "department", F.array_max(dates).alias("latest_review"))
+
+
 def pending_time_off(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leave request that awaits a decision, numbered by start date; undated ones come last."""
     requests = explode_numbered(_employees(spark, data_dir), "time_off", "request_no", "request")

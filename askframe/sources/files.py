@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self.location = str(location).rstrip("/")
         self._system = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,7 +35,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._streams.toString(stream, "UTF-8")
         finally:
             stream.close()
 

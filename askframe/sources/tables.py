@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ SUFFIX = ".parquet"
 # Below this many bytes per core, a table has too few row groups to give every core a task.
 SPREAD_BELOW_BYTES_PER_SLOT = 8 << 20
 
+MAX_LOOKUP_BYTES = 1 << 20
+_MAX_LOOKUP_FILES = 32
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}{SUFFIX}"
@@ -49,6 +53,15 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return table
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if the files behind it prove it tiny; else leave the join to Spark."""
+    files = lookup.inputFiles()
+    is_small = 0 < len(files) <= _MAX_LOOKUP_FILES and (
+        sum(Folder(lookup.sparkSession, unquote(file)).size() for file in files) <= MAX_LOOKUP_BYTES
+    )
+    return F.broadcast(lookup) if is_small else lookup
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or counts as a DataFrame, built without starting a Python worker."""
     row_type = StructType.fromDDL(schema)

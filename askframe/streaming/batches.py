@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from askframe.session import task_slots
 from askframe.sources.schemas import TABLE_SCHEMAS
-from askframe.sources.tables import table_path
+from askframe.sources.tables import literal_table, table_path
 from askframe.sources.warehouse import Draft, Warehouse
 
 BATCH_BYTES_PER_SLOT = 512 << 20
@@ -45,15 +45,22 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace) ->
 def apply_batches(
     arrivals: DataFrame, warehouse: Warehouse, name: str, step: Callable[[Draft, DataFrame], None], pace: Pace
 ) -> None:
-    """Publish one warehouse version per micro-batch. Progress is kept under ``name`` in the warehouse's folder."""
+    """Publish one warehouse version per micro-batch. Progress is kept under ``name`` in the warehouse's folder.
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    If nothing has ever arrived, one empty batch creates the tables.
+    """
+    progress = f"last_batch_of_{name}"
+
+    def apply(batch: DataFrame, batch_id: int | None) -> None:
         with Warehouse(batch.sparkSession, warehouse.root).publish() as draft:
             step(draft, batch)
+            draft.notes[progress] = batch_id
 
     writer = arrivals.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
+    if progress not in warehouse.version().notes:
+        apply(literal_table(warehouse.spark, [], arrivals.schema.toDDL()), None)
 
 
 def stored_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

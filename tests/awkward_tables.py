@@ -230,7 +230,7 @@ class _Maker(random.Random):
                 "reference_id": self.pick(None, "", "R", "R"),
                 "description": self.choice(notes),
             }
-            for key in range(700)
+            for key in range(1500)
         ]
         return self.with_copies(rows)
 
@@ -304,14 +304,14 @@ class _Maker(random.Random):
             departments = ["Computing", "Computing", "Geology", "Art"]
             term = {"course_id": courses, "sec_id": ["1"], "semester": ["Fall", "Fall", "fall"], "year": [2025, 2025, 1701]}
             return self.document(
-                instructor=listed(1, id=people, name=["Ada"], dept_name=departments, salary=[29000, 29000.5, 70000]),
-                student=listed(1, id=people, name=["Bo", "Cy"], tot_cred=[0, 0, 119, 120, -1]),
+                instructor=listed(2, id=people, name=["Ada"], dept_name=departments, salary=[29000, 29000.5, 70000]),
+                student=listed(2, id=people, name=["Bo", "Cy"], tot_cred=[0, 0, 119, 120, -1]),
                 advisor=listed(3, s_id=people, i_id=people),
-                course=listed(1, course_id=courses, title=["T", "U"], dept_name=departments, credits=[0, 3, 4]),
+                course=listed(2, course_id=courses, title=["T", "U"], dept_name=departments, credits=[0, 3, 4]),
                 prereq=listed(2, course_id=courses, prereq_id=courses),
                 section=listed(4, building=["Hall"], room_number=["1"], **term),
-                teaches=listed(4, id=people, **term),
-                takes=listed(14, id=people, grade=["A", "A-", "a"], **term),
+                teaches=listed(10, id=people, **term),
+                takes=listed(40, id=people, grade=["A", "A-", "a"], **term),
             )
 
         kinds = {"stock": stock, "campus": campus, "Stock": stock}

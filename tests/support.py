@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -41,6 +43,12 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((df.select(*columns) if columns else df).toArrow())
 
 
+def plan_of(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def write_table(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table, part: str = "part-0") -> None:
     """Add a file to a table of a data folder. Columns that a row leaves out are null."""
     if not isinstance(rows, pa.Table):
