@@ -8,5 +8,3 @@
 * ``agent``: routing questions, screening and running model-written SQL.
 * ``streaming``: the incremental forms of the loads and the screen.
 """
-
-__version__ = "0.1.0"

@@ -101,5 +101,6 @@ def _with_results(accepted: DataFrame, domains: DataFrame, sandbox: Sandbox, war
 
 def _chart_code(succeeded: DataFrame, model: Model, warehouse: Warehouse, prompts: Prompts) -> DataFrame:
     wanted = succeeded.where(F.col("question").rlike(_ASKS_FOR_CHART) & (F.col("row_count") > 0))
-    replies = ask_once(warehouse, "chart_replies", model, "chart", wanted.withColumn("prompt", fill_template(prompts.chart)))
+    calls = wanted.withColumn("prompt", fill_template(prompts.chart))
+    replies = ask_once(warehouse, "chart_replies", model, "chart", calls)
     return replies.select("request_id", plotting_code(F.col("reply"))["code"].alias("chart_code"))

@@ -10,7 +10,8 @@ WITH
     GROUP BY domain_name
 )
 SELECT request_id, domain_name, question,
-       concat(strftime(day, '%Y-%m-%d (%A, %B %d, %Y), year %Y, Q'), quarter(day), ', week ', week(day)) AS date_context,
+       concat(strftime(day, '%Y-%m-%d (%A, %B %d, %Y), year %Y, Q'), quarter(day), ', week ', week(day))
+           AS date_context,
        schema_text, coalesce(examples_text, '') AS examples_text
 FROM (SELECT *, asked_at AT TIME ZONE 'UTC' AS day FROM routed_requests)
 JOIN schema_texts USING (domain_name)

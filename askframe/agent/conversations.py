@@ -53,7 +53,8 @@ def followup_context(
 
 def number_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each thread's messages, and its exchanges: one begins at each user message, and 0 is what came before."""
-    messages = read_table(spark, data_dir, "conversations")
+    # Here the text only tells messages apart, so its digest is shuffled in its place.
+    messages = read_table(spark, data_dir, "conversations").withColumn("text", F.unhex(F.sha2("text", 256)))
     counters = {"message_no": F.lit(1), "exchange_no": _is_question().cast("int")}
     numbered = SplitWindow(messages, "conv_id", THREAD_ORDER).apply(messages.distinct(), running=counters)
     return numbered.select("conv_id", F.col("message_no").cast("int"), "turn", "role", F.col("exchange_no").cast("int"))

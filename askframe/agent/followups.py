@@ -50,7 +50,8 @@ def is_followup(question: Column) -> Column:
 
 def spell_out(followup: Column, topic: Column) -> Column:
     """A follow-up joined to its topic as one question. A period in the follow-up replaces the topic's own."""
-    addition = F.regexp_replace(squeeze(followup), rf"(?i)\A(?:(?:{_REPEAT}|{_LINK})\b\W*+)++| (?:{_BACK_POINTER})\b", "")
+    fillers = rf"(?i)\A(?:(?:{_REPEAT}|{_LINK})\b\W*+)++| (?:{_BACK_POINTER})\b"
+    addition = F.regexp_replace(squeeze(followup), fillers, "")
     subject = F.when(followup.rlike(_PERIOD), F.regexp_replace(topic, _PERIOD, "")).otherwise(topic)
     subject = F.rtrim(F.regexp_replace(squeeze(subject), r"(?i)\bplease\W*\z", ""), F.lit(" ,.?!"))
     return F.concat_ws(", ", subject, F.nullif(addition, F.lit("")))

@@ -15,8 +15,9 @@ from askframe.operators.frames import compute_once
 class OfflineModel(LoggedModel):
     """Takes routes and chart code from the log, and does the steps whose logged replies would not fit by rule.
 
-    A follow-up is joined to its topic, or lacking one to its domain. The SQL is that of the domain's worked example that shares most words with
-    the question, and on each repair the next best; logged SQL is unvetted and never run. The answer quotes the result.
+    A follow-up is joined to its topic, or lacking one to its domain. The SQL is that of the domain's worked example
+    that shares most words with the question, and on each repair the next best; logged SQL is unvetted and never run.
+    The answer quotes the result.
     """
 
     def __init__(self, domains: DataFrame):
@@ -47,7 +48,8 @@ class OfflineModel(LoggedModel):
         examples = self._domains.select("domain_name", F.transform("examples", indexed).alias("_examples"))
         rows = with_domain(compute_once(calls, "_words", words("question")), examples)
         choice = F.try_element_at(F.sort_array(F.transform("_examples", scored)), "attempt")
-        return with_reply(compute_once(rows, "_sql", choice["sql"]), F.col("_sql")).select(*calls.columns, "reply", "failure")
+        answered = with_reply(compute_once(rows, "_sql", choice["sql"]), F.col("_sql"))
+        return answered.select(*calls.columns, "reply", "failure")
 
     def _quote_result(self, calls: DataFrame) -> DataFrame:
         first_row = F.substring_index("preview", "\n", 1)

@@ -31,7 +31,8 @@ def rewrite(
     """
     descriptions = domains.select("domain_name", F.col("description").alias("domain_description"))
     calls = with_domain(with_topic(routed.where(F.isnotnull("domain_name")), window), descriptions)
-    answered = ask_once(warehouse, "rewrite_replies", model, "rewrite", calls.withColumn("prompt", fill_template(prompts.rewrite)))
+    calls = calls.withColumn("prompt", fill_template(prompts.rewrite))
+    answered = ask_once(warehouse, "rewrite_replies", model, "rewrite", calls)
     rewritten = F.coalesce(F.nullif(strip("reply"), F.lit("")), "question")
     return answered.select(*routed.columns, "is_followup", rewritten.alias("rewritten_question"))
 
@@ -43,6 +44,7 @@ def rewrite_followups(
     domains = read_table(spark, data_dir, "agent_domains")
     window = thread_window(read_table(spark, data_dir, "agent_requests"))
     requests = with_history(logged_questions(spark, data_dir, "route_reply", "answer_reply"), window)
-    routed = with_named_domain(requests, "route_reply", domains.select("domain_name")).drop("route_reply", "answer_reply")
+    routed = with_named_domain(requests, "route_reply", domains.select("domain_name"))
+    routed = routed.drop("route_reply", "answer_reply")
     rewritten = rewrite(routed, window, domains, model or OfflineModel(domains), Warehouse(spark, target))
     return rewritten.select("request_id", "thread_id", "domain_name", "question", "is_followup", "rewritten_question")

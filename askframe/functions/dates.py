@@ -105,7 +105,9 @@ def date_key(day: Column) -> Column:
 
 def date_from_key(key: Column) -> Column:
     """The date that an integer yyyymmdd stands for; null if there is none."""
-    return parse_date(F.regexp_replace(key.cast("string"), r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"))
+    year, month, day = (key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(key.between(1000_01_01, 9999_12_31), midnight.cast("date"))
 
 
 def date_floor(day: Column, unit: str) -> Column:

@@ -14,6 +14,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Any run of white space but a single plain space, which is by far the commonest and needs no replacing.
+_UNTIDY_SPACE = r"\p{IsWhite_Space}(?:\p{IsWhite_Space}++|(?<! ))"
 _WORD = r"[\p{L}\p{Nd}]+"
 
 
@@ -24,7 +26,7 @@ def strip(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Turn each run of Unicode white space into one space, and leave none at the ends."""
-    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
+    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
 
 
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:

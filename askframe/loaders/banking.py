@@ -16,8 +16,15 @@ from askframe.sources.warehouse import PROBLEM, Draft, Warehouse, rejects_of
 # The tables, each with the amount whose sum serves as its control total.
 CONTROL_COLUMNS = {"bank_accounts": "current_balance", "bank_transactions": "amount", "fraud_alerts": None}
 
-OPTIONAL_COLUMNS = frozenset(
-    {"currency", "credit_limit", "interest_rate", "merchant_name", "merchant_category", "reference_id", "description", "notes"}
+OPTIONAL_COLUMNS = (
+    "currency",
+    "credit_limit",
+    "interest_rate",
+    "merchant_name",
+    "merchant_category",
+    "reference_id",
+    "description",
+    "notes",
 )
 
 _RECONCILIATION = """
@@ -30,8 +37,9 @@ def load_bank_tables(spark: SparkSession, data_dir: str, target: str | None = No
 
     If a staged row is neither loaded nor rejected, the load fails and publishes nothing.
     """
+    sources = {name: read_table(spark, data_dir, name) for name in CONTROL_COLUMNS}
     with Warehouse(spark, target).publish() as draft:
-        lines = map_concurrently(spark, lambda name: _reload(draft, name, read_table(spark, data_dir, name)), CONTROL_COLUMNS)
+        lines = map_concurrently(spark, lambda name: _reload(draft, name, sources[name]), sources)
         return draft.replace("bank_load_report", literal_table(spark, lines, _RECONCILIATION))
 
 

@@ -54,7 +54,8 @@ def _dimension(bookings: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _totals_per_hotel(star: Version) -> DataFrame:
-    facts = star.read(FACT).join(star.read("dim_room_type"), "room_type_key").join(star.read("dim_channel"), "channel_key")
+    facts = star.read(FACT).join(star.read("dim_room_type"), "room_type_key")
+    facts = facts.join(star.read("dim_channel"), "channel_key")
     per_guest = facts.groupBy("hotel_key", "guest_key").agg(
         F.count("*").alias("fact_rows"), F.sum("nights_stayed").alias("nights"), F.sum("total_revenue").alias("revenue")
     )

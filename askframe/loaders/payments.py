@@ -16,14 +16,19 @@ from askframe.sources.warehouse import PROBLEM, Warehouse
 
 
 def partition_payments(
-    spark: SparkSession, data_dir: str, target: str | None = None, first_month: date = date(2025, 1, 1), months: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_month: date = date(2025, 1, 1),
+    months: int = 12,
 ) -> DataFrame:
     """Replace ``payments`` and return it. A filter on ``pay_month`` (UTC) opens only that month's folder.
 
     Incomplete payments, and those outside the declared months, are set aside so that no stray folder appears.
     """
     declared = in_range(F.col("payment_date"), *(utc_midnight(month_start(first_month, n)) for n in (0, months)))
-    problem = F.coalesce(missing_columns(["payment_id", "amount", "payment_date"]), F.when(~declared, "month not declared"))
+    incomplete = missing_columns(["payment_id", "amount", "payment_date"])
+    problem = F.coalesce(incomplete, F.when(~declared, "month not declared"))
     payments = payments_of(read_table(spark, data_dir, "rentals")).select(
         "rental_id",
         "payment_no",

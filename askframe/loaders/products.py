@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from askframe.plans.products.model import latest_writes, product_writes
 from askframe.sources.layout import folder_name, merge_into
-from askframe.sources.scratch import snapshot
+from askframe.sources.scratch import brief_snapshot
 from askframe.sources.tables import read_for_parsing
 from askframe.sources.warehouse import PROBLEM, Draft, Warehouse, rejects_of
 
@@ -24,15 +24,11 @@ def merge_product_feed(draft: Draft, feed: DataFrame) -> None:
     The highest ``feed_seq`` wins whenever it arrives, so loads may overlap, repeat and come in any order. The
     numbers written and failed are logged and kept in the version's notes as ``last_product_load``.
     """
-    writes = snapshot(product_writes(feed))
-    accepted = writes.where(F.isnull(PROBLEM)).drop(PROBLEM).withColumn("category_folder", folder_name("category"))
-    merge_into(draft, PRODUCTS, accepted, "id", latest_writes, partition_by=["category_folder"])
-
-    rejects = rejects_of(PRODUCTS)
-    refused = writes.where(F.isnotnull(PROBLEM)).select("feed_seq", "body", PROBLEM)
-    draft.append(rejects, refused.join(draft.read(rejects), "feed_seq", "left_anti") if rejects in draft else refused)
-
-    counts = writes.agg(F.count_if(F.isnull(PROBLEM)).alias("written"), F.count(PROBLEM).alias("failed")).first()
+    with brief_snapshot(product_writes(feed)) as writes:
+        accepted = writes.where(F.isnull(PROBLEM)).drop(PROBLEM).withColumn("category_folder", folder_name("category"))
+        merge_into(draft, PRODUCTS, accepted, "id", latest_writes, partition_by=["category_folder"])
+        _keep_rejects(draft, writes.where(F.isnotnull(PROBLEM)).select("feed_seq", "body", PROBLEM))
+        counts = writes.agg(F.count_if(F.isnull(PROBLEM)).alias("written"), F.count(PROBLEM).alias("failed")).first()
     draft.notes["last_product_load"] = counts.asDict()
     log.info("Wrote %d product documents; %d failed", *counts)
 
@@ -53,3 +49,8 @@ def upsert_products(spark: SparkSession, data_dir: str, target: str | None = Non
         F.array_size("tags").alias("tag_count"),
         F.array_size("variants").alias("variant_count"),
     )
+
+
+def _keep_rejects(draft: Draft, refused: DataFrame) -> None:
+    table = rejects_of(PRODUCTS)
+    draft.append(table, refused.join(draft.read(table), "feed_seq", "left_anti") if table in draft else refused)

@@ -31,6 +31,7 @@ def load_sales_files(spark: SparkSession, source: str, target: str | None = None
             return draft.append_checked(table, rows.withColumn(PROBLEM, problem), evidence=[RAW_TEXT])
 
         customers, orders = map_concurrently(spark, load, SALES_SCHEMAS)
-        breakdowns = counts_by(customers, "region", "customers in region"), counts_by(orders, "status", "orders with status")
-        write_load_report(draft, "sales", SALES_SCHEMAS, *breakdowns)
+        per_region = counts_by(customers, "region", "customers in region")
+        per_status = counts_by(orders, "status", "orders with status")
+        write_load_report(draft, "sales", SALES_SCHEMAS, per_region, per_status)
     return orders.join(customers, "customer_id", "left").select(*orders.columns, "region")

@@ -9,7 +9,6 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askframe.operators.aggregates import join_on_group
 from askframe.operators.frames import aggregate_to_rows
 
 
@@ -66,11 +65,11 @@ def count_broken_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that are repeated or partly null, with their ``row_count`` and ``distinct_rows``.
 
-    The keys are found from the key columns alone, and only their rows are then compared whole.
+    Grouping by whole rows first spreads a key with many versions, and merges plain copies before they are shuffled.
     """
-    offending = df.groupBy(*key).count().where((F.col("count") > 1) | any_null(key)).select(*key)
-    versions = join_on_group(df, offending, key, "left_semi").groupBy(*df.columns).agg(F.count("*").alias("_n"))
-    return versions.groupBy(*key).agg(F.sum("_n").alias("row_count"), F.count("*").alias("distinct_rows"))
+    versions = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    keys = versions.groupBy(*key).agg(F.sum("_n").alias("row_count"), F.count("*").alias("distinct_rows"))
+    return keys.where((F.col("row_count") > 1) | any_null(key))
 
 
 def dangling_keys(child: DataFrame, parent: DataFrame, link: ForeignKey) -> DataFrame:

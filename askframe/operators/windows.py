@@ -20,7 +20,7 @@ from askframe.functions.numbers import or_zero
 from askframe.session import shuffle_width
 
 # Groups up to this size are not worth splitting. A whole table is, since it would leave all other tasks idle.
-MIN_BLOCK_ROWS = 50_000
+MIN_BLOCK_ROWS = 20_000
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 32
 _BLOCK = "_block"
@@ -144,7 +144,7 @@ class SplitWindow:
 
 
 def _search_levels(cuts: list[str], place_type: DataType) -> list[Column]:
-    """Sorted cut points, given as JSON, as the levels of a search tree: the middle one, the two quartiles, and so on."""
+    """Sorted cut points, given as JSON, as the levels of a search tree: the median, the quartiles, and so on."""
     strides = [1 << power for power in reversed(range(len(cuts).bit_length()))]
     levels = ["[" + ",".join(cuts[stride - 1 :: 2 * stride]) + "]" for stride in strides]
     return [F.from_json(F.lit(level), ArrayType(place_type)) for level in levels]

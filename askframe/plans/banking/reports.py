@@ -66,8 +66,9 @@ def recent_alerts(
     is_recent = F.col("alert_timestamp") >= F.lit(utc_midnight(as_of - timedelta(days=days)))
     alerts = read_table(spark, data_dir, "fraud_alerts").where(is_recent & F.col("severity").isin(*severities))
     alerts = snapshot(alerts.distinct())
-    flagged = read_table(spark, data_dir, "bank_transactions").join(alerts, "transaction_id", "left_semi")
-    flagged = flagged.select("transaction_id", "account_id", "amount", "merchant_name").distinct()
+    transactions = read_table(spark, data_dir, "bank_transactions").dropDuplicates(["transaction_id"])
+    # When the alerts are few, Spark moves this join ahead of the shuffle that drops the copies.
+    flagged = transactions.join(alerts, "transaction_id", "left_semi").drop("status")
     holders = read_table(spark, data_dir, "bank_accounts").select("account_id", full_name().alias("customer_name"))
     return alerts.join(flagged.join(holders, "account_id"), "transaction_id").select(
         "alert_id",
@@ -185,7 +186,7 @@ def merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def everyday_purchases() -> Column:
-    """A saved search: mid-sized invoice, card and market payments that have a reference and are not cash."""
+    """A saved search: mid-sized invoice, card and market payments that are traceable and not cash."""
     description = F.col("description")
     return (
         F.col("status").isin("Completed", "Pending")

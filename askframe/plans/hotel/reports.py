@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askframe.functions.dates import date_from_key
+from askframe.functions.dates import date_from_key, month_start
 from askframe.functions.numbers import mean, money, rounded_percentage, total
 from askframe.operators import charts
 from askframe.operators.calendar import calendar_covering
@@ -86,20 +87,20 @@ def date_dimension(
     """Rebuild ``dim_date`` so that it covers, without gaps, every real date that a booking refers to."""
     key = F.col("date_key")
     keys = read_table(spark, data_dir, "reservations").select(F.explode(F.array(*DATE_KEYS)).alias("date_key"))
-    keys = keys.where(key.between(*PLAUSIBLE_DATE_KEYS)).groupBy(key).count().where(F.col("count") > 0)
-    return Warehouse(spark, target).replace("dim_date", calendar_covering(keys, date_from_key(key), weekend, holidays))
+    calendar = calendar_covering(keys.where(key.between(*PLAUSIBLE_DATE_KEYS)), date_from_key(key), weekend, holidays)
+    return Warehouse(spark, target).replace("dim_date", calendar)
 
 
 def chart_bar(
     spark: SparkSession, data_dir: str, year: int = 2025, quarters: Sequence[int] = (1, 2), k: int = 10
 ) -> DataFrame:
     """Revenue of the leading hotels, side by side for some quarters of a year, by check-in date."""
-    series = {
-        f"Q{quarter}": F.col("check_in_date_key").between(
-            year * 10_000 + (3 * quarter - 2) * 100 + 1,
-            year * 10_000 + 3 * quarter * 100 + (30 if quarter in (2, 3) else 31),
-        )
-        for quarter in quarters
-    }
+
+    def checks_in_during(quarter: int) -> Column:
+        first = date(year, 3 * quarter - 2, 1)
+        last = month_start(first, 3) - timedelta(days=1)
+        return F.col("check_in_date_key").between(int(f"{first:%Y%m%d}"), int(f"{last:%Y%m%d}"))
+
+    series = {f"Q{quarter}": checks_in_during(quarter) for quarter in quarters}
     bars = charts.grouped_bars(_stays(spark, data_dir), "hotel_key", "hotel_name", "total_revenue", series, k)
     return bars.withColumn("revenue", money(F.col("total_revenue"))).drop("total_revenue")

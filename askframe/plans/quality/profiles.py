@@ -48,4 +48,8 @@ def sample_rows(
     spark: SparkSession, data_dir: str, columns: Mapping[str, Sequence[str]] = SAMPLED_COLUMNS
 ) -> DataFrame:
     """A header and three rows per table as short tab-separated lines, to show a model what the data looks like."""
-    return _per_table(spark, data_dir, columns, lambda name, table: profiling.sample_lines(table.select(*columns[name])))
+
+    def sample(name: str, table: DataFrame) -> DataFrame:
+        return profiling.sample_lines(table.select(*columns[name]))
+
+    return _per_table(spark, data_dir, columns, sample)

@@ -1,6 +1,7 @@
 WITH names AS (
     SELECT film_id, a.first_name || ' ' || a.last_name AS stored,
-           upper(a.first_name[1]) || lower(a.first_name[2:]) || upper(a.last_name[1]) || lower(a.last_name[2:]) AS tidied
+           upper(a.first_name[1]) || lower(a.first_name[2:])
+               || upper(a.last_name[1]) || lower(a.last_name[2:]) AS tidied
     FROM (SELECT film_id, unnest(actors) AS a FROM films)
 ), casts AS (
     SELECT film_id, string_agg(stored, ', ' ORDER BY stored) AS actor_names,

@@ -30,7 +30,8 @@ def discount_old_films(
 ) -> DataFrame:
     """Lower the rate of older films and stamp them as changed. Returns the price list of the new version."""
     new_rate = {"rental_rate": F.round(F.col("rental_rate") * F.lit(factor), 2)}
-    films = update_where(read_table(spark, data_dir, "films"), F.col("release_year") < before_year, new_rate, changed_at)
+    is_old = F.col("release_year") < before_year
+    films = update_where(read_table(spark, data_dir, "films"), is_old, new_rate, changed_at)
     stored = Warehouse(spark, target).replace("films", films)
     return stored.select("film_id", "title", "release_year", "rental_rate", "last_update")
 

@@ -116,7 +116,8 @@ def rewards_report(
     )
     contact = ["customer_id", "customer_name", "customer_email"]
     spellings = rentals.groupBy(*contact).agg(F.max("rental_id").alias("last_used"))
-    return first_per_group(spellings, ["customer_id"], [F.desc("last_used")]).select(*contact).join(rewarded, "customer_id")
+    contacts = first_per_group(spellings, ["customer_id"], [F.desc("last_used")]).select(*contact)
+    return contacts.join(rewarded, "customer_id")
 
 
 def overdue_rentals(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, k: int = 20) -> DataFrame:

@@ -16,7 +16,7 @@ from askframe.operators.frames import union_labelled
 from askframe.operators.ranking import top_k
 from askframe.operators.windows import nulls_last, number_rows
 from askframe.sources.scratch import snapshot
-from askframe.sources.tables import broadcast_if_small, read_table
+from askframe.sources.tables import broadcast_if_small, is_small, read_table
 
 REPORT_DAY = date(2001, 7, 15)
 DELIVERED = "F"
@@ -119,7 +119,7 @@ def buyer_sets(spark: SparkSession, data_dir: str, years: tuple[int, int] = (199
 def lapsed_customers(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, months: int = 12
 ) -> DataFrame:
-    """Customers without an order in the last ``months`` before ``as_of``, or since, including those who never had one."""
+    """Customers who have not ordered since ``months`` before ``as_of``, including those who never did."""
     by_customer = _orders(spark, data_dir).groupBy("customer_id")
     history = by_customer.agg(F.count("*").alias("order_count"), F.to_date(F.max("ordered_at")).alias("last_order"))
     last_order, today = F.col("last_order"), F.lit(as_of)
@@ -175,22 +175,24 @@ def revenue_by_part_type(spark: SparkSession, data_dir: str, regions: Sequence[s
     """
     lines = read_table(spark, data_dir, "lineitem").withColumn("quantity", cents("l_quantity", 12))
     parts = read_table(spark, data_dir, "part").withColumn("price", cents("p_retailprice", 12))
-    suppliers = read_table(spark, data_dir, "supplier").join(
-        _places(spark, data_dir), F.col("s_nationkey") == F.col("nation_id")
-    )
-    sold = (
-        lines.join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"), "left")
-        .groupBy(F.col("l_partkey").alias("p_partkey"), "region")
-        .agg(F.sum("quantity").alias("quantity"))
-    )
+    if is_small(parts):
+        parts = F.broadcast(parts)
+    else:
+        lines = lines.groupBy("l_partkey", "l_suppkey").agg(F.sum("quantity").alias("quantity"))
     revenue = F.col("revenue")
-    priced = sold.join(parts, "p_partkey").withColumn("revenue", F.col("price") * F.col("quantity"))
+    per_supplier = (
+        lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
+        .groupBy(F.col("p_type").alias("part_type"), F.col("l_suppkey").alias("s_suppkey"))
+        .agg(F.sum(F.col("price") * F.col("quantity")).alias("revenue"))
+        .where(revenue.isNotNull())
+    )
+    suppliers = read_table(spark, data_dir, "supplier").withColumnRenamed("s_nationkey", "nation_id")
+    located = per_supplier.join(suppliers.join(_places(spark, data_dir), "nation_id"), "s_suppkey", "left")
     per_region = [
         total(F.when(F.col("region") == region, revenue)).alias(region.lower().replace(" ", "_"))
         for region in regions
     ]
-    by_type = priced.where(revenue.isNotNull()).groupBy(F.col("p_type").alias("part_type"))
-    return by_type.agg(total(revenue).alias("revenue"), *per_region)
+    return located.groupBy("part_type").agg(total(revenue).alias("revenue"), *per_region)
 
 
 def chart_line(spark: SparkSession, data_dir: str, grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:

@@ -68,7 +68,14 @@ def pending_time_off(spark: SparkSession, data_dir: str) -> DataFrame:
     pending = requests.select("employee_id", "request_no", "employee_name", "request.*")
     pending = pending.where(F.col("status") == "Pending")
     return number_rows(pending, [*nulls_last("start_date"), "employee_id", "request_no"]).select(
-        "employee_id", "request_no", "position", "employee_name", "leave_type", "start_date", "end_date", "days_requested"
+        "employee_id",
+        "request_no",
+        "position",
+        "employee_name",
+        "leave_type",
+        "start_date",
+        "end_date",
+        "days_requested",
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,9 +52,22 @@ class Folder:
         if self.exists(name) or not self._system.rename(unfinished, self._path(name)):
             raise FileExistsError(f"{self.location}/{name}")
 
-    def create_temporary(self, prefix: str) -> str:
+    def create_until_exit(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(name))
+        name = self._create_unique(prefix)
         self._system.deleteOnExit(self._path(name))
         return f"{self.location}/{name}"
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that is removed when the ``with`` block ends."""
+        name = self._create_unique(prefix)
+        try:
+            yield f"{self.location}/{name}"
+        finally:
+            self._system.delete(self._path(name), True)
+
+    def _create_unique(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(name))
+        return name

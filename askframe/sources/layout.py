@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askframe.sources.warehouse import Draft
+from askframe.sources.warehouse import Draft, Warehouse
 
 BUCKET = "bucket"
 ROWS_PER_BUCKET = 2_000_000
@@ -35,6 +35,13 @@ def gather(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] =
     return gathered.sortWithinPartitions(*partition_by, *sort_by) if sort_by else gathered
 
 
+def compact(warehouse: Warehouse, table: str) -> DataFrame:
+    """Rewrite a table that has grown by many small appends as few, large files. Its rows stay the same."""
+    with warehouse.publish() as draft:
+        partition_by = draft.partitioning(table)
+        return draft.replace(table, gather(draft.read(table), partition_by), partition_by)
+
+
 def write_clustered(
     df: DataFrame, name: str, path: str, key: str, buckets: int, sort_by: Sequence[str] = ()
 ) -> DataFrame:

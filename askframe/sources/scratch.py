@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import functools
-import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if spark.sparkContext.master.startswith("local"):
         return "file://" + tempfile.gettempdir()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
 @functools.cache
 def _session_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).create_temporary("askframe")
+    return Folder(spark, parent).create_until_exit("askframe")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -40,7 +41,16 @@ def snapshot(df: DataFrame) -> DataFrame:
     Besides cutting lineage, this gives the planner the true size. A join against a snapshot is therefore a
     broadcast only when the snapshot is small, and otherwise a shuffle whose hot keys Spark can split.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "snapshot")
+    return _stored(df, scratch_path(df.sparkSession, "snapshot"))
+
+
+@contextmanager
+def brief_snapshot(df: DataFrame) -> Iterator[DataFrame]:
+    """A ``snapshot`` that ends with its ``with`` block, for steps that a long-lived stream repeats."""
+    with Folder(df.sparkSession, shared_folder(df.sparkSession)).temporary("askframe") as folder:
+        yield _stored(df, f"{folder}/snapshot")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,7 +19,7 @@ SUFFIX = ".parquet"
 # Below this many bytes per core, a table has too few row groups to give every core a task.
 SPREAD_BELOW_BYTES_PER_SLOT = 8 << 20
 
-MAX_LOOKUP_BYTES = 1 << 20
+MAX_LOOKUP_BYTES = 4 << 20
 _MAX_LOOKUP_FILES = 32
 
 
@@ -53,13 +53,17 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return table
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if the files behind it prove it tiny; else leave the join to Spark."""
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the files behind a lookup table prove it small enough to send to every executor."""
     files = lookup.inputFiles()
-    is_small = 0 < len(files) <= _MAX_LOOKUP_FILES and (
-        sum(Folder(lookup.sparkSession, unquote(file)).size() for file in files) <= MAX_LOOKUP_BYTES
-    )
-    return F.broadcast(lookup) if is_small else lookup
+    if not 0 < len(files) <= _MAX_LOOKUP_FILES:
+        return False
+    return sum(Folder(lookup.sparkSession, unquote(file)).size() for file in files) <= MAX_LOOKUP_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if it ``is_small``; otherwise the join shuffles, and Spark splits hot keys."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -13,6 +13,7 @@ rules. One job at a time may publish to a warehouse.
 
 from __future__ import annotations
 
+import functools
 import json
 import uuid
 from collections.abc import Iterator, Sequence
@@ -57,14 +58,21 @@ class Version:
             raise KeyError(f"No table {table!r} in {self._folder.location}")
         return self._scan(self._tables[table])
 
+    def partitioning(self, table: str) -> list[str]:
+        return self._tables[table]["partition_by"]
+
     def _scan(self, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         base = f"{self._folder.location}/{entry['base']}"
+        paths = [f"{base}/{folder}" for folder in entry["folders"]]
         reader = self.spark.read.schema(schema)
-        if entry["partition_by"] and entry["folders"]:
-            reader = reader.option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in entry["folders"]))
-        return rows.select(*schema.names) if entry["partition_by"] else rows
+        if not (entry["partition_by"] and paths):
+            return reader.parquet(*paths)
+        # A checked write lies one folder deeper than a plain one, and one scan can take only one depth.
+        depths = sorted({path.count("/") for path in paths})
+        reader = reader.option("basePath", base)
+        scans = [reader.parquet(*(path for path in paths if path.count("/") == depth)) for depth in depths]
+        return functools.reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))
 
 
 class Draft(Version):

@@ -59,7 +59,8 @@ def stream_alert_matches(
 ) -> DataFrame:
     """Pair each arriving alert with its transaction, whichever comes first, and return all ``alert_matches``."""
     alerts = read_arrivals(spark, data_dir, "fraud_alerts", pace).select(F.struct("*").alias("alert"))
-    transactions = read_arrivals(spark, data_dir, "bank_transactions", pace).select("transaction_id", "account_id", "amount")
+    transactions = read_arrivals(spark, data_dir, "bank_transactions", pace)
+    transactions = transactions.select("transaction_id", "account_id", "amount")
 
     def step(draft: Draft, batch: DataFrame) -> None:
         match_alerts(
@@ -88,6 +89,6 @@ def match_alerts(draft: Draft, alerts: DataFrame, transactions: DataFrame, accou
         unmatched = unmatched.unionByName(earlier[WAITING_ALERTS])
 
     matches = unmatched.join(known, "transaction_id").join(accounts, "account_id", "left")
-    shown = ["alert_id", "alert_timestamp", "severity", "status", "transaction_id", "account_id", "amount", "customer_id"]
-    draft.append(ALERT_MATCHES, matches.select(*shown))
+    of_alert = ["alert_id", "alert_timestamp", "severity", "status"]
+    draft.append(ALERT_MATCHES, matches.select(*of_alert, "transaction_id", "account_id", "amount", "customer_id"))
     draft.replace(WAITING_ALERTS, unmatched.join(known, "transaction_id", "left_anti"))

@@ -100,7 +100,15 @@ class _Maker(random.Random):
         ]
 
     def orders(self):
-        days = [(1999, 1, 1), (1999, 12, 31, 23, 59), (2000, 1, 1), (2001, 6, 1), (2001, 7, 1), (2001, 7, 8), (2002, 1, 1)]
+        days = [
+            (1999, 1, 1),
+            (1999, 12, 31, 23, 59),
+            (2000, 1, 1),
+            (2001, 6, 1),
+            (2001, 7, 1),
+            (2001, 7, 8),
+            (2002, 1, 1),
+        ]
         prices = (None, 0.0, 1.005, 2.675, -3.125, 100.0, 99999999.995, 5e15, 1e16, float("nan"), float("inf"))
         return [
             {
@@ -154,7 +162,11 @@ class _Maker(random.Random):
             return {"table_name": self.text(), "description": self.text(), "column_list": self.some(column)}
 
         def example():
-            return {"question": self.text(), "sql_query": self.pick(None, "SELECT 1 AS one", "{x}"), "answer": self.text()}
+            return {
+                "question": self.text(),
+                "sql_query": self.pick(None, "SELECT 1 AS one", "{x}"),
+                "answer": self.text(),
+            }
 
         kinds = {"bank": "relational", "docs": "document", "": "relational", "none": None, "Bank": "relational"}
         return [
@@ -172,15 +184,21 @@ class _Maker(random.Random):
 
     def agent_requests(self):
         def reply():
-            opening = self.pick([], ["SELECT"], ["SELECT"], ["```sql", "SELECT"], ["```", "```"], ["SELECT", "TOP", "8"])
+            opening = self.pick(
+                [], ["SELECT"], ["SELECT"], ["```sql", "SELECT"], ["```", "```"], ["SELECT", "TOP", "8"]
+            )
             pieces = opening + self.choices(SQL_PIECES, k=self.randrange(5)) + self.pick([], [], ["```"], ["```"] * 2)
             return "".join(self.choice(SPACES) + piece for piece in pieces) + self.choice(SPACES)
 
         def chart():
-            return "".join(self.choices(["```", "```python\n", "```\n", "\r\n", "import ", "plt", "x"], k=self.randrange(6)))
+            return "".join(
+                self.choices(["```", "```python\n", "```\n", "\r\n", "import ", "plt", "x"], k=self.randrange(6))
+            )
 
         def answer():
-            return self.body(self.document(response=self.mostly('say "é"\n', ""), confidence=self.mostly(0, 1, 0.5, 1.01, -0.1)))
+            return self.body(
+                self.document(response=self.mostly('say "é"\n', ""), confidence=self.mostly(0, 1, 0.5, 1.01, -0.1))
+            )
 
         rows = [
             {
@@ -209,20 +227,39 @@ class _Maker(random.Random):
                 "account_status": self.pick("Active", "Active", "Active", "active", None),
                 "opened_date": self.pick(None, date(2025, 12, 6), date(1999, 5, 31)),
                 "current_balance": self.money(None, "0", "-0.50", "1234.56", "1234.56", "-9999999999999999.99"),
-                "interest_rate": self.pick(None, 0.0, 0.04, 0.0125, 0.01249951, -0.0205, 12.5, float("nan"), float("inf")),
+                "interest_rate": self.pick(
+                    None, 0.0, 0.04, 0.0125, 0.01249951, -0.0205, 12.5, float("nan"), float("inf")
+                ),
             }
             for key in range(40)
         ]
 
     def bank_transactions(self):
-        notes = ['a,"b"', "back\\slash\\", "cr\r\nlf", "\r", "\n", " pad ", "", None, "NULL", "n/a", '""', "#x", "Card", "an INVOICE"]
+        notes = [
+            'a,"b"',
+            "back\\slash\\",
+            "cr\r\nlf",
+            "\r",
+            "\n",
+            " pad ",
+            "",
+            None,
+            "NULL",
+            "n/a",
+            '""',
+            "#x",
+            "Card",
+            "an INVOICE",
+        ]
         rows = [
             {
                 "transaction_id": f"T{key}",
                 "account_id": self.pick("A1", "A1", "A2", "ghost", None, f"A{self.randrange(40)}"),
                 "transaction_timestamp": None if self.random() < 0.1 else self.instant(),
                 "transaction_date": None if self.random() < 0.1 else self.instant().date(),
-                "transaction_type": self.pick("Deposit", "Deposit", "deposit", "Other", "Fee", "", "a/b", "Payment", None),
+                "transaction_type": self.pick(
+                    "Deposit", "Deposit", "deposit", "Other", "Fee", "", "a/b", "Payment", None
+                ),
                 "amount": self.money(None, "0", "-10", "-10", "-500", "-500", "-9.99", "12.34", "9999999999999999.99"),
                 "merchant_name": self.pick(None, "", "Café", "CAFÉ", "Cafe", "Café ", "Big Market", "Big Market"),
                 "channel": self.pick("ATM", "POS", "POS", "Online", None),
@@ -273,7 +310,9 @@ class _Maker(random.Random):
 
     def json_bundles(self):
         def listed(most: int, **choices):
-            entries = [self.document(**{name: self.mostly(*good) for name, good in choices.items()}) for _ in range(most)]
+            entries = [
+                self.document(**{name: self.mostly(*good) for name, good in choices.items()}) for _ in range(most)
+            ]
             return self.mostly(entries[: self.randrange(most + 1)] + self.pick([], [], [], [None], [3]))
 
         def stock():
@@ -302,7 +341,12 @@ class _Maker(random.Random):
         def campus():
             people, courses = ["001", "01", "1", "2", "3", "4"], ["a", "b", "c", "d", "e", "A"]
             departments = ["Computing", "Computing", "Geology", "Art"]
-            term = {"course_id": courses, "sec_id": ["1"], "semester": ["Fall", "Fall", "fall"], "year": [2025, 2025, 1701]}
+            term = {
+                "course_id": courses,
+                "sec_id": ["1"],
+                "semester": ["Fall", "Fall", "fall"],
+                "year": [2025, 2025, 1701],
+            }
             return self.document(
                 instructor=listed(2, id=people, name=["Ada"], dept_name=departments, salary=[29000, 29000.5, 70000]),
                 student=listed(2, id=people, name=["Bo", "Cy"], tot_cred=[0, 0, 119, 120, -1]),
@@ -322,10 +366,16 @@ class _Maker(random.Random):
 
     def employees(self):
         def day():
-            return self.pick(None, date(2025, 1, 1), date(2024, 12, 15), date(2024, 12, 16), date(2020, 2, 29), date(2027, 3, 1))
+            return self.pick(
+                None, date(2025, 1, 1), date(2024, 12, 15), date(2024, 12, 16), date(2020, 2, 29), date(2027, 3, 1)
+            )
 
         def review():
-            return {"review_date": day(), "rating": self.pick(None, 0, 5, 5, 6), "comments": self.pick(None, "😀" * 500, "x" * 501)}
+            return {
+                "review_date": day(),
+                "rating": self.pick(None, 0, 5, 5, 6),
+                "comments": self.pick(None, "😀" * 500, "x" * 501),
+            }
 
         def leave():
             return {
@@ -356,16 +406,31 @@ class _Maker(random.Random):
 
     def reservations(self):
         def day_key():
-            return self.pick(20250101, 20250331, 20250399, 20250401, 20250630, 20250631, 20241230, 0, -1, 2025011, 18991231)
+            return self.pick(
+                20250101, 20250331, 20250399, 20250401, 20250630, 20250631, 20241230, 0, -1, 2025011, 18991231
+            )
 
-        amounts = ("total_revenue", "total_room_revenue", "food_bev_revenue", "spa_revenue", "other_revenue", "room_rate")
+        amounts = (
+            "total_revenue",
+            "total_room_revenue",
+            "food_bev_revenue",
+            "spa_revenue",
+            "other_revenue",
+            "room_rate",
+        )
         rows = [
             {
                 "reservation_key": self.randrange(20),
                 **{name: day_key() for name in ("check_in_date_key", "check_out_date_key", "booking_date_key")},
                 **{name: self.money("0", "10.01", "10.01", "-5", "99999999.99") for name in amounts},
-                **{name: self.pick("a", "B", "é") for name in ("hotel_name", "hotel_city", "guest_name", "room_type_name")},
-                **{name: self.randrange(2) for name in ("star_rating", "room_type_key", "channel_key", "adults", "children")},
+                **{
+                    name: self.pick("a", "B", "é")
+                    for name in ("hotel_name", "hotel_city", "guest_name", "room_type_name")
+                },
+                **{
+                    name: self.randrange(2)
+                    for name in ("star_rating", "room_type_key", "channel_key", "adults", "children")
+                },
                 **{name: "same" for name in ("loyalty_tier", "channel_name", "channel_type")},
                 "hotel_key": self.randrange(14),
                 "guest_key": self.randrange(8),
@@ -379,7 +444,11 @@ class _Maker(random.Random):
 
     def films(self):
         def actor():
-            return {"actor_id": self.pick(None, 1, 1, 2), "first_name": self.pick(None, "ÉVA-LI", ""), "last_name": self.pick("DE LA", None, "o")}
+            return {
+                "actor_id": self.pick(None, 1, 1, 2),
+                "first_name": self.pick(None, "ÉVA-LI", ""),
+                "last_name": self.pick("DE LA", None, "o"),
+            }
 
         words = ["Secret", "HARBOR", "harbors", "night-ferry", "CAFÉ", "cafe", "café's", "night_", "ferry2", ""]
         return [

@@ -72,7 +72,9 @@ def shop(tmp_path) -> Path:
 def log_questions(folder: Path, questions: list, **fields) -> None:
     rows = [{"question": entry} if isinstance(entry, str) else entry for entry in questions]
     times = (START + timedelta(minutes=n) for n in itertools.count())
-    stamped = [{"request_id": n, "thread_id": "t", "asked_at": next(times), **fields, **row} for n, row in enumerate(rows)]
+    stamped = [
+        {"request_id": n, "thread_id": "t", "asked_at": next(times), **fields, **row} for n, row in enumerate(rows)
+    ]
     write_table(folder, "agent_requests", stamped)
 
 
@@ -99,7 +101,9 @@ def test_only_refused_statements_are_asked_for_again_with_their_error(spark, sho
         (3, None, "out_of_scope", 0, None, None),
     ]
     error = "These functions are banned: pg_sleep"
-    assert all("- films: What is for rent\n- goods: What is for sale" in prompt for prompt in switchboard.prompts("route"))
+    assert all(
+        "- films: What is for rent\n- goods: What is for sale" in prompt for prompt in switchboard.prompts("route")
+    )
     assert sorted(error in prompt for prompt in switchboard.prompts("sql")) == [False] * 3 + [True] * 4
     assert rows_of(warehouse.read("statements"), "request_id") == [(0,), (1,)]
     assert rows_of(warehouse.read("statements_rejected"), "request_id", "problem") == [(2, error), (3, "out_of_scope")]
@@ -122,7 +126,9 @@ def test_a_second_run_resumes_at_the_attempt_that_failed(spark, shop, switchboar
 def test_no_more_calls_than_allowed_are_under_way(spark, switchboard, warehouse):
     requests = spark.range(24).toDF("request_id")
     slow = switchboard.model(lambda step, prompt: time.sleep(0.1) or '{"response": "ok"}', max_concurrent_calls=3)
-    assert rows_of(respond(requests, slow, warehouse, "{request_id}").drop("request_id").distinct()) == [("ok", 1.0, None)]
+    assert rows_of(
+        respond(requests, slow, warehouse, "{request_id}").drop("request_id").distinct()
+    ) == [("ok", 1.0, None)]
     changes = sorted(change for *_, start, end in switchboard.calls() for change in ((start, 1), (end, -1)))
     assert len(changes) == 48 and max(itertools.accumulate(step for _, step in changes)) <= 3
 
@@ -229,7 +235,11 @@ def test_results_are_typed_and_capped_outermost(spark, shop):
     assert sandbox.select("SELECT 1 FROM (SELECT * FROM films LIMIT 2) UNION ALL SELECT 2 FROM films", 3).count() == 3
     assert sandbox.select("SELECT * FROM films LIMIT 1", 3).count() == 1
     assert not spark.catalog.tableExists("films")
-    for statement in ("DROP VIEW films", f"SELECT * FROM parquet.`{shop}/films.parquet`", "SELECT upper(title) FROM films"):
+    for statement in (
+        "DROP VIEW films",
+        f"SELECT * FROM parquet.`{shop}/films.parquet`",
+        "SELECT upper(title) FROM films",
+    ):
         with pytest.raises(StatementRefused):
             sandbox.select(statement, blocked_functions=["upper"])
 
@@ -261,13 +271,21 @@ def test_the_sample_examples_give_the_row_counts_of_another_engine(spark):
     assert {line.outcome for line in report} == {"ok", "failed", "refused"}
     for line in (line for line in report if line.outcome == "ok"):
         domain = domains[line.domain_name]
-        expected = run_sql(domain["examples"][line.example_no - 1]["sql_query"].strip("`").removeprefix("sql"), data_dir)
+        expected = run_sql(
+            domain["examples"][line.example_no - 1]["sql_query"].strip("`").removeprefix("sql"), data_dir
+        )
         assert line.row_count == min(expected.num_rows, domain["max_rows"] or 10_000)
         assert line.column_names == expected.column_names
 
 
 def test_document_queries_run_on_the_current_products(spark, shop):
-    lamp = {"id": "lamp", "category": "home", "price": 5, "tags": ["sale"], "variants": [{"color": "red"}, {"color": "tan"}]}
+    lamp = {
+        "id": "lamp",
+        "category": "home",
+        "price": 5,
+        "tags": ["sale"],
+        "variants": [{"color": "red"}, {"color": "tan"}],
+    }
     writes = [{**lamp, "price": 99}, lamp, {"id": "rug", "category": "home", "price": 7, "brand": None}]
     write_table(shop, "product_feed", [{"feed_seq": n, "body": json.dumps(write)} for n, write in enumerate(writes)])
     sandbox = Sandbox.over_folder(spark, str(shop), ["product_feed"])
@@ -291,18 +309,28 @@ def test_form_is_judged_by_dialect(spark):
         "SELECT [a b] FROM t": {"tsql"},
         "SELECT VALUE v.sku FROM c JOIN v IN c.variants": {"document"},
         "SELECT a FROM t UNION SELECT b FROM u": {"postgres", "mysql", "tsql"},
-        **dict.fromkeys(["SELECT a, FROM t", "SELECT (a FROM t", "SELECT a FROM t WHERE", "SELECT 'a", "Sorry.", ""], set()),
+        **dict.fromkeys(
+            ["SELECT a, FROM t", "SELECT (a FROM t", "SELECT a FROM t WHERE", "SELECT 'a", "Sorry.", ""], set()
+        ),
     }
-    cases = frame(spark, itertools.product(well_formed_in, ["postgres", "mysql", "tsql", "document"]), "statement string, dialect string")
+    cases = frame(
+        spark,
+        itertools.product(well_formed_in, ["postgres", "mysql", "tsql", "document"]),
+        "statement string, dialect string",
+    )
     verdicts = with_syntax_error(cases).collect()
-    assert {s: {v.dialect for v in verdicts if v.statement == s and not v.error} for s in well_formed_in} == well_formed_in
+    assert {
+        s: {v.dialect for v in verdicts if v.statement == s and not v.error} for s in well_formed_in
+    } == well_formed_in
 
 
 def test_logged_statements_are_checked_in_their_domains_dialect(spark, shop):
     log_questions(shop, ["q"], route_reply="films", sql_replies=["SELECT TOP 5 a FROM t;", "SELECT a FROM t LIMIT 5"])
     errors = rows_of(check_sql_syntax(spark, str(shop)), "attempt", "error")
     assert errors == [(1, 'syntax error at or near "5"'), (2, None)]
-    assert rows_of(check_sql_syntax(spark, str(shop), {"films": "tsql"}), "attempt", "well_formed") == [(1, True), (2, False)]
+    assert rows_of(
+        check_sql_syntax(spark, str(shop), {"films": "tsql"}), "attempt", "well_formed"
+    ) == [(1, True), (2, False)]
 
 
 def test_the_router_beats_the_commonest_label_on_later_requests(spark, tmp_path, warehouse):
@@ -312,7 +340,8 @@ def test_the_router_beats_the_commonest_label_on_later_requests(spark, tmp_path,
     assert accuracy["router"] == predictions.where("label = predicted_label").count() / predictions.count()
 
     blinded: pa.Table = run_sql(
-        "SELECT * REPLACE (if(asked_at < '2025-10-01', route_reply, NULL) AS route_reply) FROM agent_requests ORDER BY question",
+        "SELECT * REPLACE (if(asked_at < '2025-10-01', route_reply, NULL) AS route_reply) "
+        "FROM agent_requests ORDER BY question",
         sample_dir("sf0.01"),
     )
     write_table(tmp_path, "agent_requests", blinded)

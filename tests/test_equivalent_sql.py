@@ -1,22 +1,13 @@
 """Every job that has equivalent SQL returns the same rows: on sample data, on awkward data, and on none."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import askframe
-from askframe.equivalent_sql import equivalent_sql
+from askframe.jobs import all_jobs, equivalent_sql
 from tests.support import assert_same_rows, run_sql, sample_dir
 
-JOBS = [
-    job
-    for module in pkgutil.walk_packages(askframe.__path__, "askframe.")
-    for _, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-    if job.__module__ == module.name and "data_dir" in inspect.signature(job).parameters and equivalent_sql(job)
-]
+JOBS = [job for job in all_jobs().values() if equivalent_sql(job)]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +16,11 @@ def outcomes(request, spark, awkward_dir, empty_dir):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     elsewhere.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings = {"sample": (spark, sample_dir("sf0.01")), "awkward": (elsewhere, awkward_dir), "empty": (spark, empty_dir)}
+    settings = {
+        "sample": (spark, sample_dir("sf0.01")),
+        "awkward": (elsewhere, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
 
     def run(job, tables):
         session, data_dir = settings[tables]

@@ -83,7 +83,9 @@ def test_dates_shift_to_the_end_of_a_shorter_month(spark):
 
 def test_calendar_week_never_wraps_but_the_iso_week_does(spark):
     eve = date(2025, 12, 31)
-    check(spark, dates.calendar_week, {eve: 53, date(2025, 1, 5): 1, date(2025, 1, 6): 2, date(2012, 12, 31): 54}, "date")
+    check(
+        spark, dates.calendar_week, {eve: 53, date(2025, 1, 5): 1, date(2025, 1, 6): 2, date(2012, 12, 31): 54}, "date"
+    )
     check(spark, dates.date_context, {eve: "2025-12-31 (Wednesday, December 31, 2025), year 2025, Q4, week 1"}, "date")
 
 
@@ -101,7 +103,12 @@ def test_utc_date_just_before_midnight_and_before_1970(spark):
 
 
 def test_values_are_formatted_for_reading(spark):
-    check(spark, display.dollars, {Decimal("1234.56"): "$1,234.56", Decimal("-0.5"): "-$0.50", None: None}, "decimal(18,2)")
+    check(
+        spark,
+        display.dollars,
+        {Decimal("1234.56"): "$1,234.56", Decimal("-0.5"): "-$0.50", None: None},
+        "decimal(18,2)",
+    )
     rates = {0.04: "4.0%", 0.0125: "1.3%", 12345.0: "1234500.0%", 1e30: f"1{'0' * 32}.0%", float("inf"): None}
     check(spark, display.percentage, rates, "double")
     doubles = {0.5: "0.5000", 1e40: f"1{'0' * 40}.0000", float("-inf"): "-Infinity", None: None}
@@ -130,7 +137,9 @@ def test_absent_and_null_json_members_differ(spark):
     def with_default(value):
         return json_values.typed_or_default(json_values.member(F.parse_json(value), "a.b"), "int", 10)
 
-    check(spark, with_default, {'{"a": {"b": 1}}': 1, '{"a": {"b": null}}': None, '{"a": {"B": 1}}': 10, '{"a": 3}': 10})
+    check(
+        spark, with_default, {'{"a": {"b": 1}}': 1, '{"a": {"b": null}}': None, '{"a": {"B": 1}}': 10, '{"a": 3}': 10}
+    )
     check(spark, lambda value: json_values.is_defined(F.parse_json(value), "a"), {'{"a": null}': True, "{}": False})
 
 

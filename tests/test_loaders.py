@@ -47,7 +47,9 @@ def test_malformed_csv_records_are_kept_with_their_text(spark, tmp_path, warehou
     (tmp_path / "in.csv").write_bytes(b'n,note\r\n1,"a\r\nb"\r\nx,"two\nlines"\r\n3,,extra\r\n4,""\r\n5,\r\n')
     loaded = import_csv_files(spark, str(tmp_path / "in.csv"), "n int, note string", "t", warehouse.root, "\r\n")
     assert rows_of(loaded) == [(1, "a\r\nb"), (4, ""), (5, None)]
-    assert [text.strip() for (text,) in rows_of(warehouse.read("t_rejected"), "raw_text")] == ["3,,extra", 'x,"two\nlines"']
+    assert [
+        text.strip() for (text,) in rows_of(warehouse.read("t_rejected"), "raw_text")
+    ] == ["3,,extra", 'x,"two\nlines"']
 
 
 def test_products_end_up_the_same_however_the_feed_is_split(spark, awkward_dir, tmp_path, warehouse):
@@ -74,7 +76,9 @@ def test_stock_entries_get_serial_ids_defaults_and_reasons(spark, tmp_path, ware
         "shipments": [{**shipment, "status": "lost"}, shipment],
     }
     bodies = {30: json.dumps(second), 10: json.dumps(first), 20: '{"cut off on purpose'}
-    write_table(tmp_path, "json_bundles", [{"file_id": n, "dataset": "stock", "body": body} for n, body in bodies.items()])
+    write_table(
+        tmp_path, "json_bundles", [{"file_id": n, "dataset": "stock", "body": body} for n, body in bodies.items()]
+    )
     load_inventory(spark, str(tmp_path), warehouse.root)
     load_shipments(spark, str(tmp_path), warehouse.root)
 
@@ -104,7 +108,9 @@ def test_bank_rows_survive_staging_unchanged(spark, awkward_dir, warehouse):
 def test_every_staff_record_is_loaded_or_rejected(spark, awkward_dir, warehouse):
     load_hr_tables(spark, awkward_dir, warehouse.root)
     report = dict(rows_of(warehouse.read("hr_load_report")))
-    listed = run_sql("SELECT count(*) employees, sum(len(reviews)) reviews, sum(len(time_off)) time_off FROM employees", awkward_dir)
+    listed = run_sql(
+        "SELECT count(*) employees, sum(len(reviews)) reviews, sum(len(time_off)) time_off FROM employees", awkward_dir
+    )
     for table, records in listed.to_pylist()[0].items():
         assert report[table] + report[f"{table}_rejected"] == records
     employees = warehouse.read("employees")
@@ -130,7 +136,9 @@ def test_campus_tables_keep_leading_zeros_and_unreadable_files(spark, awkward_di
 
 def test_a_month_of_payments_is_read_without_the_others(spark, awkward_dir, warehouse):
     stored = partition_payments(spark, awkward_dir, warehouse.root)
-    assert "PartitionFilters: [isnotnull(pay_month" in plan_of(warehouse.read("payments").where("pay_month = '2025-09'"))
+    assert "PartitionFilters: [isnotnull(pay_month" in plan_of(
+        warehouse.read("payments").where("pay_month = '2025-09'")
+    )
     all_payments = payments_of(read_table(spark, awkward_dir, "rentals")).count()
     assert stored.count() + warehouse.read("payments_rejected").count() == all_payments
 
@@ -138,7 +146,9 @@ def test_a_month_of_payments_is_read_without_the_others(spark, awkward_dir, ware
 def test_updates_and_deletes_keep_all_other_columns(spark, awkward_dir, warehouse):
     films, rentals = (read_table(spark, awkward_dir, name) for name in ("films", "rentals"))
     discount_old_films(spark, awkward_dir, warehouse.root)
-    assert_same_rows(warehouse.read("films").drop("rental_rate", "last_update"), films.drop("rental_rate", "last_update"))
+    assert_same_rows(
+        warehouse.read("films").drop("rental_rate", "last_update"), films.drop("rental_rate", "last_update")
+    )
     remaining = purge_returned_rentals(spark, awkward_dir, warehouse.root)
     assert warehouse.read("rentals").exceptAll(rentals).isEmpty()
     assert warehouse.version().notes["purged_rentals"] == rentals.count() - remaining.count()
@@ -152,7 +162,9 @@ def test_retiring_copies_orphans_no_rental(spark, awkward_dir, warehouse):
 
 
 def test_copies_follow_their_film_to_its_new_id(spark, tmp_path, warehouse):
-    write_table(tmp_path, "films", [{"film_id": 1, "title": "b"}, {"film_id": 2, "title": "B"}, {"film_id": 9, "title": "c"}])
+    write_table(
+        tmp_path, "films", [{"film_id": 1, "title": "b"}, {"film_id": 2, "title": "B"}, {"film_id": 9, "title": "c"}]
+    )
     write_table(tmp_path, "film_copies", [{"inventory_id": 10 * film, "film_id": film} for film in (1, 2, 3)])
     renumber_films(spark, str(tmp_path), warehouse.root)
     joined = warehouse.read("film_copies").join(warehouse.read("films"), "film_id")

@@ -87,7 +87,9 @@ def test_a_composite_foreign_key_with_a_null_part_passes(spark):
 
 def test_a_late_change_does_not_undo_a_newer_one(spark):
     schema = "id int, seq int, name string"
-    stored, changes = frame(spark, [(1, 5, "new"), (2, 1, "old")], schema), frame(spark, [(1, 4, "late"), (2, 6, None)], schema)
+    stored, changes = frame(
+        spark, [(1, 5, "new"), (2, 1, "old")], schema
+    ), frame(spark, [(1, 4, "late"), (2, 6, None)], schema)
     assert rows_of(mutations.upsert(stored, changes, ["id"], "seq")) == [(1, 5, "new"), (2, 6, None)]
 
 
@@ -125,11 +127,21 @@ def test_a_pie_folds_only_when_there_are_too_many_slices(spark):
 def test_a_trend_fills_empty_quarters(spark):
     sales = frame(spark, [(date(2024, 11, 30), 2), (date(2025, 5, 31), 3)], "day date, amount int")
     line = charts.trend(sales, F.col("day"), F.col("amount"), ["quarter"])
-    assert rows_of(line, "period_start", "total") == [(date(2024, 10, 1), 2), (date(2025, 1, 1), 0), (date(2025, 4, 1), 3)]
+    assert rows_of(line, "period_start", "total") == [
+        (date(2024, 10, 1), 2),
+        (date(2025, 1, 1), 0),
+        (date(2025, 4, 1), 3),
+    ]
 
 
 def test_a_stored_index_serves_later_searches(spark, warehouse):
-    texts = frame(spark, [(1, "Red fish", "red " + "x " * 50_000 + "boat"), (2, "red", None)], "id int, a string, b string")
+    texts = frame(
+        spark, [(1, "Red fish", "red " + "x " * 50_000 + "boat"), (2, "red", None)], "id int, a string, b string"
+    )
     WordIndex(warehouse, "words").build(texts, "id", ["a", "b"])
     reopened = WordIndex(Warehouse(spark, warehouse.root), "words")
-    assert rows_of(reopened.search(["boat, RED red", "red", "?"])) == [("boat, RED red", 1, 3), ("red", 1, 2), ("red", 2, 1)]
+    assert rows_of(reopened.search(["boat, RED red", "red", "?"])) == [
+        ("boat, RED red", 1, 3),
+        ("red", 1, 2),
+        ("red", 2, 1),
+    ]

@@ -2,7 +2,6 @@ import bisect
 import math
 from collections import defaultdict
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 
@@ -52,7 +51,9 @@ def test_distinct_estimates_are_close(spark, data_dir):
 
 def test_percentile_estimates_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
     sizes = defaultdict(list)
-    query = "SELECT transaction_type, abs(amount) FROM bank_transactions WHERE transaction_type || amount NOTNULL ORDER BY 2"
+    query = """
+        SELECT transaction_type, abs(amount) AS size FROM bank_transactions
+        WHERE transaction_type IS NOT NULL AND amount IS NOT NULL ORDER BY size"""
     for kind, size in zip(*run_sql(query, data_dir).to_pydict().values()):
         sizes[kind].append(size)
     estimates = approx_amount_quantiles(spark, data_dir).collect()
@@ -64,7 +65,9 @@ def test_percentile_estimates_are_real_amounts_of_nearly_the_right_rank(spark, d
 
 
 def test_a_column_whose_values_multiply_late_is_no_value_domain(spark):
-    rows = spark.range(0, 9_000, 1, 1).selectExpr("if(id < 8990, 'a', string(id)) AS late", "if(id < 8990, 'a', 'b') AS few")
+    rows = spark.range(0, 9_000, 1, 1).selectExpr(
+        "if(id < 8990, 'a', string(id)) AS late", "if(id < 8990, 'a', 'b') AS few"
+    )
     assert rows_of(small_value_sets(rows, max_values=3)) == [("few", "a", 8_990), ("few", "b", 10)]
 
 
@@ -103,7 +106,10 @@ def test_drift_between_declared_and_stored_columns_is_found(spark, tmp_path):
         column("floor", "INT"),
         None,
     ]
-    tables = [{"table_name": "employees", "column_list": declared}, {"table_name": "desks", "column_list": declared[:1]}]
+    tables = [
+        {"table_name": "employees", "column_list": declared},
+        {"table_name": "desks", "column_list": declared[:1]},
+    ]
     write_table(tmp_path, "agent_domains", [{"domain_name": "people", "table_schemas": tables}])
     staff = [(1, "Ops", True), (70_000, "ops", False), (80_000, None, None)]
     write_table(tmp_path, "employees", [dict(zip(("employee_id", "department", "is_active"), row)) for row in staff])
@@ -121,7 +127,8 @@ def test_schema_text_is_discovered_from_the_data(spark, tmp_path):
     assert rows_of(discover_schema_text(spark, str(tmp_path), ["region"])) == [
         (
             "region",
-            "Table: region\nColumns:\n  - r_regionkey (int): \n  - r_name (string):  [Allowed: 'E' = 3 rows, 'W' = 2 rows]",
+            "Table: region\nColumns:\n  - r_regionkey (int): \n"
+            "  - r_name (string):  [Allowed: 'E' = 3 rows, 'W' = 2 rows]",
             "  r_regionkey\tr_name\n  0\tE\n  1\tW\n  2\tE",
         )
     ]

@@ -2,7 +2,6 @@ import itertools
 import json
 from datetime import date, datetime, timezone
 from decimal import Decimal
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -23,7 +22,13 @@ def awkward_values(spark):
     pieces = ["", '"', "\\", ",", "\n", "\r", " ", "NULL", "é😀", "#", "\t", "\0", "﻿"]
     texts = [None, "x" * 100_000, *map("".join, itertools.product(pieces, repeat=3))]
     clock = datetime(2025, 3, 9, 2, 30, 0, 123_456)
-    values = (clock.replace(tzinfo=timezone.utc), clock, date(1500, 1, 1), Decimal("-9999999999999999.99"), float("nan"))
+    values = (
+        clock.replace(tzinfo=timezone.utc),
+        clock,
+        date(1500, 1, 1),
+        Decimal("-9999999999999999.99"),
+        float("nan"),
+    )
     return frame(spark, [(n, text, *(values if n % 2 else [None] * 5)) for n, text in enumerate(texts)], TYPED)
 
 
@@ -93,7 +98,9 @@ def test_a_merge_rewrites_only_the_buckets_it_touches_and_adds_buckets_as_the_ta
     def merge(ids: range, seq: int) -> set[str]:
         changes = spark.range(ids.start, ids.stop).withColumn("seq", F.lit(seq))
         with warehouse.publish() as draft:
-            layout.merge_into(draft, "t", changes, "id", lambda rows: first_per_group(rows, ["id"], [F.desc("seq")]), (), 30)
+            layout.merge_into(
+                draft, "t", changes, "id", lambda rows: first_per_group(rows, ["id"], [F.desc("seq")]), (), 30
+            )
         return set(warehouse.read("t").inputFiles())
 
     first, second = merge(range(100), 1), merge(range(7, 8), 2)
@@ -103,7 +110,9 @@ def test_a_merge_rewrites_only_the_buckets_it_touches_and_adds_buckets_as_the_ta
 
 
 def test_clustered_tables_join_without_a_shuffle(spark, tmp_path):
-    left, right = (layout.write_clustered(spark.range(50), name, str(tmp_path / name), "id", 4) for name in ("lhs", "rhs"))
+    left, right = (
+        layout.write_clustered(spark.range(50), name, str(tmp_path / name), "id", 4) for name in ("lhs", "rhs")
+    )
     joined = left.join(right.hint("merge"), "id")
     assert joined.count() == 50 and "Exchange" not in plan_of(joined)
 
@@ -132,7 +141,11 @@ def test_tables_travel_to_a_database_and_back(spark, tmp_path):
     source, target = DataFolder(spark, sample_dir("sf0.001")), Warehouse(spark, str(tmp_path / "copy"))
 
     there = copy_tables(source, database, ["nation", "playlists", "customer"])
-    assert rows_of(there, "copy_order", "outcome", "copied_rows") == [(1, "copied", 25), (2, "failed", 0), (3, "copied", 150)]
+    assert rows_of(there, "copy_order", "outcome", "copied_rows") == [
+        (1, "copied", 25),
+        (2, "failed", 0),
+        (3, "copied", 150),
+    ]
     assert database.read("customer").select(F.spark_partition_id()).distinct().count() == 3
 
     assert rows_of(copy_tables(database, target, ["nation", "customer"]), "outcome") == [("copied",)] * 2

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askframe.agent.conversations import followup_context, number_turns
-from askframe.equivalent_sql import equivalent_sql
+from askframe.jobs import equivalent_sql
 from askframe.loaders.stock import load_inventory
 from askframe.operators import windows
 from askframe.operators.windows import SplitWindow, nulls_last, number_rows
