@@ -19,13 +19,14 @@ def transitive_closure(edges: DataFrame, source: str, target: str) -> DataFrame:
     """
     steps = edges.select(F.col(source).alias("start"), F.col(target).alias("end")).dropna().distinct()
     known = newest = snapshot(steps.withColumn("depth", F.lit(1)))
-    leads_away = F.col("start") != F.col("end")
     reach = 1
-    while not (longest := newest.where(leads_away & (F.col("depth") == reach))).isEmpty():
-        heads = longest.select("start", F.col("end").alias("middle"))
-        tails = known.where(leads_away).withColumnRenamed("start", "middle")
-        joined = heads.join(tails, "middle").select("start", "end", (F.col("depth") + reach).alias("depth"))
-        shortest = joined.unionByName(known).groupBy("start", "end").agg(F.min("depth").alias("depth"))
+    while not (longest := newest.where(f"depth = {reach} AND start <> end")).isEmpty():
+        onward = longest.selectExpr("start", "end AS middle", "depth AS steps")
+        # Going on from the start itself too brings up what it already reaches, so that shorter paths prevail,
+        # while starts whose paths have all ended are not touched again.
+        in_place = longest.select("start").distinct().selectExpr("start", "start AS middle", "0 AS steps")
+        paths = onward.union(in_place).join(known.withColumnRenamed("start", "middle"), "middle")
+        shortest = paths.groupBy("start", "end").agg(F.min(F.col("steps") + F.col("depth")).alias("depth"))
         newest = snapshot(shortest.where(F.col("depth") > reach))
         known = known.unionByName(newest)
         reach *= 2

@@ -39,6 +39,11 @@ def explode_numbered(df: DataFrame, items: Column | str, number: str, item: str)
     return df.select("*", F.posexplode(items).alias(number, item)).withColumn(number, F.col(number) + 1)
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, even if it holds dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def plain_names(names: Iterable[str]) -> list[str]:
     """Column names that need no quoting and differ even where case is ignored, close to the given ones."""
     taken: dict[str, str] = {}

@@ -19,7 +19,6 @@ DAILY_TOTALS = "daily_totals"
 
 SEEN_TRANSACTIONS = "seen_transactions"
 SEEN_ALERTS = "seen_alerts"
-WAITING_ALERTS = "waiting_alerts"
 ALERT_MATCHES = "alert_matches"
 
 
@@ -76,19 +75,23 @@ def stream_alert_matches(
 
 
 def match_alerts(draft: Draft, alerts: DataFrame, transactions: DataFrame, accounts: DataFrame) -> None:
-    """Match new alerts against all transactions so far, and the ``waiting_alerts`` against the new ones."""
+    """Append the pairs that a batch completes: its alerts with any transaction, and its transactions with held alerts.
+
+    A row is new only once, so each pair is found exactly once, in the batch that brings its second half.
+    """
     fresh = {SEEN_ALERTS: alerts.distinct(), SEEN_TRANSACTIONS: transactions.distinct()}
-    earlier = {name: draft.read(name) for name in (*fresh, WAITING_ALERTS) if name in draft}
-    if earlier:
-        fresh[SEEN_ALERTS] = fresh[SEEN_ALERTS].subtract(stored_matches(earlier[SEEN_ALERTS], alerts, "alert_id"))
-        repeats = stored_matches(earlier[SEEN_TRANSACTIONS], transactions, "transaction_id")
+    seen = {name: draft.read(name) for name in fresh if name in draft}
+    if seen:
+        fresh[SEEN_ALERTS] = fresh[SEEN_ALERTS].subtract(stored_matches(seen[SEEN_ALERTS], alerts, "alert_id"))
+        repeats = stored_matches(seen[SEEN_TRANSACTIONS], transactions, "transaction_id")
         fresh[SEEN_TRANSACTIONS] = fresh[SEEN_TRANSACTIONS].join(repeats, "transaction_id", "left_anti")
-    unmatched, known = map_concurrently(draft.spark, lambda name: draft.append(name, fresh[name]), fresh)
-    if earlier:
-        known = known.unionByName(stored_matches(earlier[SEEN_TRANSACTIONS], unmatched, "transaction_id"))
-        unmatched = unmatched.unionByName(earlier[WAITING_ALERTS])
-
-    matches = unmatched.join(known, "transaction_id").join(accounts, "account_id", "left")
+    new_alerts, new_transactions = map_concurrently(draft.spark, lambda name: draft.append(name, fresh[name]), fresh)
+
+    sides = [(new_alerts, new_transactions)]
+    if seen:
+        sides.append((new_alerts, stored_matches(seen[SEEN_TRANSACTIONS], new_alerts, "transaction_id")))
+        sides.append((stored_matches(seen[SEEN_ALERTS], new_transactions, "transaction_id"), new_transactions))
+    matches = union_all(left.join(right, "transaction_id") for left, right in sides)
+    matches = matches.join(accounts, "account_id", "left")
     of_alert = ["alert_id", "alert_timestamp", "severity", "status"]
     draft.append(ALERT_MATCHES, matches.select(*of_alert, "transaction_id", "account_id", "amount", "customer_id"))
-    draft.replace(WAITING_ALERTS, unmatched.join(known, "transaction_id", "left_anti"))

@@ -38,6 +38,11 @@ def test_closure_agrees_with_breadth_first_search(spark, edges):
     assert rows_of(closure) == reachable(edges)
 
 
+def test_a_node_with_a_great_many_edges_costs_no_more_than_its_result(spark):
+    hub = spark.range(1, 200_000).selectExpr("0L AS a", "id AS b").union(frame(spark, [(-1, 0)], "a bigint, b bigint"))
+    assert rows_of(transitive_closure(hub, "a", "b").groupBy("depth").count()) == [(1, 200_000), (2, 199_999)]
+
+
 def test_pages_are_numbered_through_and_know_the_total(spark):
     assert rows_of(ranking.paginate(spark.range(5), [F.desc("id")], page=2, page_size=3)) == [(4, 1, 5), (5, 0, 5)]
     with pytest.raises(ValueError):
@@ -79,6 +84,18 @@ def test_a_rule_that_yields_null_is_kept(spark):
     assert rows_of(constraints.count_broken_rules(rows, rules)) == [("range", 3, 1), ("rating", 3, 1)]
 
 
+def test_text_rows_conform_to_declared_types_and_defaults(spark):
+    rows = frame(spark, [("1", "2025-01-31"), (None, None), ("maybe", "soon")], "active string, hired string")
+    typed = constraints.conform(
+        rows, {"active": "BIT", "hired": "DATE", "level": "SMALLINT"}, {"active": 1, "level": 10}
+    )
+    assert rows_of(typed) == [
+        (None, None, 10, None),
+        (None, None, 10, "wrong type in active, hired"),
+        (True, date(2025, 1, 31), 10, None),
+    ]
+
+
 def test_a_composite_foreign_key_with_a_null_part_passes(spark):
     children = frame(spark, [(1, 1), (1, 2), (1, 2), (9, None)], "a int, b int")
     link = ForeignKey(("a", "b"), "parent", ("x", "y"))

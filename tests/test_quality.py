@@ -104,6 +104,7 @@ def test_drift_between_declared_and_stored_columns_is_found(spark, tmp_path):
         column("is_active", "BIT", "1", "0"),
         column("salary", "CURRENCY"),
         column("floor", "INT"),
+        column("title", "text[]"),
         None,
     ]
     tables = [
@@ -119,6 +120,7 @@ def test_drift_between_declared_and_stored_columns_is_found(spark, tmp_path):
         ("employees", "employee_id", "does not fit type", 2),
         ("employees", "floor", "no such column", None),
         ("employees", "salary", "unknown type", None),
+        ("employees", "title", "does not fit type", None),
     ]
 
 
