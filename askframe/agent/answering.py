@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askframe.agent.discovery import with_discovered_schemas
 from askframe.agent.domains import policies, with_domain
 from askframe.agent.executing import BUSINESS_TABLES, DOCUMENT_FEED, Sandbox
 from askframe.agent.followups import thread_window, with_history
@@ -82,10 +85,19 @@ def answer(
 
 
 def answer_questions(
-    spark: SparkSession, data_dir: str, model: Model | None = None, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: Model | None = None,
+    target: str | None = None,
+    tables_of: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """``answer`` every logged question from the business tables beside the log. The default is the ``OfflineModel``."""
+    """``answer`` every logged question from the business tables beside the log. The default is the ``OfflineModel``.
+
+    ``tables_of`` names the tables of domains that declare none, so that their prompts get a discovered schema.
+    """
     domains = read_table(spark, data_dir, "agent_domains")
+    if tables_of:
+        domains = with_discovered_schemas(domains, data_dir, tables_of)
     questions = logged_questions(spark, data_dir, "route_reply", "chart_reply", "answer_reply")
     sandbox = Sandbox.over_folder(spark, data_dir, [*BUSINESS_TABLES, DOCUMENT_FEED])
     return answer(questions, domains, sandbox, model or OfflineModel(domains), Warehouse(spark, target))

@@ -3,7 +3,8 @@
     SELECT *, $$'[^']*'?|"[^"]*"?|`[^`]*`?|/\*.*?\*/|/\*.*|--.*$$ AS span,
            trim(regexp_replace(statement, $$'[^']*'?|"[^"]*"?|`[^`]*`?|/\*.*?\*/|/\*.*|--.*$$, ' ', 'g')) AS masked,
            [upper(w) FOR w IN regexp_extract_all(masked, '\w+')] AS words,
-           ['ALTER', 'CREATE', 'DELETE', 'DROP', 'GRANT', 'INSERT', 'MERGE', 'REVOKE', 'TRUNCATE', 'UPDATE'] AS writes
+           -- The keywords of statements that change data, schemas or rights.
+           ['INSERT', 'UPDATE', 'DELETE', 'DROP', 'CREATE', 'ALTER', 'TRUNCATE', 'MERGE', 'GRANT', 'REVOKE'] AS writes
     FROM cleaned_statements
 ), findings AS (
     SELECT *,
@@ -13,14 +14,15 @@
                 WHEN words[1] NOT IN ('SELECT', 'WITH') THEN 'not_query'
                 WHEN regexp_matches(masked, ';.*\w') THEN 'multiple'
                 WHEN list_has_any(words, writes) THEN 'write' END AS reason,
-           [w FOR w IN writes IF contains(' ' || upper(statement) || ' ', ' ' || w || ' ')] AS keywords,
+           [w FOR w IN list_sort(writes) IF contains(' ' || upper(statement) || ' ', ' ' || w || ' ')] AS keywords,
            list_sort(list_intersect(
                [lower(c) FOR c IN regexp_extract_all(masked, '(\w+) *\(', 1)],
+               -- The functions that are banned in every domain.
                ['pg_sleep', 'pg_read_file', 'pg_read_binary_file', 'pg_ls_dir', 'pg_stat_file', 'lo_import',
                 'lo_export', 'sleep', 'benchmark', 'load_file', 'into_outfile', 'into_dumpfile', 'xp_cmdshell',
                 'xp_fileexist', 'xp_dirtree', 'xp_regread', 'xp_regwrite', 'sp_oacreate', 'sp_oamethod', 'openrowset',
                 'opendatasource', 'bulk', 'waitfor', 'session_user', 'reflect', 'java_method', 'exec', 'execute',
-                'system', 'shell'] -- the functions that are banned in every domain
+                'system', 'shell']
                || [lower(f) FOR f IN coalesce(blocked_functions, [])])) AS blocked_calls,
            coalesce(TRY_CAST(regexp_extract(masked, '(?i)\bLIMIT +(\d{1,18})( +OFFSET +\d{1,18})?$', 1) AS BIGINT),
                     TRY_CAST(regexp_extract(masked, '(?i)^SELECT +(?:DISTINCT +)?TOP +(\d{1,18})\b', 1) AS BIGINT))

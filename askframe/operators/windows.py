@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from askframe.functions.numbers import or_zero
+from askframe.operators.frames import union_all
 from askframe.session import shuffle_width
 
 # Groups up to this size are not worth splitting. A whole table is, since it would leave all other tasks idle.
@@ -53,6 +54,7 @@ class SplitWindow:
         running: Mapping[str, Column] | None = None,
         totals: Mapping[str, Column] | None = None,
         previous: Mapping[str, tuple[Column, int]] | None = None,
+        keep_blocks: bool = False,
     ) -> DataFrame:
         """Add the named columns. ``order`` must tell the rows of a group apart.
 
@@ -61,37 +63,12 @@ class SplitWindow:
         * ``previous``: for ``(value, n)``, an array of the latest ``n`` non-null values before this row, newest
           first and padded with nulls.
         """
-        return self._apply(df, running or {}, totals or {}, previous or {}).drop(_BLOCK)
-
-    def _sample_cuts(self, like: DataFrame, min_block_rows: int) -> list:
-        rows = like.count()
-        blocks = _BLOCKS_PER_TASK * shuffle_width(like.sparkSession)
-        block_rows = max(min_block_rows, math.ceil(rows / blocks))
-        if rows <= block_rows:
-            return []
-        spacing = min(_SAMPLES_PER_BLOCK, block_rows)
-        sample = like.select(*self._by, self._place.alias("_place")).sample(spacing / block_rows, seed=0)
-        number = F.row_number().over(Window.partitionBy(*self._by).orderBy("_place"))
-        cuts = sample.withColumn("_number", number).where(F.col("_number") % spacing == 0)
-        return cuts.orderBy("_place").select(*self._by, F.to_json("_place").alias("_place")).collect()
-
-    def _with_block(self, df: DataFrame) -> DataFrame:
-        """Add the number of cut points before each row, by binary search; 0 throughout a group that has none."""
-        df = df.withColumns({_BLOCK: F.lit(0), "_place": F.when(self.in_split_group, self._place)})
-        for cuts in self._levels:
-            goes_right = F.when(F.col("_place") > F.get(cuts, F.col(_BLOCK)), 1).otherwise(0)
-            df = df.withColumn(_BLOCK, F.col(_BLOCK) * 2 + goes_right)
-        return df.drop("_place")
-
-    def _blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self._by, _BLOCK)
-
-    def _apply(self, df: DataFrame, running: Mapping, totals: Mapping, previous: Mapping) -> DataFrame:
+        running, totals, previous = running or {}, totals or {}, previous or {}
         values = {**running, **totals, **{name: value for name, (value, _) in previous.items()}}
         depths = {name: depth for name, (_, depth) in previous.items()}
         rows = self._with_block(df).withColumns(values)
 
-        ordered = self._blocks().orderBy(*self._order)
+        ordered = self.blocks().orderBy(*self._order)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         before = ordered.rowsBetween(Window.unboundedPreceding, -1)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -109,7 +86,31 @@ class SplitWindow:
                 {name: F.col(name) + or_zero(f"_carry_{name}") for name in [*running, *totals]}
                 | {name: _topped_up(name, depth) for name, depth in depths.items()}
             )
-        return local.select(*df.columns, *values, _BLOCK)
+        return local.select(*df.columns, *values, *([_BLOCK] if keep_blocks else []))
+
+    def blocks(self) -> WindowSpec:
+        """The partitioning of a result that kept its blocks; further windows over it need no shuffle."""
+        return Window.partitionBy(*self._by, _BLOCK)
+
+    def _sample_cuts(self, like: DataFrame, min_block_rows: int) -> list:
+        rows = like.count()
+        blocks = _BLOCKS_PER_TASK * shuffle_width(like.sparkSession)
+        block_rows = max(min_block_rows, math.ceil(rows / blocks))
+        if rows <= block_rows:
+            return []
+        spacing = min(_SAMPLES_PER_BLOCK, block_rows)
+        sample = like.select(*self._by, self._place.alias("_place")).sample(spacing / block_rows, seed=0)
+        number = F.row_number().over(Window.partitionBy(*self._by).orderBy("_place"))
+        cuts = sample.withColumn("_number", number).where(F.col("_number") % spacing == 0)
+        return cuts.orderBy("_place").select(*self._by, F.to_json("_place").alias("_place")).collect()
+
+    def _with_block(self, df: DataFrame) -> DataFrame:
+        """Add the number of cut points before each row, by binary search; 0 throughout a group that has none."""
+        df = df.withColumns({_BLOCK: F.lit(0), "_place": F.when(self.in_split_group, self._place)})
+        for cuts in self._levels:
+            goes_right = F.when(F.col("_place") > F.get(cuts, F.col(_BLOCK)), 1).otherwise(0)
+            df = df.withColumn(_BLOCK, F.col(_BLOCK) * 2 + goes_right)
+        return df.drop("_place")
 
     def _carry(self, rows: DataFrame, running: Mapping, totals: Mapping, depths: Mapping) -> DataFrame:
         """Per block, what it needs from the group's other blocks. Every column name starts with ``_carry_``."""
@@ -118,17 +119,14 @@ class SplitWindow:
         if running or totals:
             summaries.append(rows.groupBy(*block).agg(*(F.sum(name).alias(name) for name in [*running, *totals])))
         for name, depth in depths.items():
-            age = F.row_number().over(self._blocks().orderBy(*(part.desc() for part in self._order)))
+            age = F.row_number().over(self.blocks().orderBy(*(part.desc() for part in self._order)))
             ends = rows.where(F.col(name).isNotNull()).withColumn("_age", age).where(F.col("_age") <= depth)
             newest_first = F.sort_array(F.collect_list(F.struct("_age", name)))[name]
             summaries.append(ends.groupBy(*block).agg(newest_first.alias(name)))
         if not (running or totals):
             summaries.append(rows.select(*block).distinct())
-        merged = summaries[0]
-        for summary in summaries[1:]:
-            merged = merged.unionByName(summary, allowMissingColumns=True)
-        names = [*running, *totals, *depths]
-        per_block = merged.groupBy(*block).agg(*(F.first(name, ignorenulls=True).alias(name) for name in names))
+        side_by_side = [F.first(name, ignorenulls=True).alias(name) for name in [*running, *totals, *depths]]
+        per_block = union_all(summaries).groupBy(*block).agg(*side_by_side)
 
         group = Window.partitionBy(*self._by)
         earlier = group.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -198,25 +196,27 @@ def moving_totals(
     width = span // timedelta(microseconds=1)
     amount, micros = F.col(value), F.col("_micros")
     timed = df.withColumn("_micros", F.unix_micros(time))
-    window = SplitWindow(timed, by, ["_micros", tiebreak])
     rows = timed.distinct()
 
     # A span can reach back through many blocks. So in a split group each amount enters the span total at its
     # time and leaves it again just after the span; lacking a tiebreak, these changes sort before real rows.
     enters = F.struct(micros.alias("_micros"), amount.alias("_change"))
     leaves = F.struct((micros + width + 1).alias("_micros"), (-amount).alias("_change"))
-    changes = rows.where(window.in_split_group).select(by, F.inline(F.array(enters, leaves)))
+    both_changes = F.inline(F.array(enters, leaves))
+    window = SplitWindow(timed.select(by, tiebreak, both_changes), by, ["_micros", tiebreak], 2 * MIN_BLOCK_ROWS)
+    changes = rows.where(window.in_split_group).select(by, both_changes)
     changes = changes.groupBy(by, "_micros").agg(F.sum("_change").alias("_change"))
-    summed = window._apply(
+    summed = window.apply(
         rows.unionByName(changes, allowMissingColumns=True),
         running={"running_total": amount, "_changes": F.col("_change")},
         totals={"group_total": amount},
-        previous={"_earlier": (amount, last_rows - 1)} if last_rows > 1 else {},
+        previous={"_earlier": (amount, last_rows - 1)} if last_rows > 1 else None,
+        keep_blocks=True,
     )
 
     # Two growing frames take linear time, where Spark would add up a sliding frame anew for every row.
     def up_to(offset: int) -> Column:
-        frame = window._blocks().orderBy(micros).rangeBetween(Window.unboundedPreceding, offset)
+        frame = window.blocks().orderBy(micros).rangeBetween(Window.unboundedPreceding, offset)
         return or_zero(F.sum(amount).over(frame))
 
     span_total = F.when(window.in_split_group, F.col("_changes")).otherwise(up_to(0) - up_to(-width - 1))

@@ -154,6 +154,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root) if root else scratch_path(spark, "warehouse")
         self._folder = Folder(spark, self.root)
+        self._last_seen = 0
 
     def version(self, number: int | None = None) -> Version:
         """A published version, by default the latest. Version 0 has no tables."""
@@ -182,8 +183,13 @@ class Warehouse:
         return self.spark.table(view)
 
     def _latest_number(self) -> int:
-        published = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        return int(published[-1].removesuffix(".json")) if published else 0
+        """The folder of versions is listed once; from then on it is enough to look for the next number."""
+        if not self._last_seen:
+            published = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
+            self._last_seen = int(published[-1].removesuffix(".json")) if published else 0
+        while self._folder.exists(_version_file(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
     def _listing(self, number: int) -> dict:
         if number == 0:

@@ -5,11 +5,13 @@ from datetime import datetime
 
 import pytest
 
-from askframe.agent.discovery import check_declared_schemas, discover_schema_text
+from askframe.agent.discovery import check_declared_schemas, discover_schema_text, with_discovered_schemas
+from askframe.agent.domains import prompt_texts
 from askframe.operators.profiling import small_value_sets
 from askframe.plans.banking.reports import approx_amount_quantiles
 from askframe.plans.quality.checks import ROW_RULES, check_row_rules, verify_row_counts
 from askframe.plans.quality.profiles import BANK_TABLES, LARGEST_TABLES, approx_distinct_counts, profile_columns
+from askframe.sources.tables import read_table
 from tests.support import rows_of, run_sql, sample_dir, write_table
 
 
@@ -126,11 +128,15 @@ def test_drift_between_declared_and_stored_columns_is_found(spark, tmp_path):
 
 def test_schema_text_is_discovered_from_the_data(spark, tmp_path):
     write_table(tmp_path, "region", [{"r_regionkey": key, "r_name": "EW"[key % 2]} for key in range(5)])
-    assert rows_of(discover_schema_text(spark, str(tmp_path), ["region"])) == [
-        (
-            "region",
-            "Table: region\nColumns:\n  - r_regionkey (int): \n"
-            "  - r_name (string):  [Allowed: 'E' = 3 rows, 'W' = 2 rows]",
-            "  r_regionkey\tr_name\n  0\tE\n  1\tW\n  2\tE",
-        )
-    ]
+    discovered = (
+        "Table: region\nDescription: Sample rows:\n  r_regionkey\tr_name\n  0\tE\n  1\tW\n  2\tE\n"
+        "Columns:\n  - r_regionkey (int): \n  - r_name (string):  [Allowed: 'E' = 3 rows, 'W' = 2 rows]"
+    )
+    assert rows_of(discover_schema_text(spark, str(tmp_path), ["region"])) == [("region", discovered)]
+
+    settings = [{"domain_name": "bare"}, {"domain_name": "declared", "table_schemas": [{"table_name": "own"}]}]
+    write_table(tmp_path, "agent_domains", settings)
+    domains = read_table(spark, str(tmp_path), "agent_domains")
+    filled = with_discovered_schemas(domains, str(tmp_path), {"bare": ["region"], "declared": ["region"]})
+    texts = dict(rows_of(prompt_texts(filled), "domain_name", "schema_text"))
+    assert texts == {"bare": discovered, "declared": "Table: own\nColumns:"}

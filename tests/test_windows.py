@@ -1,6 +1,7 @@
 import itertools
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from askframe.agent.conversations import followup_context, number_turns
 from askframe.jobs import equivalent_sql
 from askframe.loaders.stock import load_inventory
 from askframe.operators import windows
-from askframe.operators.windows import SplitWindow, nulls_last, number_rows
+from askframe.operators.windows import SplitWindow, moving_totals, nulls_last, number_rows
 from askframe.plans.banking.reports import running_totals
 from askframe.plans.rental.maintenance import renumber_films
 from askframe.plans.sales.reports import pending_orders
@@ -54,6 +55,22 @@ def test_a_dominant_group_is_shared_among_the_tasks(spark):
     assert max(per_task.values()) < 30_000
 
 
+def test_a_burst_shorter_than_the_span_is_shared_among_the_tasks_when_it_leaves_it(spark, monkeypatch):
+    monkeypatch.setattr(windows, "MIN_BLOCK_ROWS", 100)
+    blocks, apply = [], SplitWindow.apply
+
+    def recording(window, rows, **sums):
+        summed = apply(window, rows, **sums)
+        blocks.extend(row["count"] for row in summed.groupBy("_block").count().collect())
+        return summed
+
+    monkeypatch.setattr(SplitWindow, "apply", recording)
+    burst = spark.range(20_000).selectExpr("'A' AS account", "timestamp_seconds(id) AS at", "id", "1 AS amount")
+    totals = moving_totals(burst, "account", "at", "id", "amount", last_rows=1, span=timedelta(weeks=1))
+    assert totals.where("span_total = id + 1").count() == 20_000
+    assert max(blocks) < sum(blocks) / 8
+
+
 def test_numbering_puts_nulls_last_on_request(spark):
     rows = frame(spark, [(None, 1), (5, 2), (3, 3), (5, 0)], "due int, id int")
     numbered = number_rows(rows, [*nulls_last("due"), -F.col("id")])
