@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from askframe.agent.models import LoggedModel, Model, ask_once
 from askframe.agent.routing import logged_questions
-from askframe.functions import json_values as J
 from askframe.functions.code_text import plotting_code
 from askframe.functions.text import fill_template
 from askframe.operators.constraints import first_broken_rule
@@ -26,11 +25,11 @@ def respond(requests: DataFrame, model: Model, warehouse: Warehouse, template: s
     """
     calls = requests.withColumn("prompt", fill_template(template))
     answered = parse_documents(ask_once(warehouse, "answer_replies", model, "answer", calls), "reply")
-    response = J.typed(J.member(DOCUMENT, "response"), "string")
-    confidence = J.typed_or_default(J.member(DOCUMENT, "confidence"), "double", 1)
+    response = DOCUMENT["response"].typed("string")
+    confidence = DOCUMENT["confidence"].typed_or_default("double", 1)
     rules = {
         "no_reply": F.isnotnull("reply"),
-        "not_json": J.is_object(DOCUMENT),
+        "not_json": DOCUMENT.is_object(),
         "bad_response": response.isNotNull(),
         "bad_confidence": confidence.isNotNull() & confidence.between(0, 1),
     }

@@ -85,7 +85,7 @@ def year_month(day: Column | str) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real date written exactly YYYY-MM-DD; anything else is null."""
-    return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text).try_cast("date")
+    return F.regexp_extract(text, rf"\A{_ISO_DATE}\z", 0).try_cast("date")
 
 
 def parse_clock_time(text: Column) -> Column:
@@ -95,7 +95,7 @@ def parse_clock_time(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """A real instant written exactly YYYY-MM-DDTHH:MM:SSZ; anything else is null."""
-    return F.when(text.rlike(rf"\A{_ISO_TIME}Z\z"), text).try_cast("timestamp")
+    return F.regexp_extract(text, rf"\A{_ISO_TIME}Z\z", 0).try_cast("timestamp")
 
 
 def date_key(day: Column) -> Column:

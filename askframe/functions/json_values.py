@@ -1,7 +1,7 @@
 """Strictly typed access to parsed JSON (Spark's VARIANT).
 
-``from_json`` turns the number 7 into the text '7' and cannot tell an absent key from a null one. Here a value
-of the wrong JSON type is null, an absent member is SQL null, and JSON null is a variant like any other.
+``from_json`` turns the number 7 into the text '7' and cannot tell an absent key from a null one. Here a value of the
+wrong JSON type is null, and absent differs from null.
 """
 
 from __future__ import annotations
@@ -13,86 +13,89 @@ from pyspark.sql import types as T
 from askframe.functions.dates import parse_clock_time, parse_date, parse_instant
 
 _TEXT_PARSERS = {T.DateType: parse_date, T.TimestampType: parse_instant, T.TimestampNTZType: parse_clock_time}
-_VARIANT_TYPES = {
-    T.StringType: "STRING",
-    T.BooleanType: "BOOLEAN",
-    T.IntegerType: "BIGINT",
-    T.LongType: "BIGINT",
-}
+_VARIANT_TYPES = {T.StringType: "STRING", T.BooleanType: "BOOLEAN", T.IntegerType: "BIGINT", T.LongType: "BIGINT"}
 
 
-def member(value: Column | str, path: str) -> Column:
-    """The value at a dotted path; null if a step is absent or its parent is no object."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+class Json:
+    """A place in a VARIANT column, as in ``Json(body)["dimensions.weight_g"].typed("int")``.
 
-
-def is_defined(value: Column | str, path: str) -> Column:
-    """Whether the path exists, even if it holds JSON null."""
-    return member(value, path).isNotNull()
-
-
-def is_given(value: Column) -> Column:
-    """Whether a value is neither absent nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def is_object(value: Column | str) -> Column:
-    # Only an object converts to a struct, and asking for one unlikely field copies nothing.
-    return F.try_variant_get(value, "$", "struct<_: variant>").isNotNull()
-
-
-def elements(value: Column | str) -> Column:
-    """The elements of an array; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def members(value: Column | str) -> Column:
-    """The members of an object as a map; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
-
-
-def json_type(value: Column) -> Column:
-    """'object', 'array', 'string', 'boolean', 'null' or 'number'; null for an absent value."""
-    scalar_type = F.schema_of_variant(value)
-    return (
-        F.when(is_object(value), "object")
-        .when(elements(value).isNotNull(), "array")
-        .when(scalar_type == "STRING", "string")
-        .when(scalar_type == "BOOLEAN", "boolean")
-        .when(F.is_variant_null(value), "null")
-        .when(value.isNotNull(), "number")
-    )
-
-
-def typed(value: Column, data_type: T.DataType | str) -> Column:
-    """The value as a declared type, to any depth, with null wherever the JSON has another type.
-
-    Integers are numbers written without fraction or exponent. Dates and times are ISO 8601 strings. A struct
-    is never null: for a value that is no object, all its fields are.
+    Stepping into it only lengthens a path. Extracting each step would make Spark copy all that lies below it.
     """
-    if isinstance(data_type, str):
-        data_type = T.DataType.fromDDL(data_type)
-    if isinstance(data_type, T.StructType):
-        return F.struct(*typed_members(value, data_type))
-    if isinstance(data_type, T.ArrayType):
-        return F.transform(elements(value), lambda element: typed(element, data_type.elementType))
-    if type(data_type) in _TEXT_PARSERS:
-        return _TEXT_PARSERS[type(data_type)](typed(value, T.StringType()))
-    if type(data_type) in _VARIANT_TYPES:
-        fits = F.schema_of_variant(value) == _VARIANT_TYPES[type(data_type)]
-    elif isinstance(data_type, T.FractionalType):
-        fits = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    else:
-        raise TypeError(f"JSON has no counterpart of {data_type.simpleString()}")
-    return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
-
-
-def typed_members(value: Column, schema: T.StructType | str) -> list[Column]:
-    """One named column per field of a declared schema."""
-    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return [typed(member(value, field.name), field.dataType).alias(field.name) for field in fields]
-
-
-def typed_or_default(value: Column, data_type: T.DataType | str, default: object) -> Column:
-    """Like ``typed``, with a default for an absent value. An explicit null stays null, as in SQL inserts."""
-    return F.when(value.isNull(), F.lit(default).cast(data_type)).otherwise(typed(value, data_type))
+
+    def __init__(self, variant: Column | str, path: str = "$"):
+        self._variant = variant
+        self._path = path
+
+    def __getitem__(self, dotted_keys: str) -> Json:
+        return Json(self._variant, f"{self._path}.{dotted_keys}")
+
+    def value(self) -> Column:
+        """What is here, as a VARIANT; SQL null if a step of the path is absent or its parent is no object."""
+        is_whole_column = self._path == "$" and isinstance(self._variant, Column)
+        return self._variant if is_whole_column else self._as("variant")
+
+    def is_defined(self) -> Column:
+        """Whether the place exists, even if it holds JSON null."""
+        return self.value().isNotNull()
+
+    def is_given(self) -> Column:
+        """Whether the place exists and does not hold JSON null."""
+        return F.coalesce(F.schema_of_variant(self.value()) != "VOID", F.lit(False))
+
+    def is_object(self) -> Column:
+        # Only an object converts to a struct, and asking for one unlikely field copies nothing.
+        return self._as("struct<_: variant>").isNotNull()
+
+    def elements(self) -> Column:
+        """The elements of an array as VARIANTs; null for any other value."""
+        return self._as("array<variant>")
+
+    def members(self) -> Column:
+        """The members of an object as a map of VARIANTs; null for any other value."""
+        return self._as("map<string, variant>")
+
+    def kind(self) -> Column:
+        """'object', 'array', 'string', 'boolean', 'null' or 'number'; null if the place does not exist."""
+        variant_type = F.schema_of_variant(self.value())
+        return (
+            F.when(variant_type.startswith("OBJECT"), "object")
+            .when(variant_type.startswith("ARRAY"), "array")
+            .when(variant_type == "STRING", "string")
+            .when(variant_type == "BOOLEAN", "boolean")
+            .when(variant_type == "VOID", "null")
+            .when(variant_type.isNotNull(), "number")
+        )
+
+    def typed(self, data_type: T.DataType | str) -> Column:
+        """The value as a declared type, to any depth, with null wherever the JSON has another type.
+
+        Integers are numbers written without fraction or exponent. Dates and times are ISO 8601 strings. A struct is
+        never null: for a value that is no object, all its fields are.
+        """
+        if isinstance(data_type, str):
+            data_type = T.DataType.fromDDL(data_type)
+        if isinstance(data_type, T.StructType):
+            return F.struct(*self.fields(data_type))
+        if isinstance(data_type, T.ArrayType):
+            return F.transform(self.elements(), lambda element: Json(element).typed(data_type.elementType))
+        if type(data_type) in _TEXT_PARSERS:
+            return _TEXT_PARSERS[type(data_type)](self._as("string"))
+        if type(data_type) in _VARIANT_TYPES:
+            fits = F.schema_of_variant(self.value()) == _VARIANT_TYPES[type(data_type)]
+        elif isinstance(data_type, T.FractionalType):
+            fits = ~F.schema_of_variant(self.value()).isin("STRING", "BOOLEAN")
+        else:
+            raise TypeError(f"JSON has no counterpart of {data_type.simpleString()}")
+        return F.when(fits, self._as(data_type.simpleString()))
+
+    def typed_or_default(self, data_type: T.DataType | str, default: object) -> Column:
+        """Like ``typed``, with a default for an absent value. An explicit null stays null, as in SQL inserts."""
+        return F.coalesce(self.typed(data_type), F.when(~self.is_defined(), F.lit(default).cast(data_type)))
+
+    def fields(self, schema: T.StructType | str) -> list[Column]:
+        """One named, ``typed`` column per field of a declared schema."""
+        declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return [self[field.name].typed(field.dataType).alias(field.name) for field in declared]
+
+    def _as(self, type_name: str) -> Column:
+        return F.try_variant_get(self._variant, self._path, type_name)

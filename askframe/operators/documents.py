@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askframe.functions import json_values as J
+from askframe.functions.json_values import Json
 from askframe.operators.frames import aggregate_to_rows, compute_once, plain_names
 
-DOCUMENT = "document"
+PARSED = "_parsed"
+DOCUMENT = Json(PARSED, "$[0]")
 UNREADABLE_BODY = "unreadable_body"
 OTHER_CELLS = "other_cells"
 _JSON_KEY = "json_key"
 
 
 def parse_documents(df: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the text parsed as a VARIANT, or null unless it is exactly one JSON value.
+    """Parse a column of text, to be read through ``DOCUMENT``, which is defined if it is exactly one JSON value.
 
     Spark stops reading at the end of the first value, and so would accept ``{} and more``. The text is
     therefore parsed inside an array that ends in the text's own hash, which is only reached if nothing trails.
@@ -26,26 +27,25 @@ def parse_documents(df: DataFrame, text: str) -> DataFrame:
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = compute_once(df, DOCUMENT, F.try_parse_json(sealed))
-    intact = F.try_variant_get(DOCUMENT, "$[1]", "bigint") == seal
-    return compute_once(parsed, DOCUMENT, F.when(intact, F.try_variant_get(DOCUMENT, "$[0]", "variant")))
+    parsed = compute_once(df, PARSED, F.try_parse_json(sealed))
+    return compute_once(parsed, PARSED, F.when(F.try_variant_get(PARSED, "$[1]", "bigint") == seal, F.col(PARSED)))
 
 
 def parse_bundles(bundles: DataFrame, dataset: str) -> DataFrame:
-    """The files of one dataset, each shaped ``{table: [rows]}``, as ``file_id`` and parsed ``document``.
+    """The files of one dataset, each shaped ``{table: [rows]}``, parsed and with their ``file_id``.
 
     A file that is no JSON object has no lists; its text is kept in ``unreadable_body``, which is otherwise null.
     """
     files = parse_documents(bundles.where(F.col("dataset") == dataset), "body")
-    return files.select("file_id", DOCUMENT, F.when(~J.is_object(DOCUMENT), F.col("body")).alias(UNREADABLE_BODY))
+    return files.select("file_id", PARSED, F.when(~DOCUMENT.is_object(), F.col("body")).alias(UNREADABLE_BODY))
 
 
 def field_presence(df: DataFrame, text: str, paths: Sequence[str]) -> DataFrame:
     """Per dotted ``path``, in how many JSON objects it is absent, holds JSON null, or holds a value."""
-    objects = parse_documents(df, text).where(J.is_object(DOCUMENT))
+    objects = parse_documents(df, text).where(DOCUMENT.is_object())
     tallies = []
     for path in paths:
-        value = J.member(DOCUMENT, path)
+        value = DOCUMENT[path].value()
         present, nulls = F.count(value), F.count_if(F.is_variant_null(value))
         tallies.append(
             F.struct(
@@ -65,8 +65,8 @@ def widen(df: DataFrame, key: str, text: str, max_columns: int = 1000) -> DataFr
     and any rarer ones stay in the map ``other_cells``, so nothing is lost. Keys that would make awkward or
     clashing names are adjusted; each column's metadata holds its key as written.
     """
-    documents = parse_documents(df, text).where(F.col(DOCUMENT).isNotNull())
-    cells = F.coalesce(J.members(DOCUMENT), F.create_map(F.lit("value"), DOCUMENT))
+    documents = parse_documents(df, text).where(F.isnotnull(PARSED))
+    cells = F.coalesce(DOCUMENT.members(), F.create_map(F.lit("value"), DOCUMENT.value()))
     rows = compute_once(documents, "_cells", cells)
     usage = rows.select(F.explode(F.map_keys("_cells")).alias("name")).groupBy("name").count()
     keys = [row.name for row in usage.orderBy(F.desc("count"), "name").limit(max_columns).collect()]
@@ -87,14 +87,14 @@ def list_cells(wide: DataFrame, key: str) -> DataFrame:
     pairs = [part for field in named for part in (F.lit(field.metadata[_JSON_KEY]), F.col(field.name))]
     all_cells = F.map_concat(F.create_map(*pairs), OTHER_CELLS) if pairs else F.col(OTHER_CELLS)
     cell, kind = F.col("cell"), F.col("json_type")
-    cells = wide.select(key, F.explode(all_cells).alias("column_name", "cell")).where(J.is_given(cell))
-    return cells.withColumn("json_type", J.json_type(cell)).select(
+    cells = wide.select(key, F.explode(all_cells).alias("column_name", "cell")).where(cell.isNotNull())
+    return compute_once(cells, "json_type", Json(cell).kind()).where(kind != "null").select(
         key,
         "column_name",
         "json_type",
         F.when(kind.isin("string", "boolean"), cell.cast("string")).alias("text_value"),
         F.when(kind == "number", cell.cast("double")).alias("number_value"),
-        F.when(kind == "array", F.size(J.elements(cell)))
-        .when(kind == "object", F.size(J.members(cell)))
+        F.when(kind == "array", F.size(Json(cell).elements()))
+        .when(kind == "object", F.size(Json(cell).members()))
         .alias("member_count"),
     )

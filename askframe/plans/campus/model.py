@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askframe.functions import json_values as J
 from askframe.operators.constraints import ForeignKey, any_null, first_broken_rule
-from askframe.operators.documents import DOCUMENT, parse_bundles
+from askframe.operators.documents import DOCUMENT, PARSED, parse_bundles
 from askframe.operators.frames import explode_numbered
 from askframe.operators.ranking import first_per_group
 from askframe.sources.scratch import snapshot
@@ -79,8 +78,8 @@ def campus_files(bundles: DataFrame, tables: Iterable[str]) -> DataFrame:
 
     Whatever then reads one table's ``entries`` touches only that column.
     """
-    lists = [J.typed(J.member(DOCUMENT, name), f"array<struct<{TABLES[name].schema}>>").alias(name) for name in tables]
-    return snapshot(parse_bundles(bundles, "campus").select("*", *lists).drop(DOCUMENT))
+    lists = [DOCUMENT[name].typed(f"array<struct<{TABLES[name].schema}>>").alias(name) for name in tables]
+    return snapshot(parse_bundles(bundles, "campus").select("*", *lists).drop(PARSED))
 
 
 def entries(files: DataFrame, table: str) -> DataFrame:

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, TimestampType
 
-from askframe.functions import dates, display, json_values, numbers, sql_types, text
+from askframe.functions import dates, display, numbers, sql_types, text
 from askframe.functions.code_text import plotting_code
+from askframe.functions.json_values import Json
 from tests.support import evaluate, frame, rows_of
 
 
@@ -130,17 +131,17 @@ def test_values_are_formatted_for_reading(spark):
 )
 def test_json_of_another_type_reads_as_null(spark, data_type, expected):
     documents = dict.fromkeys(['"7"', "7", "7.0", "7e0", "3000000000", "true", "null", '[7, "7"]', "{}"])
-    check(spark, lambda value: json_values.typed(F.parse_json(value), data_type), documents | expected)
+    check(spark, lambda value: Json(F.parse_json(value)).typed(data_type), documents | expected)
 
 
 def test_absent_and_null_json_members_differ(spark):
     def with_default(value):
-        return json_values.typed_or_default(json_values.member(F.parse_json(value), "a.b"), "int", 10)
+        return Json(F.parse_json(value))["a.b"].typed_or_default("int", 10)
 
     check(
         spark, with_default, {'{"a": {"b": 1}}': 1, '{"a": {"b": null}}': None, '{"a": {"B": 1}}': 10, '{"a": 3}': 10}
     )
-    check(spark, lambda value: json_values.is_defined(F.parse_json(value), "a"), {'{"a": null}': True, "{}": False})
+    check(spark, lambda value: Json(F.parse_json(value))["a"].is_defined(), {'{"a": null}': True, "{}": False})
 
 
 def test_type_names_of_other_databases(spark):

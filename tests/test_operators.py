@@ -61,7 +61,7 @@ def test_only_exactly_one_json_value_is_a_document(spark):
     broken = ["{} x", "{}{}", "{}, 1", "{}]", "{}, 5]", '{"a": 1,}', "{'a': 1}", '{"a": NaN}', "", " ", None]
     sound = ['{"a": 1, "a": 2}', " null\n", "7"]
     parsed = documents.parse_documents(frame(spark, [(body,) for body in broken + sound], "body string"), "body")
-    found = dict(rows_of(parsed.select("body", F.to_json("document"))))
+    found = dict(rows_of(parsed.select("body", F.to_json(documents.DOCUMENT.value()))))
     assert found == dict.fromkeys(broken) | dict(zip(sound, ['{"a":2}', "null", "7"]))
 
 
