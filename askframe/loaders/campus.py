@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from graphlib import TopologicalSorter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.functions.numbers import or_zero
 from askframe.operators.documents import UNREADABLE_BODY
 from askframe.operators.frames import union_all, union_labelled
-from askframe.plans.campus.model import ORIGIN, TABLES, accepted, campus_files, entries, refused
-from askframe.session import map_concurrently
+from askframe.plans.campus.model import ORIGIN, TABLES, accept_parents_first, campus_files, entries, refused
 from askframe.sources.tables import read_for_parsing
-from askframe.sources.warehouse import PROBLEM, Draft, Warehouse, rejects_of
+from askframe.sources.warehouse import PROBLEM, Warehouse, rejects_of
 
 
 def load_campus_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -25,7 +22,7 @@ def load_campus_tables(spark: SparkSession, data_dir: str, target: str | None =
     """
     files = campus_files(read_for_parsing(spark, data_dir, "json_bundles"), TABLES)
     with Warehouse(spark, target).publish() as draft:
-        loaded = _load_parents_first(draft, files)
+        loaded = accept_parents_first(files, TABLES, draft.replace)
         rejects = draft.replace(rejects_of("campus"), _rejects(files, loaded))
         stored = union_labelled({name: rows.select(F.lit("loaded").alias("outcome")) for name, rows in loaded.items()})
         turned_away = rejects.where(F.isnotnull("table_name")).select("table_name", F.col(PROBLEM).alias("outcome"))
@@ -35,20 +32,6 @@ def load_campus_tables(spark: SparkSession, data_dir: str, target: str | None =
     return report
 
 
-def _load_parents_first(draft: Draft, files: DataFrame) -> dict[str, DataFrame]:
-    loaded: dict[str, DataFrame] = {}
-
-    def load(name: str) -> None:
-        loaded[name] = draft.replace(name, accepted(entries(files, name), name, loaded))
-
-    order = TopologicalSorter({name: {link.parent for link in table.links} for name, table in TABLES.items()})
-    order.prepare()
-    while ready := order.get_ready():
-        map_concurrently(draft.spark, load, ready)
-        order.done(*ready)
-    return loaded
-
-
 def _rejects(files: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
     def as_text(rows: DataFrame) -> DataFrame:
         fields = rows.drop(*ORIGIN, PROBLEM).columns

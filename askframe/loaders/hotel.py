@@ -13,7 +13,7 @@ from askframe.loaders.report import write_load_report
 from askframe.operators.ranking import first_per_group
 from askframe.session import map_concurrently
 from askframe.sources.layout import ROWS_PER_BUCKET, gather, hash_bucket
-from askframe.sources.tables import read_table
+from askframe.sources.tables import broadcast_if_small, read_table
 from askframe.sources.warehouse import Version, Warehouse
 
 FACT = "fact_reservations"
@@ -54,8 +54,8 @@ def _dimension(bookings: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _totals_per_hotel(star: Version) -> DataFrame:
-    facts = star.read(FACT).join(star.read("dim_room_type"), "room_type_key")
-    facts = facts.join(star.read("dim_channel"), "channel_key")
+    facts = star.read(FACT).join(broadcast_if_small(star.read("dim_room_type")), "room_type_key")
+    facts = facts.join(broadcast_if_small(star.read("dim_channel")), "channel_key")
     per_guest = facts.groupBy("hotel_key", "guest_key").agg(
         F.count("*").alias("fact_rows"), F.sum("nights_stayed").alias("nights"), F.sum("total_revenue").alias("revenue")
     )

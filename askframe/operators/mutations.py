@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from graphlib import TopologicalSorter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from askframe.operators.constraints import ForeignKey
 from askframe.operators.ranking import first_per_group
 from askframe.sources.scratch import snapshot
+from askframe.sources.tables import broadcast_if_small
+from askframe.sources.warehouse import Draft
 
 
 def update_where(
@@ -69,14 +71,17 @@ class Deletion:
     def remaining(self) -> DataFrame:
         return self.marked.where(~F.col("_deleted")).drop("_deleted", "_cleared")
 
-    @property
-    def counts(self) -> DataFrame:
-        """One row: the number of rows ``before``, of those ``deleted``, and of those kept but ``set_null``."""
-        return self.marked.agg(
+    def write(self, draft: Draft, table: str) -> tuple[int, int, int, int]:
+        """Store the remaining rows. Returns how many there were, were deleted, were set null, and are now stored."""
+        seen = Observation()
+        counted = self.marked.observe(
+            seen,
             F.count("*").alias("before"),
             F.count_if("_deleted").alias("deleted"),
             F.count_if(F.col("_cleared") & ~F.col("_deleted")).alias("set_null"),
         )
+        stored = draft.replace(table, Deletion(counted).remaining)
+        return seen.get["before"], seen.get["deleted"], seen.get["set_null"], stored.count()
 
 
 def cascade_deletes(
@@ -108,4 +113,4 @@ def _follow(rows: DataFrame, link: ForeignKey, gone_keys: DataFrame) -> DataFram
     else:
         changes = {column: F.when(~lost_parent, F.col(column)) for column in link.columns}
         changes["_cleared"] = F.col("_cleared") | lost_parent
-    return rows.join(gone, list(link.columns), "left").withColumns(changes).select(*rows.columns)
+    return rows.join(broadcast_if_small(gone), list(link.columns), "left").withColumns(changes).select(*rows.columns)

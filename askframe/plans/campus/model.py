@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from askframe.operators.constraints import ForeignKey, any_null, first_broken_ru
 from askframe.operators.documents import DOCUMENT, PARSED, parse_bundles
 from askframe.operators.frames import explode_numbered
 from askframe.operators.ranking import first_per_group
+from askframe.session import map_concurrently
 from askframe.sources.scratch import snapshot
 from askframe.sources.warehouse import PROBLEM
 
@@ -29,7 +31,6 @@ class Table:
     links: tuple[ForeignKey, ...] = ()
 
 
-# Parents come before their children.
 TABLES = {
     "instructor": Table(
         "id string, name string, dept_name string, salary double", ("id",), "name IS NOT NULL AND salary > 29000"
@@ -87,13 +88,25 @@ def entries(files: DataFrame, table: str) -> DataFrame:
     return explode_numbered(files, table, "entry_no", "entry").select(*ORIGIN, "entry.*")
 
 
-def accepted(candidates: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The entries that a database would take: sound in themselves, with their parents, and first with their key."""
-    rules = TABLES[table]
-    rows = candidates.where(_own_problem(rules).isNull())
-    for link in rules.links:
-        rows = _without_orphans(rows, link, parents, optional=not set(link.columns) <= set(rules.key))
-    return first_per_group(rows, rules.key, ORIGIN).select(*candidates.columns)
+def accept_parents_first(
+    files: DataFrame, tables: Iterable[str], store: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Per table, the entries that a database would take: sound, with their parents, and first with their key.
+
+    ``store`` writes a table and returns it as stored. Children are checked against that, so no parent is computed
+    twice and Spark can split the rows of a popular one. Tables that don't depend on each other run side by side.
+    """
+    stored: dict[str, DataFrame] = {}
+
+    def accept(name: str) -> None:
+        stored[name] = store(name, _accepted(entries(files, name), TABLES[name], stored))
+
+    order = TopologicalSorter({name: {link.parent for link in TABLES[name].links} for name in tables})
+    order.prepare()
+    while ready := order.get_ready():
+        map_concurrently(files.sparkSession, accept, ready)
+        order.done(*ready)
+    return stored
 
 
 def refused(candidates: DataFrame, table: str, loaded: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,6 +120,15 @@ def refused(candidates: DataFrame, table: str, loaded: Mapping[str, DataFrame])
     return rows.select(*candidates.columns, F.coalesce(PROBLEM, F.lit("duplicate")).alias(PROBLEM))
 
 
+def _accepted(candidates: DataFrame, rules: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    rows = candidates.where(_own_problem(rules).isNull())
+    for link in rules.links:
+        rows = _without_orphans(rows, link, parents, optional=not set(link.columns) <= set(rules.key))
+    # Given separate key columns, Spark would keep the last join's partitioning, and with it that join's hot keys.
+    keyed = rows.withColumn("_key", F.struct(*rules.key))
+    return first_per_group(keyed, ["_key"], ORIGIN).select(*candidates.columns)
+
+
 def _own_problem(rules: Table) -> Column:
     return first_broken_rule({"null_key": ~any_null(rules.key), "bad_value": F.expr(rules.check)})
 

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.functions.numbers import mean
-from askframe.operators.aggregates import count_children, row_counts
+from askframe.operators.aggregates import count_children
 from askframe.operators.closure import transitive_closure
 from askframe.operators.frames import union_labelled
 from askframe.operators.mutations import cascade_deletes
-from askframe.plans.campus.model import ORIGIN, SECTION_KEY, TABLES, accepted, campus_files, entries
+from askframe.plans.campus.model import ORIGIN, SECTION_KEY, TABLES, accept_parents_first, campus_files, entries
 from askframe.session import map_concurrently
-from askframe.sources.tables import read_for_parsing
+from askframe.sources.scratch import snapshot
+from askframe.sources.tables import literal_table, read_for_parsing
 from askframe.sources.warehouse import Warehouse
 
 
@@ -25,16 +26,15 @@ def _files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFra
 def _valid_tables(
     spark: SparkSession, data_dir: str, names: Sequence[str], only: Mapping[str, Column] | None = None
 ) -> dict[str, DataFrame]:
-    """The rows that a load would accept, for tables named parents first.
+    """The rows of some tables that a load would accept.
 
     ``only`` narrows a table by a condition, and with it all tables that depend on it, before they are shuffled.
     """
-    files = _files(spark, data_dir, names)
-    tables: dict[str, DataFrame] = {}
-    for name in names:
-        rows = accepted(entries(files, name), name, tables).drop(*ORIGIN)
-        tables[name] = rows.where(only[name]) if only and name in only else rows
-    return tables
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return snapshot(rows.where((only or {}).get(name, F.lit(True))).drop(*ORIGIN))
+
+    return accept_parents_first(_files(spark, data_dir, names), names, store)
 
 
 def course_offerings(spark: SparkSession, data_dir: str, semester: str = "Fall", year: int = 2025) -> DataFrame:
@@ -121,7 +121,6 @@ def cascade_campus_deletes(
         {name: TABLES[name].links for name in names},
     )
     with Warehouse(spark, target).publish() as draft:
-        stored = map_concurrently(spark, lambda name: draft.replace(name, deletions[name].remaining), names)
-    effects = union_labelled({name: deletion.counts for name, deletion in deletions.items()})
-    report = effects.join(row_counts(dict(zip(names, stored))), "table_name")
-    return report.withColumnsRenamed({"before": "entries_before", "row_count": "entries_after"})
+        effects = map_concurrently(spark, lambda name: (name, *deletions[name].write(draft, name)), names)
+    schema = "table_name string, entries_before bigint, deleted bigint, set_null bigint, entries_after bigint"
+    return literal_table(spark, effects, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from askframe.loaders.products import PRODUCTS, merge_product_feed
+from askframe.session import task_slots
 from askframe.sources.warehouse import Warehouse
 from askframe.streaming.batches import Pace, apply_batches, read_arrivals
 
@@ -14,5 +15,7 @@ def stream_product_upserts(
 ) -> DataFrame:
     """Merge arriving writes into the same store that ``upsert_products`` fills; return each item's current body."""
     warehouse = Warehouse(spark, target)
-    apply_batches(read_arrivals(spark, data_dir, "product_feed", pace), warehouse, PRODUCTS, merge_product_feed, pace)
+    # A batch may be a single file, and dealing its rows out costs far less than parsing them on one core.
+    arrivals = read_arrivals(spark, data_dir, "product_feed", pace).repartition(task_slots(spark), "feed_seq")
+    apply_batches(arrivals, warehouse, PRODUCTS, merge_product_feed, pace)
     return warehouse.read(PRODUCTS).select("category", "id", "feed_seq", "body")

@@ -110,7 +110,7 @@ def test_a_late_change_does_not_undo_a_newer_one(spark):
     assert rows_of(mutations.upsert(stored, changes, ["id"], "seq")) == [(1, 5, "new"), (2, 6, None)]
 
 
-def test_deletes_cascade_through_grandchildren(spark):
+def test_deletes_cascade_through_grandchildren(spark, warehouse):
     tables = {
         "notes": frame(spark, [(100, 10), (101, 20), (102, None)], "id int, order_id int"),
         "orders": frame(spark, [(10, 1), (20, 2)], "id int, buyer int"),
@@ -123,7 +123,8 @@ def test_deletes_cascade_through_grandchildren(spark):
     done = mutations.cascade_deletes(tables, {"buyers": F.col("closed")}, links)
     assert rows_of(done["orders"].remaining) == [(20, 2)]
     assert rows_of(done["notes"].remaining) == [(100, None), (101, 20), (102, None)]
-    assert rows_of(done["notes"].counts) == [(3, 0, 1)]
+    with warehouse.publish() as draft:
+        assert done["notes"].write(draft, "notes") == (3, 0, 1, 3)
 
 
 def test_histogram_edges_are_exact(spark):
