@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.agent.discovery import with_discovered_schemas
-from askframe.agent.domains import policies, with_domain
+from askframe.agent.domains import OUT_OF_SCOPE, domain_menu, policies, with_domain
 from askframe.agent.executing import BUSINESS_TABLES, DOCUMENT_FEED, Sandbox
 from askframe.agent.followups import thread_window, with_history
 from askframe.agent.models import Model, ask_once
@@ -58,9 +58,11 @@ def answer(
     replied = respond(succeeded, model, warehouse, prompts.answer)
     replied = replied.join(_chart_code(succeeded, model, warehouse, prompts), "request_id", "left")
 
+    is_off_topic = F.col("outcome") == OUT_OF_SCOPE
+    apology = fill_template(prompts.out_of_scope, {"domain_menu": domain_menu(domains)})
     outcomes = union_all(
         [
-            written.where(F.isnotnull("error")),
+            written.where(F.isnotnull("error")).withColumn("response", F.when(is_off_topic, apology)),
             run.where(F.isnotnull("error")).withColumn("outcome", F.lit("failed")),
             replied.withColumn("outcome", F.when(F.isnull("error"), "answered").otherwise("bad_reply")),
         ]
@@ -91,9 +93,10 @@ def answer_questions(
     target: str | None = None,
     tables_of: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """``answer`` every logged question from the business tables beside the log. The default is the ``OfflineModel``.
+    """Answer every logged question end to end: route, rewrite, write and repair SQL, run it, chart and reply.
 
-    ``tables_of`` names the tables of domains that declare none, so that their prompts get a discovered schema.
+    The default model is the ``OfflineModel``. ``tables_of`` names the tables of domains that declare none, so that
+    their prompts get a discovered schema.
     """
     domains = read_table(spark, data_dir, "agent_domains")
     if tables_of:

@@ -48,7 +48,7 @@ def generate_responses(
     target: str | None = None,
     template: str = DIRECT_ANSWER_PROMPT,
 ) -> DataFrame:
-    """``respond`` for every logged question. With the same ``target``, a second run asks only what is still missing."""
+    """Get and validate a structured reply to every logged question. A rerun asks only for those still missing."""
     responses = respond(logged_questions(spark, data_dir, "answer_reply"), model, Warehouse(spark, target), template)
     return responses.select("request_id", "response", "confidence", "error")
 

@@ -40,7 +40,7 @@ def rewrite(
 def rewrite_followups(
     spark: SparkSession, data_dir: str, model: Model | None = None, target: str | None = None
 ) -> DataFrame:
-    """Every routed question of the log beside a form that needs no history. The default is the ``OfflineModel``."""
+    """Rewrite every routed question of the log so that it needs no history; by default with the ``OfflineModel``."""
     domains = read_table(spark, data_dir, "agent_domains")
     window = thread_window(read_table(spark, data_dir, "agent_requests"))
     requests = with_history(logged_questions(spark, data_dir, "route_reply", "answer_reply"), window)

@@ -25,11 +25,12 @@ def route(
 ) -> DataFrame:
     """Offer the model every domain and add the ``domain_name`` it picks; null if its reply names none.
 
-    ``route_failure`` tells a call that failed from a question that is off topic. A ``history`` column, if there is
-    one, goes into the prompt.
+    ``route_failure`` tells a call that failed from a question that is off topic. Questions without a ``history`` (see
+    ``followups.with_history``) get an empty one.
     """
-    history = F.col("history") if "history" in questions.columns else F.lit("")
-    prompt = fill_template(prompts.route, {"domain_menu": domain_menu(domains), "history": history})
+    if "history" not in questions.columns:
+        questions = questions.withColumn("history", F.lit(""))
+    prompt = fill_template(prompts.route, {"domain_menu": domain_menu(domains)})
     answered = ask_once(warehouse, "route_replies", model, "route", questions.withColumn("prompt", prompt))
     routed = with_named_domain(answered, "reply", domains.select("domain_name"))
     return routed.select(*questions.columns, "domain_name", F.col("failure").alias("route_failure"))

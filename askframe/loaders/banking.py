@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from askframe.functions.numbers import money, total_or_zero
 from askframe.operators.constraints import missing_columns
 from askframe.session import map_concurrently
-from askframe.sources.scratch import scratch_path
+from askframe.sources.scratch import brief_path
 from askframe.sources.tables import literal_table, read_table
 from askframe.sources.text_files import RAW_TEXT, read_json_lines, write_json_lines
 from askframe.sources.warehouse import PROBLEM, Draft, Warehouse, rejects_of
@@ -33,7 +33,7 @@ _RECONCILIATION = """
 
 
 def load_bank_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the three tables with their distinct, complete rows, and account for every row that was read.
+    """Reload accounts, transactions and alerts with their distinct, complete rows, and account for every row read.
 
     If a staged row is neither loaded nor rejected, the load fails and publishes nothing.
     """
@@ -44,14 +44,14 @@ def load_bank_tables(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def _reload(draft: Draft, table: str, source: DataFrame) -> tuple:
-    staging, written = scratch_path(draft.spark, f"staged-{table}"), Observation()
-    write_json_lines(source.distinct().observe(written, F.count("*").alias("rows")), staging)
-    rows_read, rows_staged = source.count(), written.get["rows"]
-
-    staged = read_json_lines(draft.spark, staging, source.schema)
+    written = Observation()
     problem = F.coalesce(PROBLEM, missing_columns([name for name in source.columns if name not in OPTIONAL_COLUMNS]))
-    loaded = draft.replace_checked(table, staged.withColumn(PROBLEM, problem), evidence=[RAW_TEXT])
+    with brief_path(draft.spark) as staging:
+        write_json_lines(source.distinct().observe(written, F.count("*").alias("rows")), staging)
+        staged = read_json_lines(draft.spark, staging, source.schema)
+        loaded = draft.replace_checked(table, staged.withColumn(PROBLEM, problem), evidence=[RAW_TEXT])
 
+    rows_read, rows_staged = source.count(), written.get["rows"]
     control = total_or_zero(CONTROL_COLUMNS[table]) if CONTROL_COLUMNS[table] else money(F.lit(None))
     rows_loaded, control_total = loaded.agg(F.count("*"), control).first()
     rows_rejected = draft.read(rejects_of(table)).count()

@@ -14,7 +14,7 @@ from askframe.sources.warehouse import PROBLEM, Warehouse, rejects_of
 
 
 def load_campus_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the eight tables under their keys, value checks and links, and count each table's outcomes.
+    """Load the university's tables under their keys, value checks and links, and count each table's outcomes.
 
     An entry is 'loaded', or refused for the first of 'null_key', 'bad_value', 'orphan' and 'duplicate'. Refused
     entries and unreadable files go to ``campus_rejected``. If the stored counts don't add up to the entries in the

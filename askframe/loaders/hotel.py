@@ -29,7 +29,7 @@ DIMENSIONS = {
 
 
 def load_hotel_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the dimensions and then the facts, and return per hotel what the stored star adds up to.
+    """Load the bookings into a star schema, dimensions first, and return per hotel what the stored star adds up to.
 
     Each hotel's facts lie in one ``hotel_bucket`` folder, sorted by hotel and check-in. Unlike a bucketed table's,
     such a folder is written and read by as many tasks as its size calls for, so a dominant hotel slows nothing.

@@ -79,7 +79,7 @@ def copy_tables(source: TableSource, target: TableTarget, tables: Sequence[str])
 def copy_database_tables(
     spark: SparkSession, data_dir: str, target: str | None = None, tables: Sequence[str] = SALES_TABLES
 ) -> DataFrame:
-    """``copy_tables`` for the sales tables, from a data folder to a warehouse. Errors go to the log."""
+    """Copy related tables from a data folder to a warehouse, parents first, and verify each. Errors go to the log."""
     return copy_tables(DataFolder(spark, data_dir), Warehouse(spark, target), tables).drop("error")
 
 

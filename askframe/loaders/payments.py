@@ -22,7 +22,7 @@ def partition_payments(
     first_month: date = date(2025, 1, 1),
     months: int = 12,
 ) -> DataFrame:
-    """Replace ``payments`` and return it. A filter on ``pay_month`` (UTC) opens only that month's folder.
+    """Load the rental payments into one folder per ``pay_month`` (UTC), so that a month can be read alone.
 
     Incomplete payments, and those outside the declared months, are set aside so that no stray folder appears.
     """

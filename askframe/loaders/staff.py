@@ -41,7 +41,7 @@ def time_off_rules() -> dict[str, Column]:
 
 
 def load_hr_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the four tables, parents first, and return each refused record with all the fields at fault.
+    """Load departments, employees, reviews and time off, and return each refused record with its fields at fault.
 
     The reviews and leave of a refused employee are refused too, with the fault 'employee_id'. ``entry_no`` is the
     position in the employee's list, or 0 for the employee record itself.

@@ -1,6 +1,6 @@
 WITH per_rental AS (
     SELECT customer_id, rental_rate, rental_date <= '2025-12-15 00:00:00+00' AND f.film_id IS NOT NULL AS is_charged,
-           (epoch_us(return_date) - epoch_us(rental_date)) // 86400000000 - rental_duration AS days_late,
+           (epoch_us(return_date) - epoch_us(rental_date) - rental_duration * 86400000000) // 86400000000 AS days_late,
            list_sum([p.amount FOR p IN payments IF p.payment_date <= '2025-12-15 00:00:00+00']) AS received
     FROM rentals LEFT JOIN film_copies c USING (inventory_id) LEFT JOIN films f ON f.film_id = c.film_id
 )

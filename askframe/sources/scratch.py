@@ -35,6 +35,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def brief_path(spark: SparkSession) -> Iterator[str]:
+    """An unused path in the shared folder. What is written there ends with the ``with`` block."""
+    with Folder(spark, shared_folder(spark)).temporary("askframe") as folder:
+        yield f"{folder}/files"
+
+
 def snapshot(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it, and return the stored rows.
 
@@ -47,8 +54,8 @@ def snapshot(df: DataFrame) -> DataFrame:
 @contextmanager
 def brief_snapshot(df: DataFrame) -> Iterator[DataFrame]:
     """A ``snapshot`` that ends with its ``with`` block, for steps that a long-lived stream repeats."""
-    with Folder(df.sparkSession, shared_folder(df.sparkSession)).temporary("askframe") as folder:
-        yield _stored(df, f"{folder}/snapshot")
+    with brief_path(df.sparkSession) as path:
+        yield _stored(df, path)
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Reading the input tables: one Parquet file or folder ``<name>.parquet`` per table in a data folder."""
+"""Reading the input tables: one Parquet file or folder ``<name>.parquet`` per table in a data folder.
+
+A data folder may also be the root of a ``Warehouse``, whose published tables come first. So what one job writes,
+the next can read.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from pyspark.sql.types import ArrayType, StructType
 from askframe.session import task_slots
 from askframe.sources.files import Folder
 from askframe.sources.schemas import TABLE_SCHEMAS
+from askframe.sources.warehouse import Warehouse
 
 SUFFIX = ".parquet"
 
@@ -20,7 +25,7 @@ SUFFIX = ".parquet"
 SPREAD_BELOW_BYTES_PER_SLOT = 8 << 20
 
 MAX_LOOKUP_BYTES = 4 << 20
-_MAX_LOOKUP_FILES = 32
+_MAX_FILES_MEASURED = 32
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,36 +34,29 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The tables that a data folder holds."""
-    return [name.removesuffix(SUFFIX) for name in Folder(spark, data_dir).names() if name.endswith(SUFFIX)]
+    plain = [name.removesuffix(SUFFIX) for name in Folder(spark, data_dir).names() if name.endswith(SUFFIX)]
+    return sorted({*plain, *Warehouse(spark, data_dir).version().table_names})
 
 
 def discover_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns and types that its files state."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return _read(spark, data_dir, name, None)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, or with a discovered one if none is declared."""
-    if name not in TABLE_SCHEMAS:
-        return discover_table(spark, data_dir, name)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _read(spark, data_dir, name, TABLE_SCHEMAS.get(name))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose rows are costly to process: a small one is dealt out to all cores, a large one is not."""
-    table = read_table(spark, data_dir, name)
-    slots = task_slots(spark)
-    if Folder(spark, data_dir).size(name + SUFFIX) < slots * SPREAD_BELOW_BYTES_PER_SLOT:
-        return table.repartition(slots)
-    return table
+    table, slots = read_table(spark, data_dir, name), task_slots(spark)
+    return table.repartition(slots) if _fits(table, slots * SPREAD_BELOW_BYTES_PER_SLOT) else table
 
 
 def is_small(lookup: DataFrame) -> bool:
     """Whether the files behind a lookup table prove it small enough to send to every executor."""
-    files = lookup.inputFiles()
-    if not 0 < len(files) <= _MAX_LOOKUP_FILES:
-        return False
-    return sum(Folder(lookup.sparkSession, unquote(file)).size() for file in files) <= MAX_LOOKUP_BYTES
+    return _fits(lookup, MAX_LOOKUP_BYTES)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -71,3 +69,19 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     row_type = StructType.fromDDL(schema)
     text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows], default=str)
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None) -> DataFrame:
+    published = Warehouse(spark, data_dir).version()
+    if name in published:
+        return published.read(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def _fits(table: DataFrame, max_bytes: int) -> bool:
+    """False also for a table that has no files, or too many to be worth measuring."""
+    files = table.inputFiles()
+    if not 0 < len(files) <= _MAX_FILES_MEASURED:
+        return False
+    return sum(Folder(table.sparkSession, unquote(file)).size() for file in files) <= max_bytes

@@ -7,14 +7,14 @@ each table::
     <root>/orders/table_version=3-5f2c09aa/...parquet
     <root>/_versions/0000000003.json
 
-Nothing is ever deleted; removing folders that no recent version lists is left to the storage's retention
-rules. One job at a time may publish to a warehouse.
+Nothing is ever deleted here; ``obsolete_folders`` tells what may be. One job at a time may publish to a warehouse.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -182,6 +182,26 @@ class Warehouse:
         self.replace(view, df).createOrReplaceTempView(view)
         return self.spark.table(view)
 
+    def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
+        """The table folders that none of the latest versions needs, apart from those of a change under way."""
+        if keep_versions < 1:
+            raise ValueError("keep_versions must be at least 1")
+        latest = self._latest_number()
+        needed = {
+            f"{entry['base']}/{folder.partition('/')[0]}"
+            for number in range(max(latest - keep_versions, 0) + 1, latest + 1)
+            for entry in self._listing(number)["tables"].values()
+            for folder in entry["folders"]
+        }
+        return [
+            f"{self._folder.location}/{table}/{folder}"
+            for table in self._folder.names()
+            for folder in self._folder.names(table)
+            if (written_for := re.fullmatch(r"table_version=(\d+)-\w+", folder))
+            and int(written_for[1]) <= latest
+            and f"{table}/{folder}" not in needed
+        ]
+
     def _latest_number(self) -> int:
         """The folder of versions is listed once; from then on it is enough to look for the next number."""
         if not self._last_seen:

@@ -157,7 +157,9 @@ def test_a_stop_in_mid_step_keeps_the_replies_so_far(spark, switchboard, warehou
 def test_questions_are_answered_end_to_end_and_only_once(spark, shop, switchboard, warehouse):
     def reply(step, prompt):
         if step == "sql":
-            return "SELECT lost FROM films" if "lost" in prompt else "SELECT film_id FROM films ORDER BY 1"
+            return "SELECT lost FROM films" if prompt.endswith(
+                "lost column"
+            ) else "SELECT film_id FROM films ORDER BY 1"
         return {
             "route": "none" if prompt == "poem" else "films",
             "rewrite": "Plot the films again" if prompt.endswith("|again") else prompt.rpartition("|")[2],
@@ -178,6 +180,7 @@ def test_questions_are_answered_end_to_end_and_only_once(spark, shop, switchboar
         (4, "bad_reply", "mumble", 2, None),
     ]
     assert answers.where("request_id = 0").first().response == 'Plot the films {"film_id":0}\n{"film_id":1}'
+    assert "- goods: What is for sale" in answers.where("request_id = 3").first().response
     assert "- user: Plot the films\n|again" in switchboard.prompts("rewrite")
     assert warehouse.read("statement_results").count() == 2
 

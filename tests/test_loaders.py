@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from askframe.agent.executing import Sandbox
 from askframe.loaders.banking import load_bank_tables
 from askframe.loaders.campus import load_campus_tables
 from askframe.loaders.csv_import import import_csv_files
@@ -154,6 +155,14 @@ def test_updates_and_deletes_keep_all_other_columns(spark, awkward_dir, warehous
     assert warehouse.version().notes["purged_rentals"] == rentals.count() - remaining.count()
 
 
+def test_jobs_read_what_earlier_jobs_published(spark, awkward_dir, warehouse):
+    once = purge_returned_rentals(spark, awkward_dir, warehouse.root)
+    assert_same_rows(purge_returned_rentals(spark, warehouse.root, warehouse.root), once)
+    assert warehouse.version().notes["purged_rentals"] == 0
+    sandbox = Sandbox.over_folder(spark, warehouse.root)
+    assert sandbox.select("SELECT count(*) FROM rentals").first()[0] == once.count()
+
+
 def test_retiring_copies_orphans_no_rental(spark, awkward_dir, warehouse):
     verdicts = retire_copies(spark, awkward_dir, warehouse.root)
     gone = read_table(spark, awkward_dir, "film_copies").exceptAll(warehouse.read("film_copies"))

@@ -69,6 +69,13 @@ def test_a_stopped_change_leaves_all_tables_as_they_were(spark, warehouse):
     assert (warehouse.read("a").count(), warehouse.read("b").count()) == (5, 2)
     assert warehouse.version(1).read("a").count() == 1
 
+    def obsolete_sizes(keep_versions: int) -> list[int]:
+        return sorted(spark.read.parquet(folder).count() for folder in warehouse.obsolete_folders(keep_versions))
+
+    with warehouse.publish() as draft:
+        draft.replace("b", spark.range(7))
+        assert (obsolete_sizes(2), obsolete_sizes(1)) == ([10], [1, 10])
+
 
 def test_of_two_overlapping_writers_the_second_fails(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.publish() as draft:
