@@ -39,7 +39,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if name == "target":
-            parser.add_argument(flag, help="the warehouse folder that keeps the tables written")
+            parser.add_argument(flag, help="the warehouse folder for the tables written; without it they are not kept")
         elif isinstance(default, date):
             parser.add_argument(flag, default=default, type=type(default).fromisoformat, help="default: %(default)s")
         elif isinstance(default, (str, int, float, Decimal)):

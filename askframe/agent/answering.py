@@ -78,6 +78,7 @@ def answer(
         "statement",
         "row_count",
         "column_names",
+        "result_path",
         "chart_code",
         "response",
         "confidence",
@@ -96,21 +97,23 @@ def answer_questions(
     """Answer every logged question end to end: route, rewrite, write and repair SQL, run it, chart and reply.
 
     The default model is the ``OfflineModel``. ``tables_of`` names the tables of domains that declare none, so that
-    their prompts get a discovered schema.
+    their prompts get a discovered schema. The stored table ``answers`` also tells where each full result lies.
     """
     domains = read_table(spark, data_dir, "agent_domains")
     if tables_of:
         domains = with_discovered_schemas(domains, data_dir, tables_of)
     questions = logged_questions(spark, data_dir, "route_reply", "chart_reply", "answer_reply")
     sandbox = Sandbox.over_folder(spark, data_dir, [*BUSINESS_TABLES, DOCUMENT_FEED])
-    return answer(questions, domains, sandbox, model or OfflineModel(domains), Warehouse(spark, target))
+    answers = answer(questions, domains, sandbox, model or OfflineModel(domains), Warehouse(spark, target))
+    return answers.drop("result_path")
 
 
 def _with_results(accepted: DataFrame, domains: DataFrame, sandbox: Sandbox, warehouse: Warehouse) -> DataFrame:
     """Add each statement's result or ``error``. However many requests share a statement, it runs once."""
     statements = accepted.select("domain_name", F.col("statement").alias("written")).distinct()
     results = sandbox.run_each(with_domain(statements, policies(domains)), "written", warehouse, PREVIEW_ROWS)
-    results = results.selectExpr("domain_name", "written AS statement", "row_count", "column_names", "preview", "error")
+    details = ["row_count", "column_names", "preview", "result_path", "error"]
+    results = results.selectExpr("domain_name", "written AS statement", *details)
     return join_on_group(accepted, results, ["domain_name", "statement"])
 
 

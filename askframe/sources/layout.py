@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +20,12 @@ def hash_bucket(key: Column | str, buckets: int) -> Column:
 
 
 def folder_name(value: Column | str) -> Column:
-    """A name for ``value`` that any file system takes: the URL-encoded text, or its digest if that is long."""
-    encoded = F.url_encode(value)
-    return F.when(F.length(encoded) <= _MAX_FOLDER_NAME, encoded).otherwise(F.md5(value))
+    """A name for ``value`` that is safe and distinct on any file system, even one that ignores case.
+
+    A short, plain, lower-case value is its own name; any other gets what is plain in it, and its digest.
+    """
+    plain = F.left(F.regexp_replace(F.lower(value), "[^a-z0-9]+", "-"), F.lit(_MAX_FOLDER_NAME))
+    return F.when(F.equal_null(plain, value), plain).otherwise(F.concat(plain, F.lit("_"), F.md5(value)))
 
 
 def gather(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
@@ -70,25 +72,24 @@ def merge_into(
     grows, which is the only time that all of it is rewritten.
     """
     folders = [*partition_by, BUCKET]
-    stored = draft.notes.get(table) if table in draft else None
-    most_rows = changes.count() + (stored["rows"] if stored else 0)
-    buckets = 1 << max(math.ceil(most_rows / rows_per_bucket) - 1, 0).bit_length()
-    keep_layout = bool(stored) and buckets <= stored["buckets"]
-    buckets = stored["buckets"] if keep_layout else buckets
-
-    def arranged(rows: DataFrame) -> DataFrame:
-        return gather(combine(rows).withColumn(BUCKET, hash_bucket(key, buckets)), folders, [key])
-
-    if keep_layout:
-        touched = changes.withColumn(BUCKET, hash_bucket(key, buckets))
-        affected = in_same_partitions(draft.read(table), touched, folders)
-        written = draft.replace_partitions(table, arranged(affected.drop(BUCKET).unionByName(changes)))
-        untouched_rows = stored["rows"] - affected.count()
+    stored = draft.read(table) if table in draft else changes.limit(0)
+    layout = draft.notes.get(table) if table in draft and draft.partitioning(table) == folders else None
+    stored_rows, stored_buckets = (layout["rows"], layout["buckets"]) if layout else (stored.count(), 0)
+    buckets = max(stored_buckets, 1)
+    most_rows = stored_rows + changes.count()
+    while buckets * rows_per_bucket < most_rows:
+        buckets *= 2
+
+    def merged(rows: DataFrame) -> DataFrame:
+        kept = combine(rows.drop(BUCKET).unionByName(changes))
+        return gather(kept.withColumn(BUCKET, hash_bucket(key, buckets)), folders, [key])
+
+    if buckets == stored_buckets:
+        affected = in_same_partitions(stored, changes.withColumn(BUCKET, hash_bucket(key, buckets)), folders)
+        rows = stored_rows - affected.count() + draft.replace_partitions(table, merged(affected)).count()
     else:
-        rows = draft.read(table).drop(BUCKET).unionByName(changes) if stored else changes
-        written = draft.replace(table, arranged(rows), folders)
-        untouched_rows = 0
-    draft.notes[table] = {"buckets": buckets, "rows": untouched_rows + written.count()}
+        rows = draft.replace(table, merged(stored), folders).count()
+    draft.notes[table] = {"buckets": buckets, "rows": rows}
 
 
 def in_same_partitions(stored: DataFrame, other: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 import itertools
 import json
+import re
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from askframe.operators.ranking import first_per_group
 from askframe.sources import layout, scratch, tables, text_files
 from askframe.sources.locations import Database, DataFolder
 from askframe.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, plan_of, rows_of, sample_dir
+from tests.support import assert_same_rows, evaluate, frame, plan_of, rows_of, sample_dir
 
 TYPED = "id int, text string, at timestamp, clock timestamp_ntz, day date, amount decimal(18,2), score double"
 
@@ -116,6 +117,20 @@ def test_a_merge_rewrites_only_the_buckets_it_touches_and_adds_buckets_as_the_ta
     assert rows_of(warehouse.read("t"), "id", "seq") == [(n, 3 if n >= 100 else 2 if n == 7 else 1) for n in range(200)]
 
 
+def test_a_merge_keeps_the_rows_of_a_table_that_was_written_another_way(spark, warehouse):
+    with warehouse.publish() as draft:
+        draft.replace("t", spark.range(3))
+        layout.merge_into(draft, "t", spark.range(2, 4), "id", lambda rows: rows.distinct())
+    assert rows_of(warehouse.read("t"), "id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_folder_names_are_plain_and_distinct(spark):
+    values = ["toys", "Toys", "toys/games", "toys-games", "__HIVE_DEFAULT_PARTITION__", "..", "é", "x" * 300]
+    names = evaluate(spark, layout.folder_name, values)
+    assert names[0] == "toys" and len(set(names)) == len(values)
+    assert all(re.fullmatch("[a-z0-9_-]{1,100}", name) for name in names)
+
+
 def test_clustered_tables_join_without_a_shuffle(spark, tmp_path):
     left, right = (
         layout.write_clustered(spark.range(50), name, str(tmp_path / name), "id", 4) for name in ("lhs", "rhs")
