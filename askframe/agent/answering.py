@@ -51,11 +51,12 @@ def answer(
     rewritten = rewrite(routed, window, domains, model, warehouse, prompts)
     standalone = rewritten.withColumn("question", F.col("rewritten_question")).select(*routed.columns)
     requests = standalone.unionByName(routed.where(F.isnull("domain_name")))
+    requests = requests.withColumn("wants_chart", F.col("question").rlike(_ASKS_FOR_CHART))
 
     written = snapshot(write_statements(requests, domains, model, warehouse, prompts))
     run = _with_results(written.where(F.isnull("error")).drop("error"), domains, sandbox, warehouse)
     succeeded = run.where(F.isnull("error")).drop("error")
-    replied = respond(succeeded, model, warehouse, prompts.answer)
+    replied = respond(succeeded, model, warehouse, prompts.fill("answer"))
     replied = replied.join(_chart_code(succeeded, model, warehouse, prompts), "request_id", "left")
 
     is_off_topic = F.col("outcome") == OUT_OF_SCOPE
@@ -118,7 +119,7 @@ def _with_results(accepted: DataFrame, domains: DataFrame, sandbox: Sandbox, war
 
 
 def _chart_code(succeeded: DataFrame, model: Model, warehouse: Warehouse, prompts: Prompts) -> DataFrame:
-    wanted = succeeded.where(F.col("question").rlike(_ASKS_FOR_CHART) & (F.col("row_count") > 0))
-    calls = wanted.withColumn("prompt", fill_template(prompts.chart))
+    wanted = succeeded.where(F.col("wants_chart") & (F.col("row_count") > 0))
+    calls = wanted.withColumn("prompt", prompts.fill("chart"))
     replies = ask_once(warehouse, "chart_replies", model, "chart", calls)
     return replies.select("request_id", plotting_code(F.col("reply"))["code"].alias("chart_code"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.agent.models import LoggedModel, Model, ask_once
@@ -18,12 +18,12 @@ from askframe.sources.warehouse import Warehouse
 DIRECT_ANSWER_PROMPT = '{question}\nAnswer in JSON: {{"response": "...", "confidence": a number from 0 to 1}}'
 
 
-def respond(requests: DataFrame, model: Model, warehouse: Warehouse, template: str) -> DataFrame:
+def respond(requests: DataFrame, model: Model, warehouse: Warehouse, prompt: Column) -> DataFrame:
     """Add the model's ``response`` and ``confidence`` (1 if it states none), or the ``error`` that voids its reply.
 
     The error is 'no_reply', 'not_json', 'bad_response' or 'bad_confidence'; it marks the row and never fails the job.
     """
-    calls = requests.withColumn("prompt", fill_template(template))
+    calls = requests.withColumn("prompt", prompt)
     answered = parse_documents(ask_once(warehouse, "answer_replies", model, "answer", calls), "reply")
     response = DOCUMENT["response"].typed("string")
     confidence = DOCUMENT["confidence"].typed_or_default("double", 1)
@@ -49,7 +49,8 @@ def generate_responses(
     template: str = DIRECT_ANSWER_PROMPT,
 ) -> DataFrame:
     """Get and validate a structured reply to every logged question. A rerun asks only for those still missing."""
-    responses = respond(logged_questions(spark, data_dir, "answer_reply"), model, Warehouse(spark, target), template)
+    questions = logged_questions(spark, data_dir, "answer_reply")
+    responses = respond(questions, model, Warehouse(spark, target), fill_template(template))
     return responses.select("request_id", "response", "confidence", "error")
 
 

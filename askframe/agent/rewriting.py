@@ -11,7 +11,7 @@ from askframe.agent.models import Model, ask_once
 from askframe.agent.offline import OfflineModel
 from askframe.agent.prompts import Prompts
 from askframe.agent.routing import logged_questions
-from askframe.functions.text import fill_template, strip
+from askframe.functions.text import strip
 from askframe.operators.windows import SplitWindow
 from askframe.sources.tables import read_table
 from askframe.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def rewrite(
     """
     descriptions = domains.select("domain_name", F.col("description").alias("domain_description"))
     calls = with_domain(with_topic(routed.where(F.isnotnull("domain_name")), window), descriptions)
-    calls = calls.withColumn("prompt", fill_template(prompts.rewrite))
+    calls = calls.withColumn("prompt", prompts.fill("rewrite"))
     answered = ask_once(warehouse, "rewrite_replies", model, "rewrite", calls)
     rewritten = F.coalesce(F.nullif(strip("reply"), F.lit("")), "question")
     return answered.select(*routed.columns, "is_followup", rewritten.alias("rewritten_question"))

@@ -11,7 +11,7 @@ from askframe.loaders.report import write_load_report
 from askframe.operators.constraints import broken_rules, required
 from askframe.operators.frames import compute_once, explode_numbered, union_labelled
 from askframe.session import map_concurrently
-from askframe.sources.tables import read_table
+from askframe.sources.tables import read_for_parsing
 from askframe.sources.warehouse import PROBLEM, Warehouse, rejects_of
 
 # The required texts of an employee, with their greatest lengths.
@@ -46,7 +46,7 @@ def load_hr_tables(spark: SparkSession, data_dir: str, target: str | None = None
     The reviews and leave of a refused employee are refused too, with the fault 'employee_id'. ``entry_no`` is the
     position in the employee's list, or 0 for the employee record itself.
     """
-    staff = _checked(read_table(spark, data_dir, "employees"), employee_rules())
+    staff = _checked(read_for_parsing(spark, data_dir, "employees"), employee_rules())
     list_rules = {"reviews": review_rules(), "time_off": time_off_rules()}
     with Warehouse(spark, target).publish() as draft:
 

@@ -42,7 +42,7 @@ def film_search(
 def actor_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's number of films, and their titles as one text: 'Action: A, B, Drama: B, C'."""
     categories = F.posexplode_outer(F.array_distinct("categories")).alias("category_no", "category")
-    listed = _roles(read_table(spark, data_dir, "films")).select(*ACTOR, "title", categories)
+    listed = _roles(read_for_parsing(spark, data_dir, "films")).select(*ACTOR, "title", categories)
     # A film is counted under its first category only, so that the counts add up without a second pass.
     per_category = listed.groupBy(*ACTOR, "category").agg(
         F.count_if(F.coalesce("category_no", F.lit(0)) == 0).alias("films"),

@@ -7,6 +7,7 @@ the next can read.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -21,7 +22,8 @@ from askframe.sources.warehouse import Warehouse
 
 SUFFIX = ".parquet"
 
-# Below this many bytes per core, a table has too few row groups to give every core a task.
+# Between these sizes a table is worth several cores, but has too few row groups to give each a task.
+SPREAD_FROM_BYTES = 512 << 10
 SPREAD_BELOW_BYTES_PER_SLOT = 8 << 20
 
 MAX_LOOKUP_BYTES = 4 << 20
@@ -49,14 +51,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to process: a small one is dealt out to all cores, a large one is not."""
+    """A table whose rows are costly to process. If its few row groups would leave cores idle, it is dealt out."""
     table, slots = read_table(spark, data_dir, name), task_slots(spark)
-    return table.repartition(slots) if _fits(table, slots * SPREAD_BELOW_BYTES_PER_SLOT) else table
+    is_mid_sized = SPREAD_FROM_BYTES <= _file_bytes(table) <= slots * SPREAD_BELOW_BYTES_PER_SLOT
+    return table.repartition(slots) if is_mid_sized else table
 
 
 def is_small(lookup: DataFrame) -> bool:
     """Whether the files behind a lookup table prove it small enough to send to every executor."""
-    return _fits(lookup, MAX_LOOKUP_BYTES)
+    return _file_bytes(lookup) <= MAX_LOOKUP_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -79,9 +82,9 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None) ->
     return reader.parquet(table_path(data_dir, name))
 
 
-def _fits(table: DataFrame, max_bytes: int) -> bool:
-    """False also for a table that has no files, or too many to be worth measuring."""
+def _file_bytes(table: DataFrame) -> float:
+    """The size of the files behind a table; infinite if it has none, or too many to be worth measuring."""
     files = table.inputFiles()
     if not 0 < len(files) <= _MAX_FILES_MEASURED:
-        return False
-    return sum(Folder(table.sparkSession, unquote(file)).size() for file in files) <= max_bytes
+        return math.inf
+    return sum(Folder(table.sparkSession, unquote(file)).size() for file in files)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from askframe.agent.domains import policies, with_named_domain
 from askframe.agent.screening import screen
 from askframe.operators.frames import explode_numbered
 from askframe.operators.ranking import top_per_group
-from askframe.sources.layout import merge_into
+from askframe.sources.layout import BUCKET, gather, merge_into
 from askframe.sources.tables import read_table
 from askframe.sources.warehouse import Draft, Warehouse
 from askframe.streaming.batches import Pace, apply_batches, read_arrivals, stored_matches
@@ -66,3 +68,10 @@ def merge_history(draft: Draft, requests: DataFrame, keep: int) -> None:
     messages = texts.unpivot(["thread_id", "asked_at", "request_id"], ["user", "assistant"], "role", "text")
     messages = messages.where(F.isnotnull("text")).withColumn("is_reply", F.col("role") == "assistant")
     merge_into(draft, THREAD_HISTORY, messages, "thread_id", latest)
+
+
+def expire_idle_threads(warehouse: Warehouse, idle_since: datetime) -> DataFrame:
+    """Forget the threads with no message since an instant. The stream never does, so run this between its runs."""
+    history = warehouse.read(THREAD_HISTORY)
+    active = history.join(history.where(F.col("asked_at") >= F.lit(idle_since)), "thread_id", "left_semi")
+    return warehouse.replace(THREAD_HISTORY, gather(active, [BUCKET], ["thread_id"]), [BUCKET])

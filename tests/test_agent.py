@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from askframe.agent.answering import answer, answer_questions
 from askframe.agent.executing import Sandbox, StatementRefused, run_document_examples, run_domain_examples
 from askframe.agent.learning import QuestionRouter, learn_question_router
-from askframe.agent.models import FunctionModel
+from askframe.agent.models import FunctionModel, StructuredSqlModel
 from askframe.agent.prompts import Prompts, build_prompts
 from askframe.agent.resolving import resolve
 from askframe.agent.responses import respond
 from askframe.agent.rewriting import rewrite_followups
 from askframe.agent.syntax import check_sql_syntax, with_syntax_error
+from askframe.functions.text import fill_template
 from askframe.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir, write_table
 
@@ -127,7 +128,7 @@ def test_no_more_calls_than_allowed_are_under_way(spark, switchboard, warehouse)
     requests = spark.range(24).toDF("request_id")
     slow = switchboard.model(lambda step, prompt: time.sleep(0.1) or '{"response": "ok"}', max_concurrent_calls=3)
     assert rows_of(
-        respond(requests, slow, warehouse, "{request_id}").drop("request_id").distinct()
+        respond(requests, slow, warehouse, fill_template("{request_id}")).drop("request_id").distinct()
     ) == [("ok", 1.0, None)]
     changes = sorted(change for *_, start, end in switchboard.calls() for change in ((start, 1), (end, -1)))
     assert len(changes) == 48 and max(itertools.accumulate(step for _, step in changes)) <= 3
@@ -147,9 +148,9 @@ def test_a_stop_in_mid_step_keeps_the_replies_so_far(spark, switchboard, warehou
 
     requests = spark.range(40).toDF("request_id")
     with pytest.raises(KeyboardInterrupt):
-        respond(requests, StopsEarly(), warehouse, "{request_id}")
+        respond(requests, StopsEarly(), warehouse, fill_template("{request_id}"))
     assert 0 < len(switchboard.calls()) < 40
-    finished = respond(requests, model, warehouse, "{request_id}")
+    finished = respond(requests, model, warehouse, fill_template("{request_id}"))
     assert rows_of(finished, "request_id", "response") == [(n, str(n)) for n in range(40)]
     assert len(switchboard.calls()) == 40
 
@@ -189,6 +190,22 @@ def test_questions_are_answered_end_to_end_and_only_once(spark, shop, switchboar
     assert len(switchboard.calls()) == calls
 
 
+def test_a_domain_may_have_its_own_prompt_and_the_model_may_ask_for_a_chart(spark, shop, warehouse):
+    def reply(step, prompt):
+        structured = json.dumps({"sql": "SELECT 1", "wants_chart": prompt.startswith("Films only: Trend?")})
+        return {
+            "route": "films",
+            "sql": structured if "Trend" in prompt else "SELECT 2",
+            "chart": "```\nx```",
+        }.get(step)
+
+    prompts = Prompts(by_domain={"films": Prompts(sql="Films only: {question}")})
+    inputs = asked(spark, shop, ["Trend?", "Count?"]), read_table(spark, str(shop), "agent_domains")
+    model = StructuredSqlModel(FunctionModel(reply, max_concurrent_calls=1))
+    answers = answer(*inputs, Sandbox.over_folder(spark, str(shop)), model, warehouse, prompts)
+    assert rows_of(answers, "statement", "chart_code") == [("SELECT 1", "x"), ("SELECT 2", None)]
+
+
 def test_every_logged_request_gets_one_answer_row(spark):
     data_dir = sample_dir("sf0.001")
     answers = answer_questions(spark, data_dir)
