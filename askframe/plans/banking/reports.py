@@ -67,8 +67,9 @@ def recent_alerts(
     alerts = read_table(spark, data_dir, "fraud_alerts").where(is_recent & F.col("severity").isin(*severities))
     alerts = snapshot(alerts.distinct())
     transactions = read_table(spark, data_dir, "bank_transactions").dropDuplicates(["transaction_id"])
-    # When the alerts are few, Spark moves this join ahead of the shuffle that drops the copies.
-    flagged = transactions.join(alerts, "transaction_id", "left_semi").drop("status")
+    # When the alerts are few, Spark moves the semi join ahead of the shuffle that drops the copies.
+    flagged_ids = alerts.select("transaction_id").distinct()
+    flagged = transactions.join(flagged_ids, "transaction_id", "left_semi").drop("status")
     holders = read_table(spark, data_dir, "bank_accounts").select("account_id", full_name().alias("customer_name"))
     return alerts.join(flagged.join(holders, "account_id"), "transaction_id").select(
         "alert_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from askframe.functions.numbers import mean
 from askframe.operators.aggregates import count_children
 from askframe.operators.closure import transitive_closure
-from askframe.operators.frames import union_labelled
+from askframe.operators.frames import union_all, union_labelled
 from askframe.operators.mutations import cascade_deletes
 from askframe.plans.campus.model import ORIGIN, SECTION_KEY, TABLES, accept_parents_first, campus_files, entries
 from askframe.session import map_concurrently
@@ -44,7 +44,10 @@ def course_offerings(spark: SparkSession, data_dir: str, semester: str = "Fall",
     campus = _valid_tables(spark, data_dir, names, {"section": in_term})
     sections = count_children(campus["section"], campus["takes"], SECTION_KEY, "enrollment")
     teachers = campus["teaches"].join(campus["instructor"].select("id", "name"), "id")
-    return sections.join(campus["course"], "course_id").join(teachers, list(SECTION_KEY), "left").select(
+    # Spark cannot split a hot key on the optional side of an outer join, so untaught sections are added separately.
+    taught = campus["teaches"].select(*SECTION_KEY).distinct()
+    staffing = union_all([teachers, campus["section"].select(*SECTION_KEY).join(taught, list(SECTION_KEY), "anti")])
+    return sections.join(campus["course"], "course_id").join(staffing, list(SECTION_KEY)).select(
         "course_id",
         "sec_id",
         F.col("id").alias("instructor_id"),
