@@ -9,7 +9,7 @@ from askframe.functions.numbers import or_zero
 from askframe.operators.documents import UNREADABLE_BODY
 from askframe.operators.frames import union_all, union_labelled
 from askframe.plans.campus.model import ORIGIN, TABLES, accept_parents_first, campus_files, entries, refused
-from askframe.sources.tables import read_for_parsing
+from askframe.sources.tables import read_table
 from askframe.sources.warehouse import PROBLEM, Warehouse, rejects_of
 
 
@@ -20,7 +20,7 @@ def load_campus_tables(spark: SparkSession, data_dir: str, target: str | None =
     entries and unreadable files go to ``campus_rejected``. If the stored counts don't add up to the entries in the
     files, the load fails and publishes nothing.
     """
-    files = campus_files(read_for_parsing(spark, data_dir, "json_bundles"), TABLES)
+    files = campus_files(read_table(spark, data_dir, "json_bundles"), TABLES)
     with Warehouse(spark, target).publish() as draft:
         loaded = accept_parents_first(files, TABLES, draft.replace)
         rejects = draft.replace(rejects_of("campus"), _rejects(files, loaded))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from askframe.plans.products.model import latest_writes, product_writes
 from askframe.sources.layout import folder_name, merge_into
 from askframe.sources.scratch import brief_snapshot
-from askframe.sources.tables import read_for_parsing
+from askframe.sources.tables import read_table
 from askframe.sources.warehouse import PROBLEM, Draft, Warehouse, rejects_of
 
 PRODUCTS = "products"
@@ -36,7 +36,7 @@ def merge_product_feed(draft: Draft, feed: DataFrame) -> None:
 def upsert_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the product feed into the store under ``target``, and summarize every item that it now holds."""
     with Warehouse(spark, target).publish() as draft:
-        merge_product_feed(draft, read_for_parsing(spark, data_dir, "product_feed"))
+        merge_product_feed(draft, read_table(spark, data_dir, "product_feed"))
     return draft.read(PRODUCTS).select(
         "category",
         "id",

@@ -15,12 +15,12 @@ from askframe.operators.mutations import cascade_deletes
 from askframe.plans.campus.model import ORIGIN, SECTION_KEY, TABLES, accept_parents_first, campus_files, entries
 from askframe.session import map_concurrently
 from askframe.sources.scratch import snapshot
-from askframe.sources.tables import literal_table, read_for_parsing
+from askframe.sources.tables import literal_table, read_table
 from askframe.sources.warehouse import Warehouse
 
 
 def _files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
-    return campus_files(read_for_parsing(spark, data_dir, "json_bundles"), tables)
+    return campus_files(read_table(spark, data_dir, "json_bundles"), tables)
 
 
 def _valid_tables(

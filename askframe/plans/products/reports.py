@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from askframe.operators import documents
 from askframe.plans.products.model import current_items
-from askframe.sources.tables import read_for_parsing
+from askframe.sources.tables import read_table
 from askframe.sources.warehouse import Warehouse
 
 WATCHED_PATHS = ("id", "price", "tags", "brand", "discount", "dimensions", "dimensions.weight_g")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "product_feed")
+    return read_table(spark, data_dir, "product_feed")
 
 
 def saved_searches() -> dict[str, Column]:

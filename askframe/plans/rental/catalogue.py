@@ -11,7 +11,7 @@ from askframe.functions.numbers import mean
 from askframe.functions.text import capitalize, full_name, group_concat, sorted_list
 from askframe.operators.ranking import top_k
 from askframe.operators.search import WordIndex
-from askframe.sources.tables import read_for_parsing, read_table
+from askframe.sources.tables import read_table
 from askframe.sources.warehouse import Warehouse
 
 RATINGS = ("G", "PG", "PG-13", "R", "NC-17")
@@ -35,14 +35,14 @@ def film_search(
     """
     films = read_table(spark, data_dir, "films")
     index = WordIndex(Warehouse(spark, target), "film_words")
-    index.build(read_for_parsing(spark, data_dir, "films"), "film_id", ["title", "description"])
+    index.build(read_table(spark, data_dir, "films"), "film_id", ["title", "description"])
     return index.search(searches).join(films, "film_id").select("search", "film_id", "title", "hits")
 
 
 def actor_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's number of films, and their titles as one text: 'Action: A, B, Drama: B, C'."""
     categories = F.posexplode_outer(F.array_distinct("categories")).alias("category_no", "category")
-    listed = _roles(read_for_parsing(spark, data_dir, "films")).select(*ACTOR, "title", categories)
+    listed = _roles(read_table(spark, data_dir, "films")).select(*ACTOR, "title", categories)
     # A film is counted under its first category only, so that the counts add up without a second pass.
     per_category = listed.groupBy(*ACTOR, "category").agg(
         F.count_if(F.coalesce("category_no", F.lit(0)) == 0).alias("films"),
@@ -61,7 +61,7 @@ def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = F.transform("actors", lambda actor: full_name(actor.first_name, actor.last_name))
     tidied = F.transform("actors", lambda actor: F.concat(capitalize(actor.first_name), capitalize(actor.last_name)))
     casts = {"actor_names": sorted_list(stored), "actor_names_capitalized": sorted_list(tidied)}
-    films = read_for_parsing(spark, data_dir, "films").where(F.size("actors") > 0).withColumns(casts)
+    films = read_table(spark, data_dir, "films").where(F.size("actors") > 0).withColumns(casts)
     listed = films.withColumn("category", F.explode(F.array_distinct("categories"))).where(F.isnotnull("category"))
     return listed.select("film_id", "category", "title", F.col("rental_rate").alias("price"), "rating", *casts)
 

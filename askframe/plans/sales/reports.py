@@ -16,7 +16,7 @@ from askframe.operators.frames import union_labelled
 from askframe.operators.ranking import top_k
 from askframe.operators.windows import nulls_last, number_rows
 from askframe.sources.scratch import snapshot
-from askframe.sources.tables import broadcast_if_small, is_small, read_table
+from askframe.sources.tables import broadcast_if_small, read_table
 
 REPORT_DAY = date(2001, 7, 15)
 DELIVERED = "F"
@@ -173,12 +173,9 @@ def revenue_by_part_type(spark: SparkSession, data_dir: str, regions: Sequence[s
 
     Sums are exact and rounded to cents once, at the end.
     """
-    lines = read_table(spark, data_dir, "lineitem").withColumn("quantity", cents("l_quantity", 12))
+    quantity = F.sum(cents("l_quantity", 12)).alias("quantity")
+    lines = read_table(spark, data_dir, "lineitem").groupBy("l_partkey", "l_suppkey").agg(quantity)
     parts = read_table(spark, data_dir, "part").withColumn("price", cents("p_retailprice", 12))
-    if is_small(parts):
-        parts = F.broadcast(parts)
-    else:
-        lines = lines.groupBy("l_partkey", "l_suppkey").agg(F.sum("quantity").alias("quantity"))
     revenue = F.col("revenue")
     per_supplier = (
         lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from askframe.operators.windows import number_rows
 from askframe.plans.stock.model import inventory_files
 from askframe.sources.scratch import snapshot
-from askframe.sources.tables import read_for_parsing
+from askframe.sources.tables import read_table
 from askframe.sources.warehouse import PROBLEM
 
 
 def _stock_in_active_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = inventory_files(read_for_parsing(spark, data_dir, "json_bundles"))
+    files = inventory_files(read_table(spark, data_dir, "json_bundles"))
     records = files.select("file_id", "warehouses", F.inline("records")).where(F.isnull(PROBLEM))
     warehouse = F.when(F.col("warehouse_no") > 0, F.try_element_at("warehouses", "warehouse_no"))
     return records.where(warehouse["is_active"]).withColumn("warehouse_name", warehouse["name"])

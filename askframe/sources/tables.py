@@ -15,17 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from askframe.session import task_slots
 from askframe.sources.files import Folder
 from askframe.sources.schemas import TABLE_SCHEMAS
 from askframe.sources.warehouse import Warehouse
 
 SUFFIX = ".parquet"
 
-# Between these sizes a table is worth several cores, but has too few row groups to give each a task.
-SPREAD_FROM_BYTES = 512 << 10
-SPREAD_BELOW_BYTES_PER_SLOT = 8 << 20
-
 MAX_LOOKUP_BYTES = 4 << 20
 _MAX_FILES_MEASURED = 32
 
@@ -50,21 +45,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read(spark, data_dir, name, TABLE_SCHEMAS.get(name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to process. If its few row groups would leave cores idle, it is dealt out."""
-    table, slots = read_table(spark, data_dir, name), task_slots(spark)
-    is_mid_sized = SPREAD_FROM_BYTES <= _file_bytes(table) <= slots * SPREAD_BELOW_BYTES_PER_SLOT
-    return table.repartition(slots) if is_mid_sized else table
-
-
-def is_small(lookup: DataFrame) -> bool:
-    """Whether the files behind a lookup table prove it small enough to send to every executor."""
-    return _file_bytes(lookup) <= MAX_LOOKUP_BYTES
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if it ``is_small``; otherwise the join shuffles, and Spark splits hot keys."""
-    return F.broadcast(lookup) if is_small(lookup) else lookup
+    """Mark a lookup for broadcast if its files prove it small; else the join shuffles, and Spark splits hot keys."""
+    return F.broadcast(lookup) if _file_bytes(lookup) <= MAX_LOOKUP_BYTES else lookup
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
