@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askframe.functions.json_values import Json
@@ -13,7 +14,6 @@ from askframe.operators.frames import aggregate_to_rows, compute_once, plain_nam
 PARSED = "_parsed"
 DOCUMENT = Json(PARSED, "$[0]")
 UNREADABLE_BODY = "unreadable_body"
-OTHER_CELLS = "other_cells"
 _JSON_KEY = "json_key"
 
 
@@ -58,34 +58,44 @@ def field_presence(df: DataFrame, text: str, paths: Sequence[str]) -> DataFrame:
     return aggregate_to_rows(objects, tallies)
 
 
-def widen(df: DataFrame, key: str, text: str, max_columns: int = 1000) -> DataFrame:
-    """One row per valid document and one VARIANT column per top-level key found in any of them.
+def widen(df: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per valid document and one VARIANT column per top-level key found in any of them, commonest first.
 
-    A document that is no object goes whole into ``value``. The ``max_columns`` commonest keys become columns,
-    and any rarer ones stay in the map ``other_cells``, so nothing is lost. Keys that would make awkward or
-    clashing names are adjusted; each column's metadata holds its key as written.
+    A document that is no object goes whole into ``value``. Keys that would make awkward or clashing names are
+    adjusted; each column's metadata holds its key as written.
     """
     documents = parse_documents(df, text).where(F.isnotnull(PARSED))
     cells = F.coalesce(DOCUMENT.members(), F.create_map(F.lit("value"), DOCUMENT.value()))
     rows = compute_once(documents, "_cells", cells)
     usage = rows.select(F.explode(F.map_keys("_cells")).alias("name")).groupBy("name").count()
-    keys = [row.name for row in usage.orderBy(F.desc("count"), "name").limit(max_columns).collect()]
-    names = plain_names([key, OTHER_CELLS, *keys])[2:]
+    keys = [name for name, _ in sorted(usage.collect(), key=lambda used: (-used["count"], used.name))]
     return rows.select(
         key,
         *(
             F.try_element_at("_cells", F.lit(json_key)).alias(name, metadata={_JSON_KEY: json_key})
-            for json_key, name in zip(keys, names)
+            for json_key, name in zip(keys, plain_names([key, *keys])[1:])
         ),
-        F.map_filter("_cells", lambda name, _: ~name.isin(keys)).alias(OTHER_CELLS),
     )
 
 
+def with_other_fields(df: DataFrame, text: str) -> DataFrame:
+    """Add a column for each top-level key that isn't one yet, of the type that fits its values in all documents."""
+    rows = compute_once(parse_documents(df, text), "_cells", DOCUMENT.members())
+    others = rows.select(F.explode("_cells")).where(~F.col("key").isin(df.columns))
+    types = dict(sorted(others.groupBy("key").agg(F.schema_of_variant_agg("value")).collect()))
+
+    def typed(key: str) -> Column:
+        data_type = re.sub(r"\bVOID\b(?!:)", "STRING", types[key].replace("OBJECT<", "STRUCT<"))
+        return F.try_element_at("_cells", F.lit(key)).try_cast(data_type)
+
+    return rows.select(*df.columns, *map(typed, types)).toDF(*plain_names([*df.columns, *types]))
+
+
 def list_cells(wide: DataFrame, key: str) -> DataFrame:
     """The filled cells of a table made by ``widen``, one per row, each with its JSON type and plain value."""
     named = [field for field in wide.schema if _JSON_KEY in field.metadata]
     pairs = [part for field in named for part in (F.lit(field.metadata[_JSON_KEY]), F.col(field.name))]
-    all_cells = F.map_concat(F.create_map(*pairs), OTHER_CELLS) if pairs else F.col(OTHER_CELLS)
+    all_cells = F.create_map(*pairs) if pairs else F.lit(None).cast("map<string, variant>")
     cell, kind = F.col("cell"), F.col("json_type")
     cells = wide.select(key, F.explode(all_cells).alias("column_name", "cell")).where(cell.isNotNull())
     return compute_once(cells, "json_type", Json(cell).kind()).where(kind != "null").select(

@@ -1,3 +1,4 @@
+import json
 import random
 from datetime import date
 from decimal import Decimal
@@ -65,12 +66,14 @@ def test_only_exactly_one_json_value_is_a_document(spark):
     assert found == dict.fromkeys(broken) | dict(zip(sound, ['{"a":2}', "null", "7"]))
 
 
-def test_keys_beyond_the_column_limit_are_kept_in_a_map(spark):
-    bodies = frame(spark, [(1, '{"a": 1, "A": "x", "id": true}'), (2, '{"a": [1], "A": null}')], "id int, body string")
-    wide = documents.widen(bodies, "id", "body", max_columns=2)
-    assert wide.columns == ["id", "A", "a_2", "other_cells"]
+def test_every_key_becomes_a_column_however_many_there_are(spark, warehouse):
+    rare = {f"k{n:04}": n for n in range(998)}
+    bodies = [(1, '{"a": 1, "A": "x", "id": true}'), (2, '{"a": [1], "A": null}'), (3, json.dumps(rare))]
+    wide = warehouse.replace("wide", documents.widen(frame(spark, bodies, "id int, body string"), "id", "body"))
+    assert wide.columns == ["id", "A", "a_2", "id_2", *rare]
     cells = rows_of(documents.list_cells(wide, "id"), "id", "column_name", "json_type")
-    assert cells == [(1, "A", "string"), (1, "a", "number"), (1, "id", "boolean"), (2, "a", "array")]
+    assert cells[:4] == [(1, "A", "string"), (1, "a", "number"), (1, "id", "boolean"), (2, "a", "array")]
+    assert cells[4:] == [(3, key, "number") for key in rare]
 
 
 def test_plain_names_stay_distinct():
