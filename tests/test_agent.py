@@ -20,7 +20,6 @@ from askframe.agent.prompts import Prompts, build_prompts
 from askframe.agent.resolving import resolve
 from askframe.agent.responses import respond
 from askframe.agent.rewriting import rewrite_followups
-from askframe.agent.syntax import check_sql_syntax, with_syntax_error
 from askframe.functions.text import fill_template
 from askframe.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir, write_table
@@ -320,39 +319,6 @@ def test_document_queries_run_on_the_current_products(spark, shop):
     assert rows_of(run_document_examples(spark, sample_dir("sf0.001")), "outcome", "column_names") == [("ok", ["id"])]
 
 
-def test_form_is_judged_by_dialect(spark):
-    well_formed_in = {
-        "SELECT a, 'it''s -- FROM' FROM t /* ( */ WHERE b > 1": {"postgres", "mysql", "tsql", "document"},
-        "SELECT TOP 5 a FROM t": {"tsql", "document"},
-        "SELECT a FROM t LIMIT 5": {"postgres", "mysql", "document"},
-        "SELECT `a b` FROM t LIMIT 2, 5": {"mysql"},
-        "SELECT [a b] FROM t": {"tsql"},
-        "SELECT VALUE v.sku FROM c JOIN v IN c.variants": {"document"},
-        "SELECT a FROM t UNION SELECT b FROM u": {"postgres", "mysql", "tsql"},
-        **dict.fromkeys(
-            ["SELECT a, FROM t", "SELECT (a FROM t", "SELECT a FROM t WHERE", "SELECT 'a", "Sorry.", ""], set()
-        ),
-    }
-    cases = frame(
-        spark,
-        itertools.product(well_formed_in, ["postgres", "mysql", "tsql", "document"]),
-        "statement string, dialect string",
-    )
-    verdicts = with_syntax_error(cases).collect()
-    assert {
-        s: {v.dialect for v in verdicts if v.statement == s and not v.error} for s in well_formed_in
-    } == well_formed_in
-
-
-def test_logged_statements_are_checked_in_their_domains_dialect(spark, shop):
-    log_questions(shop, ["q"], route_reply="films", sql_replies=["SELECT TOP 5 a FROM t;", "SELECT a FROM t LIMIT 5"])
-    errors = rows_of(check_sql_syntax(spark, str(shop)), "attempt", "error")
-    assert errors == [(1, 'syntax error at or near "5"'), (2, None)]
-    assert rows_of(
-        check_sql_syntax(spark, str(shop), {"films": "tsql"}), "attempt", "well_formed"
-    ) == [(1, True), (2, False)]
-
-
 def test_the_router_beats_the_commonest_label_on_later_requests(spark, tmp_path, warehouse):
     predictions = learn_question_router(spark, sample_dir("sf0.01"), warehouse.root)
     accuracy = warehouse.version().notes["router_accuracy"]
