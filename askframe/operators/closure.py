@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from askframe.sources.scratch import snapshot
@@ -18,16 +18,23 @@ def transitive_closure(edges: DataFrame, source: str, target: str) -> DataFrame:
     and ends with a known one. Only the new pairs of a pass are stored, which also cuts the lineage.
     """
     steps = edges.select(F.col(source).alias("start"), F.col(target).alias("end")).dropna().distinct()
-    known = newest = snapshot(steps.withColumn("depth", F.lit(1)))
     reach = 1
-    while not (longest := newest.where(f"depth = {reach} AND start <> end")).isEmpty():
+    known, longest = _stored_with_longest(steps.withColumn("depth", F.lit(1)), reach)
+    while longest is not None:
         onward = longest.selectExpr("start", "end AS middle", "depth AS steps")
         # Going on from the start itself too brings up what it already reaches, so that shorter paths prevail,
         # while starts whose paths have all ended are not touched again.
         in_place = longest.select("start").distinct().selectExpr("start", "start AS middle", "0 AS steps")
         paths = onward.union(in_place).join(known.withColumnRenamed("start", "middle"), "middle")
         shortest = paths.groupBy("start", "end").agg(F.min(F.col("steps") + F.col("depth")).alias("depth"))
-        newest = snapshot(shortest.where(F.col("depth") > reach))
+        newest, longest = _stored_with_longest(shortest.where(F.col("depth") > reach), 2 * reach)
         known = known.unionByName(newest)
         reach *= 2
     return known.toDF(source, target, "depth")
+
+
+def _stored_with_longest(paths: DataFrame, reach: int) -> tuple[DataFrame, DataFrame | None]:
+    """Paths as stored, and those of them that may lead further, if the write has counted any."""
+    may_go_on, seen = F.expr(f"depth = {reach} AND start <> end"), Observation()
+    stored = snapshot(paths.observe(seen, F.count_if(may_go_on).alias("open")))
+    return stored, stored.where(may_go_on) if seen.get["open"] else None

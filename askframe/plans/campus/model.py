@@ -89,17 +89,22 @@ def entries(files: DataFrame, table: str) -> DataFrame:
 
 
 def accept_parents_first(
-    files: DataFrame, tables: Iterable[str], store: Callable[[str, DataFrame], DataFrame]
+    files: DataFrame,
+    tables: Iterable[str],
+    store: Callable[[str, DataFrame], DataFrame],
+    keys: Mapping[str, Column] | None = None,
 ) -> dict[str, DataFrame]:
     """Per table, the entries that a database would take: sound, with their parents, and first with their key.
 
     ``store`` writes a table and returns it as stored. Children are checked against that, so no parent is computed
     twice and Spark can split the rows of a popular one. Tables that don't depend on each other run side by side.
+    ``keys`` narrows tables by conditions on their key columns, before they are joined or shuffled.
     """
     stored: dict[str, DataFrame] = {}
 
     def accept(name: str) -> None:
-        stored[name] = store(name, _accepted(entries(files, name), TABLES[name], stored))
+        wanted = entries(files, name).where((keys or {}).get(name, F.lit(True)))
+        stored[name] = store(name, _accepted(wanted, TABLES[name], stored))
 
     order = TopologicalSorter({name: {link.parent for link in TABLES[name].links} for name in tables})
     order.prepare()

@@ -24,24 +24,29 @@ def _files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFra
 
 
 def _valid_tables(
-    spark: SparkSession, data_dir: str, names: Sequence[str], only: Mapping[str, Column] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    only: Mapping[str, Column] | None = None,
+    keys: Mapping[str, Column] | None = None,
 ) -> dict[str, DataFrame]:
     """The rows of some tables that a load would accept.
 
     ``only`` narrows a table by a condition, and with it all tables that depend on it, before they are shuffled.
+    A condition on ``keys`` alone cannot change which of two entries is accepted, and so applies even earlier.
     """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return snapshot(rows.where((only or {}).get(name, F.lit(True))).drop(*ORIGIN))
 
-    return accept_parents_first(_files(spark, data_dir, names), names, store)
+    return accept_parents_first(_files(spark, data_dir, names), names, store, keys)
 
 
 def course_offerings(spark: SparkSession, data_dir: str, semester: str = "Fall", year: int = 2025) -> DataFrame:
     """A term's sections with room and enrollment, once per instructor; also those untaught or untaken."""
     in_term = (F.col("semester") == semester) & (F.col("year") == year)
     names = ["instructor", "student", "course", "section", "teaches", "takes"]
-    campus = _valid_tables(spark, data_dir, names, {"section": in_term})
+    campus = _valid_tables(spark, data_dir, names, keys=dict.fromkeys(["section", "teaches", "takes"], in_term))
     sections = count_children(campus["section"], campus["takes"], SECTION_KEY, "enrollment")
     teachers = campus["teaches"].join(campus["instructor"].select("id", "name"), "id")
     # Spark cannot split a hot key on the optional side of an outer join, so untaught sections are added separately.
