@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from askframe.plans.products.model import latest_writes, product_writes
-from askframe.sources.layout import folder_name, merge_into
+from askframe.plans.products.model import ITEM_KEY, product_writes
+from askframe.sources.layout import folder_name, upsert
 from askframe.sources.scratch import brief_snapshot
 from askframe.sources.tables import read_table
 from askframe.sources.warehouse import PROBLEM, Draft, Warehouse, rejects_of
@@ -24,13 +24,15 @@ def merge_product_feed(draft: Draft, feed: DataFrame) -> None:
     The highest ``feed_seq`` wins whenever it arrives, so loads may overlap, repeat and come in any order. The
     numbers written and failed are logged and kept in the version's notes as ``last_product_load``.
     """
-    with brief_snapshot(product_writes(feed)) as writes:
+    counts = Observation()
+    tallies = F.count_if(F.isnull(PROBLEM)).alias("written"), F.count(PROBLEM).alias("failed")
+    with brief_snapshot(product_writes(feed).observe(counts, *tallies)) as writes:
         accepted = writes.where(F.isnull(PROBLEM)).drop(PROBLEM).withColumn("category_folder", folder_name("category"))
-        merge_into(draft, PRODUCTS, accepted, "id", latest_writes, partition_by=["category_folder"])
-        _keep_rejects(draft, writes.where(F.isnotnull(PROBLEM)).select("feed_seq", "body", PROBLEM))
-        counts = writes.agg(F.count_if(F.isnull(PROBLEM)).alias("written"), F.count(PROBLEM).alias("failed")).first()
-    draft.notes["last_product_load"] = counts.asDict()
-    log.info("Wrote %d product documents; %d failed", *counts)
+        upsert(draft, PRODUCTS, accepted, ITEM_KEY, "feed_seq", partition_by=["category_folder"])
+        refused = writes.where(F.isnotnull(PROBLEM)).select("feed_seq", "body", PROBLEM)
+        upsert(draft, rejects_of(PRODUCTS), refused, ["feed_seq"], "feed_seq")
+    draft.notes["last_product_load"] = counts.get
+    log.info("Wrote %(written)d product documents; %(failed)d failed", counts.get)
 
 
 def upsert_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -49,8 +51,3 @@ def upsert_products(spark: SparkSession, data_dir: str, target: str | None = Non
         F.array_size("tags").alias("tag_count"),
         F.array_size("variants").alias("variant_count"),
     )
-
-
-def _keep_rejects(draft: Draft, refused: DataFrame) -> None:
-    table = rejects_of(PRODUCTS)
-    draft.append(table, refused.join(draft.read(table), "feed_seq", "left_anti") if table in draft else refused)

@@ -9,9 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askframe.functions.sql_types import cast_as
 from askframe.operators.frames import aggregate_to_rows, quoted
-from askframe.sources.warehouse import PROBLEM
 
 
 @dataclass(frozen=True)
@@ -53,19 +51,6 @@ def missing_columns(columns: Sequence[str]) -> Column:
     return F.when(any_null(columns), F.concat(F.lit("missing "), names))
 
 
-def conform(df: DataFrame, types: Mapping[str, str], defaults: Mapping[str, object] | None = None) -> DataFrame:
-    """Loosely typed rows as the declared columns, whose types are spelled as in a database's CREATE TABLE.
-
-    A column that ``df`` lacks takes its default, while an explicit null stays null. ``problem`` names the columns
-    whose value doesn't fit, and is null for a sound row.
-    """
-    given = {name: F.col(quoted(name)) if name in df.columns else F.lit((defaults or {}).get(name)) for name in types}
-    typed = {name: cast_as(given[name], type_name) for name, type_name in types.items()}
-    misfits = broken_rules({name: given[name].isNull() | typed[name].isNotNull() for name in types})
-    problem = F.when(F.size(misfits) > 0, F.concat(F.lit("wrong type in "), F.array_join(misfits, ", ")))
-    return df.select(*(value.alias(name) for name, value in typed.items()), problem.alias(PROBLEM))
-
-
 def count_broken_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Per ``rule``, the ``rows_checked`` and the ``violations`` among them, from a single scan."""
     tallies = [

@@ -1,4 +1,4 @@
-"""UPDATE, DELETE and upsert as functions from a table to its next version, which a ``Warehouse`` publishes."""
+"""UPDATE and DELETE as functions from a table to its next version, which a ``Warehouse`` publishes."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from askframe.operators.constraints import ForeignKey
-from askframe.operators.ranking import first_per_group
 from askframe.sources.scratch import snapshot
 from askframe.sources.tables import broadcast_if_small
 from askframe.sources.warehouse import Draft
@@ -39,11 +38,6 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(~condition | condition.isNull())
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
-    """Per key, the whole row with the highest ``sequence``, so that late or repeated changes do no harm."""
-    return first_per_group(stored.unionByName(changes), key, [F.desc(sequence)])
-
-
 def judge_deletes(requested: DataFrame, children: DataFrame, key: Sequence[str]) -> DataFrame:
     """ON DELETE RESTRICT, row by row: ``outcome`` is 'restricted' if a child has the key, else 'deleted'."""
     in_use = children.select(*key).distinct().withColumn("outcome", F.lit("restricted"))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from askframe.functions.text import words
 from askframe.session import task_slots
-from askframe.sources.layout import BUCKET, gather, hash_bucket
+from askframe.sources.layout import gather, hash_bucket
 from askframe.sources.tables import literal_table
 from askframe.sources.warehouse import Warehouse
 
+BUCKET = "bucket"
+
 
 @dataclass(frozen=True)
 class WordIndex:

@@ -65,7 +65,11 @@ class Folder:
         try:
             yield f"{self.location}/{name}"
         finally:
-            self._system.delete(self._path(name), True)
+            self.remove_own(name)
+
+    def remove_own(self, name: str) -> None:
+        """Remove a uniquely named subfolder that the caller itself has created in this run."""
+        self._system.delete(self._path(name), True)
 
     def _create_unique(self, prefix: str) -> str:
         name = f"{prefix}-{uuid.uuid4().hex}"

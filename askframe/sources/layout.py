@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askframe.sources.warehouse import Draft, Warehouse
+from askframe.sources.warehouse import Draft, Warehouse, newest_rows
 
-BUCKET = "bucket"
-ROWS_PER_BUCKET = 2_000_000
+# An append of this size gains nothing from being merged with others.
+SETTLED_BYTES = 16 << 30
 _MAX_FOLDER_NAME = 60
 
 
@@ -37,64 +37,43 @@ def gather(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] =
     return gathered.sortWithinPartitions(*partition_by, *sort_by) if sort_by else gathered
 
 
-def compact(warehouse: Warehouse, table: str) -> DataFrame:
-    """Rewrite a table that has grown by many small appends as few, large files. Its rows stay the same."""
-    with warehouse.publish() as draft:
-        partition_by = draft.partitioning(table)
-        return draft.replace(table, gather(draft.read(table), partition_by), partition_by)
+def upsert(
+    draft: Draft, table: str, changes: DataFrame, key: Sequence[str], sequence: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Let changes supersede the rows of the same key and a lower ``sequence``, creating the table if need be.
 
+    Only the changes are written; readers see the newest row of each key. ``partition_by`` must follow from the key.
+    """
+    keying = {"key": [*partition_by, *key], "sequence": sequence}
+    write = draft.append
+    if table in draft and draft.keying(table) != keying:
+        write, changes = draft.replace, changes.union(draft.read(table).select(*changes.columns))
+    write(table, gather(newest_rows(changes, **keying), partition_by, key), partition_by)
+    draft.set_keying(table, **keying)
+    merge_small_writes(draft, table)
 
-def write_clustered(
-    df: DataFrame, name: str, path: str, key: str, buckets: int, sort_by: Sequence[str] = ()
-) -> DataFrame:
-    """Create a catalog table bucketed by ``key``, which joins and groups on that key without a shuffle.
 
-    One task reads each bucket, so choose a key without dominant values; use ``gather`` for the others.
-    """
-    writer = gather(df, [key]).write.bucketBy(buckets, key).sortBy(key, *sort_by)
-    writer.saveAsTable(name, format="parquet", path=path)
-    return df.sparkSession.table(name)
-
-
-def merge_into(
-    draft: Draft,
-    table: str,
-    changes: DataFrame,
-    key: str,
-    combine: Callable[[DataFrame], DataFrame],
-    partition_by: Sequence[str] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> None:
-    """Fold ``changes`` into a table, creating it if need be, and rewrite only the folders that they touch.
+def merge_small_writes(draft: Draft, table: str) -> None:
+    """Merge a table's latest writes once they outweigh the one before them.
 
-    ``combine`` gets stored and changed rows together and returns those to keep, at least one for each key.
-    Below ``partition_by`` the table is split into hash buckets of ``key``. Their number doubles as the table
-    grows, which is the only time that all of it is rewritten.
+    Sizes then fall geometrically with recency, so both the number of writes and the number of times that a row is
+    rewritten grow only with the logarithm of the table. Keyed tables are merged sooner, which frees superseded rows.
     """
-    folders = [*partition_by, BUCKET]
-    stored = draft.read(table) if table in draft else changes.limit(0)
-    layout = draft.notes.get(table) if table in draft and draft.partitioning(table) == folders else None
-    stored_rows, stored_buckets = (layout["rows"], layout["buckets"]) if layout else (stored.count(), 0)
-    buckets = max(stored_buckets, 1)
-    most_rows = stored_rows + changes.count()
-    while buckets * rows_per_bucket < most_rows:
-        buckets *= 2
-
-    def merged(rows: DataFrame) -> DataFrame:
-        kept = combine(rows.drop(BUCKET).unionByName(changes))
-        return gather(kept.withColumn(BUCKET, hash_bucket(key, buckets)), folders, [key])
-
-    if buckets == stored_buckets:
-        affected = in_same_partitions(stored, changes.withColumn(BUCKET, hash_bucket(key, buckets)), folders)
-        rows = stored_rows - affected.count() + draft.replace_partitions(table, merged(affected)).count()
-    else:
-        rows = draft.replace(table, merged(stored), folders).count()
-    draft.notes[table] = {"buckets": buckets, "rows": rows}
-
-
-def in_same_partitions(stored: DataFrame, other: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Narrow a partitioned table to the folders whose values occur in ``other``; the rest is never opened."""
-    values = other.agg(*(F.collect_set(column) for column in partition_by)).first()
-    for column, present in zip(partition_by, values):
-        stored = stored.where(F.col(column).isin(present))
-    return stored
+    sizes, is_keyed = draft.write_sizes(table), bool(draft.keying(table))
+    for first, size in enumerate(sizes[:-1]):
+        is_outweighed = sum(sizes[first + 1 :]) >= size * (1 if is_keyed else 3)
+        if is_outweighed and (is_keyed or max(sizes[first:]) < SETTLED_BYTES):
+            _merge_from(draft, table, first)
+            break
+
+
+def compact(warehouse: Warehouse, table: str) -> DataFrame:
+    """Rewrite a whole table as few, large files. Its rows stay the same."""
+    with warehouse.publish() as draft:
+        _merge_from(draft, table, 0)
+    return draft.read(table)
+
+
+def _merge_from(draft: Draft, table: str, first: int) -> None:
+    partition_by, key = draft.partitioning(table), draft.keying(table).get("key", [])
+    draft.merge_writes(table, first, lambda rows: gather(rows, partition_by, key[len(partition_by) :]))

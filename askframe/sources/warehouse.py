@@ -7,19 +7,21 @@ each table::
     <root>/orders/table_version=3-5f2c09aa/...parquet
     <root>/_versions/0000000003.json
 
-Nothing is ever deleted here; ``obsolete_folders`` tells what may be. One job at a time may publish to a warehouse.
+A job deletes nothing but folders that it wrote itself and has since superseded; ``obsolete_folders`` tells what else
+may go. One job at a time may publish to a warehouse.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +38,12 @@ def rejects_of(table: str) -> str:
     return f"{table}_rejected"
 
 
+def newest_rows(df: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
+    """Per key, the whole row with the highest ``sequence``. Each task passes on only its own newest."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(sequence)))
+    return df.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 class Version:
     """The tables of a warehouse at one moment, with the ``notes`` that jobs keep beside them."""
 
@@ -56,11 +64,19 @@ class Version:
     def read(self, table: str) -> DataFrame:
         if table not in self._tables:
             raise KeyError(f"No table {table!r} in {self._folder.location}")
-        return self._scan(self._tables[table])
+        return self._current(self._tables[table])
 
     def partitioning(self, table: str) -> list[str]:
         return self._tables[table]["partition_by"]
 
+    def keying(self, table: str) -> dict:
+        """The ``key`` and ``sequence`` by which a table's rows supersede each other; empty if they don't."""
+        return self._tables[table].get("keying", {})
+
+    def _current(self, entry: dict) -> DataFrame:
+        rows = self._scan(entry)
+        return newest_rows(rows, **entry["keying"]) if "keying" in entry and len(_writes(entry)) > 1 else rows
+
     def _scan(self, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         base = f"{self._folder.location}/{entry['base']}"
@@ -81,6 +97,10 @@ class Draft(Version):
     Each writing method returns the rows that it wrote, read back from storage.
     """
 
+    def __init__(self, spark: SparkSession, folder: Folder, number: int, tables: dict, notes: dict):
+        super().__init__(spark, folder, number, tables, notes)
+        self._written: set[str] = set()
+
     def drop(self, table: str) -> None:
         """Leave a table and its rejects out of this version."""
         self._tables.pop(table, None)
@@ -94,13 +114,26 @@ class Draft(Version):
         self._tables.pop(table, None)
         return self.append(table, df, partition_by)
 
-    def replace_partitions(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace the partitions in which ``df`` has rows, and keep the files of all others."""
-        stored = self._tables[table]
-        folders = self._write(table, df, stored["partition_by"])
-        rewritten = {_partition_of(folder) for folder in folders}
-        stored["folders"] = [folder for folder in stored["folders"] if _partition_of(folder) not in rewritten]
-        return self._add(table, _entry(table, df.schema, stored["partition_by"], folders))
+    def set_keying(self, table: str, key: Sequence[str], sequence: str) -> None:
+        """Have a table read as its ``newest_rows``. No single write to it may hold a key twice."""
+        self._tables[table]["keying"] = {"key": list(key), "sequence": sequence}
+
+    def write_sizes(self, table: str) -> list[int]:
+        """The bytes of each write that is part of a table, oldest first. Each is measured only once."""
+        entry = self._tables[table]
+        known, base = entry.get("sizes", {}), entry["base"]
+        entry["sizes"] = {
+            write: known.get(write) or sum(self._folder.size(f"{base}/{folder}") for folder in folders)
+            for write, folders in _writes(entry).items()
+        }
+        return list(entry["sizes"].values())
+
+    def merge_writes(self, table: str, first: int, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table's writes from the one numbered ``first`` with a single one. Its rows stay the same."""
+        entry = self._tables[table]
+        writes = list(_writes(entry).values())
+        rows = self._current({**entry, "folders": sum(writes[first:], [])})
+        entry["folders"] = sum(writes[:first], []) + self._write(entry["base"], arrange(rows), entry["partition_by"])
 
     def append_checked(
         self, table: str, checked: DataFrame, partition_by: Sequence[str] = (), evidence: Sequence[str] = ()
@@ -126,6 +159,7 @@ class Draft(Version):
         """Write to a new folder, and return its innermost partition folders."""
         folders = [f"table_version={self.number}-{uuid.uuid4().hex[:8]}"]
         df.write.parquet(f"{self._folder.location}/{table}/{folders[0]}", partitionBy=list(partition_by))
+        self._written.add(f"{table}/{folders[0]}")
         for column in partition_by:
             folders = [
                 f"{folder}/{name}"
@@ -139,7 +173,7 @@ class Draft(Version):
         stored = self._tables.get(table, {**entry, "folders": []})
         if _layout(stored) != _layout(entry):
             raise ValueError(f"Cannot add {_layout(entry)} to {table!r}, which holds {_layout(stored)}")
-        self._tables[table] = {**entry, "folders": stored["folders"] + entry["folders"]}
+        self._tables[table] = {**stored, **entry, "folders": stored["folders"] + entry["folders"]}
         return self._scan(entry)
 
     def _commit(self) -> None:
@@ -155,6 +189,7 @@ class Warehouse:
         self.root = str(root) if root else scratch_path(spark, "warehouse")
         self._folder = Folder(spark, self.root)
         self._last_seen = 0
+        self._published_here: set[str] = set()
 
     def version(self, number: int | None = None) -> Version:
         """A published version, by default the latest. Version 0 has no tables."""
@@ -171,6 +206,7 @@ class Warehouse:
         draft = Draft(self.spark, self._folder, latest + 1, **self._listing(latest))
         yield draft
         draft._commit()
+        self._published_here |= draft._written
 
     def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish new contents for one table, and return them as stored."""
@@ -184,15 +220,7 @@ class Warehouse:
 
     def obsolete_folders(self, keep_versions: int = 1) -> list[str]:
         """The table folders that none of the latest versions needs, apart from those of a change under way."""
-        if keep_versions < 1:
-            raise ValueError("keep_versions must be at least 1")
-        latest = self._latest_number()
-        needed = {
-            f"{entry['base']}/{folder.partition('/')[0]}"
-            for number in range(max(latest - keep_versions, 0) + 1, latest + 1)
-            for entry in self._listing(number)["tables"].values()
-            for folder in entry["folders"]
-        }
+        latest, needed = self._latest_number(), self._needed_folders(keep_versions)
         return [
             f"{self._folder.location}/{table}/{folder}"
             for table in self._folder.names()
@@ -202,6 +230,23 @@ class Warehouse:
             and f"{table}/{folder}" not in needed
         ]
 
+    def remove_superseded(self, keep_versions: int) -> None:
+        """Delete those obsolete folders that were written through this very object, as a long-running job should."""
+        for folder in self._published_here - self._needed_folders(keep_versions):
+            self._folder.remove_own(folder)
+            self._published_here.remove(folder)
+
+    def _needed_folders(self, keep_versions: int) -> set[str]:
+        if keep_versions < 1:
+            raise ValueError("keep_versions must be at least 1")
+        latest = self._latest_number()
+        return {
+            f"{entry['base']}/{write}"
+            for number in range(max(latest - keep_versions, 0) + 1, latest + 1)
+            for entry in self._listing(number)["tables"].values()
+            for write in _writes(entry)
+        }
+
     def _latest_number(self) -> int:
         """The folder of versions is listed once; from then on it is enough to look for the next number."""
         if not self._last_seen:
@@ -229,5 +274,11 @@ def _layout(entry: dict) -> tuple[str, list[str]]:
     return StructType.fromJson(entry["schema"]).simpleString(), entry["partition_by"]
 
 
+def _writes(entry: dict) -> dict[str, list[str]]:
+    """A table's folders by the write that made them, oldest first."""
+    by_write = itertools.groupby(entry["folders"], lambda folder: folder.partition("/")[0])
+    return {write: list(folders) for write, folders in by_write}
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

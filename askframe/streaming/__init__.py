@@ -1,7 +1,7 @@
 """Incremental jobs over arriving files.
 
-These jobs may drop no row for being late and must recognise a repeat however old it is, so no watermark could ever
-trim Spark's state store. Their state is therefore kept in warehouse tables: each micro-batch is an ordinary batch
-job, with partial aggregation and skew handling, whose changes are published together. Every step gives the same
-tables when a batch is replayed, which makes the results exactly-once across restarts.
+These jobs may drop no row for being late and must recognise a repeat however old it is, so they use no watermark. What
+they have to remember is kept by key in Spark's state store, where a batch looks up only its own keys. Each batch's
+changes are published to a warehouse together with the batch's number, which makes the results exactly-once across
+restarts. Small writes are merged as the stream goes, so a batch never lists or reads the history of a table.
 """

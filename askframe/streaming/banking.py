@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from askframe.functions.numbers import or_zero, total
 from askframe.operators.constraints import missing_columns
 from askframe.operators.frames import union_all
-from askframe.session import map_concurrently
-from askframe.sources.layout import in_same_partitions
+from askframe.sources.layout import gather, merge_small_writes
+from askframe.sources.scratch import brief_snapshot
 from askframe.sources.tables import read_table
 from askframe.sources.warehouse import PROBLEM, Draft, Warehouse, rejects_of
-from askframe.streaming.batches import Pace, apply_batches, read_arrivals, stored_matches
+from askframe.streaming.batches import Pace, apply_batches, first_arrivals, keyed_rows, read_arrivals, with_counts
 
 TRANSACTIONS = "transactions"
 DAILY_TOTALS = "daily_totals"
 
-SEEN_TRANSACTIONS = "seen_transactions"
-SEEN_ALERTS = "seen_alerts"
+UNMATCHED_ALERTS = "unmatched_alerts"
 ALERT_MATCHES = "alert_matches"
 
 
@@ -26,23 +25,21 @@ def stream_transaction_load(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each arriving transaction once to ``transactions``, and return the ``daily_totals`` per type."""
+
+    def step(draft: Draft, batch: DataFrame) -> None:
+        append_transactions(draft, first_arrivals(batch))
+
     warehouse = Warehouse(spark, target)
-    arrivals = read_arrivals(spark, data_dir, "bank_transactions", pace)
-    apply_batches(arrivals, warehouse, TRANSACTIONS, append_transactions, pace)
+    arrivals = keyed_rows(read_arrivals(spark, data_dir, "bank_transactions", pace), "transaction_id")
+    apply_batches(with_counts(arrivals), warehouse, TRANSACTIONS, step, pace)
     return warehouse.read(DAILY_TOTALS)
 
 
-def append_transactions(draft: Draft, batch: DataFrame) -> None:
-    """Store the transactions not seen before, and add just those to the totals of their own days."""
-    rows = batch.withColumn("month", or_zero(F.year("transaction_date") * 100 + F.month("transaction_date")))
-    fresh = rows.distinct()
-    if TRANSACTIONS in draft:
-        # A repeat has the date of its original, so only the months in the batch need searching.
-        stored = union_all(draft.read(name) for name in (TRANSACTIONS, rejects_of(TRANSACTIONS)))
-        repeats = stored_matches(in_same_partitions(stored, rows, ["month"]), rows, "transaction_id")
-        fresh = fresh.join(repeats, "transaction_id", "left_anti")
-    checked = fresh.withColumn(PROBLEM, missing_columns(["transaction_date", "transaction_type", "amount"]))
-    added = draft.append_checked(TRANSACTIONS, checked, ["month"])
+def append_transactions(draft: Draft, fresh: DataFrame) -> None:
+    """Store new transactions in one folder per month, and add them to the totals of their own days."""
+    rows = fresh.withColumn("month", or_zero(F.year("transaction_date") * 100 + F.month("transaction_date")))
+    checked = rows.withColumn(PROBLEM, missing_columns(["transaction_date", "transaction_type", "amount"]))
+    added = draft.append_checked(TRANSACTIONS, gather(checked, ["month"]), ["month"])
 
     day = ["transaction_date", "transaction_type"]
     amounts = added.select(*day, F.lit(1).alias("transaction_count"), F.col("amount").alias("net_amount"))
@@ -51,47 +48,43 @@ def append_transactions(draft: Draft, batch: DataFrame) -> None:
     if DAILY_TOTALS in draft:
         totals = totals.unionByName(draft.read(DAILY_TOTALS)).groupBy(*day).agg(*sums)
     draft.replace(DAILY_TOTALS, totals)
+    for table in (TRANSACTIONS, rejects_of(TRANSACTIONS)):
+        merge_small_writes(draft, table)
 
 
 def stream_alert_matches(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Pair each arriving alert with its transaction, whichever comes first, and return all ``alert_matches``."""
-    alerts = read_arrivals(spark, data_dir, "fraud_alerts", pace).select(F.struct("*").alias("alert"))
+    """Pair each arriving alert with its transaction, whichever comes first, and return all ``alert_matches``.
+
+    The state has a key for each distinct alert, to tell repeats, and one for each transaction id, which remembers the
+    transaction. An alert asks for the latter too, so a batch holds every known transaction that it has to do with.
+    """
+    alerts = read_arrivals(spark, data_dir, "fraud_alerts", pace).where(F.isnotnull("transaction_id"))
     transactions = read_arrivals(spark, data_dir, "bank_transactions", pace)
-    transactions = transactions.select("transaction_id", "account_id", "amount")
+    arrivals = union_all(
+        [
+            alerts.select("transaction_id", F.explode(F.array(F.struct("*"), F.lit(None))).alias("row")),
+            transactions.select("transaction_id", F.struct("account_id", "amount").alias("transaction")),
+        ]
+    )
+    keyed = arrivals.withColumn("key", F.struct("transaction_id", "row"))
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        match_alerts(
-            draft,
-            alerts=batch.where(F.isnotnull("alert")).select("alert.*"),
-            transactions=batch.where(F.isnull("alert")).drop("alert"),
-            accounts=read_table(draft.spark, data_dir, "bank_accounts"),
-        )
+        with brief_snapshot(batch) as stored:
+            known = stored.where(F.isnotnull("transaction")).select("key.transaction_id", "transaction.*")
+            match_alerts(draft, first_arrivals(stored), known, read_table(spark, data_dir, "bank_accounts"))
 
     warehouse = Warehouse(spark, target)
-    apply_batches(union_all([alerts, transactions]), warehouse, ALERT_MATCHES, step, pace)
+    apply_batches(with_counts(keyed, F.max("transaction").alias("transaction")), warehouse, ALERT_MATCHES, step, pace)
     return warehouse.read(ALERT_MATCHES)
 
 
 def match_alerts(draft: Draft, alerts: DataFrame, transactions: DataFrame, accounts: DataFrame) -> None:
-    """Append the pairs that a batch completes: its alerts with any transaction, and its transactions with held alerts.
-
-    A row is new only once, so each pair is found exactly once, in the batch that brings its second half.
-    """
-    fresh = {SEEN_ALERTS: alerts.distinct(), SEEN_TRANSACTIONS: transactions.distinct()}
-    seen = {name: draft.read(name) for name in fresh if name in draft}
-    if seen:
-        fresh[SEEN_ALERTS] = fresh[SEEN_ALERTS].subtract(stored_matches(seen[SEEN_ALERTS], alerts, "alert_id"))
-        repeats = stored_matches(seen[SEEN_TRANSACTIONS], transactions, "transaction_id")
-        fresh[SEEN_TRANSACTIONS] = fresh[SEEN_TRANSACTIONS].join(repeats, "transaction_id", "left_anti")
-    new_alerts, new_transactions = map_concurrently(draft.spark, lambda name: draft.append(name, fresh[name]), fresh)
-
-    sides = [(new_alerts, new_transactions)]
-    if seen:
-        sides.append((new_alerts, stored_matches(seen[SEEN_TRANSACTIONS], new_alerts, "transaction_id")))
-        sides.append((stored_matches(seen[SEEN_ALERTS], new_transactions, "transaction_id"), new_transactions))
-    matches = union_all(left.join(right, "transaction_id") for left, right in sides)
-    matches = matches.join(accounts, "account_id", "left")
+    """Append the new and the held alerts whose transaction is among the given ones, and hold all others."""
+    waiting = alerts.unionByName(draft.read(UNMATCHED_ALERTS)) if UNMATCHED_ALERTS in draft else alerts
+    matches = waiting.join(transactions, "transaction_id").join(accounts, "account_id", "left")
     of_alert = ["alert_id", "alert_timestamp", "severity", "status"]
     draft.append(ALERT_MATCHES, matches.select(*of_alert, "transaction_id", "account_id", "amount", "customer_id"))
+    merge_small_writes(draft, ALERT_MATCHES)
+    draft.replace(UNMATCHED_ALERTS, gather(waiting.join(transactions, "transaction_id", "anti"), []))

@@ -6,27 +6,39 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from askframe.session import task_slots
+from askframe.operators.frames import union_all
+from askframe.session import in_session, task_slots
 from askframe.sources.schemas import TABLE_SCHEMAS
 from askframe.sources.tables import literal_table, table_path
 from askframe.sources.warehouse import Draft, Warehouse
 
 BATCH_BYTES_PER_SLOT = 512 << 20
 
+# State lives on disk and only its changes are saved, so a batch's work doesn't grow with all that came before.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream consumes its files.
 
     Without ``files_per_batch``, a batch is as large as keeps the cluster busy. Without an ``interval`` such as
-    '1 minute', the job takes what has arrived and returns; run it again to take what has arrived since.
+    '1 minute', the job takes what has arrived and returns; run it again to take what has arrived since. Files that
+    a run has written and superseded itself are deleted once none of the latest ``keep_versions`` needs them.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    keep_versions: int = 10
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
@@ -42,31 +54,70 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace) ->
     return reader.option("maxFileAge", "36500d").schema(TABLE_SCHEMAS[table]).parquet(pattern)
 
 
+def keyed_rows(arrivals: DataFrame, key: Column | str) -> DataFrame:
+    """Arrivals as the struct ``row``, with the ``key`` that its copies share."""
+    return arrivals.select(key, F.struct("*")).toDF("key", "row")
+
+
+def with_counts(keyed: DataFrame, *remembered: Column) -> DataFrame:
+    """A stream of ``keyed_rows``, mixed with one row for each key of a batch that tells its rows ``so_far``.
+
+    That row also has the ``remembered`` aggregates over all arrivals of the key. An arrival whose ``row`` is null only
+    asks for those. Unlike ``dropDuplicates``, counting combines a hot key's rows before they are shuffled.
+    """
+    counts = keyed.groupBy("key").agg(F.count("row").alias("so_far"), *remembered)
+    return union_all([keyed.select("key", "row").where(F.isnotnull("row")), counts])
+
+
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """From a batch ``with_counts``, one row for each key that no earlier batch had."""
+    is_new = (F.count("row") > 0) & (F.count("row") == F.max("so_far"))
+    keys = batch.groupBy("key").agg(F.first("row", ignorenulls=True).alias("row"), is_new.alias("is_new"))
+    return keys.where("is_new").select("row.*")
+
+
 def apply_batches(
     arrivals: DataFrame, warehouse: Warehouse, name: str, step: Callable[[Draft, DataFrame], None], pace: Pace
 ) -> None:
     """Publish one warehouse version per micro-batch. Progress is kept under ``name`` in the warehouse's folder.
 
-    If nothing has ever arrived, one empty batch creates the tables.
+    A version notes its batch, which is therefore not applied again when Spark replays it. If nothing has ever arrived,
+    one empty batch creates the tables.
     """
-    progress = f"last_batch_of_{name}"
+    progress, checkpoint = f"last_batch_of_{name}", f"{warehouse.root}/_streams/{name}"
 
-    def apply(batch: DataFrame, batch_id: int | None) -> None:
+    def publish(batch: DataFrame, mark: dict | None) -> None:
         with warehouse.publish() as draft:
             step(draft, batch)
-            draft.notes[progress] = batch_id
-
-    writer = arrivals.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+            draft.notes[progress] = mark
+        warehouse.remove_superseded(pace.keep_versions)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        mark = {"stream": batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), "batch": number}
+        published = warehouse.version().notes.get(progress)
+        if published == mark:
+            # Spark still has to compute the batch, or its own state would miss it.
+            batch.write.format("noop").mode("append").save()
+        elif published in (None, {**mark, "batch": number - 1}):
+            # The stream's own session has adaptive execution switched off.
+            publish(in_session(batch, warehouse.spark), mark)
+        else:
+            raise RuntimeError(f"The tables were filled up to {published}, which {checkpoint} does not continue")
+
+    writer = arrivals.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    _start(warehouse.spark, writer.trigger(**trigger)).awaitTermination()
     if progress not in warehouse.version().notes:
-        apply(literal_table(warehouse.spark, [], arrivals.schema.toDDL()), None)
-
-
-def stored_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored table whose ``key`` occurs in a batch.
-
-    Ids mostly rise with arrival, so the batch's range of keys lets the scan skip nearly all older files.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest)).join(batch.select(key).distinct(), key, "left_semi")
+        publish(literal_table(warehouse.spark, [], arrivals.schema.toNullable().toDDL()), None)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A stream copies the settings at its start, so those that the caller hasn't chosen are set only for that long."""
+    defaults = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in defaults.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name in defaults:
+            spark.conf.unset(name)

@@ -2,76 +2,110 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+from collections.abc import Iterator
+from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from askframe.agent.domains import policies, with_named_domain
 from askframe.agent.screening import screen
 from askframe.operators.frames import explode_numbered
-from askframe.operators.ranking import top_per_group
-from askframe.sources.layout import BUCKET, gather, merge_into
+from askframe.sources.layout import merge_small_writes, upsert
 from askframe.sources.tables import read_table
 from askframe.sources.warehouse import Draft, Warehouse
-from askframe.streaming.batches import Pace, apply_batches, read_arrivals, stored_matches
+from askframe.streaming.batches import Pace, apply_batches, first_arrivals, keyed_rows, read_arrivals, with_counts
 
 AUDITED_STATEMENTS = "audited_statements"
 THREAD_HISTORY = "thread_history"
 
-_MESSAGE_ORDER = ("asked_at", "request_id", "is_reply")
+# The fields of a message, in the order in which a thread sorts by them.
+_MESSAGE = {"asked_micros": "bigint", "request_id": "bigint", "is_reply": "boolean", "text": "string"}
 
 
 def stream_sql_audit(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Clean and screen the statements of arriving, routed requests into one folder per status; return them all."""
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        audit_requests(draft, batch, read_table(draft.spark, data_dir, "agent_domains"))
+        audit_requests(draft, first_arrivals(batch), read_table(spark, data_dir, "agent_domains"))
 
     warehouse = Warehouse(spark, target)
     arrivals = read_arrivals(spark, data_dir, "agent_requests", pace).select("request_id", "route_reply", "sql_replies")
-    apply_batches(arrivals, warehouse, AUDITED_STATEMENTS, step, pace)
+    apply_batches(with_counts(keyed_rows(arrivals, "request_id")), warehouse, AUDITED_STATEMENTS, step, pace)
     return warehouse.read(AUDITED_STATEMENTS).drop("error")
 
 
-def audit_requests(draft: Draft, batch: DataFrame, domains: DataFrame) -> None:
-    """Append the verdict on every statement of the requests that were not seen before."""
-    fresh = batch.distinct()
-    if AUDITED_STATEMENTS in draft:
-        repeats = stored_matches(draft.read(AUDITED_STATEMENTS), batch, "request_id")
-        fresh = fresh.join(repeats, "request_id", "left_anti")
+def audit_requests(draft: Draft, fresh: DataFrame, domains: DataFrame) -> None:
+    """Append the verdict on every statement of some new requests."""
     routed = with_named_domain(fresh, "route_reply", policies(domains), "inner")
     verdicts = screen(explode_numbered(routed, "sql_replies", "attempt", "reply"), "reply")
     kept = verdicts.select("request_id", "attempt", "domain_name", "statement", "status", "effective_limit", "error")
     draft.append(AUDITED_STATEMENTS, kept, partition_by=["status"])
+    merge_small_writes(draft, AUDITED_STATEMENTS)
 
 
 def stream_thread_history(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace(), keep: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    keep: int = 6,
+    ttl: timedelta | None = None,
 ) -> DataFrame:
-    """Keep each thread's latest messages, by the time asked and never by arrival; return them oldest first."""
-    warehouse = Warehouse(spark, target)
-    arrivals = read_arrivals(spark, data_dir, "agent_requests", pace).drop("route_reply", "sql_replies", "chart_reply")
-    apply_batches(arrivals, warehouse, THREAD_HISTORY, lambda draft, batch: merge_history(draft, batch, keep), pace)
-    history = top_per_group(warehouse.read(THREAD_HISTORY), ["thread_id"], _MESSAGE_ORDER, keep)
-    return history.select("thread_id", "position", "request_id", "role", "text")
-
-
-def merge_history(draft: Draft, requests: DataFrame, keep: int) -> None:
-    """Add each request's question and reply to its thread, and trim the thread to its ``keep`` latest messages."""
+    """Keep each thread's latest messages, by the time asked and never by arrival; return them oldest first.
 
-    def latest(messages: DataFrame) -> DataFrame:
-        newest_first = [F.desc(column) for column in _MESSAGE_ORDER]
-        return top_per_group(messages.distinct(), ["thread_id"], newest_first, keep).drop("position")
+    Spark's state holds them, and the threads that a batch changes are upserted into ``thread_history``. Only given a
+    ``ttl`` is anything forgotten: threads and late requests that lie further back from the latest request seen.
+    """
 
-    texts = requests.withColumnsRenamed({"question": "user", "answer_reply": "assistant"})
-    messages = texts.unpivot(["thread_id", "asked_at", "request_id"], ["user", "assistant"], "role", "text")
-    messages = messages.where(F.isnotnull("text")).withColumn("is_reply", F.col("role") == "assistant")
-    merge_into(draft, THREAD_HISTORY, messages, "thread_id", latest)
+    def step(draft: Draft, threads: DataFrame) -> None:
+        upsert(draft, THREAD_HISTORY, threads.withColumn("revision", F.lit(draft.number)), ["thread_id"], "revision")
 
-
-def expire_idle_threads(warehouse: Warehouse, idle_since: datetime) -> DataFrame:
-    """Forget the threads with no message since an instant. The stream never does, so run this between its runs."""
-    history = warehouse.read(THREAD_HISTORY)
-    active = history.join(history.where(F.col("asked_at") >= F.lit(idle_since)), "thread_id", "left_semi")
-    return warehouse.replace(THREAD_HISTORY, gather(active, [BUCKET], ["thread_id"]), [BUCKET])
+    warehouse = Warehouse(spark, target)
+    messages = _messages(read_arrivals(spark, data_dir, "agent_requests", pace))
+    apply_batches(_changed_threads(messages, keep, ttl), warehouse, THREAD_HISTORY, step, pace)
+    history = explode_numbered(warehouse.read(THREAD_HISTORY), "messages", "position", "message")
+    role = F.when(F.col("message.is_reply"), "assistant").otherwise("user").alias("role")
+    return history.select("thread_id", "position", "message.request_id", role, "message.text")
+
+
+def _messages(requests: DataFrame) -> DataFrame:
+    both = F.stack(F.lit(2), F.lit(False), "question", F.lit(True), "answer_reply")
+    messages = requests.select("thread_id", F.unix_micros("asked_at"), "request_id", both)
+    return messages.toDF("thread_id", *_MESSAGE).dropna()
+
+
+def _changed_threads(messages: DataFrame, keep: int, ttl: timedelta | None) -> DataFrame:
+    """A stream of the threads that a batch touches, each with its ``messages`` as they now are."""
+    fields = list(_MESSAGE)
+
+    def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Drop what cannot be among a thread's latest before it is shuffled, so that a busy thread floods no task."""
+        for batch in batches:
+            yield batch.drop_duplicates(fields[:-1]).sort_values(fields[:-1]).groupby("thread_id").tail(keep)
+
+    def update(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        latest = [] if state.hasTimedOut or not state.exists else json.loads(state.get[0])
+        for batch in batches:
+            latest = sorted({*map(tuple, latest), *zip(*(batch[name].tolist() for name in fields))})[-keep:]
+        if latest:
+            state.update((json.dumps(latest),))
+            if ttl:
+                state.setTimeoutTimestamp(max(latest[-1][0] // 1000, state.getCurrentWatermarkMs() + 1))
+        else:
+            state.remove()
+        yield pd.DataFrame({"thread_id": key, "messages": [json.dumps([dict(zip(fields, each)) for each in latest])]})
+
+    trimmed, timeout = messages.mapInPandas(trim, messages.schema), GroupStateTimeout.NoTimeout
+    if ttl:
+        timed = trimmed.withColumn("asked_at", F.timestamp_micros("asked_micros"))
+        trimmed = timed.withWatermark("asked_at", f"{ttl // timedelta(seconds=1)} seconds")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    threads = trimmed.groupBy("thread_id").applyInPandasWithState(
+        update, "thread_id string, messages string", "latest string", "update", timeout
+    )
+    message = ", ".join(f"{name}: {data_type}" for name, data_type in _MESSAGE.items())
+    return threads.withColumn("messages", F.from_json("messages", f"array<struct<{message}>>"))

@@ -87,32 +87,12 @@ def test_a_rule_that_yields_null_is_kept(spark):
     assert rows_of(constraints.count_broken_rules(rows, rules)) == [("range", 3, 1), ("rating", 3, 1)]
 
 
-def test_text_rows_conform_to_declared_types_and_defaults(spark):
-    rows = frame(spark, [("1", "2025-01-31"), (None, None), ("maybe", "soon")], "active string, hired string")
-    typed = constraints.conform(
-        rows, {"active": "BIT", "hired": "DATE", "level": "SMALLINT"}, {"active": 1, "level": 10}
-    )
-    assert rows_of(typed) == [
-        (None, None, 10, None),
-        (None, None, 10, "wrong type in active, hired"),
-        (True, date(2025, 1, 31), 10, None),
-    ]
-
-
 def test_a_composite_foreign_key_with_a_null_part_passes(spark):
     children = frame(spark, [(1, 1), (1, 2), (1, 2), (9, None)], "a int, b int")
     link = ForeignKey(("a", "b"), "parent", ("x", "y"))
     assert rows_of(constraints.dangling_keys(children, frame(spark, [(1, 1)] * 2, "x int, y int"), link)) == [(1, 2, 2)]
 
 
-def test_a_late_change_does_not_undo_a_newer_one(spark):
-    schema = "id int, seq int, name string"
-    stored, changes = frame(
-        spark, [(1, 5, "new"), (2, 1, "old")], schema
-    ), frame(spark, [(1, 4, "late"), (2, 6, None)], schema)
-    assert rows_of(mutations.upsert(stored, changes, ["id"], "seq")) == [(1, 5, "new"), (2, 6, None)]
-
-
 def test_deletes_cascade_through_grandchildren(spark, warehouse):
     tables = {
         "notes": frame(spark, [(100, 10), (101, 20), (102, None)], "id int, order_id int"),

@@ -4,12 +4,12 @@ import re
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from askframe.loaders.migration import copy_tables
-from askframe.operators.ranking import first_per_group
 from askframe.sources import layout, scratch, tables, text_files
 from askframe.sources.locations import Database, DataFolder
 from askframe.sources.warehouse import Warehouse
@@ -102,25 +102,34 @@ def test_a_materialized_view_changes_only_when_refreshed(spark, warehouse):
     assert rows_of(spark.sql("SELECT * FROM stored_numbers")) == [(0,)]
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches_and_adds_buckets_as_the_table_grows(spark, warehouse):
-    def merge(ids: range, seq: int) -> set[str]:
-        changes = spark.range(ids.start, ids.stop).withColumn("seq", F.lit(seq))
+def test_an_upsert_writes_only_its_changes_until_they_rival_the_table(spark, warehouse):
+    def rows_written(ids: range, seq: int) -> int:
+        before = set(warehouse.read("t").inputFiles()) if "t" in warehouse.version() else set()
+        changes = spark.range(ids.start, ids.stop, ids.step).withColumn("seq", F.lit(seq))
         with warehouse.publish() as draft:
-            layout.merge_into(
-                draft, "t", changes, "id", lambda rows: first_per_group(rows, ["id"], [F.desc("seq")]), (), 30
-            )
-        return set(warehouse.read("t").inputFiles())
+            layout.upsert(draft, "t", changes, ["id"], "seq")
+        return spark.read.parquet(*map(unquote, set(warehouse.read("t").inputFiles()) - before)).count()
 
-    first, second = merge(range(100), 1), merge(range(7, 8), 2)
-    assert len(first) == 4 and len(first & second) == 3
-    assert len(merge(range(100, 200), 3)) == 8
-    assert rows_of(warehouse.read("t"), "id", "seq") == [(n, 3 if n >= 100 else 2 if n == 7 else 1) for n in range(200)]
+    assert rows_written(range(60_000), 2) == 60_000
+    assert rows_written(range(0, 60_000, 200), 3) == 300
+    assert rows_written(range(0, 60_000, 100), 1) == 600
+    assert rows_of(warehouse.read("t")) == [(n, 2 if n % 200 else 3) for n in range(60_000)]
+    assert rows_written(range(30_000, 100_000), 4) == 100_000
+    assert "Exchange" not in plan_of(warehouse.read("t"))
 
 
-def test_a_merge_keeps_the_rows_of_a_table_that_was_written_another_way(spark, warehouse):
+def test_a_job_removes_only_folders_that_it_wrote_itself(spark, warehouse):
+    Warehouse(spark, warehouse.root).replace("t", spark.range(1))
+    for rows in (2, 3, 4):
+        warehouse.replace("t", spark.range(rows))
+    warehouse.remove_superseded(keep_versions=2)
+    assert [spark.read.parquet(folder).count() for folder in warehouse.obsolete_folders()] == [1, 3]
+
+
+def test_an_upsert_keeps_the_rows_of_a_table_that_was_written_another_way(spark, warehouse):
     with warehouse.publish() as draft:
         draft.replace("t", spark.range(3))
-        layout.merge_into(draft, "t", spark.range(2, 4), "id", lambda rows: rows.distinct())
+        layout.upsert(draft, "t", spark.range(2, 4), ["id"], "id")
     assert rows_of(warehouse.read("t"), "id") == [(0,), (1,), (2,), (3,)]
 
 
@@ -131,14 +140,6 @@ def test_folder_names_are_plain_and_distinct(spark):
     assert all(re.fullmatch("[a-z0-9_-]{1,100}", name) for name in names)
 
 
-def test_clustered_tables_join_without_a_shuffle(spark, tmp_path):
-    left, right = (
-        layout.write_clustered(spark.range(50), name, str(tmp_path / name), "id", 4) for name in ("lhs", "rhs")
-    )
-    joined = left.join(right.hint("merge"), "id")
-    assert joined.count() == 50 and "Exchange" not in plan_of(joined)
-
-
 def test_only_lookups_proven_small_are_marked_for_broadcast(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
