@@ -7,85 +7,82 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askframe.agent.discovery import with_discovered_schemas
-from askframe.agent.domains import OUT_OF_SCOPE, domain_menu, policies, with_domain
-from askframe.agent.executing import BUSINESS_TABLES, DOCUMENT_FEED, Sandbox
-from askframe.agent.followups import thread_window, with_history
-from askframe.agent.models import Model, ask_once
+from askframe.agent.data_sources import DataSources, folder_tables
+from askframe.agent.domains import domain_menu
+from askframe.agent.executing import STATEMENTS_AT_ONCE
+from askframe.agent.followups import thread_window, with_followup_depth, with_history
+from askframe.agent.history import with_statement_history
+from askframe.agent.models import WANTS_CHART, Model, ask_once
 from askframe.agent.offline import OfflineModel
 from askframe.agent.prompts import Prompts
-from askframe.agent.resolving import write_statements
+from askframe.agent.querying import Querier
+from askframe.agent.resolving import off_topic
 from askframe.agent.responses import respond
 from askframe.agent.rewriting import rewrite
 from askframe.agent.routing import logged_questions, route
 from askframe.functions.code_text import plotting_code
 from askframe.functions.text import fill_template
-from askframe.operators.aggregates import join_on_group
 from askframe.operators.frames import union_all
+from askframe.plans.campus.model import TABLES as CAMPUS_TABLES
+from askframe.plans.quality.profiles import BANK_TABLES
+from askframe.sources.layout import hash_bucket
 from askframe.sources.scratch import snapshot
-from askframe.sources.tables import read_table
+from askframe.sources.tables import literal_table, read_table
 from askframe.sources.warehouse import Warehouse
 
 ANSWERS = "answers"
-PREVIEW_ROWS = 20
+
+# The tables that domains own without declaring them in their settings.
+UNDECLARED_TABLES = {"banking": BANK_TABLES, "film_rental": ("rentals",), "campus": tuple(CAMPUS_TABLES)}
+
 _ASKS_FOR_CHART = r"(?i)\b(?:chart|plot|graph|draw|pie|histogram|diagram|visuali[sz]\w+)s?\b"
+_OUTCOME = """
+    request_id bigint, outcome string, attempts int, statement string, row_count bigint, column_names array<string>,
+    result_path string, chart_code string, response string, confidence double, error string"""
 
 
 def answer(
     questions: DataFrame,
-    domains: DataFrame,
-    sandbox: Sandbox,
+    sources: DataSources,
     model: Model,
     warehouse: Warehouse,
     prompts: Prompts = Prompts(),
+    statements_at_once: int = STATEMENTS_AT_ONCE,
+    followups_wait: bool = True,
 ) -> DataFrame:
     """Answer questions (``request_id``, ``thread_id``, ``asked_at``, ``question``) and publish the table ``answers``.
 
     Every request gets one row. Its ``outcome`` is 'answered', or says where it stopped, with an ``error``:
-    'out_of_scope', 'rejected' or 'unfinished' while writing SQL, 'failed' while running it, or 'bad_reply' at the
-    end. Each model reply and query result is stored as it comes, so a second run picks up where the first stopped.
+    'out_of_scope', 'rejected' or 'unanswered' (no reply) while writing SQL, 'failed' while running it, or 'bad_reply'
+    at the end. Each model reply and query result is stored as it comes, so a second run picks up where the first stopped.
+
+    A follow-up waits for the questions that it follows, so that the model sees their SQL and answers. That takes as
+    many passes as the longest run of follow-ups has questions; without ``followups_wait``, all are answered in one.
     """
+    questions = snapshot(questions)
     window = thread_window(questions)
-    routed = route(with_history(questions, window), domains, model, warehouse, prompts)
-    routed = routed.withColumn("asked", F.col("question"))
-    rewritten = rewrite(routed, window, domains, model, warehouse, prompts)
-    standalone = rewritten.withColumn("question", F.col("rewritten_question")).select(*routed.columns)
-    requests = standalone.unionByName(routed.where(F.isnull("domain_name")))
-    requests = requests.withColumn("wants_chart", F.col("question").rlike(_ASKS_FOR_CHART))
-
-    written = snapshot(write_statements(requests, domains, model, warehouse, prompts))
-    run = _with_results(written.where(F.isnull("error")).drop("error"), domains, sandbox, warehouse)
-    succeeded = run.where(F.isnull("error")).drop("error")
-    replied = respond(succeeded, model, warehouse, prompts.fill("answer"))
-    replied = replied.join(_chart_code(succeeded, model, warehouse, prompts), "request_id", "left")
-
-    is_off_topic = F.col("outcome") == OUT_OF_SCOPE
-    apology = fill_template(prompts.out_of_scope, {"domain_menu": domain_menu(domains)})
-    outcomes = union_all(
-        [
-            written.where(F.isnotnull("error")).withColumn("response", F.when(is_off_topic, apology)),
-            run.where(F.isnotnull("error")).withColumn("outcome", F.lit("failed")),
-            replied.withColumn("outcome", F.when(F.isnull("error"), "answered").otherwise("bad_reply")),
-        ]
-    )
-    answers = outcomes.select(
-        "request_id",
-        "thread_id",
-        F.col("asked").alias("question"),
-        "domain_name",
-        F.when(F.isnotnull("domain_name"), F.col("question")).alias("rewritten_question"),
-        "outcome",
-        "attempts",
-        "statement",
-        "row_count",
-        "column_names",
-        "result_path",
-        "chart_code",
-        "response",
-        "confidence",
-        "error",
-    )
-    return warehouse.replace(ANSWERS, answers)
+    routed = snapshot(route(with_history(questions, window), sources.domains, model, warehouse, prompts))
+    rewritten = rewrite(routed, window, sources.domains, model, warehouse, prompts)
+    requests = routed.join(rewritten.select("request_id", "is_followup", "rewritten_question"), "request_id", "left")
+    requests = with_followup_depth(requests, window) if followups_wait else requests.withColumn("depth", F.lit(0))
+    requests = snapshot(requests.drop("history"))
+
+    querier, finished = Querier(sources, model, warehouse, prompts, statements_at_once), Warehouse(warehouse.spark)
+    outcomes = finished.replace(ANSWERS, literal_table(warehouse.spark, [], _OUTCOME))
+    earlier = warehouse.read(ANSWERS) if ANSWERS in warehouse.version() else outcomes
+    for depth in range((requests.agg(F.max("depth")).first()[0] or 0) + 1):
+        known = union_all([outcomes, earlier.join(outcomes, "request_id", "anti")])
+        exchanges = requests.join(known.select("request_id", "statement", "response"), "request_id", "left")
+        due = with_statement_history(exchanges, window).where((F.col("depth") == depth) & F.isnotnull("domain_name"))
+        due = snapshot(due.withColumn("question", F.col("rewritten_question")).select(*routed.columns))
+        with finished.publish() as draft:
+            draft.append(ANSWERS, _answer_routed(due, querier).select(*outcomes.columns))
+        outcomes = draft.read(ANSWERS)
+
+    apology = fill_template(prompts.out_of_scope, {"domain_menu": domain_menu(sources.domains)})
+    outcomes = union_all([outcomes, off_topic(routed).withColumn("response", apology)])
+    asked = requests.select("request_id", "thread_id", "question", "domain_name", "rewritten_question")
+    return warehouse.replace(ANSWERS, asked.join(outcomes, "request_id"))
 
 
 def answer_questions(
@@ -93,33 +90,50 @@ def answer_questions(
     data_dir: str,
     model: Model | None = None,
     target: str | None = None,
-    tables_of: Mapping[str, Sequence[str]] | None = None,
+    tables_of: Mapping[str, Sequence[str]] = UNDECLARED_TABLES,
+    statements_at_once: int = STATEMENTS_AT_ONCE,
+    shard: int = 0,
+    shards: int = 1,
 ) -> DataFrame:
     """Answer every logged question end to end: route, rewrite, write and repair SQL, run it, chart and reply.
 
-    The default model is the ``OfflineModel``. ``tables_of`` names the tables of domains that declare none, so that
-    their prompts get a discovered schema. The stored table ``answers`` also tells where each full result lies.
+    Without a ``model``, only questions that are a domain's worked examples can be answered; see ``OfflineModel``. A
+    domain reads the tables that it declares and those in ``tables_of``. Each statement is a Spark action, so a large
+    log is best divided: ``shards`` applications, each with its ``shard`` and its own ``target``, cover all threads.
     """
+    if not 0 <= shard < shards:
+        raise ValueError("shard must be at least 0 and less than shards")
     domains = read_table(spark, data_dir, "agent_domains")
-    if tables_of:
-        domains = with_discovered_schemas(domains, data_dir, tables_of)
     questions = logged_questions(spark, data_dir, "route_reply", "chart_reply", "answer_reply")
-    sandbox = Sandbox.over_folder(spark, data_dir, [*BUSINESS_TABLES, DOCUMENT_FEED])
-    answers = answer(questions, domains, sandbox, model or OfflineModel(domains), Warehouse(spark, target))
+    answers = answer(
+        questions.where(hash_bucket("thread_id", shards) == shard),
+        DataSources.as_declared(domains, folder_tables(spark, data_dir), tables_of),
+        model or OfflineModel(domains),
+        Warehouse(spark, target),
+        statements_at_once=statements_at_once,
+        followups_wait=model is not None,
+    )
     return answers.drop("result_path")
 
 
-def _with_results(accepted: DataFrame, domains: DataFrame, sandbox: Sandbox, warehouse: Warehouse) -> DataFrame:
-    """Add each statement's result or ``error``. However many requests share a statement, it runs once."""
-    statements = accepted.select("domain_name", F.col("statement").alias("written")).distinct()
-    results = sandbox.run_each(with_domain(statements, policies(domains)), "written", warehouse, PREVIEW_ROWS)
-    details = ["row_count", "column_names", "preview", "result_path", "error"]
-    results = results.selectExpr("domain_name", "written AS statement", *details)
-    return join_on_group(accepted, results, ["domain_name", "statement"])
+def _answer_routed(requests: DataFrame, querier: Querier) -> DataFrame:
+    model, warehouse, prompts = querier.model, querier.warehouse, querier.prompts
+    queried = querier.query(requests)
+    succeeded = requests.join(queried.where(F.col("outcome") == "ok").drop("domain_name"), "request_id")
+    replies = respond(succeeded, model, warehouse, prompts.fill("answer"), journal="result_replies")
 
+    wants_chart = F.coalesce(WANTS_CHART, F.col("question").rlike(_ASKS_FOR_CHART)) & (F.col("row_count") > 0)
+    chart_calls = succeeded.where(wants_chart).withColumn("prompt", prompts.fill("chart"))
+    charts = ask_once(warehouse, "chart_replies", model, "chart", chart_calls)
+    charts = charts.select("request_id", plotting_code(F.col("reply"))["code"].alias("chart_code"))
 
-def _chart_code(succeeded: DataFrame, model: Model, warehouse: Warehouse, prompts: Prompts) -> DataFrame:
-    wanted = succeeded.where(F.col("wants_chart") & (F.col("row_count") > 0))
-    calls = wanted.withColumn("prompt", prompts.fill("chart"))
-    replies = ask_once(warehouse, "chart_replies", model, "chart", calls)
-    return replies.select("request_id", plotting_code(F.col("reply"))["code"].alias("chart_code"))
+    outcome = (
+        F.when(F.isnotnull("reply_error"), "bad_reply")
+        .when(F.col("outcome") == "ok", "answered")
+        .when(F.col("outcome") == "unfinished", "unanswered")
+        .otherwise(F.col("outcome"))
+    )
+    replied = queried.join(replies.withColumnRenamed("error", "reply_error"), "request_id", "left")
+    return replied.join(charts, "request_id", "left").withColumns(
+        {"outcome": outcome, "error": F.coalesce("error", "reply_error")}
+    )

@@ -17,11 +17,14 @@ RELATIONAL_NOTE = "Use Spark SQL."
 DOCUMENT_NOTE = "The data is one collection of JSON documents named c. Reach into a list with JOIN item IN c.list."
 
 
-def policies(domains: DataFrame) -> DataFrame:
-    """Per ``domain_name``, what ``screen`` needs: ``is_document_store``, ``row_cap`` and ``blocked_functions``."""
+def policies(domains: DataFrame, for_spark: bool = False) -> DataFrame:
+    """Per ``domain_name``, what ``screen`` needs: ``is_document_store``, ``row_cap`` and ``blocked_functions``.
+
+    Statements that are ``for_spark`` to run get the full relational rules in every domain.
+    """
     return domains.select(
         "domain_name",
-        F.col("source_kind").eqNullSafe("document").alias("is_document_store"),
+        (F.col("source_kind").eqNullSafe("document") & F.lit(not for_spark)).alias("is_document_store"),
         F.coalesce("max_rows", F.lit(DEFAULT_ROW_CAP)).alias("row_cap"),
         "blocked_functions",
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,29 @@ def thread_window(requests: DataFrame) -> SplitWindow:
     return SplitWindow(requests, "thread_id", ["asked_at", "request_id"])
 
 
+def with_earlier_messages(requests: DataFrame, window: SplitWindow, messages: Sequence[Column], n: int) -> DataFrame:
+    """Add the list ``history``: the last ``n`` non-null ``messages`` of the thread's earlier requests, oldest first."""
+    earlier = window.apply(requests, previous={"history": (F.array(*reversed(messages)), n)})
+    newest_first = F.array_compact(F.flatten(F.array_compact("history")))
+    return earlier.withColumn("history", F.reverse(F.slice(newest_first, 1, n)))
+
+
 def with_history(requests: DataFrame, window: SplitWindow) -> DataFrame:
     """Add ``history``: the thread's last messages before each request, from its questions and any logged answers."""
     lines = [context_line(F.lit("user"), F.col("question"))]
     if "answer_reply" in requests.columns:
-        lines.insert(0, F.when(F.isnotnull("answer_reply"), context_line(F.lit("assistant"), F.col("answer_reply"))))
-    earlier = window.apply(requests, previous={"history": (F.array(*lines), CONTEXT_MESSAGES)})
-    newest_first = F.slice(F.array_compact(F.flatten(F.array_compact("history"))), 1, CONTEXT_MESSAGES)
-    return earlier.withColumn("history", F.array_join(F.reverse(newest_first), ""))
+        lines.append(F.when(F.isnotnull("answer_reply"), context_line(F.lit("assistant"), F.col("answer_reply"))))
+    earlier = with_earlier_messages(requests, window, lines, CONTEXT_MESSAGES)
+    return earlier.withColumn("history", F.array_join("history", ""))
+
+
+def with_followup_depth(requests: DataFrame, window: SplitWindow) -> DataFrame:
+    """Add ``depth``: for a request that ``is_followup``, how far back its thread's last other request lies; else 0."""
+    stands_alone = ~F.col("is_followup").eqNullSafe(True)
+    numbered = window.apply(requests, running={"_number": F.lit(1)})
+    anchored = window.apply(numbered, previous={"_anchor": (F.when(stands_alone, F.col("_number")), 1)})
+    depth = F.when(stands_alone, 0).otherwise(F.col("_number") - F.coalesce(F.col("_anchor")[0], F.lit(1)))
+    return anchored.select(*requests.columns, depth.alias("depth"))
 
 
 def with_topic(routed: DataFrame, window: SplitWindow) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A stand-in for a language model, for dry runs of the whole flow and as a baseline to compare a model with."""
+"""What can be answered without a language model: the questions that a domain's worked examples already answer."""
 
 from __future__ import annotations
 
@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from askframe.agent.domains import with_domain
 from askframe.agent.followups import spell_out
 from askframe.agent.models import LoggedModel, with_reply
-from askframe.functions.text import fill_template, words
+from askframe.functions.text import fill_template, ignoring_case, words
 from askframe.operators.frames import compute_once
 
 
 class OfflineModel(LoggedModel):
     """Takes routes and chart code from the log, and does the steps whose logged replies would not fit by rule.
 
-    A follow-up is joined to its topic, or lacking one to its domain. The SQL is that of the domain's worked example
-    that shares most words with the question, and on each repair the next best; logged SQL is unvetted and never run.
-    The answer quotes the result.
+    A follow-up is joined to its topic, or lacking one to its domain. No SQL is written or guessed, and logged SQL is
+    unvetted and never run: a question gets the statement of a worked example that has just the same words, apart from
+    case and accents, or else no reply. The answer quotes the result.
     """
 
     def __init__(self, domains: DataFrame):
         self._domains = domains
 
     def ask(self, step: str, calls: DataFrame) -> DataFrame:
-        by_rule = {"rewrite": self._rewrite, "sql": self._closest_example, "answer": self._quote_result}
+        by_rule = {"rewrite": self._rewrite, "sql": self._worked_example, "answer": self._quote_result}
         return by_rule[step](calls) if step in by_rule else super().ask(step, calls)
 
     def _rewrite(self, calls: DataFrame) -> DataFrame:
@@ -36,23 +36,17 @@ class OfflineModel(LoggedModel):
         )
         return with_reply(calls, rewritten)
 
-    def _closest_example(self, calls: DataFrame) -> DataFrame:
-        def indexed(example: Column) -> Column:
-            vocabulary = words(F.concat_ws(" ", example.question, example.sql_query))
-            return F.struct(F.array_distinct(vocabulary).alias("words"), example.sql_query.alias("sql"))
+    def _worked_example(self, calls: DataFrame) -> DataFrame:
+        def wording(question: Column) -> Column:
+            return ignoring_case(F.array_join(words(question), " "), ignore_accents=True)
 
-        def scored(example: Column, index: Column) -> Column:
-            shared = F.size(F.array_intersect(example.words, "_words"))
-            return F.struct((-shared).alias("distance"), index.alias("index"), example.sql.alias("sql"))
-
-        examples = self._domains.select("domain_name", F.transform("examples", indexed).alias("_examples"))
-        rows = with_domain(compute_once(calls, "_words", words("question")), examples)
-        choice = F.try_element_at(F.sort_array(F.transform("_examples", scored)), "attempt")
-        answered = with_reply(compute_once(rows, "_sql", choice["sql"]), F.col("_sql"))
+        examples = F.transform("examples", lambda example: example.withField("question", wording(example.question)))
+        rows = with_domain(calls, self._domains.select("domain_name", examples.alias("_examples")))
+        rows = compute_once(rows, "_wording", wording(F.col("question")))
+        same = F.filter("_examples", lambda example: (example.question == F.col("_wording")) & (example.question != ""))
+        answered = with_reply(rows, F.try_element_at(same, "attempt")["sql_query"])
         return answered.select(*calls.columns, "reply", "failure")
 
     def _quote_result(self, calls: DataFrame) -> DataFrame:
-        first_row = F.substring_index("preview", "\n", 1)
-        summary = fill_template("Rows found: {row_count}. The first is {first_row}", {"first_row": first_row})
-        response = F.when(F.col("row_count") == 0, "No rows were found.").otherwise(summary)
-        return with_reply(calls, F.to_json(F.struct(response.alias("response"), F.lit(0.5).alias("confidence"))))
+        response = F.when(F.col("row_count") == 0, "No rows were found.").otherwise(F.col("result_text"))
+        return with_reply(calls, F.to_json(F.struct(response.alias("response"))))

@@ -18,13 +18,15 @@ from askframe.sources.warehouse import Warehouse
 DIRECT_ANSWER_PROMPT = '{question}\nAnswer in JSON: {{"response": "...", "confidence": a number from 0 to 1}}'
 
 
-def respond(requests: DataFrame, model: Model, warehouse: Warehouse, prompt: Column) -> DataFrame:
-    """Add the model's ``response`` and ``confidence`` (1 if it states none), or the ``error`` that voids its reply.
+def respond(
+    requests: DataFrame, model: Model, warehouse: Warehouse, prompt: Column, journal: str = "answer_replies"
+) -> DataFrame:
+    """Per ``request_id``, the model's ``response`` and ``confidence`` (1 if unstated), or the ``error`` that voids it.
 
     The error is 'no_reply', 'not_json', 'bad_response' or 'bad_confidence'; it marks the row and never fails the job.
     """
     calls = requests.withColumn("prompt", prompt)
-    answered = parse_documents(ask_once(warehouse, "answer_replies", model, "answer", calls), "reply")
+    answered = parse_documents(ask_once(warehouse, journal, model, "answer", calls), "reply")
     response = DOCUMENT["response"].typed("string")
     confidence = DOCUMENT["confidence"].typed_or_default("double", 1)
     rules = {
@@ -34,7 +36,7 @@ def respond(requests: DataFrame, model: Model, warehouse: Warehouse, prompt: Col
         "bad_confidence": confidence.isNotNull() & confidence.between(0, 1),
     }
     return compute_once(answered, "error", first_broken_rule(rules)).select(
-        *requests.columns,
+        "request_id",
         F.when(F.isnull("error"), response).alias("response"),
         F.when(F.isnull("error"), confidence).alias("confidence"),
         "error",
@@ -50,8 +52,7 @@ def generate_responses(
 ) -> DataFrame:
     """Get and validate a structured reply to every logged question. A rerun asks only for those still missing."""
     questions = logged_questions(spark, data_dir, "answer_reply")
-    responses = respond(questions, model, Warehouse(spark, target), fill_template(template))
-    return responses.select("request_id", "response", "confidence", "error")
+    return respond(questions, model, Warehouse(spark, target), fill_template(template))
 
 
 def extract_chart_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.agent.domains import with_domain, with_named_domain
-from askframe.agent.followups import thread_window, with_history, with_topic
+from askframe.agent.followups import is_followup, thread_window, with_history, with_topic
 from askframe.agent.models import Model, ask_once
 from askframe.agent.offline import OfflineModel
 from askframe.agent.prompts import Prompts
@@ -32,9 +32,9 @@ def rewrite(
     descriptions = domains.select("domain_name", F.col("description").alias("domain_description"))
     calls = with_domain(with_topic(routed.where(F.isnotnull("domain_name")), window), descriptions)
     calls = calls.withColumn("prompt", prompts.fill("rewrite"))
-    answered = ask_once(warehouse, "rewrite_replies", model, "rewrite", calls)
-    rewritten = F.coalesce(F.nullif(strip("reply"), F.lit("")), "question")
-    return answered.select(*routed.columns, "is_followup", rewritten.alias("rewritten_question"))
+    answered = routed.join(ask_once(warehouse, "rewrite_replies", model, "rewrite", calls), "request_id")
+    rewritten = F.coalesce(F.nullif(strip("reply"), F.lit("")), "question").alias("rewritten_question")
+    return answered.select(*routed.columns, is_followup(F.col("question")).alias("is_followup"), rewritten)
 
 
 def rewrite_followups(

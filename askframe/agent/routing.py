@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from askframe.agent.domains import OUT_OF_SCOPE, domain_menu, with_named_domain
 from askframe.agent.models import LoggedModel, Model, ask_once
-from askframe.agent.prompts import Prompts
+from askframe.agent.prompts import Prompts, with_any_history
 from askframe.functions.text import fill_template
 from askframe.sources.tables import read_table
 from askframe.sources.warehouse import Warehouse
@@ -25,15 +25,13 @@ def route(
 ) -> DataFrame:
     """Offer the model every domain and add the ``domain_name`` it picks; null if its reply names none.
 
-    ``route_failure`` tells a call that failed from a question that is off topic. Questions without a ``history`` (see
-    ``followups.with_history``) get an empty one.
+    ``route_failure`` tells a call that failed from a question that is off topic.
     """
-    if "history" not in questions.columns:
-        questions = questions.withColumn("history", F.lit(""))
+    questions = with_any_history(questions)
     prompt = fill_template(prompts.route, {"domain_menu": domain_menu(domains)})
-    answered = ask_once(warehouse, "route_replies", model, "route", questions.withColumn("prompt", prompt))
-    routed = with_named_domain(answered, "reply", domains.select("domain_name"))
-    return routed.select(*questions.columns, "domain_name", F.col("failure").alias("route_failure"))
+    replies = ask_once(warehouse, "route_replies", model, "route", questions.withColumn("prompt", prompt))
+    picks = with_named_domain(replies, "reply", domains.select("domain_name"))
+    return questions.join(picks.selectExpr("request_id", "domain_name", "failure AS route_failure"), "request_id")
 
 
 def route_questions(

@@ -1,16 +1,19 @@
 """Declared columns of the input tables. Declaring them spares a file scan per read, and streams need it."""
 
+_DOMAIN_SETTINGS = """
+    domain_name string, description string, source_kind string, max_rows int,
+    blocked_functions array<string>,
+    table_schemas array<struct<
+        table_name: string, description: string,
+        column_list: array<struct<
+            column_name: string, data_type: string, description: string,
+            allowed_values: array<struct<code: string, meaning: string>>,
+            rules: array<string>, formatting: string>>>>,
+    examples array<struct<question: string, sql_query: string, answer: string>>"""
+
 TABLE_SCHEMAS = {
-    "agent_domains": """
-        domain_name string, description string, source_kind string, max_rows int,
-        blocked_functions array<string>,
-        table_schemas array<struct<
-            table_name: string, description: string,
-            column_list: array<struct<
-                column_name: string, data_type: string, description: string,
-                allowed_values: array<struct<code: string, meaning: string>>,
-                rules: array<string>, formatting: string>>>>,
-        examples array<struct<question: string, sql_query: string, answer: string>>""",
+    "agent_domains": _DOMAIN_SETTINGS,
+    "draft_domains": _DOMAIN_SETTINGS,
     "agent_requests": """
         request_id bigint, thread_id string, asked_at timestamp, question string, route_reply string,
         sql_replies array<string>, chart_reply string, answer_reply string""",

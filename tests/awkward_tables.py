@@ -182,6 +182,8 @@ class _Maker(random.Random):
             for name, kind in kinds.items()
         ]
 
+    draft_domains = agent_domains
+
     def agent_requests(self):
         def reply():
             opening = self.pick(

@@ -13,16 +13,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from askframe.agent.answering import answer, answer_questions
-from askframe.agent.executing import Sandbox, StatementRefused, run_document_examples, run_domain_examples
+from askframe.agent.data_sources import DataSources, folder_tables
+from askframe.agent.examples import run_document_examples, run_domain_examples, run_with_repair
+from askframe.agent.executing import read_result
+from askframe.agent.history import statement_history
 from askframe.agent.learning import QuestionRouter, learn_question_router
 from askframe.agent.models import FunctionModel, StructuredSqlModel
 from askframe.agent.prompts import Prompts, build_prompts
-from askframe.agent.resolving import resolve
-from askframe.agent.responses import respond
+from askframe.agent.resolving import resolve, resolve_questions
+from askframe.agent.responses import generate_responses, respond
 from askframe.agent.rewriting import rewrite_followups
+from askframe.agent.routing import route_questions
 from askframe.functions.text import fill_template
 from askframe.sources.tables import read_table
-from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir, write_table
+from tests.support import assert_same_rows, frame, plan_of, rows_of, run_sql, sample_dir, write_table
 
 START = datetime(2025, 3, 7, tzinfo=timezone.utc)
 
@@ -69,13 +73,27 @@ def shop(tmp_path) -> Path:
     return tmp_path / "shop"
 
 
-def log_questions(folder: Path, questions: list, **fields) -> None:
+def shop_sources(spark, shop: Path) -> DataSources:
+    return DataSources(read_table(spark, str(shop), "agent_domains"), {"films": folder_tables(spark, str(shop), ["films"])})
+
+
+def domain_with_examples(name: str, examples: list[tuple[str | None, str | None]], **settings) -> dict:
+    return {
+        "domain_name": name,
+        "source_kind": "relational",
+        "table_schemas": [{"table_name": "films"}],
+        "examples": [{"question": question, "sql_query": sql} for question, sql in examples],
+        **settings,
+    }
+
+
+def log_questions(folder: Path, questions: list, part: str = "log", **fields) -> None:
     rows = [{"question": entry} if isinstance(entry, str) else entry for entry in questions]
     times = (START + timedelta(minutes=n) for n in itertools.count())
     stamped = [
         {"request_id": n, "thread_id": "t", "asked_at": next(times), **fields, **row} for n, row in enumerate(rows)
     ]
-    write_table(folder, "agent_requests", stamped)
+    write_table(folder, "agent_requests", stamped, part)
 
 
 def asked(spark, folder: Path, questions: list):
@@ -134,7 +152,8 @@ def test_no_more_calls_than_allowed_are_under_way(spark, switchboard, warehouse)
 
 
 def test_a_stop_in_mid_step_keeps_the_replies_so_far(spark, switchboard, warehouse):
-    model = switchboard.model(lambda step, prompt: json.dumps({"response": prompt}), calls_per_commit=10)
+    limits = {"max_concurrent_calls": 2, "calls_between_commits": 5}
+    model = switchboard.model(lambda step, prompt: json.dumps({"response": prompt}), **limits)
 
     class StopsEarly:
         calls_per_commit, waves = model.calls_per_commit, 0
@@ -151,7 +170,7 @@ def test_a_stop_in_mid_step_keeps_the_replies_so_far(spark, switchboard, warehou
     assert 0 < len(switchboard.calls()) < 40
     finished = respond(requests, model, warehouse, fill_template("{request_id}"))
     assert rows_of(finished, "request_id", "response") == [(n, str(n)) for n in range(40)]
-    assert len(switchboard.calls()) == 40
+    assert len(switchboard.calls()) == 40 and plan_of(finished).count("ReadSchema") == 1
 
 
 def test_questions_are_answered_end_to_end_and_only_once(spark, shop, switchboard, warehouse):
@@ -168,8 +187,8 @@ def test_questions_are_answered_end_to_end_and_only_once(spark, shop, switchboar
         }[step]
 
     questions = asked(spark, shop, ["Plot the films", "again", "lost column", "poem", "mumble"])
-    prompts = Prompts(route="{question}", rewrite="{history}|{question}", answer="{question} {preview}")
-    inputs = questions, read_table(spark, str(shop), "agent_domains"), Sandbox.over_folder(spark, str(shop))
+    prompts = Prompts(route="{question}", rewrite="{history}|{question}", answer="{question} {result_text}")
+    inputs = questions, shop_sources(spark, shop)
     answers = answer(*inputs, switchboard.model(reply), warehouse, prompts)
 
     assert rows_of(answers, "request_id", "outcome", "rewritten_question", "row_count", "chart_code") == [
@@ -182,7 +201,10 @@ def test_questions_are_answered_end_to_end_and_only_once(spark, shop, switchboar
     assert answers.where("request_id = 0").first().response == 'Plot the films {"film_id":0}\n{"film_id":1}'
     assert "- goods: What is for sale" in answers.where("request_id = 3").first().response
     assert "- user: Plot the films\n|again" in switchboard.prompts("rewrite")
-    assert warehouse.read("statement_results").count() == 2
+    (followup,) = [prompt for prompt in switchboard.prompts("sql") if prompt.endswith("Plot the films again")]
+    assert "- question: Plot the films\n- sql: SELECT film_id FROM films ORDER BY 1\n- answer: Plot the" in followup
+    assert "  - rental_rate (decimal(4,2))" in followup
+    assert answers.where("request_id IN (0, 4)").select("result_path").distinct().count() == 1
 
     calls = len(switchboard.calls())
     assert_same_rows(answer(*inputs, switchboard.model(reply), warehouse, prompts), answers)
@@ -199,19 +221,102 @@ def test_a_domain_may_have_its_own_prompt_and_the_model_may_ask_for_a_chart(spar
         }.get(step)
 
     prompts = Prompts(by_domain={"films": Prompts(sql="Films only: {question}")})
-    inputs = asked(spark, shop, ["Trend?", "Count?"]), read_table(spark, str(shop), "agent_domains")
     model = StructuredSqlModel(FunctionModel(reply, max_concurrent_calls=1))
-    answers = answer(*inputs, Sandbox.over_folder(spark, str(shop)), model, warehouse, prompts)
+    answers = answer(asked(spark, shop, ["Trend?", "Count?"]), shop_sources(spark, shop), model, warehouse, prompts)
     assert rows_of(answers, "statement", "chart_code") == [("SELECT 1", "x"), ("SELECT 2", None)]
 
 
-def test_every_logged_request_gets_one_answer_row(spark):
+def test_malformed_sql_is_repaired_and_prompts_hold_the_whole_result(spark, shop, switchboard):
+    def reply(step, prompt):
+        sql = "SELECT id + 1 AS week FROM range(52)" if "PARSE_SYNTAX_ERROR" in prompt else "SELECT FROM WHERE ("
+        return {"route": "banking", "sql": sql, "answer": '{"response": "done"}'}.get(step)
+
+    write_table(shop, "agent_domains", [{"domain_name": "banking"}], "banking")
+    write_table(shop, "bank_accounts", [{"account_id": "A1"}])
+    log_questions(shop, ["Chart the weeks"])
+    answers = answer_questions(spark, str(shop), switchboard.model(reply, max_concurrent_calls=1))
+    assert rows_of(answers, "outcome", "attempts", "row_count") == [("answered", 2, 52)]
+    assert all("Table: bank_accounts" in prompt for prompt in switchboard.prompts("sql"))
+    weeks = "\n".join(f'{{"week":{week}}}' for week in range(1, 53))
+    assert [weeks in prompt for step in ("answer", "chart") for prompt in switchboard.prompts(step)] == [True, True]
+
+
+def test_without_a_model_only_worked_examples_are_answered_and_from_current_data(spark, shop, warehouse):
+    counter = domain_with_examples("counter", [("How many films?", "SELECT count(*) AS n FROM films")])
+    write_table(shop, "agent_domains", [counter], "counter")
+    log_questions(shop, ["how  many FILMS", "How many long films?"], route_reply="counter")
+    for job in (route_questions, resolve_questions, generate_responses, answer_questions):
+        assert job(spark, str(shop), target=warehouse.root).count() == 2
+
+    write_table(shop, "films", [{"film_id": 8}, {"film_id": 9}], "later")
+    log_questions(shop, ["How many films?"], "later", request_id=2, route_reply="counter")
+    assert rows_of(answer_questions(spark, str(shop), target=warehouse.root), "request_id", "outcome", "response") == [
+        (0, "answered", '{"n":5}'),
+        (1, "unanswered", None),
+        (2, "answered", '{"n":7}'),
+    ]
+
+
+def test_shards_together_give_each_logged_request_the_answer_of_one_run(spark):
     data_dir = sample_dir("sf0.001")
-    answers = answer_questions(spark, data_dir)
+    answers = answer_questions(spark, data_dir, tables_of={})
     assert_same_rows(answers.select("request_id"), run_sql("SELECT DISTINCT request_id FROM agent_requests", data_dir))
-    assert answers.where("(outcome = 'answered') <> (error IS NULL AND response IS NOT NULL)").isEmpty()
-    assert answers.where("outcome = 'answered'").count() > answers.count() / 2
-    assert not answers.where("attempts > 1 AND outcome = 'answered'").isEmpty()
+    first, second = (answer_questions(spark, data_dir, tables_of={}, shard=shard, shards=2) for shard in range(2))
+    assert not first.isEmpty() and not second.isEmpty()
+    assert_same_rows(first.union(second), answers)
+
+
+def test_a_model_that_writes_sql_anew_sees_the_logged_statements(spark, shop, switchboard, warehouse):
+    first = {"question": "q0", "sql_replies": ["DROP x", "SELECT 7;"], "answer_reply": '{"response": "seven"}'}
+    log_questions(shop, [first, {"question": "poem", "route_reply": None}, "q2"], route_reply="films")
+    history = statement_history(spark, str(shop), switchboard.model(lambda step, prompt: "SELECT 1"), warehouse.root)
+    assert rows_of(history) == [
+        (0, "t", [], []),
+        (2, "t", ["question", "sql", "answer", "question"], ["q0", "SELECT 7", "seven", "poem"]),
+    ]
+    assert sorted("- sql: SELECT 7\n- answer: seven\n" in prompt for prompt in switchboard.prompts("sql")) == [0, 1]
+    assert rows_of(warehouse.read("statements"), "statement") == [("SELECT 1",)] * 2
+
+
+def test_draft_questions_are_repaired_only_when_refused_and_see_only_their_own_tables(spark, shop, warehouse):
+    values = "SELECT film_id, rental_rate / 7, 1e0 / 3, TIMESTAMP '2025-01-02 03:04:05.9Z', title FROM films ORDER BY 1 DESC"
+    examples = [
+        ("values", "SELECT (1"),
+        ("foreign", "SELECT * FROM employees"),
+        ("values", None),
+        ("values", f"```sql\n{values};```"),
+        ("foreign", "SELECT 1"),
+        *[("stubborn", "SELECT `reflect`('a', 'b')")] * 4,
+        ("stubborn", "SELECT 1"),
+        ("file", "SELECT * FROM csv.`/some/file`"),
+        ("none", "SELECT 1 WHERE false"),
+        (None, "SELECT 1"),
+    ]
+    write_table(shop, "employees", [{"employee_id": 1}])
+    write_table(shop, "draft_domains", [domain_with_examples("counter", examples, max_rows=2)])
+    assert [row[1:] for row in rows_of(run_with_repair(spark, str(shop), target=warehouse.root))] == [
+        ("file", "unfinished", 1, None, None),
+        ("foreign", "failed", 1, "SELECT * FROM employees", None),
+        ("none", "ok", 1, "SELECT 1 WHERE false", []),
+        ("stubborn", "rejected", 4, None, None),
+        ("values", "ok", 3, values, [[film, "0.21", "0.3333", "2025-01-02 03:04:05", None] for film in "43"]),
+    ]
+    assert rows_of(warehouse.read("question_results_rejected"), "question", "problem") == [
+        ("file", "The statement must not read a file path. The model gave no reply."),
+        ("foreign", "There is no table employees."),
+        ("stubborn", "The statement must not run host code."),
+    ]
+
+
+def test_the_sample_drafts_give_the_rows_of_another_engine(spark):
+    data_dir = sample_dir("sf0.001")
+    caps = dict(zip(*run_sql("SELECT domain_name, max_rows FROM draft_domains", data_dir).to_pydict().values()))
+    report = run_with_repair(spark, data_dir).collect()
+    assert {line.outcome for line in report} == {"ok", "failed", "rejected", "unfinished"}
+    assert [line.outcome for line in report if line.domain_name == "stock_room"] == ["ok"]
+    for line in (line for line in report if line.outcome == "ok" and line.domain_name != "stock_room"):
+        expected = run_sql(line.statement, data_dir).to_pylist()[: caps[line.domain_name]]
+        assert line.result == [[None if value is None else str(value) for value in row.values()] for row in expected]
 
 
 def test_followups_are_joined_to_their_topic(spark, shop):
@@ -248,21 +353,6 @@ def test_prompts_follow_the_callers_template(spark, shop):
     assert prompt == "2025-03-07 (Friday, March 07, 2025), year 2025, Q1, week 10||How {many}?"
 
 
-def test_results_are_typed_and_capped_outermost(spark, shop):
-    sandbox = Sandbox.over_folder(spark, str(shop))
-    assert sandbox.select("```sql\nSELECT rental_rate FROM films;```", 1).collect() == [(Decimal("1.50"),)]
-    assert sandbox.select("SELECT 1 FROM (SELECT * FROM films LIMIT 2) UNION ALL SELECT 2 FROM films", 3).count() == 3
-    assert sandbox.select("SELECT * FROM films LIMIT 1", 3).count() == 1
-    assert not spark.catalog.tableExists("films")
-    for statement in (
-        "DROP VIEW films",
-        f"SELECT * FROM parquet.`{shop}/films.parquet`",
-        "SELECT upper(title) FROM films",
-    ):
-        with pytest.raises(StatementRefused):
-            sandbox.select(statement, blocked_functions=["upper"])
-
-
 def test_one_bad_example_does_not_stop_the_others(spark, shop, warehouse):
     statements = [
         "SELECT film_id, film_id, NULL, count(*) OVER () AS `how many` FROM films",
@@ -279,7 +369,7 @@ def test_one_bad_example_does_not_stop_the_others(spark, shop, warehouse):
         *[(n, "failed", None, None, True) for n in (2, 3)],
         *[(n, "refused", None, None, True) for n in (4, 5)],
     ]
-    stored = spark.read.parquet(warehouse.read("statement_results").where("error IS NULL").first().result_path)
+    stored = read_result(spark, warehouse.read("relational_examples").where("error IS NULL").first().result_path)
     assert stored.dtypes[:2] == [("film_id", "bigint"), ("film_id_2", "bigint")] and stored.count() == 3
 
 
@@ -297,26 +387,9 @@ def test_the_sample_examples_give_the_row_counts_of_another_engine(spark):
         assert line.column_names == expected.column_names
 
 
-def test_document_queries_run_on_the_current_products(spark, shop):
-    lamp = {
-        "id": "lamp",
-        "category": "home",
-        "price": 5,
-        "tags": ["sale"],
-        "variants": [{"color": "red"}, {"color": "tan"}],
-    }
-    writes = [{**lamp, "price": 99}, lamp, {"id": "rug", "category": "home", "price": 7, "brand": None}]
-    write_table(shop, "product_feed", [{"feed_seq": n, "body": json.dumps(write)} for n, write in enumerate(writes)])
-    sandbox = Sandbox.over_folder(spark, str(shop), ["product_feed"])
-    expected = {
-        "SELECT VALUE COUNT(1) FROM c WHERE ARRAY_CONTAINS(c.tags, 'sale') AND STARTSWITH(c.id, \"la\")": [(1,)],
-        "SELECT TOP 1 c.id FROM c ORDER BY c.price DESC": [("rug",)],
-        "SELECT c.id FROM c ORDER BY c.price OFFSET 1 LIMIT 5": [("rug",)],
-        "SELECT v.color FROM c JOIN v IN c.variants WHERE ARRAY_LENGTH(c.tags) = 1": [("red",), ("tan",)],
-        "SELECT c.id FROM c WHERE IS_DEFINED(c.brand)": [("rug",)],
-    }
-    assert {query: rows_of(sandbox.select(query, is_document_store=True)) for query in expected} == expected
-    assert rows_of(run_document_examples(spark, sample_dir("sf0.001")), "outcome", "column_names") == [("ok", ["id"])]
+def test_document_examples_run_on_the_current_products(spark):
+    report = run_document_examples(spark, sample_dir("sf0.001"))
+    assert rows_of(report, "outcome", "column_names") == [("ok", ["value"])]
 
 
 def test_the_router_beats_the_commonest_label_on_later_requests(spark, tmp_path, warehouse):

@@ -137,6 +137,6 @@ def test_schema_text_is_discovered_from_the_data(spark, tmp_path):
     settings = [{"domain_name": "bare"}, {"domain_name": "declared", "table_schemas": [{"table_name": "own"}]}]
     write_table(tmp_path, "agent_domains", settings)
     domains = read_table(spark, str(tmp_path), "agent_domains")
-    filled = with_discovered_schemas(domains, str(tmp_path), {"bare": ["region"], "declared": ["region"]})
+    filled = with_discovered_schemas(domains, lambda _: {"region": read_table(spark, str(tmp_path), "region")})
     texts = dict(rows_of(prompt_texts(filled), "domain_name", "schema_text"))
     assert texts == {"bare": discovered, "declared": "Table: own\nColumns:"}
