@@ -18,7 +18,7 @@ _JOB_PACKAGES = ("agent", "loaders", "plans", "streaming")
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function that needs only ``(spark, data_dir)``, by name."""
+    """Every public function that makes a DataFrame from just ``(spark, data_dir)``, by name."""
     return {
         name: function
         for package in _JOB_PACKAGES
@@ -38,8 +38,10 @@ def equivalent_sql(job: Job) -> str | None:
 
 
 def _is_job(function: Callable) -> bool:
-    needed = [name for name, p in inspect.signature(function).parameters.items() if p.default is p.empty]
-    return needed == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    needed = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    is_public = not function.__name__.startswith("_")
+    return is_public and needed == ["spark", "data_dir"] and signature.return_annotation == DataFrame.__name__
 
 
 def _read_sql(path: Path) -> str:
