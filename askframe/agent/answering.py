@@ -54,7 +54,8 @@ def answer(
 
     Every request gets one row. Its ``outcome`` is 'answered', or says where it stopped, with an ``error``:
     'out_of_scope', 'rejected' or 'unanswered' (no reply) while writing SQL, 'failed' while running it, or 'bad_reply'
-    at the end. Each model reply and query result is stored as it comes, so a second run picks up where the first stopped.
+    at the end. Each model reply and query result is stored as it comes, so a second run picks up where the first
+    stopped.
 
     A follow-up waits for the questions that it follows, so that the model sees their SQL and answers. That takes as
     many passes as the longest run of follow-ups has questions; without ``followups_wait``, all are answered in one.

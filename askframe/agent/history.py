@@ -43,7 +43,8 @@ def statement_history(
 
     Given a ``model``, it is shown these to write each question's SQL anew, which is stored in ``statements``.
     """
-    resolved, responses = map_concurrently(spark, lambda job: job(spark, data_dir), [resolve_questions, generate_responses])
+    replays = [resolve_questions, generate_responses]
+    resolved, responses = map_concurrently(spark, lambda replay: replay(spark, data_dir), replays)
     exchanges = logged_questions(spark, data_dir).join(resolved, "request_id").join(responses, "request_id")
     exchanges = snapshot(exchanges.select(*QUESTION_COLUMNS, "domain_name", "statement", "response"))
     routed = with_statement_history(exchanges, thread_window(exchanges)).where(F.isnotnull("domain_name"))

@@ -42,7 +42,7 @@ _SKIPPED = (
 
 # The words that begin a table's constraint, and those that end a column's type.
 _TABLE_RULE = r"(?i)(?:CONSTRAINT|PRIMARY|FOREIGN|UNIQUE|CHECK|KEY|INDEX|FULLTEXT)\b"
-_COLUMN_RULE = r"(?i)\b(?:NOT|NULL|DEFAULT|PRIMARY|REFERENCES|UNIQUE|CHECK|CONSTRAINT|COLLATE|COMMENT|AUTO_?INCREMENT)\b"
+_COLUMN_RULE = r"(?i)\b(?:NOT|NULL|DEFAULT|PRIMARY|REFERENCES|UNIQUE|CHECK|CONSTRAINT|COLLATE|COMMENT|AUTO\w+)\b"
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,9 @@ class _Column:
 def load_sql_scripts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace each table that the scripts in ``source`` create with the rows that they insert; return the load report.
 
-    Scripts are a set of statements, in any order. An INSERT of literals takes effect whole or not at all; only types and
-    NOT NULL are enforced. Any statement that fails goes to ``failed_statements`` with its text and ``problem``, and stops
-    no other. The report counts executed, skipped and failed statements, and each table's rows as stored.
+    Scripts are a set of statements, in any order. An INSERT of literals takes effect whole or not at all; only types
+    and NOT NULL are enforced. Any statement that fails goes to ``failed_statements`` with its text and ``problem``, and
+    stops no other. The report counts executed, skipped and failed statements, and each table's rows as stored.
     """
     statements = Warehouse(spark).replace("statements", _classified(read_statements(spark, source)), ["kind", "folder"])
     tables, creations = _declared_tables(statements.where("kind = 'create'"))
@@ -89,12 +89,11 @@ def load_sql_scripts(spark: SparkSession, source: str, target: str | None = None
 def _classified(statements: DataFrame) -> DataFrame:
     """Each statement that is more than comments, with its ``kind`` and the ``table`` that it names, in lower case."""
     code = F.col("code")
-    kind = F.when(code.rlike(_INSERT), "insert").when(code.rlike(_CREATE), "create").when(code.rlike(_SKIPPED), "skipped")
+    kinds = {"insert": _INSERT, "create": _CREATE, "skipped": _SKIPPED}
+    kind = F.coalesce(*(F.when(code.rlike(pattern), name) for name, pattern in kinds.items()), F.lit("other"))
     table = _unquoted(F.concat(F.regexp_extract(code, _INSERT, 1), F.regexp_extract(code, _CREATE, 1)))
     rows = compute_once(compute_once(statements, "code", _code()).where(code != ""), "table", table)
-    return rows.select("file", "place", "text", "table", kind.otherwise("other").alias("kind")).withColumn(
-        "folder", folder_name("table")
-    )
+    return rows.select("file", "place", "text", "table", kind.alias("kind"), folder_name("table").alias("folder"))
 
 
 def _code() -> Column:
@@ -122,8 +121,8 @@ def _declared_tables(creations: DataFrame) -> tuple[dict[str, list[_Column]], Da
 
 
 def _columns(creation: str) -> Iterator[_Column]:
-    declarations = [item for item in _items(creation[re.match(_CREATE, creation).end() :]) if not re.match(_TABLE_RULE, item)]
-    parts = [re.fullmatch(rf"(?s)({_NAME})(.+)", declaration) for declaration in declarations]
+    items = _items(creation[re.match(_CREATE, creation, re.ASCII).end() :])
+    parts = [re.fullmatch(rf"(?s)({_NAME})(.+)", item) for item in items if not re.match(_TABLE_RULE, item)]
     if not parts or not all(parts) or len({part[1].strip(_QUOTES).lower() for part in parts}) < len(parts):
         raise ValueError("the columns need different names, and types")
     for name, rest in (part.groups() for part in parts):
@@ -161,7 +160,7 @@ def _judged(inserts: DataFrame, columns: list[_Column]) -> DataFrame:
         return F.transform(F.array(*filled), _plain_value)
 
     def typed(values: Column) -> Column:
-        return F.struct(*(cast_as(values[at], column.type_name).alias(column.name) for at, column in enumerate(columns)))
+        return F.struct(*(cast_as(values[at], each.type_name).alias(each.name) for at, each in enumerate(columns)))
 
     def first_fault(values: Column) -> Column:
         return F.coalesce(*(_fault(values[at], column) for at, column in enumerate(columns)))
@@ -178,7 +177,8 @@ def _judged(inserts: DataFrame, columns: list[_Column]) -> DataFrame:
         .otherwise(F.get(F.array_compact(F.transform("values", first_fault)), 0))
     )
     text = F.when(F.isnotnull(PROBLEM), F.col("text")).alias("text")
-    return compute_once(rows, PROBLEM, problem).select("file", text, PROBLEM, F.transform("values", typed).alias("rows"))
+    judged = compute_once(rows, PROBLEM, problem)
+    return judged.select("file", text, PROBLEM, F.transform("values", typed).alias("rows"))
 
 
 def _plain_value(literal: Column) -> Column:

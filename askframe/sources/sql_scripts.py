@@ -1,8 +1,8 @@
 """The statements of SQL script files, which many tasks may share however large they are.
 
 A semicolon ends a statement unless it stands in a quote or comment, and whether it does depends on all text before it.
-So files are first cut at any semicolon into chunks. Each chunk tells what it would leave open, for everything that might
-be open at its start; following these answers through a file, without its text, gives each chunk's true start.
+So files are first cut at any semicolon into chunks. Each chunk tells what it would leave open, for everything that
+might be open at its start; following these answers through a file, without its text, gives each chunk's true start.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _STATEMENT = rf"""(?s)\G(?:[^'"`/;-]++|{_CLOSED})*+;"""
 
 
 def read_statements(spark: SparkSession, path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Each statement's ``text``, with its semicolon and the comments before it, its ``file`` and its sortable ``place``.
+    """Each statement's ``text``, with its semicolon and the comments before it, its ``file`` and its ``place``.
 
     A quote ends at the next same mark, so doubled ones stay inside and backslashes are ordinary. Comments do not nest.
     """

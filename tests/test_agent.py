@@ -74,7 +74,8 @@ def shop(tmp_path) -> Path:
 
 
 def shop_sources(spark, shop: Path) -> DataSources:
-    return DataSources(read_table(spark, str(shop), "agent_domains"), {"films": folder_tables(spark, str(shop), ["films"])})
+    domains = read_table(spark, str(shop), "agent_domains")
+    return DataSources(domains, {"films": folder_tables(spark, str(shop), ["films"])})
 
 
 def domain_with_examples(name: str, examples: list[tuple[str | None, str | None]], **settings) -> dict:
@@ -279,7 +280,8 @@ def test_a_model_that_writes_sql_anew_sees_the_logged_statements(spark, shop, sw
 
 
 def test_draft_questions_are_repaired_only_when_refused_and_see_only_their_own_tables(spark, shop, warehouse):
-    values = "SELECT film_id, rental_rate / 7, 1e0 / 3, TIMESTAMP '2025-01-02 03:04:05.9Z', title FROM films ORDER BY 1 DESC"
+    instant = "TIMESTAMP '2025-01-02 03:04:05.9Z'"
+    values = f"SELECT film_id, rental_rate / 7, 1e0 / 3, {instant}, title FROM films ORDER BY 1 DESC"
     examples = [
         ("values", "SELECT (1"),
         ("foreign", "SELECT * FROM employees"),

@@ -36,7 +36,8 @@ def test_revenue_by_region_counts_unpriced_orders_but_leaves_them_out_of_the_mea
     table("region", "r_regionkey r_name", (1, "EAST"), (2, "WEST"), (3, "IDLE"))
     table("nation", "n_nationkey n_regionkey", (1, 1), (2, 2), (3, 3), (4, 9))
     table("customer", "c_custkey c_nationkey", (1, 1), (2, 2), (3, 3), (4, 4))
-    orders = [(1, "F", 10.125), (1, "F", 20.0), (1, "F", None), (1, "f", 5.0), (2, "F", 1e16), (3, "O", 1.0), (4, "F", 7.0)]
+    orders = [(1, "F", 10.125), (1, "F", 20.0), (1, "F", None), (1, "f", 5.0)]
+    orders += [(2, "F", 1e16), (3, "O", 1.0), (4, "F", 7.0)]
     table("orders", "o_orderkey o_custkey o_orderstatus o_totalprice", *((n, *order) for n, order in enumerate(orders)))
     assert report(revenue_by_region) == [("EAST", 3, D("30.13"), pytest.approx(15.065)), ("WEST", 1, None, None)]
 
@@ -104,8 +105,9 @@ def test_course_offerings_count_each_student_once_whatever_the_number_of_teacher
     def section(number: str, year: int = 2025, **more) -> dict:
         return {"course_id": "C", "sec_id": number, "semester": "Fall", "year": year, **more}
 
+    underpaid = {"id": "03", "name": "Cy", "salary": 1}
     export = {
-        "instructor": [{"id": "01", "name": "Ann"}, {"id": "02", "name": "Bo"}, {"id": "03", "name": "Cy", "salary": 1}],
+        "instructor": [{"id": "01", "name": "Ann"}, {"id": "02", "name": "Bo"}, underpaid],
         "student": [{"id": "s", "name": "S"}, {"id": "t", "name": "T"}],
         "course": [{"course_id": "C", "title": "Logic"}],
         "section": [section("1", building="Hall"), section("2"), section("1", 2024)],
@@ -173,6 +175,13 @@ def test_hotel_reports_keep_namesakes_apart_and_leave_cancellations_out(tmp_path
         (2, 31, 310, 310, 31),
     ]
     assert report(hotel.channel_commission, *figures, "commission_paid") == [(2, 310, D("46.5")), (31, 310, 0)]
-    assert report(hotel.guest_lifetime_value, "position", "guest_key", "stays", "nights") == [(1, 1, 2, 10), (2, 2, 31, 31)]
+    assert report(hotel.guest_lifetime_value, "position", "guest_key", "stays", "nights") == [
+        (1, 1, 2, 10),
+        (2, 2, 31, 31),
+    ]
     assert report(hotel.average_daily_rate, "room_type_key", "avg_daily_rate") == [(1, 75), (2, 10)]
-    assert report(hotel.cancellation_rate, "bookings", "cancellation_pct") == [(1, 100), (3, D("33.33")), (32, D("3.13"))]
+    assert report(hotel.cancellation_rate, "bookings", "cancellation_pct") == [
+        (1, 100),
+        (3, D("33.33")),
+        (32, D("3.13")),
+    ]

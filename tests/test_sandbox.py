@@ -98,10 +98,9 @@ def test_harmless_lookalikes_run(sandbox, statement, rows):
 
 
 def test_document_clauses_are_restated_outside_literals_only():
-    literal = "'ARRAY_LENGTH(x) ) SELECT TOP 1 VALUE'"
-    assert for_spark(f"SELECT TOP 3 VALUE c.id FROM c WHERE c.n = {literal} AND ARRAY_LENGTH(c.a) > array_length(c.b)") == (
-        f"SELECT c.id FROM c WHERE c.n = {literal} AND array_size(c.a) > array_size(c.b) LIMIT 3"
-    )
+    source = "FROM c WHERE c.n = 'ARRAY_LENGTH(x) ) SELECT TOP 1 VALUE'"
+    restated = for_spark(f"SELECT TOP 3 VALUE c.id {source} AND ARRAY_LENGTH(c.a) > array_length(c.b)")
+    assert restated == f"SELECT c.id {source} AND array_size(c.a) > array_size(c.b) LIMIT 3"
 
 
 def test_document_queries_run_on_the_current_products(spark, tmp_path):

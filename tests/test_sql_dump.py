@@ -40,7 +40,8 @@ INSERT INTO items (id, label) VALUES (9, N'NULL'), (9, ' é
 @pytest.mark.parametrize("chunk_chars", [1, 70, 100_000])
 def test_statements_are_found_wherever_a_file_is_cut(spark, tmp_path, chunk_chars):
     draw = random.Random(0)
-    parts = ["a", " ", "\r\n", "- ", "/ ", "';'", "'é;;''--;'", '";\'"', "`;`", "--;';\n", "/*;';--;*/", "/*/;*/", "'\\'"]
+    parts = ["a", " ", "\r\n", "- ", "/ ", "';'", "'é;;''--;'", '";\'"', "`;`"]
+    parts += ["--;';\n", "/*;';--;*/", "/*/;*/", "'\\'"]
     statements = ["".join(draw.choices(parts, k=draw.randrange(8))) + ";" for _ in range(300)]
     (tmp_path / "script.sql").write_bytes("".join(statements).encode())
     session = spark.newSession()
@@ -65,7 +66,8 @@ def test_sound_statements_load_whole_and_the_others_are_set_aside(spark, tmp_pat
         (9, " é\n", None, None),
         (9, "NULL", None, None),
     ]
-    assert {text.strip()[:30]: problem for text, problem in rows_of(warehouse.read("failed_statements"), "text", "problem")} == {
+    failed = rows_of(warehouse.read("failed_statements"), "text", "problem")
+    assert {text.strip()[:30]: problem for text, problem in failed} == {
         "CREATE TABLE items (other TEXT": "the table exists with other columns",
         "CREATE TABLE shapes (outline P": "Unknown column type 'POLYGON'",
         "INSERT INTO items VALUES (4, '": "id must not be null",
@@ -76,4 +78,5 @@ def test_sound_statements_load_whole_and_the_others_are_set_aside(spark, tmp_pat
         "INSERT INTO shapes VALUES (1);": "no such table",
         "DELETE FROM items;": "not a statement that can be restored",
     }
-    assert dict(rows_of(report)) == {"items": 5, "executed_statements": 4, "skipped_statements": 1, "failed_statements": 9}
+    statements = {"executed_statements": 4, "skipped_statements": 1, "failed_statements": 9}
+    assert dict(rows_of(report)) == {"items": 5, **statements}
