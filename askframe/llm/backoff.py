@@ -3,9 +3,9 @@
 Each n-gram seen in training is an arc from the state of its context. Each state has a failure arc, taken when it has no
 arc for a word, to the state of its context without the first word. The root has an arc for every word.
 
-Probabilities are interpolated in the manner of Witten and Bell: a context seen ``c`` times holds back
-``novelty(c)`` counts, which it shares out as its shorter context does. At the root, half a count is added to every known
-token and to one unknown token. So every state's probabilities add up to 1.
+Probabilities are interpolated in the manner of Witten and Bell: a context seen ``c`` times holds back ``novelty(c)``
+counts, which it shares out as its shorter context does. At the root, half a count is added to every known token and to
+one unknown token. So every state's probabilities add up to 1.
 """
 
 from __future__ import annotations
@@ -46,9 +46,9 @@ class Smoothing:
 class Ngrams:
     """Some texts as ``tokens`` between ``offsets``, each with its two marks, and their distinct n-grams.
 
-    N-grams are numbered by length, from the empty one, and ``levels`` holds the numbers of each length from 1. Each
-    has a ``context`` (itself without its last ``word``), a ``suffix`` (without its first), a ``hash``, and its ``count``
-    in those of the texts that are learned from. The single word ``w`` has the number ``w + 1``.
+    N-grams are numbered by length, from the empty one, and ``levels`` holds the numbers of each length from 1. Each has
+    a ``context`` (itself without its last ``word``), a ``suffix`` (without its first), a ``hash``, and its ``count`` in
+    those of the texts that are learned from. The single word ``w`` has the number ``w + 1``.
     """
 
     def __init__(self, texts: pa.ChunkedArray, is_learned: np.ndarray, order: int):

@@ -1,8 +1,9 @@
 """Multisets of word shingles, and their BagMinHash signatures (Ertl, 2018).
 
 Weights are discretised into unit levels. Every level of every element is a Poisson process, whose points each fall on a
-random component of the signature. A component is the earliest point of the levels that the bag's weights reach. Two bags
-agree on it exactly if that point, over their union, lies in their intersection: with their weighted Jaccard similarity.
+random component of the signature. A component is the earliest point of the levels that the bag's weights reach. Two
+bags agree on it exactly if that point, over their union, lies in their intersection: with their weighted Jaccard
+similarity.
 
 The levels are not visited one by one. One process stands for a whole range of them, and is split in halves only while
 its next point could still improve the signature. The ranges start as (0, 1], (1, 2], (2, 4] and so on.
@@ -43,7 +44,7 @@ class _Processes(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
-    """The hashes of every ``width`` consecutive words of each text, regardless of case. Fewer words form one shingle."""
+    """The hashes of every ``width`` consecutive words of each text, in any case. Fewer words form one shingle."""
     words = split_words(texts)
     starts = offsets_of(words.counts + width)
     spaced = np.zeros(starts[-1], np.uint64)

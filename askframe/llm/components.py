@@ -9,7 +9,7 @@ from askframe.sources.scratch import snapshot
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between a ``node`` and a smaller ``root``: each node with the least of its component, unless it is that.
+    """From links between a ``node`` and a smaller ``root``: a link from each node to the least of its component.
 
     A hub's neighbours are never gathered: its least one is a partial aggregate, joined back where Spark can split it.
     """

@@ -52,8 +52,8 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` that it leaks, from two tables with those ids and a ``text``.
 
-    ``coverage`` is the share of the item's tokens in consistent alignments, ``verbatim`` tells whether a long stretch is
-    unchanged, and ``changed_slots`` counts the numbers, names and units that differ.
+    ``coverage`` is the share of the item's tokens in consistent alignments, ``verbatim`` tells whether a long stretch
+    is unchanged, and ``changed_slots`` counts the numbers, names and units that differ.
 
     Null and empty texts match nothing, and rows without an id take no part. Repeated rows count once. If either table
     is empty, so is the result.
@@ -90,7 +90,8 @@ def _windows(table: DataFrame, key: str, matching: Matching, wanted: Broadcast |
                 else:
                     yield from _wanted_windows(ids, tokens, *wanted.value)
 
-    return table.select(F.col(key).cast("long").alias("id"), valid_text().alias("text")).dropna().mapInArrow(cut, _WINDOWS)
+    texts = table.where(F.isnotnull(key)).select(F.col(key).cast("long").alias("id"), valid_text().alias("text"))
+    return texts.mapInArrow(cut, _WINDOWS)
 
 
 def _item_windows(ids: pa.Array, tokens: Tokens, matching: Matching) -> Iterator[pa.RecordBatch]:
@@ -170,7 +171,8 @@ def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
             "same": F.filter("tokens", lambda token: token["was"] == token["now"])["position"],
         }
     )
-    slots, names, reach = F.col("slots"), F.col("names"), F.least("length", F.lit(matching.min_verbatim)).cast("int") - 1
+    slots, names = F.col("slots"), F.col("names")
+    reach = F.least("length", F.lit(matching.min_verbatim)).cast("int") - 1
     keeps_equals = variety(slots, "was", "now") == variety(slots, "was")
     keeps_names_apart = variety(names, "now") == variety(names, "was")
     return parts.select(

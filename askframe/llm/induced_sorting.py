@@ -37,8 +37,8 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """The suffix array of a text that ends with its only 0.
 
     A suffix is "smaller" if it sorts before the next one, and "leftmost smaller" (LMS) if the one before it is not.
-    Inducing from the LMS suffixes in any order sorts the substrings between them. Named by rank, these form a text of at
-    most half the length whose suffix array is the true order of the LMS suffixes, from which all others are induced.
+    Inducing from the LMS suffixes in any order sorts the substrings between them. Named by rank, these form a text of
+    at most half the length whose suffix array is the true order of the LMS suffixes, from which all others are induced.
     """
     if len(text) == 1:
         return np.zeros(1, np.intp)

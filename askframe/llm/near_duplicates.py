@@ -1,12 +1,12 @@
 """Classes of near-duplicate documents: BagMinHash signatures are banded, and candidates verified on their multisets.
 
-Two texts are candidates if they share a bucket, that is a band of their signatures, and linked if their weighted Jaccard
-similarity reaches the threshold. Classes are the connected components of all links. No bucket is capped, yet its pairs
-are never listed. Instead texts are dealt into tiles of bounded size, and tiles meet in tasks that return only the few
-links needed to connect them:
+Two texts are candidates if they share a bucket, that is a band of their signatures, and linked if their weighted
+Jaccard similarity reaches the threshold. Classes are the connected components of all links. No bucket is capped, yet
+its pairs are never listed. Instead texts are dealt into tiles of bounded size, and tiles meet in tasks that return only
+the few links needed to connect them:
 
-1. Exact copies are reduced to one text. Texts that lead to the same first neighbour share tiles, and each tile meets that
-   neighbour. This connects a group of near copies in linear time, however large it is.
+1. Exact copies are reduced to one text. Texts that lead to the same first neighbour share tiles, and each tile meets
+   that neighbour. This connects a group of near copies in linear time, however large it is.
 2. A bucket that still spans several classes has strays: the texts outside its largest class. Their tiles meet all other
    tiles of the bucket. This finds every remaining link, at the cost of strays times bucket size.
 """

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askframe.llm.arrays import list_array, matrix_rows, owners, ranges, runs, to_numpy
@@ -59,7 +59,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sear
     if not size:
         return _exact(rows, asked, size, k, search)
     tables = _fit_tables(rows, size, search)
-    index = snapshot(rows.withColumn("buckets", F.arrow_udf(_hasher(tables), "array<long>")("vector")))
+    index = snapshot(rows.withColumn("buckets", _buckets(tables)))
     probes = _probes_needed(index, asked, tables, size, k, search)
 
     cells = math.ceil(size / search.cell_rows)
@@ -67,8 +67,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sear
     entries = entries.withColumn("cell", F.col("table").cast("long") * cells + F.col("bucket") % cells).drop("table")
     visits = snapshot(_visits(asked, tables, probes, cells)).join(asked, "id")
     found = snapshot(_search_cells(entries, visits, k, search))
-    unsatisfied = asked.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("id")), "id", "anti")
-    return _completed(found, snapshot(unsatisfied), index, size, k, search)
+    unsatisfied = snapshot(asked.join(found.where(F.col("rank") == k).selectExpr("query_id AS id"), "id", "anti"))
+    if unsatisfied.isEmpty():
+        return found
+    kept = found.join(unsatisfied, found["query_id"] == unsatisfied["id"], "anti")
+    return kept.union(_exact(index, unsatisfied, size, k, search))
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, search: Search = Search()) -> DataFrame:
@@ -105,19 +108,21 @@ def _fit_tables(rows: DataFrame, size: int, search: Search) -> Tables:
     return Tables(search.tables, max(math.ceil(math.log2(size / search.bucket_rows)), 6), centre, radius, search.seed)
 
 
-def _hasher(tables: Tables):
+def _buckets(tables: Tables) -> Column:
+    @F.arrow_udf("array<long>")
     def hash_vectors(vectors: pa.Array) -> pa.Array:
         parts = np.array_split(_matrix(vectors), math.ceil(len(vectors) / _HASHED_AT_ONCE))
         return matrix_rows(np.concatenate([tables.buckets(part) for part in parts]))
 
-    return hash_vectors
+    return hash_vectors("vector")
 
 
 def _probes_needed(index: DataFrame, asked: DataFrame, tables: Tables, size: int, k: int, search: Search) -> int:
     """The least number of probes per table, in steps of a quarter, at which the sample reaches the target recall."""
     sample = snapshot(_sample(asked, search.sample_queries, search.seed))
     nearest = _exact(index, sample, size, k, search).join(sample.withColumnRenamed("id", "query_id"), "query_id")
-    truth = index.select(F.col("id").alias("vec_id"), "buckets").join(F.broadcast(nearest), "vec_id").distinct().toArrow()
+    # The sample bounds ``nearest`` to ``sample_queries`` times ``k`` rows.
+    truth = index.selectExpr("id AS vec_id", "buckets").join(F.broadcast(nearest), "vec_id").distinct().toArrow()
     if not len(truth):
         return 1
     queries, query = np.unique(_matrix(truth["vector"]), axis=0, return_inverse=True)
@@ -151,13 +156,6 @@ def _visits(asked: DataFrame, tables: Tables, probes: int, cells: int) -> DataFr
     return asked.mapInArrow(probe, "id long, cell long, buckets array<long>")
 
 
-def _completed(found: DataFrame, unsatisfied: DataFrame, rows: DataFrame, size: int, k: int, search: Search) -> DataFrame:
-    if unsatisfied.isEmpty():
-        return found
-    kept = found.join(unsatisfied, found["query_id"] == unsatisfied["id"], "anti")
-    return kept.union(_exact(rows, unsatisfied, size, k, search))
-
-
 def _exact(rows: DataFrame, asked: DataFrame, size: int, k: int, search: Search) -> DataFrame:
     """A search of one table with one bucket per cell, all of which are probed."""
     cells, bucket = max(math.ceil(size / search.cell_rows), 1), F.lit(0).cast("long")
@@ -198,6 +196,5 @@ def _rerank(held: pa.Table, asked: pa.Table, k: int) -> pa.Table:
             found_ids.append(ids[candidates[nearest]])
             found_scores.append(scores[nearest])
     query = owners(np.array([len(each) for each in found_ids[1:]], int))
-    return pa.table(
-        {"query_id": asked["id"].take(query), "vec_id": np.concatenate(found_ids), "score": np.concatenate(found_scores)}
-    )
+    nearest = {"vec_id": np.concatenate(found_ids), "score": np.concatenate(found_scores)}
+    return pa.table({"query_id": asked["id"].take(query), **nearest})

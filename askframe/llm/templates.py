@@ -44,7 +44,7 @@ _TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\n|\d+(?:[.,:/]\d+)*|[{_UNSPACED}{UN
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts, one text after the other: the ``text`` of each, its ``kind`` and its hashed ``value``."""
+    """The tokens of some texts, one text after the other: each one's ``text``, ``kind`` and hashed ``value``."""
 
     text: np.ndarray
     kind: np.ndarray

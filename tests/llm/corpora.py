@@ -14,8 +14,8 @@ from tests.support import frame, sample_dir
 
 # Names that the operators use for working columns and results.
 CLASHING = """
-    row added block _block _place count position queue rank shard slot key size tokens leaf turn epoch budget id node root
-    class_id digest buckets hash score lang_pred found hits host verdict n_tokens held_out vector cell a.b
+    row added block _block _place count position queue rank shard slot key size tokens leaf turn epoch budget id
+    node root class_id digest buckets hash score lang_pred found hits host verdict n_tokens held_out vector cell a.b
 """.split()
 
 

@@ -9,7 +9,7 @@ from askframe.llm.recurrent import PAD, Network, gradients, label_positions, new
 from tests.llm.corpora import documents, sample_table, with_clashing_columns
 from tests.support import frame, rows_of, sample_dir
 
-LABELLED = [("abba baba ab " * 30, "ab"), ("xyzzy zyx yy " * 30, "xy"), ("unlabelled", None), (None, "none"), ("1", "x")]
+LABELLED = [("abba baba ab " * 30, "ab"), ("xyzzy zyx yy " * 30, "xy"), ("no label", None), (None, "no"), ("1", "x")]
 
 
 @pytest.fixture(scope="module")

@@ -46,8 +46,10 @@ def test_budgets_match_repeated_offers(spark):
     draw = random.Random(4)
     supply = {(domain, lang): 10 * draw.choice([1, 5, 40, 900]) for domain in "abcd" for lang in "vwxyz"}
     of_domain, of_lang = ({name: draw.uniform(0.1, 5) for name in names} for names in ("abcd", "vwxyz"))
-    weights = {(d,): w for d, w in of_domain.items()} | {(ANY, lang): w for lang, w in of_lang.items()} | {("a", "v"): 9}
-    taken = taken_by_leaf(mix_sources(corpus(spark, supply), Mixture(LEVELS, weights, total_tokens=30_011, max_epochs=2)))
+    weights = {(d,): w for d, w in of_domain.items()} | {(ANY, lang): w for lang, w in of_lang.items()}
+    weights["a", "v"] = 9
+    mixture = Mixture(LEVELS, weights, total_tokens=30_011, max_epochs=2)
+    taken = taken_by_leaf(mix_sources(corpus(spark, supply), mixture))
 
     assert sum(taken.values()) == 30_011
     capacities = {domain: 2 * sum(supply[domain, lang] for lang in of_lang) for domain in of_domain}

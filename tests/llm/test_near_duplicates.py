@@ -79,7 +79,8 @@ def test_classes_match_all_pairs_however_small_the_tiles(spark, tile_bytes):
     crowd = [edited(base, n, 1 + n % 7) for n in range(120)]
     outliers = [edited(text, "twin", 1) for text in crowd[6::7]]
     weighted = [prose("loop", 10) + f" {prose('loop', 10)}" * times for times in (2, 20, 22)]
-    texts = [*chain, *crowd, *outliers, *weighted, base, base.upper(), *(row["text"] for row in sample_table("documents"))]
+    texts = [*chain, *crowd, *outliers, *weighted, base, base.upper()]
+    texts += [row["text"] for row in sample_table("documents")]
     rows = list(zip(random.Random(1).sample(range(len(texts)), len(texts)), texts))
     assert rows_of(duplicate_classes(documents(spark, rows), tile_bytes=tile_bytes)) == by_brute_force(rows)
 

@@ -25,7 +25,8 @@ def test_a_position_belongs_to_the_next_point_clockwise(spark):
 
 def test_a_row_passes_only_shards_that_are_full(spark):
     ids, ring = spark.range(2000).toDF("doc_id"), Ring(5, 3, seed=0)
-    placed = assign_shards(ids, 5, slack=0.1, virtual_nodes=3).withColumn("at", F.xxhash64(F.lit(0), "doc_id")).collect()
+    sharded = assign_shards(ids, 5, slack=0.1, virtual_nodes=3)
+    placed = sharded.withColumn("at", F.xxhash64(F.lit(0), "doc_id")).collect()
     loads = Counter(row.shard for row in placed)
     assert max(loads.values()) == 440
     for row in placed:

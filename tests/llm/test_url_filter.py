@@ -29,7 +29,8 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     assert judged(spark, expected, "host", "path", "rule", "verdict", rules=URL_RULES) == list(expected.values())
     tied = [Rule("allow", "a.example"), Rule("block", "A.example")]
-    assert judged(spark, ["x://a.example/"] * 2, "verdict", rules=tied, vocabulary=Vocabulary((), {})) == [("block",)] * 2
+    verdicts = judged(spark, ["x://a.example/"] * 2, "verdict", rules=tied, vocabulary=Vocabulary((), {}))
+    assert verdicts == [("block",)] * 2
 
 
 def test_one_strict_term_or_several_soft_ones_reject(spark):
@@ -52,5 +53,6 @@ def test_counts_match_a_search_for_each_term(spark):
     def hits(url: str, terms) -> list[int]:
         return [len(re.findall(rf"(?<![a-zé]){term}(?![a-zé])", url)) for term in terms]
 
-    expected = [(sum(hits(u, STRICT_TERMS)), sum(hits(u, SOFT_TERMS)), sum(map(bool, hits(u, SOFT_TERMS)))) for u in urls]
+    counted = [(hits(url, STRICT_TERMS), hits(url, SOFT_TERMS)) for url in urls]
+    expected = [(sum(strict), sum(soft), sum(map(bool, soft))) for strict, soft in counted]
     assert judged(spark, urls, "strict_hits", "soft_hits", "soft_terms") == expected
