@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askframe.functions.text import or_empty
 from askframe.llm.decontamination import find_leaks
 from askframe.llm.language_id import identify_languages, learn_languages
 from askframe.llm.lm_scoring import score_texts
@@ -86,11 +87,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards' row counts are at most one apart, and equal texts stay together."""
+    content = or_empty("text").cast("binary")
     digests = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.xxhash64(content).alias("text_hash"),
         F.lit("rows").alias("law"),
     )
     sharded = assign_shards(digests, SHARDS, key="text_hash")
@@ -113,7 +115,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = count_tokens(read_table(spark, data_dir, "documents"), "word_bpe_49k.json", by_word=True)
     return counted.select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
         "n_chunks",
