@@ -19,6 +19,9 @@ from askframe.llm.blocks import BLOCK_BYTES, PARCELS, Blocks, Router, block_numb
 # An owner tells n-grams of several words apart by this many bits: about one in ten million shares its count.
 _FINGERPRINT_BITS = 44
 
+_SCORES = """
+    doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"""
+
 
 def score_texts(
     docs: DataFrame, held_out: Column | None = None, smoothing: Smoothing = Smoothing(), block_bytes: int = BLOCK_BYTES
@@ -44,7 +47,7 @@ def score_texts(
     scores = blocks.map_with(
         replies.withColumn("corpus", corpus.scalar()),
         lambda block, parcels: _score(block, parcels, router, smoothing),
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        _SCORES,
     )
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
