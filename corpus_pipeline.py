@@ -1,7 +1,8 @@
 """From raw documents to training shards: language, near duplicates, benchmark leaks, mixture, shards.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given.
+the columns that they were given, extra ones of any name included. Every stage reads whole texts, however long, and
+turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -28,28 +29,43 @@ SINGLE_EPOCH_MIXTURE = replace(TRAINING_MIXTURE, max_epochs=1)
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents; drop texts that have no letter or are in none of them."""
+    """Learn the languages of the labelled documents; drop texts that have no letter or are in none of them.
+
+    So null and empty texts go. A document without a ``lang`` is judged like any other, and repeated rows fare alike.
+    """
     return keep_identified(docs, learn_languages(docs), MIN_LANGUAGE_SCORE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of exact and near copies."""
+    """Keep the document with the least id of each class of exact and near copies.
+
+    A repeated row stays once, null and empty texts are copies of each other, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``, as it is or with other parameters."""
+    """Drop the documents that hold an item of the table ``benchmark``, as it is or with other parameters.
+
+    Null and empty texts and rows without an id stay, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep whole documents in the proportions of the training mixture, as far as each source can supply them."""
+    """Keep whole documents in the proportions of the training mixture, as far as each source can supply them.
+
+    A null language or source is one of its own, texts without words go, and repeated rows fare alike.
+    """
     tree = docs.select(whole_row(docs), "doc_id", "text", "lang", "source", source_domain().alias("domain"))
     return restore_row(mix_sources(tree, SINGLE_EPOCH_MIXTURE), {})
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``shard`` and ``slot``; the shards' counts are at most one apart."""
+    """Add each document's ``shard`` and ``slot``; the shards' counts are at most one apart.
+
+    Columns of these names are replaced. Repeated rows and rows without an id each get a slot.
+    """
     return assign_shards(docs, SHARDS)
 
 
