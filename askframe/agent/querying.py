@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,17 +40,12 @@ class Querier:
 
         What is refused or malformed goes back to the model with the error. What fails when it is run does not.
         """
-        written = write_statements(
-            routed, self._domains, self.model, self.warehouse, self.prompts, vet=self._with_objections
-        )
-        written = snapshot(written)
+        vet = functools.partial(with_objections, sources=self.sources, at_once=self._at_once)
+        written = snapshot(write_statements(routed, self._domains, self.model, self.warehouse, self.prompts, vet=vet))
         accepted = written.where(F.isnull("error")).drop("outcome", "error")
         results = run_for_requests(accepted, self.sources, self.warehouse, self._at_once)
         return union_all([written.where(F.isnotnull("error")), accepted.join(results, "request_id")])
 
-    def _with_objections(self, judged: DataFrame) -> DataFrame:
-        return with_objections(judged, self.sources)
-
 
 def run_questions(
     questions: DataFrame,

@@ -8,7 +8,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from askframe.agent.executing import Sandbox
+from askframe.agent.data_sources import folder_tables
+from askframe.agent.sandbox import Sandbox
 from askframe.loaders.banking import load_bank_tables
 from askframe.loaders.campus import load_campus_tables
 from askframe.loaders.csv_import import import_csv_files
@@ -159,7 +160,7 @@ def test_jobs_read_what_earlier_jobs_published(spark, awkward_dir, warehouse):
     once = purge_returned_rentals(spark, awkward_dir, warehouse.root)
     assert_same_rows(purge_returned_rentals(spark, warehouse.root, warehouse.root), once)
     assert warehouse.version().notes["purged_rentals"] == 0
-    sandbox = Sandbox.over_folder(spark, warehouse.root)
+    sandbox = Sandbox(spark, {name: read() for name, read in folder_tables(spark, warehouse.root).items()})
     assert sandbox.select("SELECT count(*) FROM rentals").first()[0] == once.count()
 
 
