@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from askframe.llm.arrays import owners, ranges
+
 _ROUNDS = 3
 
 
@@ -36,14 +38,19 @@ class Tables:
         """For each vector, the ``count`` buckets of a table that most likely hold its neighbours, likeliest first.
 
         A vertex costs the square of how much less close it is than the closest, and a bucket the sum over its vertices.
+        The i-th best choice so far with the j-th best next vertex is no better than ``i * j`` choices, so few are
+        tried.
         """
         buckets, costs = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1), np.float32)
         for closeness in self._vertices(self._on_sphere(vectors), table):
-            gaps, vertices = np.square(closeness.max(axis=1, keepdims=True) - closeness), closeness.shape[1]
-            costs = (costs[:, :, None] + gaps[:, None, :]).reshape(len(vectors), -1)
+            vertices = np.argsort(-closeness, axis=1, kind="stable")
+            gaps = np.square(closeness.max(axis=1, keepdims=True) - np.take_along_axis(closeness, vertices, axis=1))
+            tried = np.minimum(count // np.arange(1, costs.shape[1] + 1), vertices.shape[1])
+            so_far, vertex = owners(tried), ranges(0, tried)
+            buckets = buckets[:, so_far] * vertices.shape[1] + vertices[:, vertex]
+            costs = costs[:, so_far] + gaps[:, vertex]
             best = np.argsort(costs, axis=1, kind="stable")[:, :count]
-            buckets = np.take_along_axis(buckets, best // vertices, axis=1) * vertices + best % vertices
-            costs = np.take_along_axis(costs, best, axis=1)
+            buckets, costs = np.take_along_axis(buckets, best, axis=1), np.take_along_axis(costs, best, axis=1)
         return buckets
 
     def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
