@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from askframe.jobs import equivalent_sql
 from askframe.llm import queries
 from askframe.sources.scratch import snapshot
 from tests.llm.corpora import edited, sample_table, with_clashing_columns
-from tests.support import frame, rows_of, sample_dir, write_table
+from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir, write_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 JOBS = [
@@ -36,6 +37,11 @@ def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job", [queries.near_duplicate_classes, queries.repeated_passages])
+def test_job_returns_what_its_sql_states(spark, job):
+    assert_same_rows(job(spark, sample_dir("sf0.01")), run_sql(equivalent_sql(job), sample_dir("sf0.01")))
+
+
 def test_shards_come_with_the_size_and_checksum_of_each_text(spark):
     encoded = [(row["doc_id"], row["text"].encode()) for row in sample_table("documents")]
     found = rows_of(queries.document_shards(spark, sample_dir("sf0.001")), "doc_id", "size", "text_crc32", "shard")
