@@ -92,23 +92,18 @@ def unpack(parcels: pa.Table) -> Records:
     columns: dict[str, list[np.ndarray]] = {}
     for records, fields in zip(parcels["records"].to_pylist(), parcels["fields"].to_pylist()):
         for name, packed in fields:
-            planes = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(-1, records)
-            columns.setdefault(name, []).append(np.stack(planes, axis=1).view(f"u{len(planes)}").ravel())
+            columns.setdefault(name, []).append(_decode(packed, records, decompressor))
     return {name: np.concatenate(parts) for name, parts in columns.items()}
 
 
 def _parcels(records: Records, span: int) -> pa.Table:
-    """One parcel per next block. A column's bytes are stored by significance, where the constant ones vanish."""
+    """One parcel for each block that some records go to next."""
     compressor = zstandard.ZstdCompressor(level=1)
     next_block = records["receiver"] // span * span + records["sender"] % span
     order = np.argsort(next_block, kind="stable")
     starts, lengths = runs(next_block[order])
-
-    def packed(values: np.ndarray) -> bytes:
-        return compressor.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T))
-
     parts = (order[start : start + length] for start, length in zip(starts, lengths))
-    fields = [[(name, packed(column[part])) for name, column in records.items()] for part in parts]
+    fields = [[(name, _encode(column[part], compressor)) for name, column in records.items()] for part in parts]
     return pa.table(
         {
             "block": next_block[order[starts]].astype(np.int32),
@@ -118,6 +113,22 @@ def _parcels(records: Records, span: int) -> pa.Table:
     )
 
 
+def _encode(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Sorted values are stored as their gaps. Bytes are compressed by significance, where the high ones vanish."""
+    is_sorted = bool((values[1:] >= values[:-1]).all())
+    stored = np.concatenate([values[:1], values[1:] - values[:-1]]) if is_sorted else values
+    planes = np.ascontiguousarray(stored.view(np.uint8).reshape(len(values), -1).T)
+    stream = compressor.compressobj(size=values.nbytes)
+    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([bytes([is_sorted]), *parts, stream.flush()])
+
+
+def _decode(packed: bytes, records: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
+    planes = np.frombuffer(decompressor.decompress(packed[1:]), np.uint8).reshape(-1, records)
+    stored = np.stack(planes, axis=1).view(f"u{len(planes)}").ravel()
+    return stored.cumsum(dtype=stored.dtype) if packed[0] else stored
+
+
 def _relay(span: int) -> Callable[[pa.Table], pa.Table]:
     return lambda parcels: _parcels(unpack(parcels), span)
 
