@@ -112,8 +112,11 @@ class _Block:
     def id_at(self, positions: np.ndarray) -> np.ndarray:
         return self._ids[self.row_at(positions)]
 
-    def anchors(self) -> _Stretches:
-        """All windows, in runs with the same anchor. No run crosses from one stretch of the block to the next."""
+    def anchors(self, router: Router) -> _Stretches:
+        """All windows, in runs with the same anchor. No run crosses from one stretch of the block to the next.
+
+        An anchor's key is its owner and 32 bits of its hash. The few that share a key just travel together.
+        """
         offsets = self.offsets[: len(self._ids) + 1]
         stops = np.maximum(offsets[1:] - self.width + 1, offsets[:-1])
         anchors = _least_hashes(self.data, self.width)
@@ -121,7 +124,9 @@ class _Block:
         is_first = anchors != np.roll(anchors, 1)
         is_first[::_STRETCH_BYTES] = True
         starts = np.flatnonzero(is_first)
-        return _Stretches(starts, np.diff(starts, append=len(anchors)), anchors[starts]).select(anchors[starts] != 0)
+        hashes = anchors[starts]
+        keys = router.owner(hashes) << 32 | hashes.astype(np.uint32)
+        return _Stretches(starts, np.diff(starts, append=len(anchors)), keys).select(hashes != 0)
 
     def texts(self, stretches: _Stretches) -> pa.Array:
         lengths = stretches.windows + self.width - 1
@@ -148,13 +153,13 @@ def _least_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def _report_anchors(block: _Block, router: Router) -> pa.Table:
-    found = block.anchors()
+    found = block.anchors(router)
     order = np.argsort(found.keys)
     firsts, counts = runs(found.keys[order])
     keys, ids = found.keys[order[firsts]], block.id_at(found.starts)[order]
     return router.pack(
         block.number,
-        router.owner(keys),
+        keys >> 32,
         key=keys.astype(np.uint32),
         count=counts.astype(np.uint32),
         in_several=(np.minimum.reduceat(ids, firsts) < np.maximum.reduceat(ids, firsts)).astype(np.uint8),
@@ -199,11 +204,11 @@ def _cut_passages(block: _Block, parcels: pa.Table, router: Router, layout: Layo
 
 def _shared_stretches(block: _Block, parcels: pa.Table, router: Router, layout: Layout) -> tuple[_Stretches, ...]:
     """The windows with shared anchors: in maximal runs with the same home, and apart from these, the hot ones."""
-    found, replies = block.anchors(), unpack(parcels)
+    found, replies = block.anchors(router), unpack(parcels)
     if not replies:
         return found.select(slice(0)), found.select(slice(0))
     replied = pd.Index(replies["sender"].astype(np.uint64) << 32 | replies["key"])
-    reply = replied.get_indexer(router.owner(found.keys) << 32 | found.keys.astype(np.uint32))
+    reply = replied.get_indexer(found.keys)
     found, reply = found.select(reply >= 0), reply[reply >= 0]
     is_common, is_hot = replies["count"][reply] > layout.common_above, replies["count"][reply] > layout.hot_above
 
