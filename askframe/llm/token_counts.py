@@ -10,27 +10,27 @@ it on. The chunks are spliced there. Where the overlap holds no such word, it is
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from askframe.llm.arrays import offsets_of, piece_sums, runs, split_words, text_slices, to_numpy
+from askframe.llm.arrays import offsets_of, runs
 from askframe.llm.columns import valid_text, with_fields
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # No normalisation rule or split pattern looks further than this many characters past the end of a word.
 _LOOKAHEAD = 4
-_ENCODED_AT_ONCE_BYTES = 64 << 10
-_SPLIT_AT_ONCE_BYTES = 16 << 20
+_REMEMBERED_WORDS = 650_000
+_REMEMBERED_WORD_CHARS = 64
 _SPACING_PROBE = "It's  1234 é́s,\tdon't \n\n(a) 'll\r\n\x0b\x0c!? 文字 "
 
 
@@ -57,8 +57,8 @@ class JsonEncoder:
         special = self._tokenizer.get_added_tokens_decoder().values()
         self.margin = _LOOKAHEAD + max((len(token.content) for token in special), default=0)
 
-    def count(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    def ids(self, text: str) -> Sequence[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str, start: int, stop: int) -> Chunk:
         encoding = self._tokenizer.encode(text[start:stop], add_special_tokens=False)
@@ -75,8 +75,8 @@ class PieceEncoder:
     def __init__(self, definition: bytes):
         self._processor = SentencePieceProcessor(model_proto=definition, num_threads=1)
 
-    def count(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._processor.encode(texts)))
+    def ids(self, text: str) -> Sequence[int]:
+        return self._processor.encode(text)
 
     def encode(self, text: str, start: int, stop: int) -> Chunk:
         encoding = self._processor.encode(text[start:stop], out_type="offset_mapping")
@@ -85,7 +85,36 @@ class PieceEncoder:
         return Chunk(np.array(encoding["ids"], int), start + offsets, first_tokens)
 
 
-Encoder = JsonEncoder | PieceEncoder
+class WordwiseEncoder(dict[str, bytes]):
+    """Wraps an encoder that drops white space, and remembers the packed tokens of a bounded number of words."""
+
+    def __init__(self, encoder: JsonEncoder | PieceEncoder):
+        self._encoder, self.margin = encoder, encoder.margin
+        if list(self.ids(_SPACING_PROBE)) != encoder.ids(_SPACING_PROBE):
+            raise ValueError("This tokenizer encodes white space, so its words cannot be encoded apart")
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        tokens = array("i", self._encoder.ids(word)).tobytes()
+        return self.setdefault(word, tokens) if len(word) <= _REMEMBERED_WORD_CHARS else tokens
+
+    def ids(self, text: str) -> Sequence[int]:
+        return np.frombuffer(b"".join(map(self.__getitem__, _words(text))), np.intc)
+
+    def encode(self, text: str, start: int, stop: int) -> Chunk:
+        words = _words(text[start:stop])
+        lengths = np.fromiter(map(len, words), int)
+        if lengths.max() > _REMEMBERED_WORD_CHARS:
+            # Only the tokenizer knows the word boundaries in text that is written without spaces.
+            return self._encoder.encode(text, start, stop)
+        tokens = list(map(self.__getitem__, words))
+        ids, sizes = np.frombuffer(b"".join(tokens), np.intc), np.fromiter(map(len, tokens), int)
+        filled = np.flatnonzero(sizes)
+        return Chunk(ids, start + offsets_of(lengths + 1)[filled], offsets_of(sizes)[filled] // ids.itemsize)
+
+
+Encoder = JsonEncoder | PieceEncoder | WordwiseEncoder
 ENCODERS = {".json": JsonEncoder, ".model": PieceEncoder}
 
 
@@ -96,8 +125,8 @@ def count_tokens(
 
     ``vocabulary`` is a ``.json`` or ``.model`` file, by its path or by its name in the folder ``$TOKENIZER_DIR``; it is
     read once and sent to the executors. No tokens are added, and special strings in a text count as the tokenizer's
-    default has it. ``by_word`` is for tokenizers that drop white space: the texts of one chunk then share the encoding
-    of each distinct word, which is three times as fast. A tokenizer that keeps white space is refused.
+    default has it. ``by_word`` is for tokenizers that drop white space: a task then encodes each distinct word only
+    once, which is over twice as fast. A tokenizer that keeps white space is refused.
 
     Null and empty texts have no tokens. There is no shuffle; repeated rows stay, and an empty table stays empty.
     """
@@ -106,75 +135,52 @@ def count_tokens(
     path = Path(os.environ.get(FOLDER_VARIABLE, ""), vocabulary)
     if path.suffix not in ENCODERS:
         raise ValueError(f"{vocabulary} is none of the kinds {', '.join(ENCODERS)}")
-    load, content = ENCODERS[path.suffix], path.read_bytes()
-    if by_word and not _drops_white_space(load(content)):
-        raise ValueError(f"{vocabulary} encodes white space, so its words cannot be counted apart")
-    definition = docs.sparkSession.sparkContext.broadcast(content)
+    kind, definition = ENCODERS[path.suffix], docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+
+    def load() -> Encoder:
+        return WordwiseEncoder(kind(definition.value)) if by_word else kind(definition.value)
 
     @F.arrow_udf("n_tokens long, n_chunks long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = load(definition.value)
+        encoder = load()
         for texts in batches:
-            is_long = to_numpy(pc.utf8_length(texts)) > chunk_chars + overlap_chars
-            tokens, chunks = np.zeros(len(texts), np.int64), np.ones(len(texts), np.int64)
-            tokens[~is_long] = (_count_by_word if by_word else _count_whole)(encoder, texts.filter(~is_long))
-            for row in np.flatnonzero(is_long):
-                lengths = list(map(len, spliced_tokens(encoder, texts[row].as_py(), chunk_chars, overlap_chars)))
-                tokens[row], chunks[row] = sum(lengths), len(lengths)
-            yield pa.StructArray.from_arrays([tokens, chunks], ["n_tokens", "n_chunks"])
+            chunks = (list(map(len, spliced_tokens(encoder, text.as_py(), chunk_chars, overlap_chars))) for text in texts)
+            yield pa.array([{"n_tokens": sum(lengths), "n_chunks": len(lengths)} for lengths in chunks])
 
+    # An unfit vocabulary fails here rather than in every task.
+    load()
     return with_fields(docs, count(valid_text()))
 
 
-def spliced_tokens(encoder: Encoder, text: str, chunk_chars: int, overlap_chars: int) -> Iterator[np.ndarray]:
-    """The token ids of a text, as one array for each chunk."""
-    start, stop, first_word = 0, chunk_chars + overlap_chars, 0
-    current = encoder.encode(text, start, stop)
-    cut = chunk_chars
+def spliced_tokens(encoder: Encoder, text: str, chunk_chars: int, overlap_chars: int) -> Iterator[Sequence[int]]:
+    """The token ids of a text, in one part for each chunk. The next chunk overlaps the current from ``cut`` on."""
+    start, cut, stop = 0, chunk_chars, chunk_chars + overlap_chars
+    if stop >= len(text):
+        yield encoder.ids(text)
+        return
+    current, first_token = encoder.encode(text, start, stop), 0
     while stop < len(text):
         following = encoder.encode(text, cut, stop + chunk_chars)
-        seam = _common_word(current, first_word, following, cut + encoder.margin, stop - encoder.margin)
+        seam = _common_word(current, first_token, following, cut + encoder.margin, stop - encoder.margin)
         if seam is None:
             stop += stop - cut
             current = encoder.encode(text, start, stop)
             continue
-        yield _tokens_from(current, first_word)[: current.first_tokens[seam[0]] - len(current.ids)]
-        current, first_word, start, stop = following, seam[1], cut, stop + chunk_chars
+        yield current.ids[first_token : seam[0]]
+        current, first_token, start, stop = following, seam[1], cut, stop + chunk_chars
         cut = stop - overlap_chars
-    yield _tokens_from(current, first_word)
+    yield current.ids[first_token:]
 
 
-def _tokens_from(chunk: Chunk, word: int) -> np.ndarray:
-    return chunk.ids[chunk.first_tokens[word] :] if word else chunk.ids
-
-
-def _common_word(earlier: Chunk, first_word: int, later: Chunk, low: int, high: int) -> tuple[int, int] | None:
-    """The numbers in both chunks of a word within two positions on which they agree. It is not the later's first."""
-    shared, in_earlier, in_later = np.intersect1d(
-        earlier.word_starts[first_word:-1], later.word_starts[1:-1], return_indices=True
-    )
-    for position, one, other in zip(shared, in_earlier + first_word, in_later + 1):
-        if low <= position and earlier.word_starts[one + 1] <= high and earlier.word(one) == later.word(other):
-            return one, other
+def _common_word(earlier: Chunk, first_token: int, later: Chunk, low: int, high: int) -> tuple[int, int] | None:
+    """The token at which, in either chunk, a word begins that lies within two positions and on which both agree."""
+    shared = np.intersect1d(earlier.word_starts[:-1], later.word_starts[:-1], return_indices=True)
+    for position, one, other in zip(*shared):
+        is_within = low <= position and earlier.word_starts[one + 1] <= high
+        if is_within and earlier.first_tokens[one] >= first_token and earlier.word(one) == later.word(other):
+            return earlier.first_tokens[one], later.first_tokens[other]
     return None
 
 
-def _count_whole(encoder: Encoder, texts: pa.Array) -> np.ndarray:
-    counts = np.zeros(len(texts), np.int64)
-    for part in text_slices(texts, _ENCODED_AT_ONCE_BYTES):
-        counts[part] = encoder.count(texts[part].to_pylist())
-    return counts
-
-
-def _count_by_word(encoder: Encoder, texts: pa.Array) -> np.ndarray:
-    counts = np.zeros(len(texts), np.int64)
-    for part in text_slices(texts, _SPLIT_AT_ONCE_BYTES):
-        words = split_words(texts[part])
-        counts[part] = piece_sums(_count_whole(encoder, words.distinct)[words.ids], offsets_of(words.counts))
-    return counts
-
-
-def _drops_white_space(encoder: Encoder) -> bool:
-    whole, *words = encoder.count([_SPACING_PROBE, *_SPACING_PROBE.split()])
-    return whole == sum(words)
+def _words(text: str) -> list[str]:
+    return text.replace("\n", " ").split(" ")

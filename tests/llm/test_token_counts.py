@@ -8,11 +8,12 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from askframe.llm.token_counts import ENCODERS, FOLDER_VARIABLE, count_tokens, spliced_tokens
+from askframe.llm.token_counts import ENCODERS, FOLDER_VARIABLE, WordwiseEncoder, count_tokens, spliced_tokens
 from tests.llm.corpora import documents, prose, sample_table, with_clashing_columns
 from tests.support import rows_of
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
+ENCODINGS = [(VOCABULARIES[0], True), *((name, False) for name in VOCABULARIES)]
 
 # What a cut can damage: special strings, contractions, combining marks, and long words and runs.
 AWKWARD_PIECES = [
@@ -36,10 +37,11 @@ def whole_text_encoder(vocabulary: str):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("vocabulary", VOCABULARIES)
-def test_spliced_chunks_give_the_tokens_of_the_whole_text(vocabulary):
+@pytest.mark.parametrize("vocabulary, by_word", ENCODINGS)
+def test_spliced_chunks_give_the_tokens_of_the_whole_text(vocabulary, by_word):
     path = Path(os.environ[FOLDER_VARIABLE], vocabulary)
     encoder = ENCODERS[path.suffix](path.read_bytes())
+    encoder = WordwiseEncoder(encoder) if by_word else encoder
     unbroken = ["x" * 3000, " " * 3000, "a" + " " * 999 + "b", "文字" * 900, "y" * 900 + " " + prose(0, 300)]
     for number, text in enumerate([*unbroken, *(awkward_text(seed, 200) for seed in range(150))]):
         chunks = list(spliced_tokens(encoder, text, 5 + 7 * (number % 23), 1 + number % 60))
@@ -47,7 +49,7 @@ def test_spliced_chunks_give_the_tokens_of_the_whole_text(vocabulary):
     assert len(list(spliced_tokens(encoder, prose(1, 2000), 1000, 80))) > 10
 
 
-@pytest.mark.parametrize("vocabulary, by_word", [(VOCABULARIES[0], True), *((name, False) for name in VOCABULARIES)])
+@pytest.mark.parametrize("vocabulary, by_word", ENCODINGS)
 def test_counts_are_those_of_the_library(spark, vocabulary, by_word):
     texts = [None, "", " ", prose(2, 30_000), *(awkward_text(seed, 40) for seed in range(200))]
     texts += [row["text"] for row in sample_table("documents")[:50]]
