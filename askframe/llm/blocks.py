@@ -1,9 +1,9 @@
 """Corpus-wide questions about every n-gram or byte window, without one Spark row for each.
 
 A row per n-gram would shuffle ten times the corpus. So documents are grouped by hash into blocks of a few megabytes,
-and a block combines its own keys first. It sends them, as compressed columns, to the blocks that own their hashes, which
-add them up and reply. A hot key thus arrives once per block, and no step holds more than about a block's worth of data.
-Everything follows from hashes, so a task that runs again sends and receives the same.
+and a block combines its own keys first. It sends them, as compressed columns, to the blocks that own their hashes,
+which add them up and reply. A hot key thus arrives once per block, and no step holds more than about a block's worth of
+data. Everything follows from hashes, so a task that runs again sends and receives the same.
 """
 
 from __future__ import annotations

@@ -55,8 +55,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ``coverage`` is the share of the item's tokens in consistent alignments, ``verbatim`` tells whether a long stretch
     is unchanged, and ``changed_slots`` counts the numbers, names and units that differ.
 
-    Null and empty texts match nothing, and rows without an id take no part. Repeated rows count once. If either table
-    is empty, so is the result.
+    Null and empty texts match nothing, and rows without an id take no part. Repeated rows count once. A text of any
+    length is searched whole, and other columns are ignored. If either table is empty, so is the result.
     """
     items = snapshot(_windows(benchmark, "item_id", matching, None))
     suspects = _windows(docs, "doc_id", matching, _bloom_filter(items))

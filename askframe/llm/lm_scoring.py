@@ -34,7 +34,8 @@ def score_texts(
     also as ``perplexity``.
 
     A null text is empty, and so has the end mark alone. Where ``held_out`` is null, the row is learned from. Repeated
-    rows each count and each get a score. With nothing to learn from, all is unknown and scores are 0.
+    rows each count and each get a score. With nothing to learn from, all is unknown and scores are 0. A text of any
+    length is scored whole, other columns are ignored, and an empty table gives an empty result.
     """
     is_held_out = F.coalesce(F.lit(None) if held_out is None else held_out, F.lit(False)).alias("held_out")
     blocks = Blocks(docs.select(F.col("doc_id").cast("long"), "text", is_held_out), block_bytes)

@@ -7,6 +7,7 @@ every piece of its vectors meets every piece of its queries. Each meeting return
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ from askframe.sources.tables import broadcast_if_small
 _NEAREST = "query_id long, vec_id long, score double"
 _HASHED_AT_ONCE = 512
 _PROBES_AT_ONCE = 1 << 14
+_MIN_BITS = 6
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sear
     ``k`` is compared with every vector, so it gets all there are.
 
     A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite component, or lacks
-    the most common length. Repeated rows count once. If either table is empty, so is the result.
+    the most common length. Repeated rows count once, and other columns are ignored. If either table is empty, so is the
+    result.
     """
     rows, asked, size = _comparable(vectors, queries)
     if not size:
@@ -75,7 +80,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sear
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, search: Search = Search()) -> DataFrame:
-    """Like ``nearest_neighbours``, but every block of queries is compared with every block of vectors."""
+    """The yardstick for the recall of ``nearest_neighbours``: every block of queries meets every block of vectors."""
     return _exact(*_comparable(vectors, queries), k, search)
 
 
@@ -105,7 +110,8 @@ def _fit_tables(rows: DataFrame, size: int, search: Search) -> Tables:
     sample = np.unique(_matrix(_sample(rows, search.sample_rows, search.seed).toArrow()["vector"]), axis=0)
     centre = np.median(sample, axis=0)
     radius = float(np.median(np.linalg.norm(sample - centre, axis=1))) or 1.0
-    return Tables(search.tables, max(math.ceil(math.log2(size / search.bucket_rows)), 6), centre, radius, search.seed)
+    bits = max(math.ceil(math.log2(size / search.bucket_rows)), _MIN_BITS)
+    return Tables(search.tables, bits, centre, radius, search.seed)
 
 
 def _buckets(tables: Tables) -> Column:
@@ -127,12 +133,13 @@ def _probes_needed(index: DataFrame, asked: DataFrame, tables: Tables, size: int
         return 1
     queries, query = np.unique(_matrix(truth["vector"]), axis=0, return_inverse=True)
     homes, probes = np.array(truth["buckets"].to_pylist()), 1
-    while probes < 1 << tables.bits:
+    while True:
         hits = (tables.probes(queries, table, probes)[query] == homes[:, [table]] for table in range(tables.count))
-        if np.any([hit.any(axis=1) for hit in hits], axis=0).mean() >= search.target_recall:
-            break
+        recall = np.any([hit.any(axis=1) for hit in hits], axis=0).mean()
+        if recall >= search.target_recall or probes >= 1 << tables.bits:
+            log.info("Probing %d of %d buckets gives the sample a recall of %.3f", probes, 1 << tables.bits, recall)
+            return probes
         probes = math.ceil(1.25 * probes)
-    return probes
 
 
 def _visits(asked: DataFrame, tables: Tables, probes: int, cells: int) -> DataFrame:

@@ -10,8 +10,8 @@ that length, so equal windows have the same anchor, and neighbouring ones usuall
    each window's earliest document.
 4. The blocks cut out the windows whose earliest document is another.
 
-Hashes only decide where bytes are compared, never a result. No home can grow large: a common anchor is a home by itself,
-each window of a hot one is, and a block sends equal passages once.
+Hashes only decide where bytes are compared, never a result. No home can grow large: a common anchor is a home by
+itself, each window of a hot one is, and a block sends equal passages once.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ _STRETCH_BYTES = 4096
 _HASHED_AT_ONCE = 1 << 16
 _INDEXED_AT_ONCE = 1 << 20
 
-# Windows of a block, by their first one's offset. They are repeats if ``source`` is null, and else equal to its windows.
+# Consecutive windows of a block. They are repeats if ``source`` is null, and else equal to those at that offset.
 _FINDINGS = "block int, start long, windows long, source long"
 _PASSAGES = f"{_FINDINGS}, shard int, home long, doc_id long, text binary"
 
@@ -74,11 +74,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, layout: Layout = Layout
     """Remove each byte covered by a string of ``min_bytes`` that a document with a smaller ``doc_id`` holds too.
 
     Texts are taken as UTF-8 bytes, and strings are judged on the input, not on what is left of it. Each input row gives
-    ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as (start, stop) offsets, and the ``kept`` bytes, which may end
-    inside a character next to a cut.
+    ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as (start, stop) offsets, and the ``kept`` bytes, which may
+    end inside a character next to a cut.
 
     A null text is empty. Repeats within a document, or among rows of the same id, stay. A row without an id neither
-    loses bytes nor makes others lose any. An empty table gives an empty result.
+    loses bytes nor makes others lose any. A text of any length is judged whole, other columns are ignored, and an empty
+    table gives an empty result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

@@ -126,9 +126,10 @@ def count_tokens(
     ``vocabulary`` is a ``.json`` or ``.model`` file, by its path or by its name in the folder ``$TOKENIZER_DIR``; it is
     read once and sent to the executors. No tokens are added, and special strings in a text count as the tokenizer's
     default has it. ``by_word`` is for tokenizers that drop white space: a task then encodes each distinct word only
-    once, which is over twice as fast. A tokenizer that keeps white space is refused.
+    once, which is much faster. A tokenizer that keeps white space is refused.
 
     Null and empty texts have no tokens. There is no shuffle; repeated rows stay, and an empty table stays empty.
+    Columns named like the added ones are replaced.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("Chunks and overlaps must be at least one character long")
@@ -140,12 +141,15 @@ def count_tokens(
     def load() -> Encoder:
         return WordwiseEncoder(kind(definition.value)) if by_word else kind(definition.value)
 
+    def measure(encoder: Encoder, text: str) -> dict[str, int]:
+        lengths = list(map(len, spliced_tokens(encoder, text, chunk_chars, overlap_chars)))
+        return {"n_tokens": sum(lengths), "n_chunks": len(lengths)}
+
     @F.arrow_udf("n_tokens long, n_chunks long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = load()
         for texts in batches:
-            chunks = (list(map(len, spliced_tokens(encoder, text.as_py(), chunk_chars, overlap_chars))) for text in texts)
-            yield pa.array([{"n_tokens": sum(lengths), "n_chunks": len(lengths)} for lengths in chunks])
+            yield pa.array([measure(encoder, text.as_py()) for text in texts])
 
     # An unfit vocabulary fails here rather than in every task.
     load()

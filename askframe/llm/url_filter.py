@@ -99,7 +99,8 @@ def judge_urls(
     ``soft_terms`` with their ``soft_weight``, and the ``terms`` found. Among equally long rules, block wins.
 
     A URL that is null or lacks ``://`` has an empty host and path, and a null one is allowed. Every row is judged
-    alone, without a shuffle, so repeated rows stay and an empty table gives an empty result.
+    alone, without a shuffle, so repeated rows stay and an empty table gives an empty result. A URL of any length is
+    searched whole, and columns named like the added ones are replaced.
     """
     parsed = df.select(whole_row(df), valid_text(url).alias("url")).withColumns(
         {
