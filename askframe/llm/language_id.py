@@ -11,17 +11,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askframe.llm.arrays import runs, subdivide, text_bytes, to_numpy
 from askframe.llm.columns import restore_row, whole_row, with_fields
 from askframe.llm.recurrent import Network, label_positions, new_network, padded, train
 from askframe.operators.frames import compute_once
+from askframe.operators.ranking import top_per_group
+from askframe.sources.scratch import snapshot
+from askframe.sources.tables import broadcast_if_small
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 256
 _WINDOWS_AT_ONCE = 384
+_OVERSAMPLING = 1.5
 
 
 @dataclass(frozen=True)
@@ -120,16 +124,20 @@ def _prediction(model: LanguageClassifier, text: Column) -> Column:
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select(
-        F.col("lang").cast("string").alias("lang"),
-        F.xxhash64(F.lit(training.seed), "text").alias("draw"),
-        _folded_bytes(F.col("text")).alias("bytes"),
-    )
+    """Excerpts of each language's distinct texts with the least hashes.
+
+    The languages are counted first. That tells below which hash those texts lie, so no others are shuffled or sorted.
+    """
+    rows = labelled.select(F.col("lang").cast("string").alias("lang"), "text").where(_has_letter(F.col("text")))
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 1))
+    bound = 2.0**63 * _OVERSAMPLING * training.rows_per_language / F.approx_count_distinct("draw")
+    bounds = broadcast_if_small(snapshot(rows.groupBy("lang").agg(bound.alias("bound"))))
+    drawn = rows.join(bounds, "lang").where("draw <= bound").withColumn("bytes", _folded_bytes(F.col("text")))
+
     start = F.pmod("draw", F.greatest(F.length("bytes") - training.excerpt_bytes + 1, F.lit(1))).cast("int") + 1
-    excerpts = usable.select("lang", "draw", F.substring("bytes", start, training.excerpt_bytes).alias("excerpt"))
-    # Rows that cannot be among a language's first are dropped before the shuffle, so no task sorts a whole language.
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    return ranked.where(F.col("rank") <= training.rows_per_language).orderBy("rank", "lang").limit(training.max_rows)
+    excerpts = drawn.select("lang", "draw", F.substring("bytes", start, training.excerpt_bytes).alias("excerpt"))
+    ranked = top_per_group(excerpts.distinct(), ["lang"], ["draw"], training.rows_per_language, "rank")
+    return ranked.orderBy("rank", "lang").limit(training.max_rows)
 
 
 def _batches(
