@@ -87,13 +87,19 @@ def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and its probability ``score``.
 
     Only the text is read. If it is null or has no letter, or the model knows no language, the result is 'und' with
-    score 0. A tie goes to the first language by name. Repeated rows stay, and an empty table gives an empty result.
+    score 0. A tie goes to the first language by name. Repeated rows stay, columns named like the added ones are
+    replaced, and an empty table gives an empty result.
     """
     return with_fields(docs, _prediction(model, F.col("text")))
 
 
 def keep_identified(docs: DataFrame, model: LanguageClassifier, min_score: float) -> DataFrame:
-    """The documents in which some language reaches ``min_score``, unchanged. Those that are 'und' always go."""
+    """The documents in which some language reaches ``min_score``, unchanged. Those without a letter always go.
+
+    A model that knows no language has no ground to reject any others.
+    """
+    if not model.languages:
+        return docs.where(_has_letter(F.col("text")))
     judged = compute_once(docs.select(whole_row(docs)), "found", _prediction(model, F.col("row.text")))
     is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
     return restore_row(judged.where(is_identified), {})

@@ -68,4 +68,6 @@ def test_odd_rows_have_defined_results(spark, classifier):
 @pytest.mark.parametrize("labelled, expected", [(LABELLED[2:], ("und", 0)), (LABELLED[1:], ("xy", 1))])
 def test_with_no_choice_of_language_nothing_is_fitted(spark, labelled, expected):
     classifier = learn_languages(frame(spark, labelled, "text string, lang string"))
-    assert rows_of(identify_languages(documents(spark, [(1, "abba")]), classifier), "lang_pred", "score") == [expected]
+    docs = documents(spark, [(1, "abba"), (2, "?")])
+    assert rows_of(identify_languages(docs, classifier).drop("text")) == [(1, *expected), (2, "und", 0)]
+    assert rows_of(keep_identified(docs, classifier, 0.5)) == [(1, "abba")]
