@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from askframe.llm.columns import restore_row, whole_row
 from askframe.operators.frames import compute_once
-from askframe.operators.windows import SplitWindow
 from askframe.sources.scratch import brief_snapshot, snapshot
 from askframe.sources.tables import broadcast_if_small, literal_table
 
 ANY = "*"
-_MIN_BLOCK_ROWS = 256
+
+# The end of a leaf's budget is narrowed down to a range of turns that share this many leading bits, step by step.
+_TURN_BITS = (8, 18, 64)
 
 
 @dataclass(frozen=True)
@@ -100,9 +101,10 @@ def _leaf_budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     leaves = snapshot(_with_weights(leaves.withColumn("path", F.from_json("leaf", "array<string>")), mixture))
     wanted = leaves.where(F.array_min("weights") > 0)
 
-    by_share = F.floor(F.sum("supply") * mixture.corpus_share)
-    total = by_share if mixture.total_tokens is None else F.lit(mixture.total_tokens)
-    budgets = leaves.agg(total.cast("long").alias("budget")).withColumn("path", F.array().cast("array<string>"))
+    total = mixture.total_tokens
+    if total is None:
+        total = math.floor(mixture.corpus_share * (leaves.agg(F.sum("supply")).first()[0] or 0))
+    budgets = literal_table(sizes.sparkSession, [([], total)], "path array<string>, budget long")
     for depth in range(len(mixture.levels)):
         nodes = wanted.groupBy(F.slice("path", 1, depth + 1).alias("path")).agg(
             F.max(F.col("weights")[depth]).alias("weight"), (F.sum("supply") * mixture.max_epochs).alias("capacity")
@@ -156,11 +158,18 @@ def _turn(seed: int) -> Column:
 
 
 def _last_documents(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """Per leaf with a partial epoch, the turn in which its budget ends and the tokens taken there."""
-    partial = sizes.join(broadcast_if_small(budgets), "leaf").where("remainder > 0").withColumn("turn", _turn(seed))
-    turns = partial.groupBy("leaf", "remainder", "turn").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
-    read = SplitWindow(partial, "leaf", ["turn"], _MIN_BLOCK_ROWS).apply(turns, running={"read": F.col("tokens")})
-    missing = F.col("remainder") - F.col("read") + F.col("tokens")
-    return read.where(missing.between(1, F.col("tokens"))).select(
-        "leaf", F.col("turn").alias("last_turn"), F.ceil(missing / F.col("n")).alias("last_tokens")
-    )
+    """Per leaf with a partial epoch, the turn in which its budget ends and the tokens taken there.
+
+    No leaf is sorted. Tokens are added up per range of turns, and only the range with the end is looked into further.
+    """
+    partial = sizes.join(broadcast_if_small(budgets), "leaf").where("remainder > 0")
+    turns = partial.select("leaf", "tokens", _turn(seed).alias("turn"), F.col("remainder").alias("missing"))
+    read_before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("range")) - F.col("tokens")
+    for bits in _TURN_BITS:
+        ranged = turns.withColumn("range", F.shiftright("turn", 64 - bits))
+        by_range = ranged.groupBy("leaf", "missing", "range")
+        totals = by_range.agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
+        ends = totals.withColumn("missing", F.col("missing") - read_before).where("missing BETWEEN 1 AND tokens")
+        ends = snapshot(ends.drop("tokens"))
+        turns = ranged.drop("missing", "n").join(broadcast_if_small(ends), ["leaf", "range"])
+    return ends.selectExpr("leaf", "range AS last_turn", "ceil(missing / n) AS last_tokens")
