@@ -2,8 +2,8 @@
 
 Each shard owns many points, its virtual nodes, on a ring of 64-bit hashes. A row belongs to the first point at or after
 the hash of its key; if that point's shard is full, it continues clockwise. All rows of one arc take the same walk, so
-the walks are settled on the arcs' counts, whose number depends on the ring alone. A row then needs only its rank within
-its arc. Rows are handled by DataFrame functions only.
+the walks are settled on a bounded number of counts: one for each block of an arc's rows. A row then needs only its rank
+within its block. Rows are handled by DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -11,18 +11,19 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askframe.llm.columns import restore_row, whole_row
-from askframe.operators.windows import SplitWindow
+from askframe.operators.frames import compute_once
 from askframe.sources.scratch import brief_snapshot, snapshot
 from askframe.sources.tables import broadcast_if_small, literal_table
 
 _MIN_BLOCK_ROWS = 256
-_SHARES = "queue int, first_rank long, last_rank long, shard int, first_slot long"
+_MAX_FULL_BLOCKS = 16_384
+_SHARES = "queue int, block int, first_rank long, last_rank long, shard int, first_slot long"
 
 
 class Ring:
@@ -39,7 +40,7 @@ class Ring:
 
     def arc(self, position: Column) -> Column:
         """The number of the first point at or after a position, by binary search; after the last comes the first."""
-        points = F.from_json(F.lit(json.dumps(self.points)), "array<bigint>")
+        points = _constants(self.points)
         strides = F.lit([1 << power for power in reversed(range(len(self).bit_length()))])
 
         def advance(passed: Column, stride: Column) -> Column:
@@ -72,15 +73,16 @@ def assign_shards(
 
     with brief_snapshot(rows.select("position", "tiebreak")) as keys:
         shared = snapshot(keys.groupBy("position").count().where(F.col("count") > 1))
-        queued_keys = _queued(keys, shared, ring)
-        waiting = dict(queued_keys.groupBy("queue").count().collect())
-        window = SplitWindow(queued_keys, "queue", ["position", "tiebreak"], _MIN_BLOCK_ROWS)
+        queued = _queued(keys, shared, ring)
+        block = _block(dict(queued.groupBy("queue").count().collect()), ring)
+        waiting = {(queue, number): size for queue, number, size in queued.groupBy("queue", block).count().collect()}
 
-    # There are two queues per point of the ring. Each has one share, and one more for each shard that it fills.
+    # Each block has one share, and one more for each shard that it fills.
     capacities = _capacities(sum(waiting.values()), shards, slack)
-    shares = literal_table(df.sparkSession, _walk(ring, waiting, capacities), _SHARES)
-    ranked = window.apply(_queued(rows, shared, ring), running={"rank": F.lit(1)})
-    placed = ranked.join(F.broadcast(shares), "queue").where("rank BETWEEN first_rank AND last_rank")
+    shares = F.broadcast(literal_table(df.sparkSession, _walk(ring, waiting, capacities), _SHARES))
+    rank = F.row_number().over(Window.partitionBy("queue", "block").orderBy("position", "tiebreak"))
+    ranked = _queued(rows, shared, ring).select("*", block).withColumn("rank", rank)
+    placed = ranked.join(shares, ["queue", "block"]).where("rank BETWEEN first_rank AND last_rank")
     return restore_row(placed, {"shard": F.col("shard"), "slot": F.expr("first_slot + rank - first_rank")})
 
 
@@ -95,10 +97,22 @@ def _point(seed: int, shard: int, node: int) -> int:
 
 
 def _queued(rows: DataFrame, shared: DataFrame, ring: Ring) -> DataFrame:
-    """Add each row's ``queue``: its arc if it shares its key, and otherwise its arc plus the number of arcs."""
+    """Add the ``count`` of a shared key, and the ``queue``: a row's arc, plus the number of arcs if it is alone."""
     is_alone = F.col("count").isNull().cast("int")
     marked = rows.join(broadcast_if_small(shared), "position", "left")
-    return marked.select(*rows.columns, (ring.arc(F.col("position")) + is_alone * len(ring)).alias("queue"))
+    return compute_once(marked, "queue", ring.arc(F.col("position")) + is_alone * len(ring))
+
+
+def _block(queue_sizes: Mapping[int, int], ring: Ring) -> Column:
+    """A row's ``block`` within its queue, by hash. The rows of a key share one, unless they are too many for it."""
+    block_rows = max(math.ceil(sum(queue_sizes.values()) / _MAX_FULL_BLOCKS), _MIN_BLOCK_ROWS)
+    blocks = _constants([queue_sizes.get(queue, 0) // block_rows + 1 for queue in range(2 * len(ring))])
+    salt = F.when(F.col("count") > block_rows, F.col("tiebreak"))
+    return F.pmod(F.xxhash64("position", salt), F.get(blocks, "queue")).cast("int").alias("block")
+
+
+def _constants(numbers: Sequence[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")
 
 
 def _capacities(rows: int, shards: int, slack: float) -> list[int]:
@@ -107,17 +121,17 @@ def _capacities(rows: int, shards: int, slack: float) -> list[int]:
     return [rows // shards + (shard < rows % shards) for shard in range(shards)]
 
 
-def _walk(ring: Ring, waiting: Mapping[int, int], capacities: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
-    """Move all queues clockwise in step. Each leaves as many rows at a point as that point's shard has room for."""
+def _walk(ring: Ring, waiting: Mapping[tuple[int, int], int], capacities: list[int]) -> Iterator[tuple[int, ...]]:
+    """Move all blocks clockwise in step. Each leaves as many rows at a point as that point's shard has room for."""
     loads = [0] * len(capacities)
     for queues in (range(len(ring)), range(len(ring), 2 * len(ring))):
-        left = {queue: waiting[queue] for queue in queues if queue in waiting}
+        left = {(queue, block): rows for (queue, block), rows in sorted(waiting.items()) if queue in queues}
         for step in range(len(ring)):
-            for queue, rows in left.items():
+            for (queue, block), rows in left.items():
                 shard = ring.owners[(queue + step) % len(ring)]
                 if taken := min(rows, capacities[shard] - loads[shard]):
-                    placed = waiting[queue] - rows
-                    yield queue, placed + 1, placed + taken, shard, loads[shard]
+                    placed = waiting[queue, block] - rows
+                    yield queue, block, placed + 1, placed + taken, shard, loads[shard]
                     loads[shard] += taken
-                    left[queue] -= taken
-            left = {queue: rows for queue, rows in left.items() if rows}
+                    left[queue, block] -= taken
+            left = {unplaced: rows for unplaced, rows in left.items() if rows}
