@@ -64,7 +64,8 @@ def assign_shards(
     it, fewer rows move when shards or rows are added. Rows that share a ``key`` are placed before all others, so they
     stay together unless such groups alone fill their shard. Then the bound wins, and ``tiebreak`` decides who moves on.
 
-    Null is a key like any other. Repeated rows each get a slot, and an empty table gives an empty result.
+    Null is a key like any other. Repeated rows each get a slot, columns named like the added ones are replaced, and an
+    empty table gives an empty result.
     """
     if slack < 0:
         raise ValueError("slack must not be negative")
