@@ -15,28 +15,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = snapshot(links.distinct())
     while not _are_stars(links):
-        links = snapshot(_small_star(_large_star(links)).distinct())
+        links = snapshot(_small_star(snapshot(_large_star(links))).distinct())
     return links
 
 
-def _both_ends(links: DataFrame) -> DataFrame:
-    return links.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("centre", "neighbour"))
+def _with_least(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` of the smaller neighbours of one end of each link; null if it has none.
+
+    The key is taken from an aggregate, so that the join gets shuffles of its own, whose hot keys Spark can split.
+    """
+    least = links.groupBy("node").agg(F.min("node").alias("key"), F.min("root").alias("least"))
+    return links.join(least.select(F.col("key").alias(end), "least"), end, "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of itself and its neighbours."""
-    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(snapshot(least), "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return _with_least(links, "root").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    least = snapshot(links.groupBy("node").agg(F.min("root").alias("least")))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
+    return _with_least(links, "node").select(moved.alias("node"), F.col("least").alias("root"))
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    degrees = _both_ends(links).groupBy("centre").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
+    both_ends = links.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("centre", "neighbour"))
+    degrees = both_ends.groupBy("centre").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
     return degrees.where("degree > 1 AND least < centre").isEmpty()

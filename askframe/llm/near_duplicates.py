@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from askframe.llm.arrays import list_array, offsets_of, owners, piece_sums, ranges, text_slices, to_numpy
@@ -125,7 +125,7 @@ def _link_members(members: DataFrame, texts: DataFrame, similarity: Similarity,
     nodes = members.groupBy("node").agg(
         F.min("root").alias("near"), F.max("size").alias("size"), F.collect_set("bucket").alias("buckets")
     )
-    tiled = snapshot(_tiled(snapshot(nodes), tile_bytes))
+    tiled = _tiled(nodes, tile_bytes)
     ids = broadcast_if_small(snapshot(tiled.select("node")))
     candidates = texts.join(ids, "node", "semi").distinct().join(tiled.select("node", "buckets"), "node")
     with brief_snapshot(candidates) as candidates:
@@ -138,7 +138,9 @@ def _link_members(members: DataFrame, texts: DataFrame, similarity: Similarity,
 
 def _tiled(nodes: DataFrame, tile_bytes: int) -> DataFrame:
     """Add a ``tile``. Nodes that are ``near`` the same one share a tile, or as many as their sizes need."""
-    tiles = math.ceil((nodes.agg(F.sum("size")).first()[0] or 1) / tile_bytes)
+    total = Observation()
+    nodes = snapshot(nodes.observe(total, F.sum("size").alias("size")))
+    tiles = math.ceil((total.get["size"] or 1) / tile_bytes)
     crowds = nodes.groupBy("near").agg(F.ceil(F.sum("size") / tile_bytes).alias("pieces")).where("pieces > 1")
     piece = F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
     tile = (F.pmod(F.xxhash64("near"), tiles) + piece) % tiles
@@ -155,11 +157,11 @@ def _stray_seats(members: DataFrame, tile_bytes: int) -> DataFrame:
         ((F.count("*") > 1) & (F.min("first_tile") < F.max("last_tile"))).alias("is_open"),
     )
     unsettled = members.join(broadcast_if_small(snapshot(buckets.where("is_open"))), "bucket")
-    unsettled = snapshot(unsettled.selectExpr("bucket", "node", "size", "label", "main", "label <> main AS is_stray"))
+    unsettled = unsettled.selectExpr("bucket", "node", "size", "label", "main", "label <> main AS is_stray")
 
     # Strays get tiles of their own. The fewer tiles hold one, the fewer meetings the others have to attend.
     near = F.xxhash64(F.mode("main", deterministic=True), F.max("is_stray")).alias("near")
-    tiles = _tiled(snapshot(unsettled.groupBy("node").agg(near, F.max("size").alias("size"))), tile_bytes)
+    tiles = _tiled(unsettled.groupBy("node").agg(near, F.max("size").alias("size")), tile_bytes)
     seated = snapshot(unsettled.join(tiles.select("node", "tile"), "node"))
     pages = seated.groupBy("bucket", F.floor(F.col("tile") / _TILES_PER_PAGE).alias("page")).agg(
         F.collect_set("tile").alias("tiles"), F.collect_set(F.when(F.col("is_stray"), F.col("tile"))).alias("strays")
