@@ -61,7 +61,8 @@ def duplicate_classes(
 
     Words lie between white space, and case is ignored. A text of fewer words than a shingle is one shingle. One without
     words matches only its exact copies, and null is a copy of the empty text. Rows that share an id are one document
-    with all of their texts, and rows without an id are left out. An empty table gives an empty result.
+    with all of their texts, and rows without an id are left out. A text of any length is judged whole, other columns
+    are ignored, and an empty table gives an empty result.
     """
     return _classes(docs, similarity, tile_bytes).select("doc_id", "class_id")
 
@@ -163,6 +164,8 @@ def _stray_seats(members: DataFrame, tile_bytes: int) -> DataFrame:
     near = F.xxhash64(F.mode("main", deterministic=True), F.max("is_stray")).alias("near")
     tiles = _tiled(unsettled.groupBy("node").agg(near, F.max("size").alias("size")), tile_bytes)
     seated = snapshot(unsettled.join(tiles.select("node", "tile"), "node"))
+
+    # A bucket's tiles are listed in pages of bounded length. A stray meets them all, the others only those of strays.
     pages = seated.groupBy("bucket", F.floor(F.col("tile") / _TILES_PER_PAGE).alias("page")).agg(
         F.collect_set("tile").alias("tiles"), F.collect_set(F.when(F.col("is_stray"), F.col("tile"))).alias("strays")
     )
