@@ -1,16 +1,27 @@
-"""Column idioms that the corpus operators share."""
+"""DataFrame idioms that the corpus operators share."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.operators.frames import quoted
 
 ROW = "row"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MB at a time, unless the session has chosen a size.
+
+    Buffers grow to a multiple of the largest batch, both outside the JVM's heap and in Python, and stay that large.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4MB")
+
 
 def valid_text(text: Column | str = "text") -> Column:
     """A text that Python can decode: null becomes empty, and bytes that aren't UTF-8 become U+FFFD."""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askframe.llm.arrays import matrix_rows, offsets_of, text_slices, to_numpy, window_hashes
-from askframe.llm.columns import valid_text
+from askframe.llm.columns import use_small_batches, valid_text
 from askframe.llm.templates import NAME, WORD, Tokens, tokenize
 from askframe.sources.scratch import snapshot
 from askframe.sources.tables import broadcast_if_small
@@ -83,13 +83,14 @@ def _windows(table: DataFrame, key: str, matching: Matching, wanted: Broadcast |
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], 4 << 20):
+            for part in text_slices(batch["text"]):
                 ids, tokens = batch["id"][part], tokenize(batch["text"][part])
                 if wanted is None:
                     yield from _item_windows(ids, tokens, matching)
                 else:
                     yield from _wanted_windows(ids, tokens, *wanted.value)
 
+    use_small_batches(table.sparkSession)
     texts = table.where(F.isnotnull(key)).select(F.col(key).cast("long").alias("id"), valid_text().alias("text"))
     return texts.mapInArrow(cut, _WINDOWS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askframe.llm.arrays import runs, subdivide, text_bytes, to_numpy
-from askframe.llm.columns import restore_row, whole_row, with_fields
+from askframe.llm.columns import restore_row, use_small_batches, whole_row, with_fields
 from askframe.llm.recurrent import Network, label_positions, new_network, padded, train
 from askframe.operators.frames import compute_once
 from askframe.operators.ranking import top_per_group
@@ -90,6 +90,7 @@ def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     score 0. A tie goes to the first language by name. Repeated rows stay, columns named like the added ones are
     replaced, and an empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
     return with_fields(docs, _prediction(model, F.col("text")))
 
 
@@ -100,6 +101,7 @@ def keep_identified(docs: DataFrame, model: LanguageClassifier, min_score: float
     """
     if not model.languages:
         return docs.where(_has_letter(F.col("text")))
+    use_small_batches(docs.sparkSession)
     judged = compute_once(docs.select(whole_row(docs)), "found", _prediction(model, F.col("row.text")))
     is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
     return restore_row(judged.where(is_identified), {})

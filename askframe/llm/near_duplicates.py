@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from askframe.llm.arrays import list_array, offsets_of, owners, piece_sums, ranges, text_slices, to_numpy
 from askframe.llm.bag_minhash import Bags, band_hashes, shingle_bags, signatures
-from askframe.llm.columns import valid_text
+from askframe.llm.columns import use_small_batches, valid_text
 from askframe.llm.components import connected_components
 from askframe.sources.scratch import brief_snapshot, snapshot
 from askframe.sources.tables import broadcast_if_small
@@ -78,6 +78,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     """Each ``doc_id`` with its ``class_id`` and its number of rows, ``copies``."""
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), valid_text().alias("text")).dropna()
     size = F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES)).alias("size")
     signed = texts.select("node", F.unhex(F.sha1("text")).alias("digest"), size, _buckets(similarity).alias("buckets"))
