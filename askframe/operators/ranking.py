@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askframe.operators.aggregates import join_on_group, overall
+from askframe.operators.frames import quoted
+from askframe.sources.scratch import snapshot
+
+# A page that ends within so many rows is found without sorting the table.
+MAX_LEADING_ROWS = 10_000
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -17,11 +22,27 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
 
 
 def paginate(df: DataFrame, order: Sequence[Column | str], page: int, page_size: int) -> DataFrame:
-    """One page, counted from 1, with each row's ``position`` and the ``total_rows`` of all pages."""
+    """One page, counted from 1, with each row's ``position`` and the ``total_rows`` of all pages.
+
+    A deep page takes a distributed sort, so that the rows before it never meet in one task.
+    """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size must be at least 1")
-    rows = top_k(df, order, page * page_size).where(F.col("position") > (page - 1) * page_size)
-    return rows.withColumn("total_rows", overall(df, F.count("*")))
+    last, position = page * page_size, F.col("position").cast("bigint")
+    numbered = top_k(df, order, last) if last <= MAX_LEADING_ROWS else _sorted_with_positions(df, order)
+    rows = numbered.where(position.between(last - page_size + 1, last))
+    return rows.withColumns({"position": position, "total_rows": overall(df, F.count("*"))})
+
+
+def _sorted_with_positions(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows, led by their ``position``. Tasks sort and number a range each; only the ranges' sizes meet in one."""
+    places = F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_place")
+    stored = snapshot(df.orderBy(*order).select("*", *places))
+    ranges = stored.groupBy("_range").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("last_place")
+    # There is one range per shuffle task.
+    shifted = stored.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.select((F.col("_place") + F.col("_shift")).alias("position"), *map(quoted, df.columns))
 
 
 def top_per_group(

@@ -210,7 +210,7 @@ def search_transactions(
     texts = ["merchant_name", "description"]
     matches = _transactions(spark, data_dir, condition, "transaction_timestamp", "amount", *texts)
     return paginate(matches, [F.desc("transaction_timestamp"), "transaction_id"], page, page_size).select(
-        F.col("position").cast("bigint"),
+        "position",
         "transaction_id",
         "transaction_timestamp",
         F.abs("amount").alias("spent"),
@@ -223,7 +223,7 @@ def result_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFr
     """The richest active accounts, formatted for reading, with the number of ``more_rows`` not shown."""
     shown = paginate(_active_accounts(spark, data_dir), [F.desc("current_balance"), "account_id"], 1, rows)
     return shown.select(
-        "position",
+        F.col("position").cast("int"),
         "account_id",
         display.dollars(F.col("current_balance")).alias("balance_text"),
         display.percentage(F.col("interest_rate")).alias("rate_text"),

@@ -12,7 +12,7 @@ from askframe.operators.constraints import ForeignKey
 from askframe.operators.frames import plain_names
 from askframe.operators.search import WordIndex
 from askframe.sources.warehouse import Warehouse
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 
 def reachable(edges: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -50,6 +50,17 @@ def test_pages_are_numbered_through_and_know_the_total(spark):
         ranking.paginate(spark.range(5), ["id"], page=0, page_size=3)
 
 
+@pytest.mark.parametrize("page", [1, 2, 3, 6, 7, 8])
+def test_early_and_deep_pages_are_slices_of_one_order(spark, page):
+    rows = [(n, None if n % 7 == 0 else n * n % 5) for n in range(31_000)]
+    ordered = sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))
+    expected = [(position, *row, len(rows)) for position, row in enumerate(ordered, 1)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = ranking.paginate(frame(spark, rows, "id int, score int"), [F.desc("score"), "id"], page, 5000)
+        assert dict(found.dtypes)["position"] == "bigint"
+        assert rows_of(found) == expected[(page - 1) * 5000 : page * 5000]
+
+
 def test_a_sample_is_unmoved_by_rows_outside_it(spark):
     sample = rows_of(ranking.repeatable_sample(spark.range(200), "id", 10))
     outsider = next(n for n in range(200) if (n,) not in sample)
