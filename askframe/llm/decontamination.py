@@ -6,6 +6,9 @@ consistent slots if whatever was the same in the item is the same in the documen
 
 A Bloom filter of the benchmark's windows, of fixed size, lets tasks drop nearly all of the corpus's windows before the
 join. It never drops a match, and a benchmark too large for it only makes the join larger.
+
+Documents that hold the same windows of the benchmark, at the same distances, have one pattern and leak the same items.
+Each pattern is aligned once, so a passage common to many documents and many items does not pair them all.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askframe.llm.arrays import matrix_rows, offsets_of, text_slices, to_numpy, window_hashes
@@ -58,24 +61,51 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Null and empty texts match nothing, and rows without an id take no part. Repeated rows count once. A text of any
     length is searched whole, and other columns are ignored. If either table is empty, so is the result.
     """
+    members, leaks = _leaks_by_pattern(docs, benchmark, matching)
+    return _for_each_member(members, leaks)
+
+
+def count_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """One row per ``doc_id`` of ``find_leaks``, with its ``n_items`` and best ``coverage``. No pairs are listed."""
+    members, leaks = _leaks_by_pattern(docs, benchmark, matching)
+    counts = leaks.groupBy("pattern").agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"))
+    return _for_each_member(members, counts)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The documents that leak no item, unchanged. Rows without an id cannot be judged, and stay."""
+    leaking = broadcast_if_small(snapshot(count_leaks(docs, benchmark, matching).select("doc_id")))
+    return docs.join(leaking, docs["doc_id"] == leaking["doc_id"], "anti")
+
+
+def _leaks_by_pattern(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The ``pattern`` of each ``doc_id`` that has a window of the benchmark, and the items that each pattern leaks."""
     items = snapshot(_windows(benchmark, "item_id", matching, None))
     suspects = _windows(docs, "doc_id", matching, _bloom_filter(items))
-    matches = suspects.alias("doc").join(broadcast_if_small(items.alias("item")), "hash")
-    aligned = _alignments(matches, matching)
+    held = snapshot(_with_patterns(suspects.join(broadcast_if_small(items.select("hash")), "hash", "semi")))
+    members = held.where("start = 0").selectExpr("id AS doc_id", "pattern").distinct()
+    matches = held.drop("id").distinct().alias("doc").join(broadcast_if_small(items.alias("item")), "hash")
 
     covered = F.array_distinct(F.flatten(F.collect_set(F.when(F.col("is_consistent"), F.col("positions")))))
-    pairs = aligned.groupBy("doc_id", "item_id").agg(
+    pairs = _alignments(matches, matching).groupBy("pattern", "item_id").agg(
         (F.size(covered) / F.max("length")).alias("coverage"),
         F.max("verbatim").alias("verbatim"),
         F.max("changed_slots").alias("changed_slots"),
     )
-    return pairs.where(F.col("verbatim") | (F.col("coverage") >= matching.min_coverage))
+    return members, pairs.where(F.col("verbatim") | (F.col("coverage") >= matching.min_coverage))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The documents that leak no item, unchanged. Rows without an id cannot be judged, and stay."""
-    leaking = broadcast_if_small(snapshot(find_leaks(docs, benchmark, matching).select("doc_id")))
-    return docs.join(leaking, docs["doc_id"] == leaking["doc_id"], "anti")
+def _with_patterns(windows: DataFrame) -> DataFrame:
+    """Each document's distinct windows, with ``start`` counted from its first, and a 128-bit hash of them all."""
+    document = Window.partitionBy("id")
+    windows = windows.select("id", "start", "hash", "values").distinct()
+    shifted = windows.withColumn("start", F.col("start") - F.min("start").over(document))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "start", "hash", "values")).over(document) for half in range(2))
+    return shifted.withColumn("pattern", F.array(*halves))
+
+
+def _for_each_member(members: DataFrame, per_pattern: DataFrame) -> DataFrame:
+    return members.join(broadcast_if_small(snapshot(per_pattern)), "pattern").drop("pattern")
 
 
 def _windows(table: DataFrame, key: str, matching: Matching, wanted: Broadcast | None) -> DataFrame:
@@ -149,7 +179,7 @@ def _bloom_filter(items: DataFrame) -> Broadcast:
 
 
 def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
-    """Per document, item and offset between them: the item's ``positions`` that match, and how their values compare."""
+    """Per pattern, item and offset between them: the item's ``positions`` that match, and how their values compare."""
 
     def paired(kind: Column, index: Column) -> Column:
         was, now = F.col("item.values")[index].alias("was"), F.col("doc.values")[index].alias("now")
@@ -160,7 +190,7 @@ def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
 
     # An alignment holds no more than the item's tokens, however long or repetitive the document is.
     offset = (F.col("doc.start") - F.col("item.start")).alias("offset")
-    aligned = matches.groupBy(F.col("doc.id").alias("doc_id"), F.col("item.id").alias("item_id"), "item.length", offset)
+    aligned = matches.groupBy("pattern", F.col("item.id").alias("item_id"), "item.length", offset)
     windows = F.collect_set(F.transform("item.kinds", paired))
     aligned = aligned.agg(F.sort_array(F.flatten(windows)).alias("tokens")).withColumn(
         "tokens", F.filter("tokens", lambda token, index: ~token.eqNullSafe(F.get("tokens", index - 1)))
@@ -177,7 +207,7 @@ def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     keeps_equals = variety(slots, "was", "now") == variety(slots, "was")
     keeps_names_apart = variety(names, "now") == variety(names, "was")
     return parts.select(
-        "doc_id",
+        "pattern",
         "item_id",
         "length",
         F.col("tokens.position").alias("positions"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.functions.text import or_empty
-from askframe.llm.decontamination import find_leaks
+from askframe.llm.decontamination import count_leaks
 from askframe.llm.language_id import identify_languages, learn_languages
 from askframe.llm.lm_scoring import score_texts
 from askframe.llm.mixing import ANY, Mixture, mix_sources
@@ -73,8 +73,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, how many, and the best coverage of one."""
     docs = read_table(spark, data_dir, "documents")
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"))
+    found = count_leaks(docs, read_table(spark, data_dir, "benchmark"))
     judged = docs.select("doc_id").join(found, "doc_id", "left").fillna(0, ["n_items", "coverage"])
     return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "coverage")
 

@@ -4,7 +4,7 @@ import re
 
 import pyarrow as pa
 
-from askframe.llm.decontamination import drop_contaminated, find_leaks
+from askframe.llm.decontamination import count_leaks, drop_contaminated, find_leaks
 from askframe.llm.queries import benchmark_leaks
 from askframe.llm.templates import NAME, NUMBER, UNIT, WORD, tokenize
 from tests.llm.corpora import documents, prose, sample_table, with_clashing_columns
@@ -66,6 +66,22 @@ def test_odd_rows_have_defined_results(spark):
     assert find_leaks(docs, benchmark(spark, [])).isEmpty()
 
 
+def test_a_passage_common_to_documents_and_items_does_not_pair_them_all(spark):
+    instruction = "read the passage below with care and then choose the answer that best completes it"
+    items = benchmark(spark, [(n, f"{instruction} {prose(-n - 1, 15)}") for n in range(2000)])
+    quotes = [instruction, " ".join(instruction.split()[:12])]
+    docs = documents(spark, [(n, f"{prose(n, n % 9)} {quotes[n % 2]}") for n in range(30_000)])
+    assert rows_of(count_leaks(docs, items)) == [(n, 2000, 0.5) for n in range(0, 30_000, 2)]
+
+
+def test_the_same_windows_at_other_distances_are_judged_apart(spark):
+    words = prose("item", 40).split()
+    scattered = " gap ".join(" ".join(words[start : start + 8]) for start in range(6))
+    docs = documents(spark, [(1, " ".join(words[:13])), (2, scattered), (3, " ".join(["so", *words[:13]]))])
+    found = find_leaks(docs, benchmark(spark, [(7, " ".join(words))]))
+    assert rows_of(found) == [(doc_id, 7, 13 / 40, True, 0) for doc_id in (1, 3)]
+
+
 def test_the_sample_corpus_matches_a_search_for_each_item(spark):
     def plain(text: str) -> str:
         return " ".join(re.findall(r"\w+", text.casefold()))
