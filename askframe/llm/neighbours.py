@@ -3,6 +3,9 @@
 The buckets of a table are grouped into cells of bounded size. A vector goes to one cell per table, and a query to the
 cells of the buckets that it probes, so neither side is broadcast. A crowded cell is cut into pieces on either side, and
 every piece of its vectors meets every piece of its queries. Each meeting returns only a query's nearest.
+
+Equal vectors are equally near to any query, and ties go to the smaller id. So the first few of them answer for all,
+with the very same results, and a great many copies cost a query no more than those few.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from askframe.llm.arrays import list_array, matrix_rows, owners, ranges, runs, to_numpy
 from askframe.llm.cross_polytope import Tables
+from askframe.operators.ranking import top_per_group
 from askframe.sources.scratch import snapshot
 from askframe.sources.tables import broadcast_if_small
 
@@ -64,7 +68,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sear
     if not size:
         return _exact(rows, asked, size, k, search)
     tables = _fit_tables(rows, size, search)
-    index = snapshot(rows.withColumn("buckets", _buckets(tables)))
+    index = snapshot(_tie_winners(rows, k).withColumn("buckets", _buckets(tables)))
     probes = _probes_needed(index, asked, tables, size, k, search)
 
     cells = math.ceil(size / search.cell_rows)
@@ -98,6 +102,15 @@ def _comparable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, Data
     return rows, snapshot(asked.distinct()), size
 
 
+def _tie_winners(rows: DataFrame, k: int) -> DataFrame:
+    """Every vector, under its ``k + 1`` least ids. Whichever is the query's own, ``k`` of these precede all others."""
+    keyed = rows.withColumn("digest", F.array(*(F.xxhash64(F.lit(half), "vector") for half in range(2))))
+    leading = top_per_group(keyed.select("digest", "id").distinct(), ["digest"], ["id"], k + 1)
+    last = snapshot(leading.where(F.col("position") == k + 1).selectExpr("digest", "id AS last_id"))
+    compared = keyed.join(broadcast_if_small(last), "digest", "left")
+    return compared.where("last_id IS NULL OR id <= last_id").select(*rows.columns)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_numpy(pc.list_flatten(vectors)).astype(np.float64).reshape(len(vectors), -1)
 

@@ -56,6 +56,13 @@ def test_recall_holds_for_queries_that_were_not_sampled(spark, shape):
     assert recall(rows_of(found), vectors, range(0, 3000, 10)) >= 0.9
 
 
+def test_a_great_many_copies_give_the_exact_neighbours(spark):
+    table = spark.range(200_000).selectExpr("id AS vec_id", "array(1D, double(id % 3), 2D) AS embedding")
+    found = nearest_neighbours(table.union(table.where("vec_id < 9")), table.where("vec_id % 20 = 0"))
+    copies = {query: [n for n in range(query % 3, 33, 3) if n != query][:10] for query in range(0, 200_000, 20)}
+    assert rows_of(found) == [(query, rank, n, 0) for query in copies for rank, n in enumerate(copies[query], 1)]
+
+
 def test_recall_on_the_sample_embeddings(spark):
     vectors = np.array([row["embedding"] for row in sample_table("embeddings", "sf0.1")])
     found = rows_of(embedding_neighbours(spark, sample_dir("sf0.1")))
