@@ -10,9 +10,10 @@ import pytest
 import corpus_pipeline
 from askframe.jobs import equivalent_sql
 from askframe.llm import queries
+from askframe.sources import tables
 from askframe.sources.scratch import snapshot
 from tests.llm.corpora import edited, sample_table, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir, write_table
+from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_dir, settings, write_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 JOBS = [
@@ -42,6 +43,14 @@ def test_job_returns_what_its_sql_states(spark, job):
     assert_same_rows(job(spark, sample_dir("sf0.01")), run_sql(equivalent_sql(job), sample_dir("sf0.01")))
 
 
+@pytest.mark.parametrize("job", [corpus_pipeline.run, queries.embedding_neighbours])
+def test_results_are_the_same_when_no_lookup_is_small_enough_to_broadcast(spark, monkeypatch, job):
+    expected = job(spark, sample_dir("sf0.01")).toArrow()
+    monkeypatch.setattr(tables, "MAX_LOOKUP_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "5"}):
+        assert_same_rows(job(spark, sample_dir("sf0.01")), expected)
+
+
 def test_shards_come_with_the_size_and_checksum_of_each_text(spark):
     encoded = [(row["doc_id"], row["text"].encode()) for row in sample_table("documents")]
     found = rows_of(queries.document_shards(spark, sample_dir("sf0.001")), "doc_id", "size", "text_crc32", "shard")
