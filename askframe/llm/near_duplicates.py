@@ -7,13 +7,16 @@ the few links needed to connect them:
 
 1. Exact copies are reduced to one text. Texts that lead to the same first neighbour share tiles, and each tile meets
    that neighbour. This connects a group of near copies in linear time, however large it is.
-2. A bucket that still spans several classes has strays: the texts outside its largest class. Their tiles meet all other
+2. A common passage can crowd a bucket with texts that are otherwise unlike. A text leaves such buckets if too much of
+   it occurs in no other of their texts, which proves that it has no link there. This takes linear time too.
+3. A bucket that still spans several classes has strays: the texts outside its largest class. Their tiles meet all other
    tiles of the bucket. This finds every remaining link, at the cost of strays times bucket size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +38,10 @@ TILE_BYTES = 1 << 20
 _MIN_TEXT_BYTES = 2048
 _TILES_PER_PAGE = 1024
 
+# Where a bucket holds the first text of more classes than this, counting shingles costs less than comparing texts.
+_CROWD_CLASSES = 128
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -134,7 +141,7 @@ def _link_members(members: DataFrame, texts: DataFrame, similarity: Similarity,
         seats = tiled.select(F.col("tile").alias("meeting"), F.explode(F.array("node", "near")).alias("node"))
         roots = connected_components(_meet(seats.distinct().withColumn("label", F.col("node")), candidates, similarity))
         labels = tiled.join(roots, "node", "left").select("node", "tile", F.coalesce("root", "node").alias("label"))
-        seats = _stray_seats(members.join(labels, "node"), tile_bytes)
+        seats = _stray_seats(_without_loners(members.join(labels, "node"), candidates, similarity), tile_bytes)
         return roots.union(snapshot(_meet(seats, candidates, similarity)))
 
 
@@ -149,6 +156,42 @@ def _tiled(nodes: DataFrame, tile_bytes: int) -> DataFrame:
     return nodes.join(broadcast_if_small(snapshot(crowds)), "near", "left").select(*nodes.columns, tile.alias("tile"))
 
 
+def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of the crowded buckets each node that can have no link within them.
+
+    A text is no more similar to another than the share of its shingles that any other holds too.
+    """
+    classes = members.groupBy("bucket").agg(F.count_if(F.col("node") == F.col("label")).alias("crowd"))
+    crowded = snapshot(classes.where(F.col("crowd") > _CROWD_CLASSES))
+    if crowded.isEmpty():
+        return members
+    marked, in_crowd = members.join(broadcast_if_small(crowded), "bucket", "left"), F.isnotnull("crowd")
+    nodes = broadcast_if_small(snapshot(marked.where(in_crowd).select("node").distinct()))
+    texts = candidates.join(nodes, "node", "semi").select("node", "text")
+
+    uses = _shingle_shares(texts, similarity).groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("node").alias("node"), F.min("share").alias("share")
+    )
+    balance = texts.selectExpr("node", "1D AS share").union(uses.where("texts = 1").selectExpr("node", "-share"))
+    shared = balance.groupBy(F.col("node").alias("loner")).agg(F.sum("share").alias("share"))
+    loners = broadcast_if_small(snapshot(shared.where(F.col("share") < similarity.threshold - _ROUNDING).drop("share")))
+    return marked.join(loners, (F.col("node") == F.col("loner")) & in_crowd, "anti").drop("crowd")
+
+
+def _shingle_shares(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct ``shingle`` of each text, with its ``node`` and its ``share`` of the text's weight."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                bags = shingle_bags(batch["text"][part], similarity.shingle_words)
+                text, totals = owners(bags.sizes), piece_sums(bags.weights, offsets_of(bags.sizes))
+                columns = batch["node"][part].take(text), bags.elements.view(np.int64), bags.weights / totals[text]
+                yield pa.record_batch(list(columns), ["node", "shingle", "share"])
+
+    return texts.mapInArrow(listed, "node long, shingle long, share double")
+
+
 def _stray_seats(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Who has to come to the ``meeting`` of which two tiles, so that each stray meets all others of its buckets."""
     classes = members.groupBy("bucket", "label").agg(

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from askframe.llm import near_duplicates
 from askframe.llm.bag_minhash import Bags, signatures
 from askframe.llm.components import connected_components
 from askframe.llm.near_duplicates import drop_near_duplicates, duplicate_classes
@@ -85,6 +86,23 @@ def test_classes_match_all_pairs_however_small_the_tiles(spark, tile_bytes):
     assert rows_of(duplicate_classes(documents(spark, rows), tile_bytes=tile_bytes)) == by_brute_force(rows)
 
 
+def test_texts_that_share_only_a_passage_leave_their_crowd_and_no_link_is_lost(spark, monkeypatch):
+    texts = [f"{prose('passage', 70)} {prose(n, 34)}" for n in range(200)]
+    at_threshold = [" ".join(text.split()[:84]) for text in texts[:20]]
+    rows = list(enumerate([*texts, *at_threshold, *(edited(text, 0, 1) for text in texts[20:40])]))
+    compared, stray_seats = set(), near_duplicates._stray_seats
+
+    def watched(members, tile_bytes):
+        seats = stray_seats(members, tile_bytes)
+        compared.update(node for (node,) in rows_of(seats, "node"))
+        return seats
+
+    monkeypatch.setattr(near_duplicates, "_CROWD_CLASSES", 0)
+    monkeypatch.setattr(near_duplicates, "_stray_seats", watched)
+    assert rows_of(duplicate_classes(documents(spark, rows), tile_bytes=20_000)) == by_brute_force(rows)
+    assert compared and not compared & set(range(40, 200))
+
+
 def test_one_row_of_each_class_stays(spark):
     words, long = prose("edge", 104).split(), prose("long", 60_000)
     rows = [(None, "no id"), (1, None), (2, ""), (3, "two words"), (4, "Two\nwords"), (5, "two more words")]
