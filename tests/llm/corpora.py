@@ -16,6 +16,7 @@ from tests.support import frame, sample_dir
 CLASHING = """
     row added block _block _place count position queue rank shard slot key size tokens leaf turn epoch budget id
     node root class_id digest buckets hash score lang_pred found hits host verdict n_tokens held_out vector cell a.b
+    part copies messages long_id digit key_0 fingerprint component_id weight
 """.split()
 
 
@@ -24,7 +25,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
-    return df.withColumns({name: F.lit("mine") for name in CLASHING})
+    return df.withColumns({name: F.lit("mine") for name in CLASHING if name not in df.columns})
 
 
 def sample_table(name: str, scale: str = "sf0.001") -> list[dict]:
