@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -133,5 +134,10 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return Words(ids[is_word], encoded.dictionary, piece_sums(is_word, to_numpy(pieces.offsets)))
 
 
+def word_runs(words: Sequence[bytes], width: int) -> Iterator[bytes]:
+    """Every ``width`` consecutive words, joined by a space."""
+    return map(b" ".join, zip(*(itertools.islice(words, skipped, None) for skipped in range(width))))
+
+
 def _single_chunk(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -13,7 +13,9 @@ from askframe.llm.mixing import ANY, Mixture, mix_sources
 from askframe.llm.near_duplicates import duplicate_classes
 from askframe.llm.neighbours import nearest_neighbours
 from askframe.llm.repeats import remove_repeats
+from askframe.llm.resampling import importance_ranks
 from askframe.llm.sharding import assign_shards
+from askframe.llm.simhash import simhash_components
 from askframe.llm.token_counts import count_tokens
 from askframe.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from askframe.sources.tables import read_table
@@ -142,3 +144,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", in_fold(2, 4).alias("held_out"))
     classifier = learn_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs, classifier).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the least id that it reaches in steps of at most four bits."""
+    components = simhash_components(read_table(spark, data_dir, "documents"))
+    return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is among the tenth drawn by that."""
+    return importance_ranks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -27,6 +27,8 @@ JOBS = [
     queries.repeated_passages,
     queries.url_verdicts,
     queries.document_languages,
+    queries.fingerprint_components,
+    queries.importance_sample,
     corpus_pipeline.run,
 ]
 
