@@ -1,15 +1,21 @@
-"""Everything reachable in a hierarchy or graph."""
+"""What is reachable in a hierarchy or graph: from every node, from chosen ones, or below chosen ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import itertools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askframe.sources.scratch import snapshot
+from askframe.sources.scratch import counted_snapshot, snapshot
+from askframe.sources.tables import broadcast_if_small
+
+# So many levels of a walk are stored as one table, to keep its plans short.
+_LEVELS_PER_TABLE = 16
 
 
-def transitive_closure(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """Each ``source`` with every ``target`` that it reaches, and the least number of steps as ``depth``.
+def transitive_closure(edges: DataFrame, source: str, target: str, max_depth: int | None = None) -> DataFrame:
+    """Each ``source`` with every ``target`` that it reaches within ``max_depth`` steps, and the least as ``depth``.
 
     A node on a loop reaches itself. Edges with a null end are ignored, and repeated ones count once.
 
@@ -17,15 +23,18 @@ def transitive_closure(edges: DataFrame, source: str, target: str) -> DataFrame:
     up to ``reach`` steps known, any shortest path up to twice that begins with one of exactly ``reach`` steps
     and ends with a known one. Only the new pairs of a pass are stored, which also cuts the lineage.
     """
+    _check_depth(max_depth)
     steps = edges.select(F.col(source).alias("start"), F.col(target).alias("end")).dropna().distinct()
     reach = 1
     known, longest = _stored_with_longest(steps.withColumn("depth", F.lit(1)), reach)
-    while longest is not None:
+    while longest is not None and (max_depth is None or reach < max_depth):
         onward = longest.selectExpr("start", "end AS middle", "depth AS steps")
         # Going on from the start itself too brings up what it already reaches, so that shorter paths prevail,
         # while starts whose paths have all ended are not touched again.
         in_place = longest.select("start").distinct().selectExpr("start", "start AS middle", "0 AS steps")
         paths = onward.union(in_place).join(known.withColumnRenamed("start", "middle"), "middle")
+        if max_depth is not None:
+            paths = paths.where(F.col("steps") + F.col("depth") <= max_depth)
         shortest = paths.groupBy("start", "end").agg(F.min(F.col("steps") + F.col("depth")).alias("depth"))
         newest, longest = _stored_with_longest(shortest.where(F.col("depth") > reach), 2 * reach)
         known = known.unionByName(newest)
@@ -33,8 +42,59 @@ def transitive_closure(edges: DataFrame, source: str, target: str) -> DataFrame:
     return known.toDF(source, target, "depth")
 
 
+def walk_from(starts: DataFrame, edges: DataFrame, source: str, target: str, max_depth: int | None = None) -> DataFrame:
+    """Each ``start``, given as a single column, with every other ``node`` that it reaches within ``max_depth`` steps.
+
+    ``depth`` is the least number of steps, and ``path`` the least list of nodes along so many, both ends included.
+    Null and repeated starts and edges count for nothing, and loops repeat no node.
+
+    The search is breadth first, from all starts at once. Each level joins its frontier to the edges, and drops what its
+    start has visited. Only paths are stored; the edges are scanned, and not even shuffled while the frontier is small.
+    For all nodes, or for thousands of levels, ``transitive_closure`` takes fewer passes.
+    """
+    _check_depth(max_depth)
+    steps = edges.select(F.col(source).alias("node"), F.col(target).alias("next")).dropna()
+    chosen = starts.toDF("start").dropna().distinct()
+    frontier = snapshot(chosen.selectExpr("start", "start AS node", "array(start) AS path"))
+    older, recent = frontier.limit(0), frontier
+    for depth in itertools.islice(itertools.count(1), max_depth):
+        onward = steps.join(broadcast_if_small(frontier), "node")
+        arrivals = onward.groupBy("start", F.col("next").alias("node")).agg(F.min("path").alias("path"))
+        fresh = arrivals.join(older.union(recent), ["start", "node"], "anti")
+        frontier, count = counted_snapshot(fresh.withColumn("path", F.array_append("path", F.col("node"))))
+        if not count:
+            break
+        recent = recent.union(frontier)
+        if depth % _LEVELS_PER_TABLE == 0:
+            older, recent = older.union(snapshot(recent.hint("rebalance"))), frontier.limit(0)
+    return older.union(recent).selectExpr("start", "node", "size(path) - 1 AS depth", "path").where("depth > 0")
+
+
+def with_descendants(roots: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each distinct ``node`` of ``roots`` and all below it, given at most one ``parent`` per ``node``, loops allowed.
+
+    Nodes jump upwards: each pass doubles the distance to the ancestor that a node points at, until that is known to be
+    below a root or the chain ends. Depths below a root have no gaps, so the first pass that finds nothing is the last.
+    """
+    found = roots.select("node")
+    waiting = snapshot(parents.select("node", "parent").dropna().join(found, "node", "anti"))
+    while True:
+        # A node that has been found points nowhere.
+        ancestors = waiting.unionByName(found, allowMissingColumns=True).toDF("parent", "further")
+        jumped = waiting.join(broadcast_if_small(ancestors), "parent").selectExpr("node", "further AS parent")
+        jumped, count = counted_snapshot(jumped, F.isnull("parent"))
+        if not count:
+            return found
+        found, waiting = found.union(jumped.where(F.isnull("parent")).select("node")), jumped.dropna()
+
+
+def _check_depth(max_depth: int | None) -> None:
+    if max_depth is not None and max_depth < 1:
+        raise ValueError("max_depth must be at least 1, or None for no limit")
+
+
 def _stored_with_longest(paths: DataFrame, reach: int) -> tuple[DataFrame, DataFrame | None]:
     """Paths as stored, and those of them that may lead further, if the write has counted any."""
-    may_go_on, seen = F.expr(f"depth = {reach} AND start <> end"), Observation()
-    stored = snapshot(paths.observe(seen, F.count_if(may_go_on).alias("open")))
-    return stored, stored.where(may_go_on) if seen.get["open"] else None
+    may_go_on = F.expr(f"depth = {reach} AND start <> end")
+    stored, count = counted_snapshot(paths, may_go_on)
+    return stored, stored.where(may_go_on) if count else None

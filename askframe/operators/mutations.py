@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from askframe.operators.constraints import ForeignKey
-from askframe.sources.scratch import snapshot
+from askframe.operators.closure import with_descendants
+from askframe.operators.constraints import ForeignKey, any_null
+from askframe.sources.scratch import counted_snapshot
 from askframe.sources.tables import broadcast_if_small
 from askframe.sources.warehouse import Draft
 
+_MARKS = ("_chosen", "_deleted", "_cleared")
+
+# A table, and the columns of it that some foreign key refers to.
+_Key = tuple[str, tuple[str, ...]]
+
 
 def update_where(
     df: DataFrame,
@@ -59,11 +64,18 @@ class Deletion:
 
     @property
     def deleted(self) -> DataFrame:
-        return self.marked.where("_deleted").drop("_deleted", "_cleared")
+        return self.marked.where("_deleted").drop(*_MARKS)
 
     @property
     def remaining(self) -> DataFrame:
-        return self.marked.where(~F.col("_deleted")).drop("_deleted", "_cleared")
+        return self.marked.where(~F.col("_deleted")).drop(*_MARKS)
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """Every row with its ``outcome``: 'deleted' as asked, 'cascaded', 'cleared' of a reference, or 'kept'."""
+        marks = zip(_MARKS, ("deleted", "cascaded", "cleared"))
+        outcome = F.coalesce(*(F.when(F.col(mark), name) for mark, name in marks), F.lit("kept"))
+        return self.marked.withColumn("outcome", outcome).drop(*_MARKS)
 
     def write(self, draft: Draft, table: str) -> tuple[int, int, int, int]:
         """Store the remaining rows. Returns how many there were, were deleted, were set null, and are now stored."""
@@ -81,22 +93,71 @@ class Deletion:
 def cascade_deletes(
     tables: Mapping[str, DataFrame], conditions: Mapping[str, Column], links: Mapping[str, Sequence[ForeignKey]]
 ) -> dict[str, Deletion]:
-    """Delete by a condition per table, and follow each table's foreign keys, to any depth, parents first."""
-    parents = {name: {link.parent for link in links.get(name, ()) if link.parent in tables} for name in tables}
-    done: dict[str, Deletion] = {}
-    gone_keys: dict[tuple, DataFrame] = {}
-    for name in TopologicalSorter(parents).static_order():
+    """Delete by a condition per table, and follow the foreign keys to any depth. Unknown references stay as they are.
+
+    Keys may form cycles, within a table or across several. The deleted values of a key are worked out again whenever
+    those of a key above it have grown, until nothing grows. Without a cycle that is once each, and a table's reference
+    to itself takes about log(depth) passes. Rows on a loop go together if any of them goes.
+    """
+    links = {name: [link for link in links.get(name, ()) if link.parent in tables] for name in tables}
+    cascades = {name: [link for link in links[name] if link.on_delete == "cascade"] for name in tables}
+    gone: dict[_Key, DataFrame] = {}
+
+    def deletion(name: str, followed: Sequence[ForeignKey]) -> Deletion:
         chosen = F.coalesce(conditions.get(name, F.lit(False)), F.lit(False))
-        rows = tables[name].withColumns({"_deleted": chosen, "_cleared": F.lit(False)})
-        for link in links.get(name, ()):
-            if link.parent not in tables:
-                continue
-            target = (link.parent, link.parent_columns)
-            if target not in gone_keys:
-                gone_keys[target] = snapshot(done[link.parent].deleted.select(*link.parent_columns).distinct())
-            rows = _follow(rows, link, gone_keys[target])
-        done[name] = Deletion(rows)
-    return {name: done[name] for name in tables}
+        rows = tables[name].withColumns(dict(zip(_MARKS, (chosen, chosen, F.lit(False)))))
+        for link in followed:
+            rows = _follow(rows, link, gone[_referred(link)]) if _referred(link) in gone else rows
+        return Deletion(rows)
+
+    keys = _parents_first([_referred(link) for own in links.values() for link in own], cascades)
+    stale, sizes = set(keys), {}
+    while stale:
+        stale.remove(key := min(stale, key=keys.index))
+        name, columns = key
+        values, size = counted_snapshot(deletion(name, cascades[name]).deleted.select(*columns).distinct())
+        if size != sizes.get(key):
+            for link in cascades[name]:
+                if size and _referred(link) == key:
+                    values, size = counted_snapshot(_with_subordinates(values, tables[name], link))
+            gone[key], sizes[key] = values, size
+            stale |= {other for other in keys if key in map(_referred, cascades[other[0]])}
+    # References are cleared last, since a cascading key may share their columns.
+    return {name: deletion(name, sorted(links[name], key=lambda link: link.on_delete != "cascade")) for name in tables}
+
+
+def _referred(link: ForeignKey) -> _Key:
+    return link.parent, link.parent_columns
+
+
+def _parents_first(keys: Sequence[_Key], cascades: Mapping[str, Sequence[ForeignKey]]) -> list[_Key]:
+    """Each key once, and after those from which deletes cascade into its table, as far as cycles allow."""
+    order, entered = [], set()
+
+    def visit(key: _Key) -> None:
+        if key not in entered:
+            entered.add(key)
+            for link in cascades[key[0]]:
+                visit(_referred(link))
+            order.append(key)
+
+    for key in keys:
+        visit(key)
+    return order
+
+
+def _with_subordinates(gone_keys: DataFrame, table: DataFrame, link: ForeignKey) -> DataFrame:
+    """Some keys of a table that refers to itself, and those of the rows below them.
+
+    Of rows that share a key only one is followed here; the caller's next pass finds what the others add.
+    """
+
+    def as_key(columns: Sequence[str]) -> Column:
+        return F.struct(*(F.col(column).alias(name) for column, name in zip(columns, link.parent_columns)))
+
+    node, linked = as_key(link.parent_columns).alias("node"), table.where(~any_null(link.parent_columns + link.columns))
+    parents = linked.select(node, as_key(link.columns).alias("parent")).dropDuplicates(["node"])
+    return with_descendants(gone_keys.select(node), parents).select("node.*")
 
 
 def _follow(rows: DataFrame, link: ForeignKey, gone_keys: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from askframe.functions.dates import boundaries_crossed, in_year, units_elapsed
 from askframe.functions.numbers import mean, total
 from askframe.functions.text import full_name
 from askframe.operators.aggregates import count_children, flag_above_average, share_of_total
-from askframe.operators.closure import transitive_closure
+from askframe.operators.closure import transitive_closure, walk_from
 from askframe.operators.frames import explode_numbered
 from askframe.operators.ranking import repeatable_sample, top_k, top_ranks
 from askframe.operators.windows import nulls_last, number_rows
 from askframe.sources.tables import read_table
 
 REPORT_DAY = date(2025, 12, 15)
+HEAD_TITLES = ("Director", "Head of Unit", "Crew Chief")
 
 
 def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +127,20 @@ def management_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.where("employee_id <> manager_id").withColumnRenamed("manager_id", "superior_id")
 
 
+def teams_of(heads: DataFrame, employees: DataFrame, levels: int | None = None) -> DataFrame:
+    """Everyone at most ``levels`` below each ``employee_id`` of ``heads``, with the ``reporting_line`` down to them."""
+    teams = walk_from(heads.select("employee_id"), employees, "manager_id", "employee_id", levels)
+    return teams.toDF("head_id", "employee_id", "depth", "reporting_line")
+
+
+def manager_teams(
+    spark: SparkSession, data_dir: str, titles: Sequence[str] = HEAD_TITLES, levels: int | None = 3
+) -> DataFrame:
+    """Everyone, active or not, within some levels below each active head, with the line that leads down to them."""
+    employees = _employees(spark, data_dir)
+    return teams_of(employees.where(F.col("is_active") & F.col("title").isin(*titles)), employees, levels)
+
+
 def chart_scatter(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, points: int = 500) -> DataFrame:
     """Salary against days of service for a sample that is small enough to draw and the same in every run."""
     service_days = F.datediff(F.lit(as_of), "hire_date").alias("service_days")

@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from askframe.sources.files import Folder
 
@@ -51,6 +52,13 @@ def snapshot(df: DataFrame) -> DataFrame:
     return _stored(df, scratch_path(df.sparkSession, "snapshot"))
 
 
+def counted_snapshot(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """A ``snapshot``, and how many of its rows there are or meet a condition, as counted while they were written."""
+    seen = Observation()
+    stored = snapshot(df.observe(seen, (F.count("*") if condition is None else F.count_if(condition)).alias("rows")))
+    return stored, seen.get["rows"]
+
+
 @contextmanager
 def brief_snapshot(df: DataFrame) -> Iterator[DataFrame]:
     """A ``snapshot`` that ends with its ``with`` block, for steps that a long-lived stream repeats."""

@@ -45,9 +45,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read(spark, data_dir, name, TABLE_SCHEMAS.get(name))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files behind a table prove it small enough to broadcast."""
+    return _file_bytes(table) <= MAX_LOOKUP_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if its files prove it small; else the join shuffles, and Spark splits hot keys."""
-    return F.broadcast(lookup) if _file_bytes(lookup) <= MAX_LOOKUP_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
