@@ -17,6 +17,8 @@ from askframe.functions.dates import in_period, utc_midnight, year_month
 from askframe.functions.numbers import mean, money, ratio, total, total_or_zero
 from askframe.functions.text import full_name
 from askframe.operators import charts
+from askframe.operators.lateral import latest_before
+from askframe.operators.outer_joins import reconcile
 from askframe.operators.profiling import percentile_estimates
 from askframe.operators.ranking import first_per_group, paginate, top_k, top_per_group
 from askframe.operators.windows import moving_totals
@@ -177,6 +179,35 @@ def latest_transactions(spark: SparkSession, data_dir: str, n: int = 3) -> DataF
     return held.select("account_id", "recency", "customer_id", "transaction_id", *details)
 
 
+def transactions_before_alerts(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Every fraud alert with the last ``n`` transactions that its account made strictly before it was raised.
+
+    An alert that was sent again counts once. One whose account is unknown, or had made none yet, stays with nulls.
+    """
+    details = {"transaction_timestamp": "earlier_timestamp", "amount": "earlier_amount"}
+    transactions = snapshot(_transactions(spark, data_dir, F.isnotnull("account_id"), "account_id", *details))
+    alerts = read_table(spark, data_dir, "fraud_alerts").select("alert_id", "transaction_id", "alert_timestamp")
+    placed = alerts.distinct().join(transactions, "transaction_id", "left").select(*alerts.columns, "account_id")
+    earlier = transactions.withColumnsRenamed({"transaction_id": "earlier_id", **details})
+    return latest_before(placed, earlier, "account_id", "alert_timestamp", ["earlier_timestamp", "earlier_id"], n)
+
+
+def reconcile_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its account, the unmatched rows of both, and whether matched ones differ in currency."""
+    transactions = snapshot(_transactions(spark, data_dir, F.lit(True), "account_id", "amount", "currency"))
+    accounts = read_table(spark, data_dir, "bank_accounts")
+    accounts = accounts.select("account_id", "customer_id", "account_status", "currency")
+    return reconcile(transactions, accounts, ["account_id"], ["currency"], ("transaction", "account")).select(
+        "account_id",
+        "transaction.transaction_id",
+        "side",
+        "transaction.amount",
+        "account.customer_id",
+        "account.account_status",
+        "currency_differs",
+    )
+
+
 def merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and net amount per merchant. Names that differ only in case are ``spellings`` of one."""
     purchases = _transactions(spark, data_dir, F.isnotnull("merchant_name"), "merchant_name", "amount")
