@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from askframe.functions.numbers import mean
 from askframe.functions.text import capitalize, full_name, group_concat, sorted_list
+from askframe.operators.phrase_search import PhraseIndex
 from askframe.operators.ranking import top_k
 from askframe.operators.search import WordIndex
 from askframe.sources.tables import read_table
@@ -16,6 +17,7 @@ from askframe.sources.warehouse import Warehouse
 
 RATINGS = ("G", "PG", "PG-13", "R", "NC-17")
 ACTOR = ("actor_id", "first_name", "last_name")
+SAVED_PHRASES = ("secret harbors", "guarding the secret", "night ferries", "flooding towns", "secret")
 
 
 def _roles(films: DataFrame) -> DataFrame:
@@ -39,6 +41,21 @@ def film_search(
     return index.search(searches).join(films, "film_id").select("search", "film_id", "title", "hits")
 
 
+def film_phrases(warehouse: Warehouse) -> PhraseIndex:
+    """The index ``film_stems`` of titles and descriptions, to search or to update with changed films."""
+    return PhraseIndex(warehouse, "film_stems", "film_id", ("title", "description"))
+
+
+def film_phrase_search(
+    spark: SparkSession, data_dir: str, target: str | None = None, searches: Sequence[str] = SAVED_PHRASES
+) -> DataFrame:
+    """Bring the index of the films' stems up to date, and rank the films that hold each phrase in any inflection."""
+    films, index = read_table(spark, data_dir, "films"), film_phrases(Warehouse(spark, target))
+    index.update(films, is_whole_table=True)
+    found = index.search(searches).join(films, "film_id")
+    return found.select("search", "film_id", "title", "hits", "first_position", "rank")
+
+
 def actor_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's number of films, and their titles as one text: 'Action: A, B, Drama: B, C'."""
     categories = F.posexplode_outer(F.array_distinct("categories")).alias("category_no", "category")
