@@ -14,7 +14,7 @@ _SPELLINGS = {
     "decimal(38,9)": ("NUMERIC", "DECIMAL"),
     "decimal(19,4)": ("MONEY",),
     "double": ("REAL", "FLOAT", "FLOAT64", "DOUBLE", "DOUBLE PRECISION", "NUMBER"),
-    "string": ("STRING", "TEXT", "CHAR", "CHARACTER", "VARCHAR", "NVARCHAR", "CHARACTER VARYING"),
+    "string": ("STRING", "TEXT", "CHAR", "CHARACTER", "VARCHAR", "NVARCHAR", "CHARACTER VARYING", "UUID", "TSVECTOR"),
     "boolean": ("BOOLEAN", "BOOL", "BIT"),
     "date": ("DATE",),
     "timestamp_ntz": ("TIMESTAMP", "DATETIME", "TIMESTAMP WITHOUT TIME ZONE"),

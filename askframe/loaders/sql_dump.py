@@ -1,192 +1,121 @@
-"""Restoring typed tables from the CREATE TABLE and INSERT statements of SQL dump scripts, without a database."""
+"""Restoring typed tables from the CREATE, INSERT and COPY statements of SQL dump scripts, without a database."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askframe.functions.sql_types import cast_as, spark_type
 from askframe.functions.text import WHITE_SPACE
+from askframe.loaders.dump_rows import COPY, INSERT, copied_rows, inserted_rows
+from askframe.loaders.dump_schema import (
+    CREATE_TABLE,
+    CREATE_TYPE,
+    DeclaredColumn,
+    declared_columns,
+    declared_type,
+    unquoted,
+)
 from askframe.loaders.report import write_load_report
-from askframe.operators.aggregates import row_counts
 from askframe.operators.frames import compute_once, plain_names, union_all
 from askframe.session import map_concurrently
 from askframe.sources.layout import folder_name
 from askframe.sources.scratch import snapshot
-from askframe.sources.sql_scripts import read_statements
-from askframe.sources.tables import literal_table
+from askframe.sources.sql_scripts import CHUNK_CHARS, COPY_HEAD, SPANNING, read_statements
+from askframe.sources.tables import broadcast_if_small, literal_table
 from askframe.sources.warehouse import PROBLEM, Warehouse
 
 FAILED_STATEMENTS = "failed_statements"
 _OWN_TABLES = (FAILED_STATEMENTS, "script_load_report", "_versions")
+_STATEMENT_ID = ["file", "place"]
 
-_QUOTES = '"`[]'
-_NAME = r'(?:"[^"]*+"|`[^`]*+`|\[[^\]]*+\]|[^\s"`\[(),.;]++)'
-_TABLE = rf"(?:{_NAME}\s*+\.\s*+)*+({_NAME})\s*+"
-_TEXT = r"(?:N\s*+)?(?:'[^']*+')++"
-_VALUE = rf"(?i:{_TEXT}|NULL|TRUE|FALSE|[-+]?[\d.]++(?:E[-+]?\d++)?)"
-_ROW = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE})*+\s*+\)"
-_COMMENT = r"""(?s)((?:'[^']*+')++|"[^"]*+"|`[^`]*+`)|--[^\n]*+|/\*.*?\*/"""
-_CREATE = rf"(?i)\ACREATE\s++TABLE\s++(?:IF\s++NOT\s++EXISTS\s++)?{_TABLE}\("
-_INSERT = rf"(?i)\AINSERT\s++INTO\s++{_TABLE}(?:\(([^)]*+)\))?\s*+VALUES\s*+"
+_COMMENT = r"--[^\n]*+|/\*.*?\*/"
+_QUOTED_OR_COMMENT = rf"""(?s)((?:'[^']*+')++|"[^"]*+"|`[^`]*+`)|{_COMMENT}"""
+_BLOCK = rf"(?s)\A(?:\s++|{_COMMENT})*+({COPY_HEAD}.*)"
 
 # Statements about sessions, transactions, keys and indexes, which have no bearing on the rows of a restored table.
 _SKIPPED = (
-    r"(?is)\A(?:SET|USE|PRAGMA|BEGIN|START|COMMIT|LOCK|UNLOCK|GRANT|COMMENT|DROP\s+\w+\s+IF\s+EXISTS"
-    r"|CREATE\s+(?:UNIQUE|INDEX|DATABASE|SCHEMA|SEQUENCE)|ALTER\s+TABLE\s.*?\s(?:ADD\s+CONSTRAINT|OWNER\s+TO))\b"
+    r"(?is)\A(?:SET|USE|PRAGMA|BEGIN|START|COMMIT|LOCK|UNLOCK|GRANT|REVOKE|COMMENT|DROP\s+\w+\s+IF\s+EXISTS"
+    r"|CREATE\s+(?:UNIQUE|INDEX|DATABASE|SCHEMA|SEQUENCE)|ALTER\s.*?\s(?:ADD\s+CONSTRAINT|OWNER\s+TO|OWNED\s+BY)"
+    r"|SELECT\s+pg_catalog\.(?:setval|set_config))\b"
 )
-
-# The words that begin a table's constraint, and those that end a column's type.
-_TABLE_RULE = r"(?i)(?:CONSTRAINT|PRIMARY|FOREIGN|UNIQUE|CHECK|KEY|INDEX|FULLTEXT)\b"
-_COLUMN_RULE = r"(?i)\b(?:NOT|NULL|DEFAULT|PRIMARY|REFERENCES|UNIQUE|CHECK|CONSTRAINT|COLLATE|COMMENT|AUTO\w+)\b"
-
-
-@dataclass(frozen=True)
-class _Column:
-    name: str
-    type_name: str
-    is_required: bool
-    default: str
+_NAMING_KINDS = {"insert": INSERT, "copy": COPY, "table": CREATE_TABLE, "type": CREATE_TYPE}
+_HOPELESS_KINDS = {"other": "not a statement that can be restored", "cut": "never closed, or too long"}
+_ROW_READERS = {"insert": inserted_rows, "copy": copied_rows}
 
 
-def load_sql_scripts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace each table that the scripts in ``source`` create with the rows that they insert; return the load report.
+def load_sql_scripts(
+    spark: SparkSession, source: str, target: str | None = None, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
+    """Replace each table that the scripts in ``source`` create with the rows that they hold; return the load report.
 
-    Scripts are a set of statements, in any order. An INSERT of literals takes effect whole or not at all; only types
-    and NOT NULL are enforced. Any statement that fails goes to ``failed_statements`` with its text and ``problem``, and
-    stops no other. The report counts executed, skipped and failed statements, and each table's rows as stored.
+    Scripts are a set of statements, in any order. An INSERT of literals, or a COPY block of any length, takes effect
+    whole or not at all; only types and NOT NULL are enforced. What fails goes to ``failed_statements`` with its text
+    and ``problem``, a long block in several rows, and stops nothing else. The report counts executed, skipped and
+    failed statements, and each table's rows as stored.
     """
-    statements = Warehouse(spark).replace("statements", _classified(read_statements(spark, source)), ["kind", "folder"])
-    tables, creations = _declared_tables(statements.where("kind = 'create'"))
+    classified = _classified(read_statements(spark, source, chunk_chars))
+    statements = Warehouse(spark).replace("statements", classified, ["kind", "folder"])
+    tables, misdeclared = _declared_tables(statements.where("kind IN ('table', 'type')"))
     stored_names = dict(zip(tables, plain_names([*_OWN_TABLES, *tables])[len(_OWN_TABLES) :]))
-    inserts, evidence = statements.where("kind = 'insert'"), ["file", "text", PROBLEM]
-
-    with Warehouse(spark, target).publish() as draft:
-
-        def load(table: str) -> DataFrame:
-            judged = snapshot(_judged(inserts.where(F.col("folder") == folder_name(F.lit(table))), tables[table]))
-            draft.replace(stored_names[table], judged.where(F.isnull(PROBLEM)).select(F.inline("rows")))
-            return judged.select(*evidence)
-
-        homeless = inserts.where(~F.col("table").isin(list(tables))).withColumn(PROBLEM, F.lit("no such table"))
-        unknown = statements.where("kind = 'other'").withColumn(PROBLEM, F.lit("not a statement that can be restored"))
-        loads = map_concurrently(spark, load, tables)
-        outcomes = union_all(part.select(*evidence) for part in [creations, homeless, unknown, *loads])
-        draft.replace(FAILED_STATEMENTS, outcomes.where(F.isnotnull(PROBLEM)))
-        counted = {
-            "executed_statements": outcomes.where(F.isnull(PROBLEM)),
-            "skipped_statements": statements.where("kind = 'skipped'"),
-        }
-        return write_load_report(
-            draft, "script", [*stored_names.values(), FAILED_STATEMENTS], row_counts(counted, "measure")
-        )
 
+    def failing(condition: str, problem: str) -> DataFrame:
+        return statements.where(condition).withColumn(PROBLEM, F.lit(problem))
 
-def _classified(statements: DataFrame) -> DataFrame:
-    """Each statement that is more than comments, with its ``kind`` and the ``table`` that it names, in lower case."""
-    code = F.col("code")
-    kinds = {"insert": _INSERT, "create": _CREATE, "skipped": _SKIPPED}
-    kind = F.coalesce(*(F.when(code.rlike(pattern), name) for name, pattern in kinds.items()), F.lit("other"))
-    table = _unquoted(F.concat(F.regexp_extract(code, _INSERT, 1), F.regexp_extract(code, _CREATE, 1)))
-    rows = compute_once(compute_once(statements, "code", _code()).where(code != ""), "table", table)
-    return rows.select("file", "place", "text", "table", kind.alias("kind"), folder_name("table").alias("folder"))
-
+    hopeless = {kind: failing(f"kind = '{kind}'", problem) for kind, problem in _HOPELESS_KINDS.items()}
+    homeless = failing("kind IN ('insert', 'copy')", "no such table").where(~F.col("name").isin(list(tables)))
 
-def _code() -> Column:
-    return F.btrim(F.regexp_replace("text", _COMMENT, " $1"), F.lit(WHITE_SPACE + ";"))
+    with Warehouse(spark, target).publish() as draft:
 
+        def load(table: str) -> DataFrame:
+            own = statements.where(F.col("folder") == folder_name(F.lit(table)))
+            read = (reader(own.where(F.col("kind") == kind), tables[table]) for kind, reader in _ROW_READERS.items())
+            judged = snapshot(union_all(read))
+            faults = _first_problems([judged, hopeless["cut"]])
+            draft.replace(stored_names[table], judged.join(faults, _STATEMENT_ID, "anti").select(F.inline("rows")))
+            return judged
 
-def _unquoted(name: Column) -> Column:
-    return F.lower(F.btrim(name, F.lit(_QUOTES)))
+        faults = _first_problems([misdeclared, homeless, *hopeless.values(), *map_concurrently(spark, load, tables)])
+        failed = statements.join(faults, _STATEMENT_ID).select(*_STATEMENT_ID, "text", PROBLEM)
+        draft.replace(FAILED_STATEMENTS, failed)
+        return write_load_report(draft, "script", stored_names.values(), _statement_counts(statements, faults.count()))
 
 
-def _declared_tables(creations: DataFrame) -> tuple[dict[str, list[_Column]], DataFrame]:
+def _classified(statements: DataFrame) -> DataFrame:
+    """Each statement with any ``code`` besides comments: its ``kind``, and the lower-case ``name`` of its subject."""
+    code, patterns = F.col("code"), _NAMING_KINDS | {"skipped": _SKIPPED}
+    bare = F.btrim(F.regexp_replace("text", _QUOTED_OR_COMMENT, " $1"), F.lit(WHITE_SPACE + ";"))
+    rows = compute_once(statements, "code", F.coalesce(F.nullif(F.regexp_extract("text", _BLOCK, 1), F.lit("")), bare))
+    kinds = (F.when(code.rlike(pattern), kind) for kind, pattern in patterns.items())
+    kind = F.coalesce(F.when(F.col("is_cut"), "cut"), *kinds, F.lit("other"))
+    names = (F.when(F.col("kind") == kind, F.regexp_extract(code, head, 1)) for kind, head in _NAMING_KINDS.items())
+    rows = compute_once(compute_once(rows.where(code != ""), "kind", kind), "name", unquoted(F.concat_ws("", *names)))
+    return rows.select(*_STATEMENT_ID, "text", "code", "name", "kind", folder_name("name").alias("folder"))
+
+
+def _declared_tables(creations: DataFrame) -> tuple[dict[str, list[DeclaredColumn]], DataFrame]:
     """The columns of each table, from its first sound declaration, and the CREATE statements with their ``problem``."""
-    creations = creations.withColumn("code", _code())
-    distinct = creations.groupBy("table", "code").agg(F.min(F.struct("file", "place")).alias("first"))
-    tables, problems = {}, []
-    for table, code, _ in sorted(distinct.collect(), key=lambda declaration: declaration["first"]):
+    distinct = creations.groupBy("kind", "name", "code").agg(F.min(F.struct(*_STATEMENT_ID)).alias("first"))
+    types, tables, problems = {}, {}, []
+    for kind, name, code, _ in sorted(distinct.collect(), key=lambda row: (row.kind != "type", row["first"])):
         try:
-            columns = list(_columns(code))
-            if tables.setdefault(table, columns) != columns:
+            if kind == "type":
+                types.setdefault(name, declared_type(code))
+            elif tables.setdefault(name, columns := list(declared_columns(code, types))) != columns:
                 problems.append((code, "the table exists with other columns"))
         except ValueError as error:
             problems.append((code, str(error)))
-    verdicts = literal_table(creations.sparkSession, problems, f"code string, {PROBLEM} string")
-    return tables, creations.join(verdicts, "code", "left")
-
-
-def _columns(creation: str) -> Iterator[_Column]:
-    items = _items(creation[re.match(_CREATE, creation, re.ASCII).end() :])
-    parts = [re.fullmatch(rf"(?s)({_NAME})(.+)", item) for item in items if not re.match(_TABLE_RULE, item)]
-    if not parts or not all(parts) or len({part[1].strip(_QUOTES).lower() for part in parts}) < len(parts):
-        raise ValueError("the columns need different names, and types")
-    for name, rest in (part.groups() for part in parts):
-        type_name = re.split(_COLUMN_RULE, rest)[0].strip()
-        spark_type(type_name)
-        is_required = re.search(r"(?i)(?<!IS )\bNOT\s+NULL\b", re.sub(_TEXT, "", rest))
-        default = re.search(rf"(?i)\bDEFAULT\s+({_VALUE})", rest)
-        yield _Column(name.strip(_QUOTES), type_name, bool(is_required), default[1] if default else "NULL")
-
-
-def _items(listing: str) -> Iterator[str]:
-    """The items between commas, up to the parenthesis that closes the list."""
-    depth, start = 0, 0
-    for mark in re.finditer(rf"{_TEXT}|[(),]", listing):
-        depth += (mark[0] == "(") - (mark[0] == ")")
-        if depth < 0 or (depth == 0 and mark[0] == ","):
-            yield listing[start : mark.start()].strip()
-            start = mark.end()
-        if depth < 0:
-            return
-    raise ValueError("the list of columns is never closed")
-
-
-def _judged(inserts: DataFrame, columns: list[_Column]) -> DataFrame:
-    """Each INSERT into one table with its typed ``rows``, or else its ``text`` and the first ``problem`` in it."""
-    declared, listed = F.lit([column.name.lower() for column in columns]), F.col("listed")
-    names = F.transform(F.regexp_extract_all(F.regexp_extract("code", _INSERT, 2), F.lit(_NAME), 0), _unquoted)
-
-    def literals(row: Column) -> Column:
-        return F.regexp_extract_all(row, F.lit(_VALUE), 0)
-
-    def in_table_order(given: Column) -> Column:
-        places = (F.array_position(listed, column.name.lower()).cast("int") - 1 for column in columns)
-        filled = (F.coalesce(F.get(given, place), F.lit(column.default)) for place, column in zip(places, columns))
-        return F.transform(F.array(*filled), _plain_value)
-
-    def typed(values: Column) -> Column:
-        return F.struct(*(cast_as(values[at], each.type_name).alias(each.name) for at, each in enumerate(columns)))
-
-    def first_fault(values: Column) -> Column:
-        return F.coalesce(*(_fault(values[at], column) for at, column in enumerate(columns)))
-
-    rows = compute_once(inserts, "code", _code())
-    rows = compute_once(rows, "listed", F.when(F.size(names) > 0, names).otherwise(declared))
-    rows = compute_once(rows, "tuples", F.regexp_replace("code", _INSERT, ""))
-    rows = compute_once(rows, "given", F.transform(F.regexp_extract_all("tuples", F.lit(_ROW), 0), literals))
-    rows = compute_once(rows, "values", F.transform("given", in_table_order))
-    problem = (
-        F.when(~F.col("tuples").rlike(rf"\A{_ROW}(?:\s*+,\s*+{_ROW})*+\z"), "the values are not rows of literals")
-        .when(F.size(F.array_intersect(listed, declared)) < F.size(listed), "unknown or repeated column")
-        .when(F.exists("given", lambda given: F.size(given) != F.size(listed)), "wrong number of values")
-        .otherwise(F.get(F.array_compact(F.transform("values", first_fault)), 0))
-    )
-    text = F.when(F.isnotnull(PROBLEM), F.col("text")).alias("text")
-    judged = compute_once(rows, PROBLEM, problem)
-    return judged.select("file", text, PROBLEM, F.transform("values", typed).alias("rows"))
-
-
-def _plain_value(literal: Column) -> Column:
-    inner = F.replace(F.regexp_extract(literal, r"(?s)'(.*)'", 1), F.lit("''"), F.lit("'"))
-    return F.when(literal.endswith("'"), inner).when(F.upper(literal) != "NULL", literal)
-
-
-def _fault(value: Column, column: _Column) -> Column:
-    misfit = value.isNotNull() & cast_as(value, column.type_name).isNull()
-    is_missing = value.isNull() & F.lit(column.is_required)
-    return F.when(is_missing, f"{column.name} must not be null").when(misfit, f"{column.name} is no {column.type_name}")
+    return tables, creations.join(literal_table(creations.sparkSession, problems, f"code string, {PROBLEM} string"), "code")
+
+
+def _first_problems(judged: list[DataFrame]) -> DataFrame:
+    """One ``problem`` for each statement that has any."""
+    problems = union_all(part.select(*_STATEMENT_ID, PROBLEM) for part in judged).where(F.isnotnull(PROBLEM))
+    return broadcast_if_small(snapshot(problems.groupBy(*_STATEMENT_ID).agg(F.min(PROBLEM).alias(PROBLEM))))
+
+
+def _statement_counts(statements: DataFrame, failed: int) -> DataFrame:
+    may_repeat = F.element_at("place", -1) == SPANNING
+    kinds = statements.where(~may_repeat).union(statements.where(may_repeat).dropDuplicates(_STATEMENT_ID))
+    total, skipped = kinds.agg(F.count("*"), F.count_if(F.col("kind") == "skipped")).first()
+    counts = {"executed_statements": total - skipped - failed, "skipped_statements": skipped, FAILED_STATEMENTS: failed}
+    return literal_table(statements.sparkSession, counts.items(), "measure string, row_count bigint")

@@ -1,8 +1,9 @@
 """The statements of SQL script files, which many tasks may share however large they are.
 
-A semicolon ends a statement unless it stands in a quote or comment, and whether it does depends on all text before it.
-So files are first cut at any semicolon into chunks. Each chunk tells what it would leave open, for everything that
-might be open at its start; following these answers through a file, without its text, gives each chunk's true start.
+A semicolon ends a statement unless it stands in a quote, a comment or the rows of a COPY block, and whether it does
+depends on all text before it. So files are first cut into chunks of whole lines. Each chunk tells what it would leave
+open, for everything that might be open at its start; following these answers through a file, without its text, gives
+each chunk's true start.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,80 +22,146 @@ from askframe.sources.scratch import snapshot
 from askframe.sources.tables import broadcast_if_small
 
 CHUNK_CHARS = 1 << 20
-
-# What may be open at a semicolon: nothing, one of three kinds of quote, or one of two kinds of comment.
-_MARKS = ["", "'", '"', "`", "--", "/*"]
-
-_CLOSED = r"""'[^']*+'|"[^"]*+"|`[^`]*+`|--[^\n]*+\n|/\*.*?\*/|-(?!-)|/(?!\*)"""
-_OPEN_MARK = rf"""(?s)\A(?:[^'"`/-]++|{_CLOSED})*+(['"`]|--|/\*|)"""
-_STATEMENT = rf"""(?s)\G(?:[^'"`/;-]++|{_CLOSED})*+;"""
-
-
-def read_statements(spark: SparkSession, path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+MAX_STATEMENT_CHARS = 64 << 20
+
+# The last number of the place of a statement that reaches over several chunks.
+SPANNING = 2**62
+
+COPY_HEAD = r"(?i:(?<![^\n])COPY [^\n;]*?\bFROM ++stdin\b[^\n;]*+;)[^\n]*+"
+COPY_END = r"\n\\\.\r?(?=\n|\z)"
+
+# What may be open at the end of a line: nothing, one of four kinds of quote, a comment, or a COPY block.
+_ANY_BLOCK = "COPY any FROM stdin;"
+_MARKS = ["", "'", '"', "`", "$$", "/*", _ANY_BLOCK]
+_IN_STATEMENT = " "
+
+# A quote is stray if its text would run over the start of another statement, and doesn't stand as a value does.
+_TEXT = r"'(?:[^']++|'')*+'"
+_JAMMED = r"[^\s,;:)]"
+_BOUNDARY = r";(?=\s*+(?i:INSERT\s++INTO\s|CREATE\s|COPY\s|--|/\*|\z))"
+_SOUND_TEXT = rf"(?<!\w\w){_TEXT}(?!{_JAMMED})|'(?:[^';]++|''|(?!{_BOUNDARY});)*+'"
+_DOLLARS = r"\$\w*+\$"
+_CLOSED = rf"""{_SOUND_TEXT}|"[^"]*+"|`[^`]*+`|(?<![\w$]){_DOLLARS}.*?{_DOLLARS}|--[^\n]*+|/\*.*?\*/"""
+_PLAIN = rf"""[^'"`$/;\n-]++|\n|-(?!-)|/(?!\*)|(?<=[\w$])\$|(?!{_DOLLARS})\$"""
+_BODY = rf"(?:(?!{COPY_HEAD})(?:{_PLAIN}|{_CLOSED}))*+"
+_ENDING = rf";|{COPY_HEAD}(?:(?!{COPY_END})\n[^\n]*+)*+{COPY_END}"
+
+# A statement, if a quote that isn't closed in its chunk may be closed later, and if it is known to be stray.
+_STATEMENT = rf"{_BODY}(?:{_ENDING}|(?={_TEXT}).*?{_BOUNDARY})"
+_FINAL_STATEMENT = rf"{_BODY}(?:{_ENDING}|'.*?{_BOUNDARY})"
+
+
+def read_statements(
+    spark: SparkSession, path: str, chunk_chars: int = CHUNK_CHARS, max_chars: int = MAX_STATEMENT_CHARS
+) -> DataFrame:
     """Each statement's ``text``, with its semicolon and the comments before it, its ``file`` and its ``place``.
 
     A quote ends at the next same mark, so doubled ones stay inside and backslashes are ordinary. Comments do not nest.
+    After a stray single quote, reading resumes at the next INSERT, CREATE, COPY or comment. A long COPY block comes in
+    several rows that share their place, each with the block's first line. ``is_cut`` marks what is left of a statement
+    or block that is never closed, or of a statement of over ``max_chars``. A single line must fit in memory.
     """
-    chunks = _chunks(spark, path, chunk_chars)
-    chunks = snapshot(chunks.withColumn("outcomes", F.transform(F.lit(_MARKS), _outcome)))
-    starts = broadcast_if_small(snapshot(_true_starts(chunks.drop("text"))))
+    chunks = _chunks(spark, path, chunk_chars).withColumns(
+        {
+            "outcomes": F.transform(F.transform(F.lit(_MARKS), _rest), _outcome),
+            "closes_badly": F.concat(F.lit("'"), "text").rlike(rf"\A{_TEXT}{_JAMMED}"),
+            "size": F.octet_length("text"),
+        }
+    )
+    chunks = snapshot(chunks)
+    starts = broadcast_if_small(snapshot(_true_starts(chunks.drop("text"), max_chars)))
     chunks = chunks.join(starts, ["file", "chunk"])
 
-    is_cut = (F.col("open_before") != "") | (F.col("open_after") != "")
+    has_parts = _is_joined(F.col("open_before")) | _is_joined(F.col("open_after"))
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "text")))["text"]
-    joined = _pieces(chunks.where(is_cut)).where("is_part").groupBy("file", "place").agg(F.array_join(in_order, ""))
-    return _pieces(chunks).where("NOT is_part").select("file", "place", "text").union(joined)
+    parts = _pieces(chunks.where(has_parts)).where("is_part").groupBy("file", "place")
+    joined = parts.agg(F.array_join(in_order, ""), F.bool_or("is_cut"))
+    return _pieces(chunks).where("NOT is_part").select("file", "place", "text", "is_cut").union(joined)
 
 
 def _chunks(spark: SparkSession, path: str, chunk_chars: int) -> DataFrame:
-    """Stretches of ``text`` that end in a semicolon; ``chunk`` is the offset of a file's split and a number in it."""
+    """Stretches of ``text`` that end before a line feed; ``chunk`` is the offset of a file's split and a number."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (file, split), group in itertools.groupby(rows, lambda row: row[:2]):
-            fragments, measured = itertools.tee(f"{row[2]};" for row in group)
-            ends = zip(itertools.accumulate(map(len, measured)), fragments)
-            for number, parts in itertools.groupby(ends, lambda part: part[0] // chunk_chars):
-                text = "".join(fragment for _, fragment in parts)
-                yield pa.record_batch({"file": [file], "chunk": [[split, number]], "text": [text]})
+        numbers, last_split = itertools.count(), None
+        for batch in batches:
+            files, splits, lines = batch.columns
+            filled = np.cumsum(pc.binary_length(lines).to_numpy() + 1) // chunk_chars
+            origins = np.array([files.dictionary_encode().indices, splits, filled])
+            cuts = [0, *np.flatnonzero(np.diff(origins).any(axis=0)) + 1, len(batch)]
+            for start, stop in itertools.pairwise(cuts):
+                file, split = files[start].as_py(), splits[start].as_py()
+                lead = "" if split == 0 and (file, split) != last_split else "\n"
+                text, last_split = lead + "\n".join(lines[start:stop].to_numpy(zero_copy_only=False)), (file, split)
+                yield pa.record_batch({"file": [file], "chunk": [[split, next(numbers)]], "text": [text]})
 
-    fragments = spark.read.text(path, lineSep=";")
-    fragments = fragments.select("_metadata.file_path", "_metadata.file_block_start", F.make_valid_utf8("value"))
-    return fragments.mapInArrow(gather, "file string, chunk array<bigint>, text string")
+    lines = spark.read.text(path, lineSep="\n")
+    lines = lines.select("_metadata.file_path", "_metadata.file_block_start", F.make_valid_utf8("value"))
+    return lines.mapInArrow(gather, "file string, chunk array<bigint>, text string")
 
 
-def _outcome(mark: Column) -> Column:
-    text = F.concat(mark, "text")
-    return F.struct(F.regexp_extract(text, _OPEN_MARK, 1).alias("leaves"), text.rlike(rf"\A{_STATEMENT}").alias("ends"))
+def _rest(mark: Column) -> Column:
+    """What is left of a chunk after the statements that end in it, and whether any does."""
+    return F.regexp_replace(F.concat(mark, "text"), rf"(?s)\A(?:{_STATEMENT})++", ";")
 
 
-def _true_starts(outcomes: DataFrame) -> DataFrame:
-    """What is open before and after each chunk, and the chunk in which the statement open before it has ``begun``."""
+def _outcome(rest: Column) -> Column:
+    mark = F.regexp_extract(rest, rf"""(?s)\A;?+{_BODY}({COPY_HEAD}|['"`$]|/\*|)""", 1)
+    return F.struct(mark.alias("mark"), (rest != ";").alias("goes_on"), rest.startswith(";").alias("ends"))
 
-    def follow(file: pa.Table) -> pa.Table:
-        mark, begun, rows = "", [0, 0], []
-        for row in sorted(file.to_pylist(), key=lambda row: row["chunk"]):
-            outcome = row.pop("outcomes")[_MARKS.index(mark)]
-            rows.append({**row, "open_before": mark, "open_after": outcome["leaves"], "begun": begun})
-            mark, begun = outcome["leaves"], row["chunk"] if outcome["ends"] or not mark else begun
-        return pa.Table.from_pylist(rows)
 
-    schema = "file string, chunk array<bigint>, open_before string, open_after string, begun array<bigint>"
-    return outcomes.groupBy("file").applyInArrow(follow, schema)
+def _true_starts(outcomes: DataFrame, max_chars: int) -> DataFrame:
+    """What is open before and after each chunk, and the chunk in which the statement open before it has ``begun``.
+
+    A statement that turns out not to be closed properly is ``given_up`` at the end of the chunk in which it began.
+    """
+
+    def follow(file: pa.Table) -> pa.Table:
+        chunks, rows = sorted(file.to_pylist(), key=lambda row: row["chunk"]), []
+        ends = list(itertools.accumulate(chunk["size"] for chunk in chunks))
+        mark, begun = "", 0
+        while (at := len(rows)) < len(chunks):
+            chunk, in_block = chunks[at], len(mark) > 2
+            outcome = chunk["outcomes"][_MARKS.index(_ANY_BLOCK if in_block else mark.strip())]
+            rows.append({**chunk, "open_before": mark, "begun": chunks[begun]["chunk"], "given_up": False})
+            is_stray = mark == "'" and chunk["closes_badly"]
+            is_broken = is_stray or (mark != "" and not in_block and ends[at] - ends[begun] > max_chars)
+            if not is_broken and (outcome["ends"] or not mark):
+                begun = at
+            if outcome["ends"] or not in_block:
+                mark = {"$": "$$", "": _IN_STATEMENT * outcome["goes_on"]}.get(outcome["mark"], outcome["mark"])
+            is_unclosed = at == len(chunks) - 1 and mark.strip() != ""
+            rows[at] |= {"open_after": mark, "given_up": is_unclosed}
+            if is_broken or (is_unclosed and len(mark) <= 2):
+                rows, mark = [*rows[:begun], rows[begun] | {"open_after": "", "given_up": True}], ""
+        return pa.Table.from_pylist(rows).select(["file", "chunk", "open_before", "open_after", "begun", "given_up"])
+
+    states = "open_before string, open_after string, begun array<bigint>, given_up boolean"
+    return outcomes.groupBy("file").applyInArrow(follow, f"file string, chunk array<bigint>, {states}")
+
+
+def _is_joined(mark: Column) -> Column:
+    """Whether a mark stands for a statement under way. The longer ones are the first lines of COPY blocks."""
+    return F.length(mark).between(1, 2)
 
 
 def _pieces(chunks: DataFrame) -> DataFrame:
-    """The statements of each chunk. Its first and last may be parts of longer ones, which then share their place."""
-    found = F.regexp_extract_all(F.concat("open_before", "text"), F.lit(rf"{_STATEMENT}|\G.+"), 0)
-    split = compute_once(chunks, "pieces", found).withColumn("last", F.size("pieces") - 1)
-    pieces = split.select("file", "chunk", "open_before", "open_after", "begun", "last", F.posexplode("pieces"))
-    continues = (F.col("pos") == 0) & (F.col("open_before") != "")
-    is_part = continues | ((F.col("pos") == F.col("last")) & (F.col("open_after") != ""))
+    """The statements of each chunk. Its first and last may belong to longer ones, and then share their place."""
+    before, after = F.col("open_before"), F.col("open_after")
+    hopeful, final = (
+        F.regexp_extract_all(F.concat(before, "text"), F.lit(rf"(?s)\G(?:{statement}|.+)"), 0)
+        for statement in (_STATEMENT, _FINAL_STATEMENT)
+    )
+    split = compute_once(chunks, "pieces", F.when(after == "'", hopeful).otherwise(final))
+    pieces = split.withColumn("last", F.size("pieces") - 1).select("*", F.posexplode("pieces"))
+    is_last = F.col("pos") == F.col("last")
+    continues, goes_on = (F.col("pos") == 0) & (before != ""), is_last & (after != "")
     first_chunk = F.when(continues, F.col("begun")).otherwise(F.col("chunk"))
     return pieces.select(
         "file",
         "chunk",
-        F.array_append(first_chunk, F.when(is_part, 2**62).otherwise(F.col("pos"))).alias("place"),
-        F.substr("col", F.when(continues, F.length("open_before") + 1).otherwise(1)).alias("text"),
-        is_part.alias("is_part"),
+        F.array_append(first_chunk, F.when(continues | goes_on, SPANNING).otherwise(F.col("pos"))).alias("place"),
+        F.substr("col", F.when(continues & _is_joined(before), F.length(before) + 1).otherwise(1)).alias("text"),
+        ((continues & _is_joined(before)) | (goes_on & _is_joined(after))).alias("is_part"),
+        (is_last & F.col("given_up") & ~F.col("col").rlike(rf"(?s)\A{_FINAL_STATEMENT}")).alias("is_cut"),
     )

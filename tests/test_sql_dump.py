@@ -80,3 +80,87 @@ def test_sound_statements_load_whole_and_the_others_are_set_aside(spark, tmp_pat
     }
     statements = {"executed_statements": 4, "skipped_statements": 1, "failed_statements": 9}
     assert dict(rows_of(report)) == {"items": 5, **statements}
+
+
+def load(spark, tmp_path, warehouse, script, chunk_chars=100_000):
+    """The report and the problems of the failed statements, after loading one script."""
+    (tmp_path / "dump.sql").write_bytes(script.encode())
+    report = dict(rows_of(load_sql_scripts(spark, str(tmp_path / "dump.sql"), warehouse.root, chunk_chars)))
+    failed = warehouse.read("failed_statements").select("place", "problem").distinct()
+    return report, [row.problem for row in failed.orderBy("place").collect()]
+
+
+def test_columns_may_be_named_like_constraints(spark, tmp_path, warehouse):
+    columns = "key TEXT, index VARCHAR(9), check INT, fulltext NVARCHAR(MAX), date DATE"
+    rules = "KEY date (date), INDEX (key(5)), UNIQUE KEY `k` USING BTREE (key), CHECK (1 < 2), PRIMARY KEY (key)"
+    load(spark, tmp_path, warehouse, f"CREATE TABLE kv ({columns}, {rules}); INSERT INTO kv (key) VALUES ('a');")
+    assert warehouse.read("kv").columns == ["key", "index", "check", "fulltext", "date"]
+    assert rows_of(warehouse.read("kv"), "key") == [("a",)]
+
+
+@pytest.mark.parametrize("chunk_chars", [1, 150, 100_000])
+def test_a_stray_quote_costs_only_its_own_statement(spark, tmp_path, chunk_chars):
+    lookalike = "'x;\nINSERT INTO t VALUES (0, ''y'');\nCOPY t FROM stdin;\n'"
+    names = ["'a'", "'O'Brien'", "'b'", "'open", "7", "'c'", lookalike, "'it\\'s'", "'d'", "'last", *"12345678"]
+    statements = [f"\nINSERT INTO t VALUES ({number}, {name});" for number, name in enumerate(names)]
+    (tmp_path / "script.sql").write_text("".join(statements))
+    found = read_statements(spark, str(tmp_path), chunk_chars).orderBy("place").collect()
+    assert [row.text for row in found] == statements
+
+
+@pytest.mark.parametrize("opening", ["/* never closed", '"never closed', "'never closed", ""])
+def test_no_statement_grows_without_bound(spark, tmp_path, opening):
+    (tmp_path / "script.sql").write_text(f"SELECT 1;\nSELECT {opening}\n" + "more words\n" * 300)
+    first, *others = read_statements(spark, str(tmp_path), chunk_chars=50, max_chars=200).orderBy("place").collect()
+    assert (first.text, first.is_cut, others[0].is_cut) == ("SELECT 1;", False, True)
+    assert max(len(row.text) for row in others) < 300 and sum(row.text.count("more") for row in others) == 300
+
+
+@pytest.mark.parametrize("chunk_chars", [1, 90, 100_000])
+def test_copy_blocks_load_whole_or_not_at_all(spark, tmp_path, warehouse, chunk_chars):
+    script = r"""CREATE TYPE public.rating AS ENUM ('G', 'R');
+CREATE DOMAIN public.year AS integer CONSTRAINT recent CHECK (VALUE > 1900);
+CREATE FUNCTION f() RETURNS void AS $_$ BEGIN
+INSERT INTO film (id) VALUES (98);
+INSERT INTO film (id) VALUES (99); END $_$;
+CREATE TABLE public.film (
+    id integer DEFAULT nextval('ids'::regclass) NOT NULL, note text, made public.year,
+    rated public.rating DEFAULT 'G'::public.rating, extras text[], poster bytea, is_out boolean
+);
+-- Data for film; it's next
+COPY public.film (note, id) FROM stdin;
+it's; -- /* "open|1
+\N|2
+\\N\t\\n\n\\.|3
+|4
+COPY film FROM stdin;|5
+\.
+INSERT INTO film (id) VALUES (6);
+COPY nowhere (id) FROM stdin;
+7
+\.
+COPY film (id, made) FROM stdin;
+8|2001
+9|soon
+10|2003
+\.
+COPY film (id) FROM stdin;
+\.
+COPY film FROM stdin;
+11|é|1999|R|{a,"b, \\"c",NULL}|\\x00ff|t
+\.
+COPY film (id) FROM stdin WITH (FORMAT csv);
+'12
+\.
+COPY film (id) FROM stdin;
+13
+14
+""".replace("|", "\t")
+    report, problems = load(spark, tmp_path, warehouse, script, chunk_chars)
+    *plain, full = rows_of(warehouse.read("film"))
+    notes = ["it's; -- /* \"open", None, "\\N\t\\n\n\\.", "", "COPY film FROM stdin;", None]
+    assert plain == [(number, note, None, "G", None, None, None) for number, note in enumerate(notes, 1)]
+    assert full == (11, "é", 1999, "R", ["a", 'b, "c', None], b"\x00\xff", True)
+    unknown = "not a statement that can be restored"
+    assert problems == [unknown, "no such table", "made is no integer", unknown, "never closed, or too long"]
+    assert report == {"film": 7, "executed_statements": 7, "skipped_statements": 0, "failed_statements": 5}
