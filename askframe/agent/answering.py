@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askframe.agent.data_sources import DataSources, folder_tables
+from askframe.agent.data_sources import DataSources, Routines, folder_tables
 from askframe.agent.domains import domain_menu
 from askframe.agent.executing import STATEMENTS_AT_ONCE
 from askframe.agent.followups import thread_window, with_followup_depth, with_history
@@ -25,6 +25,7 @@ from askframe.functions.text import fill_template
 from askframe.operators.frames import union_all
 from askframe.plans.campus.model import TABLES as CAMPUS_TABLES
 from askframe.plans.quality.profiles import BANK_TABLES
+from askframe.plans.rental.routines import RENTAL_ROUTINES
 from askframe.sources.layout import hash_bucket
 from askframe.sources.scratch import snapshot
 from askframe.sources.tables import literal_table, read_table
@@ -34,6 +35,7 @@ ANSWERS = "answers"
 
 # The tables that domains own without declaring them in their settings.
 UNDECLARED_TABLES = {"banking": BANK_TABLES, "film_rental": ("rentals",), "campus": tuple(CAMPUS_TABLES)}
+DOMAIN_ROUTINES = {"film_rental": RENTAL_ROUTINES}
 
 _ASKS_FOR_CHART = r"(?i)\b(?:chart|plot|graph|draw|pie|histogram|diagram|visuali[sz]\w+)s?\b"
 _OUTCOME = """
@@ -95,6 +97,7 @@ def answer_questions(
     statements_at_once: int = STATEMENTS_AT_ONCE,
     shard: int = 0,
     shards: int = 1,
+    routines_of: Routines = DOMAIN_ROUTINES,
 ) -> DataFrame:
     """Answer every logged question end to end: route, rewrite, write and repair SQL, run it, chart and reply.
 
@@ -108,7 +111,7 @@ def answer_questions(
     questions = logged_questions(spark, data_dir, "route_reply", "chart_reply", "answer_reply")
     answers = answer(
         questions.where(hash_bucket("thread_id", shards) == shard),
-        DataSources.as_declared(domains, folder_tables(spark, data_dir), tables_of),
+        DataSources.as_declared(domains, folder_tables(spark, data_dir), tables_of, routines_of),
         model or OfflineModel(domains),
         Warehouse(spark, target),
         statements_at_once=statements_at_once,

@@ -13,6 +13,9 @@ from askframe.sources.tables import broadcast_if_small, read_table
 DEFAULT_ROW_CAP = 10_000
 OUT_OF_SCOPE = "out_of_scope"
 
+# The column in which domain settings may tell a model of the routines that its queries can call.
+ROUTINE_NOTE = "routine_note"
+
 RELATIONAL_NOTE = "Use Spark SQL."
 DOCUMENT_NOTE = "The data is one collection of JSON documents named c. Reach into a list with JOIN item IN c.list."
 
@@ -82,11 +85,12 @@ def examples_text(examples: Column) -> Column:
 
 def prompt_texts(domains: DataFrame) -> DataFrame:
     """Per ``domain_name``, its ``schema_text``, ``examples_text`` and ``dialect_note``, each rendered once."""
+    dialect = F.when(F.col("source_kind") == "document", DOCUMENT_NOTE).otherwise(RELATIONAL_NOTE)
     return domains.select(
         "domain_name",
         schema_text(F.col("table_schemas")).alias("schema_text"),
         examples_text(F.col("examples")).alias("examples_text"),
-        F.when(F.col("source_kind") == "document", DOCUMENT_NOTE).otherwise(RELATIONAL_NOTE).alias("dialect_note"),
+        (F.concat_ws("\n", dialect, ROUTINE_NOTE) if ROUTINE_NOTE in domains.columns else dialect).alias("dialect_note"),
     )
 
 

@@ -33,7 +33,7 @@ class Querier:
     ):
         self.sources, self.model, self.warehouse, self.prompts = sources, model, warehouse, prompts
         self._at_once = statements_at_once
-        self._domains = with_discovered_schemas(sources.domains, sources.tables)
+        self._domains = sources.with_routine_notes(with_discovered_schemas(sources.domains, sources.tables))
 
     def query(self, routed: DataFrame) -> DataFrame:
         """The columns of ``write_statements`` and ``run_statements`` for each request; 'accepted' is 'ok' or 'failed'.

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from askframe.agent.domains import DEFAULT_ROW_CAP
+from askframe.agent.routines import Routine
 from askframe.agent.screening import screen
 from askframe.operators.frames import quoted
 from askframe.session import SPARK_ERRORS, describe_error, in_session
@@ -46,9 +47,9 @@ STATEMENT_ERRORS = (*SPARK_ERRORS, StatementRefused, UnknownTable)
 
 
 class Sandbox:
-    """The ``tables`` by name, in a session of their own. The caller's tables and views are out of reach."""
+    """Some ``tables`` and ``routines`` in a session of their own. The caller's tables and views are out of reach."""
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame]):
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], routines: Sequence[Routine] = ()):
         self._spark, self._session = spark, spark.newSession()
         inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
         for name, value in (inherited | _SETTINGS).items():
@@ -56,12 +57,25 @@ class Sandbox:
         self._state = self._session._jsparkSession.sessionState()
         for name in HOST_FUNCTIONS:
             self._state.functionRegistry().dropFunction(self._state.sqlParser().parseFunctionIdentifier(name))
-        self._names = {name.lower() for name in tables}
+        self._names: set[str] = set()
         for name, table in tables.items():
-            in_session(table, self._session).createOrReplaceTempView(quoted(name))
+            self.register(name, table)
+        for routine in routines:
+            self._session.sql(routine.definition)
 
-    def select(self, sql: str, max_rows: int = DEFAULT_ROW_CAP, blocked_functions: Sequence[str] = ()) -> DataFrame:
-        """Clean and screen one statement under a domain's policy, and return its capped result.
+    def register(self, name: str, table: DataFrame) -> None:
+        """Add or replace a table. Later statements, and the routines that they call, read the new rows."""
+        in_session(table, self._session).createOrReplaceTempView(quoted(name))
+        self._names.add(name.lower())
+
+    def unregister(self, name: str) -> None:
+        self._names.discard(name.lower())
+        self._session.catalog.dropTempView(name)
+
+    def select(
+        self, sql: str, max_rows: int | None = DEFAULT_ROW_CAP, blocked_functions: Sequence[str] = ()
+    ) -> DataFrame:
+        """Clean and screen one statement under a domain's policy, and return its result, capped unless told not to.
 
         Raises ``StatementRefused`` before anything runs if it does not pass.
         """
@@ -75,19 +89,21 @@ class Sandbox:
             raise StatementRefused(verdict.error)
         return self.query(verdict.statement, max_rows)
 
-    def query(self, statement: str, row_cap: int) -> DataFrame:
+    def query(self, statement: str, row_cap: int | None) -> DataFrame:
         """The result of a statement that has passed the screen. Nothing runs until it is used."""
-        self._inspect_syntax(self._parse(statement))
+        foreign = self._inspect_syntax(self._parse(statement))
         try:
             result = self._session.sql(statement)
         except AnalysisException as error:
             missing = (error.getMessageParameters() or {}).get("routineName", "")
             if missing.rpartition(".")[2].strip("`").lower() in HOST_FUNCTIONS:
                 raise StatementRefused(_RUNS_HOST_CODE) from error
+            if foreign:
+                raise UnknownTable(f"There is no table {foreign[0]}.") from None
             raise
         _inspect_plan(result._jdf.queryExecution().analyzed())
         # A limit on the finished plan also holds for set operations, and Spark merges it with a smaller one inside.
-        return result.limit(row_cap)
+        return result if row_cap is None else result.limit(row_cap)
 
     def objection(self, statement: str) -> str | None:
         """Why a statement is malformed or not allowed; None if it is neither, even though it might fail."""
@@ -112,8 +128,11 @@ class Sandbox:
         json.loads(tree, object_hook=nodes.append)
         return nodes
 
-    def _inspect_syntax(self, nodes: list[dict]) -> None:
-        """Stop what is plainly forbidden before any name is looked up, so that no error describes a foreign table."""
+    def _inspect_syntax(self, nodes: list[dict]) -> list[str]:
+        """Stop what is plainly forbidden before any name is looked up, so that no error describes a foreign table.
+
+        Returns the names that the statement defines itself, but that outside their scope would mean a foreign table.
+        """
 
         def of_kind(kind: str, field: str) -> set[str]:
             found = (node for node in nodes if node.get("class", node.get("product-class", "")).endswith(f".{kind}"))
@@ -126,6 +145,12 @@ class Sandbox:
             raise StatementRefused("The statement must not read a file path.")
         if unknown := relations - self._names - of_kind("AliasIdentifier", "name"):
             raise UnknownTable(f"There is no table {min(unknown).replace(', ', '.')}.")
+        if of_kind("PlanWithUnresolvedIdentifier", "class"):
+            raise UnknownTable("A table must be named, not computed.")
+        return [name for name in sorted(relations - self._names) if self._could_be_foreign(name)]
+
+    def _could_be_foreign(self, name: str) -> bool:
+        return ", " in name or self._session.catalog.tableExists(quoted(name))
 
 
 def _inspect_plan(analyzed) -> None:

@@ -78,17 +78,21 @@ def widen(df: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def with_other_fields(df: DataFrame, text: str) -> DataFrame:
-    """Add a column for each top-level key that isn't one yet, of the type that fits its values in all documents."""
-    rows = compute_once(parse_documents(df, text), "_cells", DOCUMENT.members())
-    others = rows.select(F.explode("_cells")).where(~F.col("key").isin(df.columns))
-    types = dict(sorted(others.groupBy("key").agg(F.schema_of_variant_agg("value")).collect()))
+def tabulate(items: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
+    """A stored result of parsed JSON as a table: some ``keys`` first, then the other keys in use, in order of name.
+
+    What is no object goes into ``value``. A column has the type that fits all of its values, or else stays VARIANT.
+    """
+    item = Json(F.col(column))
+    rows = compute_once(items, "_cells", F.coalesce(item.members(), F.create_map(F.lit("value"), item.value())))
+    types = dict(rows.select(F.explode("_cells")).groupBy("key").agg(F.schema_of_variant_agg("value")).collect())
+    names = list(dict.fromkeys([*keys, *sorted(types)])) or ["value"]
 
     def typed(key: str) -> Column:
-        data_type = re.sub(r"\bVOID\b(?!:)", "STRING", types[key].replace("OBJECT<", "STRUCT<"))
-        return F.try_element_at("_cells", F.lit(key)).try_cast(data_type)
+        data_type = re.sub(r"\bVOID\b(?!:)", "STRING", types.get(key, "VOID").replace("OBJECT<", "STRUCT<"))
+        return F.try_element_at("_cells", F.lit(key)).try_cast(data_type.replace("STRUCT<>", "VARIANT"))
 
-    return rows.select(*df.columns, *map(typed, types)).toDF(*plain_names([*df.columns, *types]))
+    return rows.select(*map(typed, names)).toDF(*plain_names(names))
 
 
 def list_cells(wide: DataFrame, key: str) -> DataFrame:

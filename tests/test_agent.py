@@ -390,7 +390,7 @@ def test_the_sample_examples_give_the_row_counts_of_another_engine(spark):
 
 
 def test_document_examples_run_on_the_current_products(spark):
-    report = run_document_examples(spark, sample_dir("sf0.001"))
+    report = run_document_examples(spark, sample_dir("sf0.001")).where("domain_name = 'product_catalog'")
     assert rows_of(report, "outcome", "column_names") == [("ok", ["value"])]
 
 

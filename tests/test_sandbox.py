@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import ParseException
 
 from askframe.agent.data_sources import folder_tables
-from askframe.agent.document_queries import DocumentSandbox, for_spark
+from askframe.agent.document_queries import DocumentSandbox
 from askframe.agent.sandbox import Sandbox, StatementRefused, UnknownTable
 from tests.support import frame, rows_of, write_table
 
@@ -72,6 +72,10 @@ def test_nothing_is_substituted_and_nothing_but_a_query_runs(sandbox, tmp_path):
     "statement",
     [
         "SELECT misspelt FROM secrets",
+        "SELECT misspelt FROM secrets AS secrets",
+        "SELECT misspelt FROM default.secrets AS `default, secrets`",
+        "SELECT misspelt FROM IDENTIFIER('sec' || 'rets')",
+        "WITH secrets AS (SELECT misspelt FROM secrets) SELECT 1",
         "SELECT * FROM films WHERE film_id IN (SELECT salary FROM spark_catalog.default.secrets)",
         "SELECT * FROM global_temp.shared_secrets",
         "SELECT (SELECT max(salary) FROM IDENTIFIER('sec' || 'rets'))",
@@ -97,14 +101,15 @@ def test_harmless_lookalikes_run(sandbox, statement, rows):
     assert sandbox.select(statement).count() == rows
 
 
-def test_document_clauses_are_restated_outside_literals_only():
-    source = "FROM c WHERE c.n = 'ARRAY_LENGTH(x) ) SELECT TOP 1 VALUE'"
-    restated = for_spark(f"SELECT TOP 3 VALUE c.id {source} AND ARRAY_LENGTH(c.a) > array_length(c.b)")
-    assert restated == f"SELECT c.id {source} AND array_size(c.a) > array_size(c.b) LIMIT 3"
+def test_document_clauses_are_restated_outside_literals_only(spark):
+    note = "ARRAY_LENGTH(c.a) ) SELECT TOP 1 VALUE"
+    items = frame(spark, [(key, note, [1] * key, [1]) for key in range(7)], "id int, n string, a array<int>, b array<int>")
+    query = f"SELECT TOP 3 VALUE c.id FROM c WHERE c.n = '{note}' AND ARRAY_LENGTH(c.a) > array_length(c.b) ORDER BY c.id"
+    assert rows_of(DocumentSandbox(spark, {"items": items}).select(query)) == [(2,), (3,), (4,)]
 
 
 def test_document_queries_run_on_the_current_products(spark, tmp_path):
-    variants = [{"color": "red"}, {"color": "tan"}]
+    variants = [{"color": "red", "sku": "L1"}, {"color": "tan", "size": "M"}]
     lamp = {"id": "lamp", "category": "home", "price": 5, "tags": ["sale"], "variants": variants, "watts": {"max": 60}}
     writes = [{**lamp, "price": 99}, lamp, {"id": "rug", "category": "home", "price": 7, "brand": None, "note": None}]
     write_table(tmp_path, "product_feed", [{"feed_seq": n, "body": json.dumps(body)} for n, body in enumerate(writes)])
@@ -120,5 +125,5 @@ def test_document_queries_run_on_the_current_products(spark, tmp_path):
         "SELECT p.id FROM products p WHERE p.watts.max > 40": [("lamp",)],
     }
     assert {query: rows_of(sandbox.select(query)) for query in expected} == expected
-    assert sandbox.select("SELECT VALUE v FROM c JOIN v IN c.variants").columns == ["sku", "color", "size"]
+    assert sandbox.select("SELECT VALUE v FROM c JOIN v IN c.variants").columns == ["color", "size", "sku"]
     assert {"watts", "feed_seq", "body", "_document"} & set(sandbox.select("SELECT * FROM c").columns) == {"watts"}
