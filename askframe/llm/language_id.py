@@ -1,7 +1,7 @@
 """Language identification: a bidirectional recurrent network labels every byte, and a text pools its bytes' labels.
 
-The network is fitted on a bounded sample. It is a few kilobytes, so it travels with the tasks and prediction needs no
-shuffle. A text is read as consecutive windows, all of them, so that a huge text takes no more memory than many small.
+The network is fitted on a bounded sample of whole texts. It is a few kilobytes, so it travels with the tasks and
+prediction needs no shuffle. Both directions carry their state through the whole of a text, however long.
 """
 
 from __future__ import annotations
@@ -14,17 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askframe.llm.arrays import runs, subdivide, text_bytes, to_numpy
+from askframe.llm.arrays import runs, text_bytes, to_numpy
 from askframe.llm.columns import restore_row, use_small_batches, whole_row, with_fields
-from askframe.llm.recurrent import Network, label_positions, new_network, padded, train
+from askframe.llm.familiarity import KnownSpellings
+from askframe.llm.recurrent import WINDOW_BYTES, Network, label_totals, new_network, padded, train
 from askframe.operators.frames import compute_once
 from askframe.operators.ranking import top_per_group
 from askframe.sources.scratch import snapshot
 from askframe.sources.tables import broadcast_if_small
 
 UNDETERMINED = "und"
-WINDOW_BYTES = 256
-_WINDOWS_AT_ONCE = 384
 _OVERSAMPLING = 1.5
 
 
@@ -33,13 +32,12 @@ class Training:
     """How a model is fitted.
 
     The sample holds at most ``rows_per_language`` documents of a language and ``max_rows`` in all, chosen by a hash of
-    their text, and of each at most ``excerpt_bytes`` from a place chosen the same way. Each of the ``steps`` draws
-    ``batch_size`` sequences of ``sequence_bytes`` from it, from every language equally often.
+    their text. Each of the ``steps`` draws ``batch_size`` sequences of ``sequence_bytes`` from anywhere in these texts,
+    from every language equally often. Executors cut the sequences out, so only those are gathered.
     """
 
     rows_per_language: int = 1000
     max_rows: int = 20_000
-    excerpt_bytes: int = 2048
     units: int = 8
     steps: int = 250
     batch_size: int = 48
@@ -50,22 +48,20 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """The languages learned, in alphabetical order, and the network that tells them apart."""
+    """The languages learned, in alphabetical order, and the network that tells them apart.
+
+    ``familiarity`` is, per language, the share of its own training sequences that is among the known ``spellings``.
+    """
 
     languages: tuple[str, ...]
     network: Network
+    spellings: KnownSpellings
+    familiarity: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
+    def probabilities(self, texts: pa.Array, window: int = WINDOW_BYTES) -> np.ndarray:
         """For each text and language, the mean over all of the text's bytes; 0 for a text that has none."""
         data, offsets = text_bytes(texts)
-        text, starts, lengths = subdivide(offsets[:-1], np.diff(offsets), WINDOW_BYTES)
-        totals = np.zeros((len(texts), len(self.languages)))
-        by_length = np.argsort(lengths, kind="stable")
-        for first in range(0, len(by_length), _WINDOWS_AT_ONCE):
-            windows = by_length[first : first + _WINDOWS_AT_ONCE]
-            labelled = label_positions(self.network, padded(data, starts[windows], lengths[windows]))
-            np.add.at(totals, text[windows], labelled.sum(axis=1, dtype=np.float64).T)
-        return totals / np.maximum(np.diff(offsets), 1)[:, None]
+        return label_totals(self.network, data, offsets, window) / np.maximum(np.diff(offsets), 1)[:, None]
 
 
 def learn_languages(labelled: DataFrame, training: Training = Training()) -> LanguageClassifier:
@@ -73,14 +69,18 @@ def learn_languages(labelled: DataFrame, training: Training = Training()) -> Lan
 
     Rows without a language or without a letter teach nothing. If there are no others, the model knows no language.
     """
-    sample = _sample(labelled, training).toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
-    languages = tuple(sample["lang"].unique().to_pylist())
+    sample = snapshot(_sample(labelled, training))
+    listed = sample.select("lang", "rank", F.length("bytes").alias("size")).orderBy("lang", "rank").toArrow()
+    languages = tuple(listed["lang"].unique().to_pylist())
     random = np.random.default_rng(training.seed)
     network = new_network(training.units, len(languages), random)
+    sequences, labels = _sequences(sample, listed, training, random)
     if len(languages) > 1:
         rates = np.linspace(training.learning_rate, 0, training.steps, endpoint=False)
-        train(network, _batches(sample, training, random), rates)
-    return LanguageClassifier(languages, network)
+        train(network, _batches(sequences, labels, training.steps), rates)
+    spellings = KnownSpellings.of(sample.select("bytes"))
+    own_texts = (b" ".join(sequences.filter(labels == label).to_pylist()) for label in range(len(languages)))
+    return LanguageClassifier(languages, network, spellings, np.array([*map(spellings.share, own_texts)]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
@@ -94,17 +94,27 @@ def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     return with_fields(docs, _prediction(model, F.col("text")))
 
 
-def keep_identified(docs: DataFrame, model: LanguageClassifier, min_score: float) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageClassifier, min_score: float, min_familiarity: float = 0.0
+) -> DataFrame:
     """The documents in which some language reaches ``min_score``, unchanged. Those without a letter always go.
 
-    A model that knows no language has no ground to reject any others.
+    The network gives even a foreign text one of its languages. So the share of a text that has known spellings must also
+    reach ``min_familiarity`` times what is usual for that language. A model without languages rejects no others.
     """
     if not model.languages:
         return docs.where(_has_letter(F.col("text")))
+
+    @F.arrow_udf("boolean")
+    def is_identified(texts: pa.Array) -> pa.Array:
+        probabilities = model.probabilities(texts)
+        score, usual = probabilities.max(axis=1), model.familiarity[probabilities.argmax(axis=1)]
+        familiarity = np.array([model.spellings.share(text.as_py() or b"") for text in texts])
+        return pa.array((score > 0) & (score >= min_score) & (familiarity >= min_familiarity * usual))
+
     use_small_batches(docs.sparkSession)
-    judged = compute_once(docs.select(whole_row(docs)), "found", _prediction(model, F.col("row.text")))
-    is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
-    return restore_row(judged.where(is_identified), {})
+    judged = compute_once(docs.select(whole_row(docs)), "stays", is_identified(_readable(F.col("row.text"))))
+    return restore_row(judged.where("stays"), {})
 
 
 def _has_letter(text: Column) -> Column:
@@ -116,6 +126,10 @@ def _folded_bytes(text: Column) -> Column:
     return F.lower(text).cast("binary")
 
 
+def _readable(text: Column) -> Column:
+    return F.when(_has_letter(text), _folded_bytes(text))
+
+
 def _prediction(model: LanguageClassifier, text: Column) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
@@ -128,11 +142,11 @@ def _prediction(model: LanguageClassifier, text: Column) -> Column:
         names = pa.array([*model.languages, UNDETERMINED]).take(choice)
         return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
 
-    return predict(F.when(_has_letter(text), _folded_bytes(text)))
+    return predict(_readable(text))
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    """Excerpts of each language's distinct texts with the least hashes.
+    """Each language's distinct texts with the least hashes, as ``bytes``, and their ``rank`` within the ``lang``.
 
     The languages are counted first. That tells below which hash those texts lie, so no others are shuffled or sorted.
     """
@@ -140,22 +154,29 @@ def _sample(labelled: DataFrame, training: Training) -> DataFrame:
     rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 1))
     bound = 2.0**63 * _OVERSAMPLING * training.rows_per_language / F.approx_count_distinct("draw")
     bounds = broadcast_if_small(snapshot(rows.groupBy("lang").agg(bound.alias("bound"))))
-    drawn = rows.join(bounds, "lang").where("draw <= bound").withColumn("bytes", _folded_bytes(F.col("text")))
-
-    start = F.pmod("draw", F.greatest(F.length("bytes") - training.excerpt_bytes + 1, F.lit(1))).cast("int") + 1
-    excerpts = drawn.select("lang", "draw", F.substring("bytes", start, training.excerpt_bytes).alias("excerpt"))
-    ranked = top_per_group(excerpts.distinct(), ["lang"], ["draw"], training.rows_per_language, "rank")
-    return ranked.orderBy("rank", "lang").limit(training.max_rows)
-
-
-def _batches(
-    sample: pa.Table, training: Training, random: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    data, offsets = text_bytes(sample["excerpt"])
-    sizes = np.diff(offsets)
-    first_rows, row_counts = runs(to_numpy(sample["lang"]))
-    while True:
-        labels = random.integers(len(first_rows), size=training.batch_size)
-        rows = first_rows[labels] + random.integers(row_counts[labels])
-        lengths = np.minimum(sizes[rows], training.sequence_bytes)
-        yield padded(data, offsets[rows] + random.integers(sizes[rows] - lengths + 1), lengths), labels
+    drawn = rows.join(bounds, "lang").where("draw <= bound").dropDuplicates(["lang", "draw"])
+    drawn = snapshot(drawn.select("lang", "draw", _folded_bytes(F.col("text")).alias("bytes")))
+    ranked = top_per_group(drawn.drop("bytes"), ["lang"], ["draw"], training.rows_per_language, "rank")
+    return drawn.join(F.broadcast(ranked.orderBy("rank", "lang").limit(training.max_rows)), ["lang", "draw"])
+
+
+def _sequences(
+    sample: DataFrame, listed: pa.Table, training: Training, random: np.random.Generator
+) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The sequences of all steps and the number of each one's language, given the sizes of the sample's texts."""
+    first_rows, row_counts = runs(to_numpy(listed["lang"]))
+    labels = random.integers(len(first_rows), size=training.steps * training.batch_size if len(listed) else 0)
+    chosen = listed.take(first_rows[labels] + random.integers(row_counts[labels]))
+    starts = random.integers(np.maximum(to_numpy(chosen["size"]) - training.sequence_bytes, 0) + 1, dtype=np.int32)
+    wanted = chosen.append_column("start", [starts]).append_column("number", [np.arange(len(labels))])
+    cut = sample.join(F.broadcast(sample.sparkSession.createDataFrame(wanted)), ["lang", "rank"])
+    sequence = F.substring("bytes", F.col("start") + 1, training.sequence_bytes).alias("sequence")
+    return cut.select("number", sequence).toArrow().sort_by("number")["sequence"], labels
+
+
+def _batches(sequences: pa.ChunkedArray, labels: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each sequence is followed by another. A network that never saw a change of language would cling to the first."""
+    data, offsets = text_bytes(sequences)
+    for batch in np.array_split(np.arange(len(labels)), steps):
+        symbols = padded(data, offsets[batch], np.diff(offsets)[batch])
+        yield tuple(np.vstack([part, np.roll(part, 1, axis=1)]) for part in np.broadcast_arrays(symbols, labels[batch]))

@@ -11,12 +11,20 @@ from typing import NamedTuple
 
 import numpy as np
 
+from askframe.llm.arrays import subdivide
+
 # The symbol that fills a sequence up. Its update gate is saturated, so it changes no state and passes no gradient.
 PAD = 256
 _SYMBOLS = 257
 _RESET, _UPDATE, _CANDIDATE = range(3)
 _SATURATED = 1e4
 
+WINDOW_BYTES = 1024
+_BYTES_AT_ONCE = 1 << 18
+
+# States this close move the mean probability of a text by about the rounding of single precision.
+_SAME_STATE = 1e-4
+
 
 class Network(NamedTuple):
     """The weights: ``inputs`` per gate and symbol of either direction, and the others per direction."""
@@ -36,23 +44,50 @@ def new_network(units: int, labels: int, random: np.random.Generator) -> Network
     return Network(*(weights.astype(np.float32) for weights in (inputs, recurrent, output, np.zeros((labels, 1)))))
 
 
-def padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, min_steps: int = 0) -> np.ndarray:
     """Ranges of some bytes as a matrix of sequences."""
-    steps = np.arange(lengths.max())[:, None]
+    steps = np.arange(max(lengths.max(), min_steps))[:, None]
     return np.where(steps < lengths, data.take(starts + steps, mode="clip"), np.int16(PAD))
 
 
 def label_positions(network: Network, sequences: np.ndarray) -> np.ndarray:
     """The probability of each label at each position, as (label, step, sequence); 0 where a sequence is padded."""
-    symbols = _both_ways(sequences)
-    states = _blank_states(network, symbols)
-    for step, current in enumerate(symbols):
-        states[step + 1], *_ = _advance(network, states[step], current)
-    return _softmax(network, _aligned(states[1:])).reshape(-1, *sequences.shape) * (sequences != PAD)
+    return _labels(network, _states(network, sequences), sequences)
+
+
+def label_totals(network: Network, data: np.ndarray, offsets: np.ndarray, window: int = WINDOW_BYTES) -> np.ndarray:
+    """Per text and label, the sum of the probabilities that one traversal of the whole text gives its positions.
+
+    The windows of all texts are read side by side. Each starts from a guess at the states that its neighbours end in,
+    taken from their nearest bytes, and is read again as long as they turn out to end in others.
+    """
+    text, starts, lengths = subdivide(offsets[:-1], np.diff(offsets), window)
+    later = np.flatnonzero(text[1:] == text[:-1]) + 1
+    shape = (2, len(text), network.inputs.shape[-1])
+    entering, leaving = np.zeros(shape, network.inputs.dtype), np.zeros(shape, network.inputs.dtype)
+    reach = -(-window // 4)
+    for some in _groups(later, reach):
+        behind = padded(data, starts[some] - reach, np.full(len(some), reach))
+        ahead = padded(data, starts[some], np.minimum(lengths[some], reach), reach)
+        entering[0, some], entering[1, some - 1] = _states(network, behind, ahead=ahead)[-1]
+
+    sums, stale = np.zeros((len(text), len(network.bias))), np.arange(len(text))
+    while len(stale):
+        for some in _groups(stale[np.argsort(lengths[stale], kind="stable")], window):
+            sequences = padded(data, starts[some], lengths[some])
+            states = _states(network, sequences, entering[:, some])
+            leaving[:, some], sums[some] = states[-1], _labels(network, states, sequences).sum(axis=1, dtype=float).T
+        used = entering.copy()
+        entering[0, later], entering[1, later - 1] = leaving[0, later - 1], leaving[1, later]
+        is_stale = (np.abs(entering - used) > _SAME_STATE).any(axis=(0, 2))
+        entering[:, ~is_stale], stale = used[:, ~is_stale], np.flatnonzero(is_stale)
+    totals = np.zeros((len(offsets) - 1, len(network.bias)))
+    np.add.at(totals, text, sums)
+    return totals
 
 
 def gradients(network: Network, sequences: np.ndarray, labels: np.ndarray) -> Network:
-    """The gradient of the mean cross-entropy over all positions, by backpropagation through time."""
+    """The gradient of the mean cross-entropy, for labels per position or sequence, by backpropagation through time."""
     symbols = _both_ways(sequences)
     states, trace = _blank_states(network, symbols), []
     for step, current in enumerate(symbols):
@@ -61,7 +96,7 @@ def gradients(network: Network, sequences: np.ndarray, labels: np.ndarray) -> Ne
 
     aligned, is_real = _aligned(states[1:]), (sequences != PAD).ravel()
     d_scores = _softmax(network, aligned)
-    d_scores[np.tile(labels, len(sequences)), np.arange(sequences.size)] -= 1
+    d_scores[np.broadcast_to(labels, sequences.shape).ravel(), np.arange(sequences.size)] -= 1
     d_scores *= is_real / is_real.sum()
     d_forward, d_backward = (d_scores.T @ network.output).reshape(2, *sequences.shape, -1)
     d_states = np.stack([d_forward, d_backward[::-1]], axis=1)
@@ -93,8 +128,28 @@ def train(network: Network, batches: Iterable[tuple[np.ndarray, np.ndarray]], ra
             weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
 
-def _both_ways(sequences: np.ndarray) -> np.ndarray:
-    return np.stack([sequences, sequences[::-1] + _SYMBOLS], axis=1)
+def _groups(numbers: np.ndarray, steps: int) -> list[np.ndarray]:
+    return np.array_split(numbers, -(-len(numbers) // max(_BYTES_AT_ONCE // steps, 1))) if len(numbers) else []
+
+
+def _states(
+    network: Network, sequences: np.ndarray, initial: np.ndarray | float = 0, ahead: np.ndarray | None = None
+) -> np.ndarray:
+    """The initial states and those after each step. The backward direction reads the sequences ``ahead``, if given."""
+    symbols = _both_ways(sequences, ahead)
+    states = _blank_states(network, symbols)
+    states[0] = initial
+    for step, current in enumerate(symbols):
+        states[step + 1], *_ = _advance(network, states[step], current)
+    return states
+
+
+def _labels(network: Network, states: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+    return _softmax(network, _aligned(states[1:])).reshape(-1, *sequences.shape) * (sequences != PAD)
+
+
+def _both_ways(sequences: np.ndarray, ahead: np.ndarray | None = None) -> np.ndarray:
+    return np.stack([sequences, (sequences if ahead is None else ahead)[::-1] + _SYMBOLS], axis=1)
 
 
 def _blank_states(network: Network, symbols: np.ndarray) -> np.ndarray:

@@ -45,3 +45,14 @@ def edited(text: str, seed: object, edits: int) -> str:
     for place in draw.sample(range(len(words)), edits):
         words[place] = f"edit{draw.random()}"
     return " ".join(words)
+
+
+# Texts in none of the sample corpus's languages.
+FOREIGN_TEXTS = [
+    "Вчера вечером мы долго гуляли по старому городу и говорили о погоде.",
+    "昨天晚上我们在老城里散步了很久，还聊了天气和明天的计划。",
+    "مشينا مساء أمس طويلا في المدينة القديمة وتحدثنا عن الطقس.",
+    "Eilen illalla kävelimme pitkään vanhassa kaupungissa ja puhuimme säästä sekä huomisen suunnitelmista.",
+    "Ieri sera abbiamo passeggiato a lungo nella città vecchia e abbiamo parlato del tempo e dei progetti per domani.",
+    "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz    ", k=300)),
+]

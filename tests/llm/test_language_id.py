@@ -1,3 +1,6 @@
+import zlib
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from askframe.llm.language_id import Training, identify_languages, keep_identified, learn_languages
 from askframe.llm.queries import document_languages
 from askframe.llm.recurrent import PAD, Network, gradients, label_positions, new_network, padded
-from tests.llm.corpora import documents, sample_table, with_clashing_columns
+from tests.llm.corpora import FOREIGN_TEXTS, documents, sample_table, with_clashing_columns
 from tests.support import frame, rows_of, sample_dir
 
 LABELLED = [("abba baba ab " * 30, "ab"), ("xyzzy zyx yy " * 30, "xy"), ("no label", None), (None, "no"), ("1", "x")]
@@ -43,10 +46,57 @@ def test_a_position_depends_on_both_sides_but_not_on_padding():
 def test_held_out_documents_get_their_language(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_table("documents", "sf0.01")}
     held_out = document_languages(spark, sample_dir("sf0.01")).where("held_out").collect()
+    assert {row.doc_id for row in held_out} == {key for key in truth if zlib.crc32(str(key).encode()) % 4 == 2}
     assert len(held_out) > 200 and all(0 <= row.score <= 1 for row in held_out)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) > 0.98
 
 
+def plain_probabilities(network, text):
+    """One byte after the other through the whole text, in each direction."""
+    scores = np.tile(network.bias.T.astype(float), (len(text), 1))
+    for direction, order in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(network.inputs.shape[-1])
+        for at in order:
+            given, recalled = network.inputs[:, text[at] + (PAD + 1) * direction], state @ network.recurrent[:, direction]
+            reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            scores[at] += network.output[direction] @ state
+    return (np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("window", [1, 7, 64, 1024])
+@pytest.mark.parametrize("longer_memory", [0, 4])
+def test_windows_of_any_size_give_the_result_of_one_traversal(classifier, window, longer_memory):
+    inputs = classifier.network.inputs + np.float32([0, longer_memory, 0])[:, None, None]
+    model = replace(classifier, network=classifier.network._replace(inputs=inputs))
+    texts = [b"a", b"abba" + b" " * 500 + b"zyx", b"xy ab " * 40, b"zzzzzzz"]
+    expected = np.array([plain_probabilities(model.network, text) for text in texts])
+    assert model.probabilities(pa.array(texts), window) == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_language_is_learned_from_all_parts_of_its_texts(spark):
+    parts = {"ab": ["abba ", "baab ", "cddc "], "xy": ["xyzzy ", "uvvu ", "wwtt "]}
+    labelled = [("".join(part * 20_000 for part in own), lang) for lang, own in parts.items()]
+    model = learn_languages(frame(spark, labelled, "text string, lang string"), Training(steps=60))
+    probes = frame(spark, [(part * 9, lang) for lang, own in parts.items() for part in own] + labelled, "text string, lang string")
+    assert identify_languages(probes, model).where("lang_pred = lang AND score > 0.95").count() == 8
+
+
+def test_a_tie_goes_to_the_first_language(spark, classifier):
+    network = classifier.network._replace(output=0 * classifier.network.output, bias=0 * classifier.network.bias)
+    found = identify_languages(documents(spark, [(1, "xyzzy")]), replace(classifier, network=network))
+    assert rows_of(found, "lang_pred", "score") == [("ab", 0.5)]
+
+
+def test_unknown_languages_go_and_mixtures_of_known_ones_stay(spark):
+    rows = [(row["text"], row["lang"]) for row in sample_table("documents")]
+    examples = {lang: text[:400] for text, lang in rows if len(text) > 400}
+    rows += [(f"{examples['en']} {examples[other]}", None) for other in ("de", "es", "fr")]
+    foreign = [(text, "fr" if number % 2 else None) for number, text in enumerate(FOREIGN_TEXTS)]
+    docs = frame(spark, rows + foreign, "text string, lang string")
+    assert set(rows_of(keep_identified(docs, learn_languages(docs), 0.4, min_familiarity=0.5))) == set(rows)
+
+
 def test_every_byte_of_a_long_text_counts(classifier):
     (shares,) = classifier.probabilities(pa.array(["abba " * 40_000 + "xyzzy" * 60_000]))
     assert classifier.languages == ("ab", "xy") and shares == pytest.approx([0.4, 0.6], abs=0.02)
