@@ -24,6 +24,9 @@ from askframe.sources.tables import read_table
 # Low enough to keep a document that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
 
+# A text must have at least half as large a share of known spellings as is usual for its language.
+MIN_FAMILIARITY = 0.5
+
 # The shards hold a document once at most; repeating it is left to the training run.
 SINGLE_EPOCH_MIXTURE = replace(TRAINING_MIXTURE, max_epochs=1)
 
@@ -33,13 +36,14 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     So null and empty texts go. A document without a ``lang`` is judged like any other, and repeated rows fare alike.
     """
-    return keep_identified(docs, learn_languages(docs), MIN_LANGUAGE_SCORE)
+    return keep_identified(docs, learn_languages(docs), MIN_LANGUAGE_SCORE, MIN_FAMILIARITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of exact and near copies.
 
-    A repeated row stays once, null and empty texts are copies of each other, and rows without an id all stay.
+    A repeated row stays once, null and empty texts are copies of each other, and rows without an id all stay. Of
+    different rows with one id, that with the least text stays.
     """
     return drop_near_duplicates(docs)
 
