@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from askframe.llm.arrays import offsets_of, runs
+from askframe.llm.arrays import runs
 from askframe.llm.columns import valid_text, with_fields
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -86,10 +86,13 @@ class PieceEncoder:
 
 
 class WordwiseEncoder(dict[str, bytes]):
-    """Wraps an encoder that drops white space, and remembers the packed tokens of a bounded number of words."""
+    """Wraps an encoder that drops white space, and remembers the packed tokens of a bounded number of words.
+
+    That serves only texts that fit one chunk. Chunks that are spliced come with the tokenizer's own offsets.
+    """
 
     def __init__(self, encoder: JsonEncoder | PieceEncoder):
-        self._encoder, self.margin = encoder, encoder.margin
+        self._encoder, self.margin, self.encode = encoder, encoder.margin, encoder.encode
         if list(self.ids(_SPACING_PROBE)) != encoder.ids(_SPACING_PROBE):
             raise ValueError("This tokenizer encodes white space, so its words cannot be encoded apart")
 
@@ -102,17 +105,6 @@ class WordwiseEncoder(dict[str, bytes]):
     def ids(self, text: str) -> Sequence[int]:
         return np.frombuffer(b"".join(map(self.__getitem__, _words(text))), np.intc)
 
-    def encode(self, text: str, start: int, stop: int) -> Chunk:
-        words = _words(text[start:stop])
-        lengths = np.fromiter(map(len, words), int)
-        if lengths.max() > _REMEMBERED_WORD_CHARS:
-            # Only the tokenizer knows the word boundaries in text that is written without spaces.
-            return self._encoder.encode(text, start, stop)
-        tokens = list(map(self.__getitem__, words))
-        ids, sizes = np.frombuffer(b"".join(tokens), np.intc), np.fromiter(map(len, tokens), int)
-        filled = np.flatnonzero(sizes)
-        return Chunk(ids, start + offsets_of(lengths + 1)[filled], offsets_of(sizes)[filled] // ids.itemsize)
-
 
 Encoder = JsonEncoder | PieceEncoder | WordwiseEncoder
 ENCODERS = {".json": JsonEncoder, ".model": PieceEncoder}
@@ -125,8 +117,8 @@ def count_tokens(
 
     ``vocabulary`` is a ``.json`` or ``.model`` file, by its path or by its name in the folder ``$TOKENIZER_DIR``; it is
     read once and sent to the executors. No tokens are added, and special strings in a text count as the tokenizer's
-    default has it. ``by_word`` is for tokenizers that drop white space: a task then encodes each distinct word only
-    once, which is much faster. A tokenizer that keeps white space is refused.
+    default has it. ``by_word`` is for tokenizers that drop white space: within the texts of a single chunk, a task
+    then encodes each distinct word only once, which is much faster. A tokenizer that keeps white space is refused.
 
     Null and empty texts have no tokens. There is no shuffle; repeated rows stay, and an empty table stays empty.
     Columns named like the added ones are replaced.

@@ -8,9 +8,10 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from askframe.llm.queries import document_token_counts
 from askframe.llm.token_counts import ENCODERS, FOLDER_VARIABLE, WordwiseEncoder, count_tokens, spliced_tokens
 from tests.llm.corpora import documents, prose, sample_table, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, sample_dir
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 ENCODINGS = [(VOCABULARIES[0], True), *((name, False) for name in VOCABULARIES)]
@@ -63,3 +64,11 @@ def test_counts_are_those_of_the_library(spark, vocabulary, by_word):
 def test_words_are_counted_apart_only_where_that_is_exact(spark, vocabulary):
     with pytest.raises(ValueError):
         count_tokens(documents(spark, []), vocabulary, by_word=True)
+
+
+def test_the_job_splices_long_texts_and_flags_those_over_the_limit(spark):
+    texts = {row["doc_id"]: row["text"] for row in sample_table("documents", "sf0.01")}
+    counts = {doc_id: len(whole_text_encoder(VOCABULARIES[0])(text)) for doc_id, text in texts.items()}
+    found = rows_of(document_token_counts(spark, sample_dir("sf0.01")))
+    assert [row[:4] for row in found] == [(key, len(texts[key].encode()), count, count > 2048) for key, count in counts.items()]
+    assert max(row[4] for row in found) > 1
