@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units were changed.
 
 Items and documents are cut into windows of tokens, which are hashed both as templates and as they stand (a change of
-case hides names), and joined on these hashes. Windows that agree on where the item starts form an alignment. It has
-consistent slots if whatever was the same in the item is the same in the document, and different names stay different.
+case hides names), and joined on these hashes. Windows that agree on where the item starts form an alignment, and
+alignments that a few added or omitted words set apart form one occurrence. That has consistent slots if whatever was the
+same in the item is the same in the document, and different names stay different.
 
 A Bloom filter of the benchmark's windows, of fixed size, lets tasks drop nearly all of the corpus's windows before the
 join. It never drops a match, and a benchmark too large for it only makes the join larger.
@@ -37,8 +38,8 @@ _FILTER_SHIFTS = (0, 32)
 class Matching:
     """When a document leaks an item.
 
-    It does if it has ``min_verbatim`` consecutive tokens of the item, or if alignments with consistent slots cover
-    ``min_coverage`` of it. An item shorter than a ``window`` must match whole; under ``min_words`` tokens it is too
+    It does if it has ``min_verbatim`` consecutive tokens of the item, or if an occurrence with consistent slots
+    covers ``min_coverage`` of it. An item shorter than a ``window`` must match whole; under ``min_words`` tokens it is too
     common a phrase to match at all. For the same reason a template needs ``min_words`` that aren't placeholders.
     """
 
@@ -55,8 +56,8 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` that it leaks, from two tables with those ids and a ``text``.
 
-    ``coverage`` is the share of the item's tokens in consistent alignments, ``verbatim`` tells whether a long stretch
-    is unchanged, and ``changed_slots`` counts the numbers, names and units that differ.
+    ``coverage`` is the share of the item's tokens in its best consistent occurrence, ``verbatim`` tells whether a long
+    stretch is unchanged, and ``changed_slots`` counts the numbers, names and units that differ.
 
     Null and empty texts match nothing, and rows without an id take no part. Repeated rows count once. A text of any
     length is searched whole, and other columns are ignored. If either table is empty, so is the result.
@@ -86,9 +87,8 @@ def _leaks_by_pattern(docs: DataFrame, benchmark: DataFrame, matching: Matching)
     members = held.where("start = 0").selectExpr("id AS doc_id", "pattern").distinct()
     matches = held.drop("id").distinct().alias("doc").join(broadcast_if_small(items.alias("item")), "hash")
 
-    covered = F.array_distinct(F.flatten(F.collect_set(F.when(F.col("is_consistent"), F.col("positions")))))
-    pairs = _alignments(matches, matching).groupBy("pattern", "item_id").agg(
-        (F.size(covered) / F.max("length")).alias("coverage"),
+    pairs = _occurrences(_alignments(matches, matching)).groupBy("pattern", "item_id").agg(
+        F.max("coverage").alias("coverage"),
         F.max("verbatim").alias("verbatim"),
         F.max("changed_slots").alias("changed_slots"),
     )
@@ -179,15 +179,12 @@ def _bloom_filter(items: DataFrame) -> Broadcast:
 
 
 def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
-    """Per pattern, item and offset between them: the item's ``positions`` that match, and how their values compare."""
+    """Per pattern, item and offset between them: the item's ``tokens`` that match, and whether ``verbatim``."""
 
     def paired(kind: Column, index: Column) -> Column:
         was, now = F.col("item.values")[index].alias("was"), F.col("doc.values")[index].alias("now")
         return F.struct((F.col("item.start") + index).alias("position"), kind.alias("kind"), was, now)
 
-    def variety(tokens: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(*(token[f] for f in fields)))))
-
     # An alignment holds no more than the item's tokens, however long or repetitive the document is.
     offset = (F.col("doc.start") - F.col("item.start")).alias("offset")
     aligned = matches.groupBy("pattern", F.col("item.id").alias("item_id"), "item.length", offset)
@@ -195,23 +192,36 @@ def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     aligned = aligned.agg(F.sort_array(F.flatten(windows)).alias("tokens")).withColumn(
         "tokens", F.filter("tokens", lambda token, index: ~token.eqNullSafe(F.get("tokens", index - 1)))
     )
-    parts = aligned.withColumns(
-        {
-            "slots": F.filter("tokens", lambda token: token["kind"] != WORD),
-            "names": F.filter("tokens", lambda token: token["kind"] == NAME),
-            "same": F.filter("tokens", lambda token: token["was"] == token["now"])["position"],
-        }
-    )
-    slots, names = F.col("slots"), F.col("names")
+    parts = aligned.withColumn("same", F.filter("tokens", lambda token: token["was"] == token["now"])["position"])
     reach = F.least("length", F.lit(matching.min_verbatim)).cast("int") - 1
+    long_runs = F.filter("same", lambda at, index: F.get("same", index + reach) == at + reach)
+    return parts.withColumn("verbatim", F.size(long_runs) > 0).drop("same")
+
+
+def _occurrences(alignments: DataFrame) -> DataFrame:
+    """Chain the alignments whose offsets are at most half the item apart, and judge the slots of each chain as one.
+
+    Where alignments overlap in the item, as those of an item that repeats itself do, the longest counts.
+    """
+
+    def variety(tokens: Column, *fields: str) -> Column:
+        return F.size(F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(*(token[f] for f in fields)))))
+
+    in_order = Window.partitionBy("pattern", "item_id").orderBy("offset")
+    marked = alignments.withColumn("is_apart", 2 * (F.col("offset") - F.lag("offset").over(in_order)) > F.col("length"))
+    chained = marked.withColumns({"chain": F.count_if("is_apart").over(in_order), "size": F.size("tokens")})
+    chain = ["pattern", "item_id", "length", "chain"]
+    best = F.max_by(F.struct("kind", "was", "now"), F.struct("size", "offset")).alias("token")
+    verbatim = F.max("verbatim").alias("verbatim")
+    positions = chained.select("*", F.inline("tokens")).groupBy(*chain, "position").agg(best, verbatim)
+
+    slots = F.filter("tokens", lambda token: token["kind"] != WORD)
+    names = F.filter("tokens", lambda token: token["kind"] == NAME)
     keeps_equals = variety(slots, "was", "now") == variety(slots, "was")
     keeps_names_apart = variety(names, "now") == variety(names, "was")
-    return parts.select(
-        "pattern",
-        "item_id",
-        "length",
-        F.col("tokens.position").alias("positions"),
-        (keeps_equals & keeps_names_apart).alias("is_consistent"),
-        (F.size(F.filter("same", lambda at, index: F.get("same", index + reach) == at + reach)) > 0).alias("verbatim"),
-        (F.size("tokens") - F.size("same")).alias("changed_slots"),
+    return positions.groupBy(*chain).agg(F.collect_list("token").alias("tokens"), verbatim).withColumns(
+        {
+            "coverage": F.when(keeps_equals & keeps_names_apart, F.size("tokens") / F.col("length")).otherwise(0.0),
+            "changed_slots": F.size(F.filter("tokens", lambda token: token["was"] != token["now"])),
+        }
     )

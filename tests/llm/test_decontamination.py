@@ -1,5 +1,7 @@
 """The benchmark questions here are made up for the tests."""
 
+import itertools
+import random
 import re
 
 import pyarrow as pa
@@ -44,18 +46,40 @@ def test_changed_parameters_are_caught_where_slots_are_consistent(spark):
         QUESTION.format("Zoë", "Kim", "Zoë", 4, 5, "km", "hours"),
         " ".join(ORIGINAL.split()[5:17]),
         "yes or no",
+        QUESTION.format("Zoë", "Kim", "Lee", 4, 5, "km", "hours").replace("there.", "there too."),
     ]
     docs = documents(spark, [(n, f"{prose(n, 50)} {passage} {prose(-n, 50)}") for n, passage in enumerate(passages)])
     assert rows_of(find_leaks(docs, benchmark(spark)), "doc_id", "item_id", "verbatim", "changed_slots") == [
         (0, 1, True, 0),
         (1, 1, True, 0),
         (2, 1, False, 7),
-        (3, 1, False, 4),
+        (3, 1, False, 7),
         (4, 1, True, 0),
         (5, 2, False, 1),
     ]
 
 
+def test_random_parameters_leak_exactly_if_they_map_the_slots_one_to_one(spark):
+    draw, rows, expected = random.Random(0), [], []
+    was = ("Ada", "Ben", "Ada", 3, 12, "miles", "miles")
+    for doc_id in range(300):
+        passages, leaks = [], False
+        for _ in range(draw.choice([1, 1, 2])):
+            now = (*draw.choices(["Zoë", "Kim"], k=3), *draw.choices([5, 6], k=2), *draw.choices(["km", "km", "hours"], k=2))
+            pairs = itertools.combinations(range(len(was)), 2)
+            leaks |= all(now[a] == now[b] if was[a] == was[b] else b > 2 or now[a] != now[b] for a, b in pairs)
+            passages.append(QUESTION.format(*now).replace("there", draw.choice(["there", "there too", "there as well"])))
+        rows.append((doc_id, " ".join([prose(doc_id, 9), *passages])))
+        expected += [(doc_id,)] * leaks
+    assert rows_of(find_leaks(documents(spark, rows), benchmark(spark)), "doc_id") == expected and len(expected) > 30
+
+
+def test_an_item_that_repeats_its_own_template_is_caught(spark):
+    line = "then the keeper puts {} more apples into the basket of {}."
+    item, copy = (" ".join(map(line.format, numbers, names)) for numbers, names in [("123", "BCD"), ("789", "XYZ")])
+    assert rows_of(find_leaks(documents(spark, [(1, copy)]), benchmark(spark, [(7, item)]))) == [(1, 7, 1.0, False, 6)]
+
+
 def test_odd_rows_have_defined_results(spark):
     start, end = ORIGINAL[:50], ORIGINAL[50:95]
     rows = [(None, ORIGINAL), (1, None), (2, ""), (3, start), (4, end), (4, end), (5, prose(9, 20))]
