@@ -7,8 +7,8 @@ the few links needed to connect them:
 
 1. Exact copies are reduced to one text. Texts that lead to the same first neighbour share tiles, and each tile meets
    that neighbour. This connects a group of near copies in linear time, however large it is.
-2. A common passage can crowd a bucket with texts that are otherwise unlike. A text leaves such buckets if too much of
-   it occurs in no other of their texts, which proves that it has no link there. This takes linear time too.
+2. A common passage can crowd a bucket with texts that are otherwise unlike. Such buckets give way to one per rare
+   shingle, by a prefix filter that loses no link. Texts that share only the passage are in none together.
 3. A bucket that still spans several classes has strays: the texts outside its largest class. Their tiles meet all other
    tiles of the bucket. This finds every remaining link, at the cost of strays times bucket size.
 """
@@ -22,13 +22,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from askframe.functions.identity import row_hash
 from askframe.llm.arrays import list_array, offsets_of, owners, piece_sums, ranges, text_slices, to_numpy
 from askframe.llm.bag_minhash import Bags, band_hashes, shingle_bags, signatures
-from askframe.llm.columns import use_small_batches, valid_text
+from askframe.llm.columns import ROW, restore_row, use_small_batches, valid_text, whole_row
 from askframe.llm.components import connected_components
+from askframe.operators.ranking import first_per_group
 from askframe.sources.scratch import brief_snapshot, snapshot
 from askframe.sources.tables import broadcast_if_small
 
@@ -75,12 +77,16 @@ def duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each class, unchanged and once. Rows without an id cannot be judged, and stay."""
+    """The first document of each class, unchanged and once. Rows without an id cannot be judged, and stay.
+
+    Of different rows with one id, that with the least text stays, and among those always the same.
+    """
     classes = _classes(docs, similarity, TILE_BYTES)
     set_aside = classes.where("class_id < doc_id OR copies > 1").select(F.col("doc_id").alias("id"), "class_id")
     ids, is_first = broadcast_if_small(set_aside), set_aside["class_id"] == set_aside["id"]
-    repeated = docs.join(ids, (docs["doc_id"] == ids["id"]) & is_first, "semi").dropDuplicates(["doc_id"])
-    return docs.join(ids, docs["doc_id"] == ids["id"], "anti").union(repeated)
+    repeated = docs.join(ids, (docs["doc_id"] == ids["id"]) & is_first, "semi").select("doc_id", whole_row(docs))
+    once = restore_row(first_per_group(repeated, ["doc_id"], [f"{ROW}.text", row_hash(F.col(ROW))]), {})
+    return docs.join(ids, docs["doc_id"] == ids["id"], "anti").union(once)
 
 
 def _classes(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
@@ -141,7 +147,7 @@ def _link_members(members: DataFrame, texts: DataFrame, similarity: Similarity,
         seats = tiled.select(F.col("tile").alias("meeting"), F.explode(F.array("node", "near")).alias("node"))
         roots = connected_components(_meet(seats.distinct().withColumn("label", F.col("node")), candidates, similarity))
         labels = tiled.join(roots, "node", "left").select("node", "tile", F.coalesce("root", "node").alias("label"))
-        seats = _stray_seats(_without_loners(members.join(labels, "node"), candidates, similarity), tile_bytes)
+        seats = _stray_seats(_without_crowds(members.join(labels, "node"), candidates, similarity), tile_bytes)
         return roots.union(snapshot(_meet(seats, candidates, similarity)))
 
 
@@ -156,40 +162,49 @@ def _tiled(nodes: DataFrame, tile_bytes: int) -> DataFrame:
     return nodes.join(broadcast_if_small(snapshot(crowds)), "near", "left").select(*nodes.columns, tile.alias("tile"))
 
 
-def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take out of the crowded buckets each node that can have no link within them.
-
-    A text is no more similar to another than the share of its shingles that any other holds too.
-    """
+def _without_crowds(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace the crowded buckets with others, such that any two of their texts that are linked still share one."""
     classes = members.groupBy("bucket").agg(F.count_if(F.col("node") == F.col("label")).alias("crowd"))
     crowded = snapshot(classes.where(F.col("crowd") > _CROWD_CLASSES))
     if crowded.isEmpty():
         return members
     marked, in_crowd = members.join(broadcast_if_small(crowded), "bucket", "left"), F.isnotnull("crowd")
-    nodes = broadcast_if_small(snapshot(marked.where(in_crowd).select("node").distinct()))
-    texts = candidates.join(nodes, "node", "semi").select("node", "text")
+    nodes = broadcast_if_small(snapshot(marked.where(in_crowd).select("node", "size", "tile", "label").distinct()))
+    shares = _shingle_shares(candidates.join(nodes, "node").select("node", "label", "text"), similarity)
+    with brief_snapshot(shares) as shares:
+        rare = snapshot(_prefix_buckets(shares, similarity.threshold))
+    return marked.where(~in_crowd).unionByName(rare.join(nodes, "node"), allowMissingColumns=True)
 
-    uses = _shingle_shares(texts, similarity).groupBy("shingle").agg(
-        F.count("*").alias("texts"), F.min("node").alias("node"), F.min("share").alias("share")
-    )
-    balance = texts.selectExpr("node", "1D AS share").union(uses.where("texts = 1").selectExpr("node", "-share"))
-    shared = balance.groupBy(F.col("node").alias("loner")).agg(F.sum("share").alias("share"))
-    loners = broadcast_if_small(snapshot(shared.where(F.col("share") < similarity.threshold - _ROUNDING).drop("share")))
-    return marked.join(loners, (F.col("node") == F.col("loner")) & in_crowd, "anti").drop("crowd")
+
+def _prefix_buckets(shares: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` in a ``bucket`` for each shingle that could be the rarest that it has in common with a linked text.
+
+    All that is rarer then lies outside their overlap. That is at most 1 - t of either text at the threshold t, and at
+    most (1 - t) / (1 + t) of the lighter one. A shingle that a single class holds can link nothing new, and comes first.
+    """
+    in_several_classes = (F.min("label") < F.max("label")).alias("is_open")
+    uses = shares.groupBy("shingle").agg(F.count("*").alias("texts"), in_several_classes).where("is_open")
+    common = shares.join(broadcast_if_small(snapshot(uses.drop("is_open"))), "shingle")
+    rarer = 1 - _ROUNDING - F.sum("share").over(Window.partitionBy("node", "bag").orderBy(F.desc("texts"), "shingle"))
+    prefixes = snapshot(common.withColumn("rarer", rarer).where(F.col("rarer") <= 1 - threshold))
+    spans = prefixes.groupBy("shingle").agg(F.min("rarer").alias("least"), in_several_classes)
+    needed = spans.where(F.col("is_open") & (F.col("least") <= (1 - threshold) / (1 + threshold))).select("shingle")
+    return prefixes.join(broadcast_if_small(snapshot(needed)), "shingle").selectExpr("node", "shingle AS bucket")
 
 
 def _shingle_shares(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each distinct ``shingle`` of each text, with its ``node`` and its ``share`` of the text's weight."""
+    """Each distinct ``shingle`` of each text, known as a ``bag``, with its ``share`` of the text's weight."""
+    named = texts.withColumn("bag", F.xxhash64("node", "text"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
                 bags = shingle_bags(batch["text"][part], similarity.shingle_words)
                 text, totals = owners(bags.sizes), piece_sums(bags.weights, offsets_of(bags.sizes))
-                columns = batch["node"][part].take(text), bags.elements.view(np.int64), bags.weights / totals[text]
-                yield pa.record_batch(list(columns), ["node", "shingle", "share"])
+                rows = batch[part].drop_columns("text").take(text).append_column("shingle", bags.elements.view(np.int64))
+                yield rows.append_column("share", bags.weights / totals[text])
 
-    return texts.mapInArrow(listed, "node long, shingle long, share double")
+    return named.mapInArrow(listed, "node long, label long, bag long, shingle long, share double")
 
 
 def _stray_seats(members: DataFrame, tile_bytes: int) -> DataFrame:

@@ -103,12 +103,37 @@ def test_texts_that_share_only_a_passage_leave_their_crowd_and_no_link_is_lost(s
     assert compared and not compared & set(range(40, 200))
 
 
+def test_twins_that_share_a_passage_need_no_more_seats_than_texts(spark, monkeypatch):
+    texts = [f"{prose('passage', 70)} {prose(n, 34)}" for n in range(1000)]
+    seats, stray_seats = [], near_duplicates._stray_seats
+
+    def watched(members, tile_bytes):
+        seats.append(stray_seats(members, tile_bytes))
+        return seats[-1]
+
+    monkeypatch.setattr(near_duplicates, "_CROWD_CLASSES", 1)
+    monkeypatch.setattr(near_duplicates, "_stray_seats", watched)
+    docs = documents(spark, enumerate([*texts, *(f"{text} twin" for text in texts)]))
+    assert rows_of(duplicate_classes(docs, tile_bytes=50_000)) == [(n, n % 1000) for n in range(2000)]
+    assert seats[0].count() <= 2 * 2000
+
+
+def test_the_prefix_filter_loses_no_link_between_weighted_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CROWD_CLASSES", -1)
+    draw = random.Random(3)
+    passages = [prose(f"part {n}", draw.randrange(8, 60)) for n in range(6)]
+    rows = [(n, " ".join(draw.choices(passages, k=draw.randint(2, 7)))) for n in range(150)]
+    assert rows_of(duplicate_classes(documents(spark, rows), tile_bytes=5000)) == by_brute_force(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     words, long = prose("edge", 104).split(), prose("long", 60_000)
     rows = [(None, "no id"), (1, None), (2, ""), (3, "two words"), (4, "Two\nwords"), (5, "two more words")]
     rows += [(6, " ".join(words)), (7, " ".join(words[:84])), (8, " ".join(words[21:])), (9, long), (9, long)]
+    rows += [(500, "second text"), (500, "first text"), (500, "third text")]
     rows += [(10, edited(long, 0, 100)), *[(doc_id, "hot copy") for doc_id in range(11, 400)]]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 1, 3, 5, 6, 8, 9, 11]
+    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 1, 3, 5, 6, 8, 9, 11, 500]
+    assert rows_of(kept.where("doc_id = 500"), "text") == [("first text",)]
