@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from askframe.llm.arrays import list_array, matrix_rows, owners, ranges, runs, to_numpy
 from askframe.llm.cross_polytope import Tables
+from askframe.operators.frames import union_all
 from askframe.operators.ranking import top_per_group
 from askframe.sources.scratch import snapshot
 from askframe.sources.tables import broadcast_if_small
@@ -60,11 +61,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sear
     precision, ties go to the smaller id, and a query never finds its own id. One for which the tables give fewer than
     ``k`` is compared with every vector, so it gets all there are.
 
-    A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite component, or lacks
-    the most common length. Repeated rows count once, and other columns are ignored. If either table is empty, so is the
-    result.
+    A row takes no part if its id is null, or its vector is null, zero or holds a null or non-finite component. Vectors
+    of different lengths have no distance, so each length is searched by itself. Repeated rows count once, and other
+    columns are ignored. If either table is empty, so is the result.
     """
-    rows, asked, size = _comparable(vectors, queries)
+    return union_all(_approximate(*sides, k, search) for sides in _comparable(vectors, queries))
+
+
+def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, search: Search = Search()) -> DataFrame:
+    """The yardstick for the recall of ``nearest_neighbours``: every block of queries meets every block of vectors."""
+    return union_all(_exact(*sides, k, search) for sides in _comparable(vectors, queries))
+
+
+def _approximate(rows: DataFrame, asked: DataFrame, size: int, k: int, search: Search) -> DataFrame:
     if not size:
         return _exact(rows, asked, size, k, search)
     tables = _fit_tables(rows, size, search)
@@ -83,23 +92,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sear
     return kept.union(_exact(index, unsatisfied, size, k, search))
 
 
-def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, search: Search = Search()) -> DataFrame:
-    """The yardstick for the recall of ``nearest_neighbours``: every block of queries meets every block of vectors."""
-    return _exact(*_comparable(vectors, queries), k, search)
-
-
-def _comparable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The ``id`` and ``vector`` of the rows of both tables that take part, and their number in the first."""
+def _comparable(vectors: DataFrame, queries: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, int]]:
+    """Per length of a query, the ``id`` and ``vector`` of both tables' rows that take part, and the first's number."""
 
     def usable(table: DataFrame) -> DataFrame:
         is_finite = F.forall("embedding", lambda part: F.abs(part) < math.inf)
         rows = table.where(is_finite & F.exists("embedding", lambda part: part != 0) & F.col("vec_id").isNotNull())
         return rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
 
-    lengths = usable(vectors).groupBy(F.size("vector").alias("length")).count()
-    length, size = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    rows, asked = (usable(table).where(F.size("vector") == length) for table in (vectors, queries))
-    return rows, snapshot(asked.distinct()), size
+    rows, asked, length = usable(vectors), snapshot(usable(queries).distinct()), F.size("vector").alias("length")
+    sizes = rows.groupBy(length).count().join(asked.select(length).distinct(), "length")
+    for each, size in sizes.collect() or [(0, 0)]:
+        yield rows.where(length == each), asked.where(length == each), size
 
 
 def _tie_winners(rows: DataFrame, k: int) -> DataFrame:

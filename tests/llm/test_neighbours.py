@@ -82,3 +82,9 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     found = nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 10"), search=Search(target_recall=0))
     assert rows_of(found) == [(0, 1, 4, 0), (0, 2, 2, 1), (0, 3, 3, 1), (0, 4, 5, 100)]
     assert nearest_neighbours(table, table.limit(0)).isEmpty()
+
+
+def test_each_length_is_searched_by_itself(spark):
+    table = embeddings(spark, [(0, [1, 0]), (1, [1, 2]), (2, [1, 3]), (100, [1, 0, 0]), (101, [1, 0, 4]), (200, [5])])
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0"))
+    assert rows_of(found) == [(0, 1, 1, 2), (0, 2, 2, 3), (100, 1, 101, 4)]
