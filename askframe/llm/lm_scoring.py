@@ -24,14 +24,19 @@ _SCORES = """
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column | None = None, smoothing: Smoothing = Smoothing(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    held_out: Column | None = None,
+    smoothing: Smoothing = Smoothing(),
+    block_bytes: int = BLOCK_BYTES,
+    full_keys: bool = False,
 ) -> DataFrame:
     """Learn from the documents that aren't ``held_out`` (by default, from all) and score every document.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark. Each input row gives
     ``doc_id``, ``held_out``, ``n_tokens``, the ``n_known`` ones that occur in training, the number of ``train_tokens``,
     and the log10 probability of its text by single words (``base_score``) and by the model (``score``), the latter
-    also as ``perplexity``.
+    also as ``perplexity``. With ``full_keys``, n-grams of several words keep their whole hash between blocks. That
+    shuffles more, and makes ``score`` independent of the number of blocks.
 
     A null text is empty, and so has the end mark alone. Where ``held_out`` is null, the row is learned from. Repeated
     rows each count and each get a score. With nothing to learn from, all is unknown and scores are 0. A text of any
@@ -40,14 +45,16 @@ def score_texts(
     is_held_out = F.coalesce(F.lit(None) if held_out is None else held_out, F.lit(False)).alias("held_out")
     blocks = Blocks(docs.select(F.col("doc_id").cast("long"), "text", is_held_out), block_bytes)
     router = blocks.router
+    dropped = 1 if full_keys else max(64 - _FINGERPRINT_BITS - router.count.bit_length(), 1)
 
-    reports = router.deliver(blocks.map(lambda block: _report(block, router, smoothing), PARCELS)).groupBy("block")
+    reports = blocks.map(lambda block: _report(block, router, smoothing, dropped), PARCELS)
+    reports = router.deliver(reports).groupBy("block")
     replies = router.deliver(reports.applyInArrow(lambda parcels: _add_up(parcels, router), PARCELS))
     sizes = reports.applyInArrow(_count_words, "tokens long, types long")
     corpus = sizes.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")))
     scores = blocks.map_with(
         replies.withColumn("corpus", corpus.scalar()),
-        lambda block, parcels: _score(block, parcels, router, smoothing),
+        lambda block, parcels: _score(block, parcels, router, smoothing, dropped),
         _SCORES,
     )
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
@@ -57,18 +64,17 @@ def _ngrams(block: pa.Table, smoothing: Smoothing) -> Ngrams:
     return Ngrams(block["text"], ~to_numpy(block["held_out"]), smoothing.order)
 
 
-def _keys(ngrams: Ngrams, router: Router) -> np.ndarray:
+def _keys(ngrams: Ngrams, dropped: int) -> np.ndarray:
     """What n-grams are known by between blocks. Single tokens keep their whole hash, and only their keys are odd."""
-    dropped = max(64 - _FINGERPRINT_BITS - router.count.bit_length(), 1)
     keys = ngrams.hash >> dropped << dropped
     tokens = slice(START + 2, ngrams.levels[0].stop)
     keys[tokens] = ngrams.hash[tokens] | 1
     return keys
 
 
-def _report(block: pa.Table, router: Router, smoothing: Smoothing) -> pa.Table:
+def _report(block: pa.Table, router: Router, smoothing: Smoothing, dropped: int) -> pa.Table:
     ngrams = _ngrams(block, smoothing)
-    keys = _keys(ngrams, router)
+    keys = _keys(ngrams, dropped)
     order = np.argsort(keys)
     keys, counts = keys[order], ngrams.count[order].astype(np.uint32)
     return router.pack(block_number(block), router.owner(keys), key=keys, count=counts)
@@ -91,16 +97,16 @@ def _count_words(parcels: pa.Table) -> pa.Table:
     return pa.table({"tokens": [int(reports["count"][is_known].sum())], "types": [len(starts)]})
 
 
-def _corpus_counts(ngrams: Ngrams, parcels: pa.Table, router: Router) -> np.ndarray:
+def _corpus_counts(ngrams: Ngrams, parcels: pa.Table, dropped: int) -> np.ndarray:
     replies = unpack(parcels)
     counts = np.empty(len(ngrams.hash), np.int64)
-    counts[np.argsort(_keys(ngrams, router))] = replies["count"][np.argsort(replies["sender"], kind="stable")]
+    counts[np.argsort(_keys(ngrams, dropped))] = replies["count"][np.argsort(replies["sender"], kind="stable")]
     return counts
 
 
-def _score(block: pa.Table, parcels: pa.Table, router: Router, smoothing: Smoothing) -> pa.Table:
+def _score(block: pa.Table, parcels: pa.Table, router: Router, smoothing: Smoothing, dropped: int) -> pa.Table:
     ngrams, corpus = _ngrams(block, smoothing), parcels["corpus"][0].as_py()
-    counts = _corpus_counts(ngrams, parcels, router)
+    counts = _corpus_counts(ngrams, parcels, dropped)
     automaton = Automaton(ngrams, counts, corpus["tokens"], corpus["types"], smoothing)
     tokens, lengths, is_scored = ngrams.tokens, np.diff(ngrams.offsets), ngrams.tokens != START
     return pa.table(

@@ -10,7 +10,7 @@ from askframe.llm.backoff import Smoothing
 from askframe.llm.blocks import PARCELS, Blocks, block_number, unpack
 from askframe.llm.lm_scoring import score_texts
 from askframe.llm.queries import language_model_scores
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, prose, sample_table, with_clashing_columns
 from tests.support import rows_of, sample_dir
 
 
@@ -93,3 +93,9 @@ def test_records_reach_their_block_in_order_over_any_number_of_hops(spark, fan_o
     received = router.deliver(sent).groupBy("block").applyInArrow(receive, "block long, values array<long>")
     assert rows_of(received) == [(block, [block, block + 10, block + 20] * 10) for block in range(10)]
     assert sent.count() <= 10 * fan_out
+
+
+def test_full_keys_give_the_same_scores_in_any_number_of_blocks(spark):
+    docs = documents(spark, [(row["doc_id"], row["text"]) for row in sample_table("documents")])
+    few, many = (rows_of(score_texts(docs, block_bytes=size, full_keys=True), "score") for size in (1 << 22, 1 << 16))
+    assert [score for (score,) in few] == pytest.approx([score for (score,) in many], rel=1e-12)
