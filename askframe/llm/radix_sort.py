@@ -7,13 +7,15 @@ of one digit in one block, so even a digit that all rows share is spread out. Ea
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from askframe.llm.columns import ROW, restore_row, whole_row
-from askframe.sources.scratch import snapshot
+from askframe.session import shuffle_width
+from askframe.sources.scratch import counted_snapshot, snapshot
 
 DIGIT_BITS = 12
 BLOCK_ROWS = 1 << 18
@@ -24,14 +26,16 @@ def radix_ranks(
 ) -> DataFrame:
     """Add each row's ``rank`` from 1, in ascending order of some integer ``keys``, which must not be null.
 
-    ``bitwise_not`` reverses a key. Rows that are equal in all keys get consecutive ranks.
+    ``bitwise_not`` reverses a key. Rows that are equal in all keys get consecutive ranks. A block has at most
+    ``block_rows``, and no more than a shuffle task's share of the table.
     """
     if not keys or not 1 <= digit_bits <= 16 or block_rows < 1:
         raise ValueError("Give at least one key, digits of 1 to 16 bits, and blocks of at least one row")
     named = {f"key_{number}": key.cast("long") for number, key in enumerate(keys)}
     # The first order is arbitrary and has gaps. Once stored, it is the same for a task that is run again.
     start = F.monotonically_increasing_id().alias("position")
-    rows = snapshot(df.select(whole_row(df), *(key.alias(name) for name, key in named.items()), start))
+    rows, count = counted_snapshot(df.select(whole_row(df), *(key.alias(name) for name, key in named.items()), start))
+    block_rows = min(block_rows, math.ceil(count / shuffle_width(df.sparkSession)) or 1)
     spans = rows.agg(*(F.array(F.min(name), F.max(name), F.count_if(F.isnull(name))) for name in named)).first()
     if any(nulls for *_, nulls in spans):
         raise ValueError("A key is null")
