@@ -13,7 +13,6 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askframe.functions.identity import row_hash
 from askframe.operators.frames import quoted, union_all
 from askframe.operators.windows import SplitWindow
 from askframe.sources.scratch import snapshot
@@ -45,14 +44,19 @@ def latest_before(
     details = F.struct(*(quoted(name) for name in inner.columns if name != key))
     offers = inner.select(group, time, F.lit(not inclusive), details, *tiebreaks)
     offers = offers.toDF("key", "time", "is_second", "offer", *ties).where("key IS NOT NULL AND time IS NOT NULL")
-    askers = outer.select(group, quoted(bound), F.lit(inclusive), F.struct("*"), row_hash(F.struct("*")))
-    askers = snapshot(askers.toDF("key", "time", "is_second", "asker", "spread"))
+    askers = outer.select(group, quoted(bound), F.lit(inclusive), F.struct("*"))
+    askers = _told_apart(askers.toDF("key", "time", "is_second", "asker"))
     if is_small(askers):
         offers = offers.join(F.broadcast(askers.select("key").distinct()), "key", "semi")
 
-    merged = union_all([snapshot(offers), askers])
-    window = SplitWindow(merged, "key", ["time", "is_second", *ties, "spread"])
+    merged = union_all([_told_apart(offers), askers])
+    window = SplitWindow(merged, "key", ["time", "is_second", *ties, "number"])
     answered = window.apply(merged, previous={"found": (F.col("offer"), n)}).where(F.isnotnull("asker"))
     explode = F.posexplode_outer if how == "left" else F.posexplode
     listed = answered.select("asker", explode(F.array_compact("found")).alias("age", "found"))
     return listed.select("asker.*", (F.col("age") + 1).alias(rank), "found.*")
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Rows stored with a ``number`` each, so that even a mass of equal ones can be cut into blocks."""
+    return snapshot(rows.withColumn("number", F.monotonically_increasing_id()))

@@ -32,7 +32,7 @@ def outer_join(
     """The rows of the plain outer join, as the structs ``left`` and ``right``; a side that is missing is null.
 
     A key with a null part matches nothing. Each side is shuffled once, but counted and sampled before, so snapshot one
-    that is costly or not repeatable. The sample decides only how work is shared. Equal rows share a task.
+    that is costly or not repeatable. The sample decides only how work is shared.
     """
     if not on or how not in ("full", "left", "right"):
         raise ValueError("An outer join needs a key, and is 'full', 'left' or 'right'")
@@ -45,7 +45,8 @@ def outer_join(
 
     def dealt(side: str, other: str) -> DataFrame:
         own_pieces, other_pieces = (F.coalesce(f"{each}_pieces", F.lit(1)) for each in (side, other))
-        lot = row_hash(F.col(side))
+        # The number of its task sets equal rows apart, and is the same when that task is run again.
+        lot = F.xxhash64(row_hash(F.col(side)), F.spark_partition_id())
         piece = F.when(any_null(keys), lot).when(own_pieces > 1, F.pmod(lot, own_pieces)).otherwise(0)
         return sides[side].join(hot, keys, "left").select(
             *keys,
