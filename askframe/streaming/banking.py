@@ -17,7 +17,7 @@ from askframe.streaming.batches import Pace, apply_batches, first_arrivals, keye
 TRANSACTIONS = "transactions"
 DAILY_TOTALS = "daily_totals"
 
-UNMATCHED_ALERTS = "unmatched_alerts"
+HELD_ALERTS = "held_alerts"
 ALERT_MATCHES = "alert_matches"
 
 
@@ -58,33 +58,60 @@ def stream_alert_matches(
     """Pair each arriving alert with its transaction, whichever comes first, and return all ``alert_matches``.
 
     The state has a key for each distinct alert, to tell repeats, and one for each transaction id, which remembers the
-    transaction. An alert asks for the latter too, so a batch holds every known transaction that it has to do with.
+    transaction and how often and since when alerts have asked for it. So a batch holds every known transaction that it
+    has to do with, and can tell which of its new ones were awaited.
     """
     alerts = read_arrivals(spark, data_dir, "fraud_alerts", pace).where(F.isnotnull("transaction_id"))
     transactions = read_arrivals(spark, data_dir, "bank_transactions", pace)
     arrivals = union_all(
         [
-            alerts.select("transaction_id", F.explode(F.array(F.struct("*"), F.lit(None))).alias("row")),
+            alerts.select("transaction_id", F.explode(F.array(F.struct("*"), F.lit(None))).alias("alert")),
             transactions.select("transaction_id", F.struct("account_id", "amount").alias("transaction")),
         ]
     )
-    keyed = arrivals.withColumn("key", F.struct("transaction_id", "row"))
+    key, only_asks = F.struct("transaction_id", "alert"), F.isnull("alert") & F.isnull("transaction")
+    keyed = arrivals.withColumns({"key": key, "row": F.when(~only_asks, key), "asked_at": F.when(only_asks, F.now())})
+    remembered = [F.max("transaction").alias("transaction"), F.count("asked_at").alias("asks")]
 
     def step(draft: Draft, batch: DataFrame) -> None:
         with brief_snapshot(batch) as stored:
-            known = stored.where(F.isnotnull("transaction")).select("key.transaction_id", "transaction.*")
-            match_alerts(draft, first_arrivals(stored), known, read_table(spark, data_dir, "bank_accounts"))
+            _match_alerts(draft, stored, read_table(spark, data_dir, "bank_accounts"))
 
     warehouse = Warehouse(spark, target)
-    apply_batches(with_counts(keyed, F.max("transaction").alias("transaction")), warehouse, ALERT_MATCHES, step, pace)
+    counted = with_counts(keyed, *remembered, F.min("asked_at").alias("asked_since"))
+    apply_batches(counted, warehouse, ALERT_MATCHES, step, pace)
     return warehouse.read(ALERT_MATCHES)
 
 
-def match_alerts(draft: Draft, alerts: DataFrame, transactions: DataFrame, accounts: DataFrame) -> None:
-    """Append the new and the held alerts whose transaction is among the given ones, and hold all others."""
-    waiting = alerts.unionByName(draft.read(UNMATCHED_ALERTS)) if UNMATCHED_ALERTS in draft else alerts
-    matches = waiting.join(transactions, "transaction_id").join(accounts, "account_id", "left")
+def unmatched_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts whose transaction has not arrived yet."""
+    version = warehouse.version()
+    held = version.read(HELD_ALERTS).drop("asked_since")
+    return held.join(version.read(ALERT_MATCHES), "transaction_id", "anti").select(*held.columns)
+
+
+def _match_alerts(draft: Draft, batch: DataFrame, accounts: DataFrame) -> None:
+    """Append the new and the held alerts whose transaction is now known, and hold the other new ones."""
+    fresh = first_arrivals(batch)
+    states = batch.where("so_far IS NOT NULL AND key.alert IS NULL").select("key.transaction_id", "*")
+    known = states.where(F.isnotnull("transaction")).select("transaction_id", "transaction.*")
+    alerts = due = fresh.where(F.isnotnull("alert")).select("alert.*")
+    if HELD_ALERTS in draft:
+        asks = batch.where(F.isnotnull("row.alert")).groupBy("row.transaction_id").count()
+        arrived = states.join(fresh.where(F.isnull("alert")), "transaction_id", "semi")
+        awaited = arrived.join(asks, "transaction_id", "left").where(F.col("asks") > or_zero("count"))
+        due = alerts.unionByName(_held_for(draft, awaited).drop("asked_since"))
+
+    matches = due.join(known, "transaction_id").join(accounts, "account_id", "left")
     of_alert = ["alert_id", "alert_timestamp", "severity", "status"]
     draft.append(ALERT_MATCHES, matches.select(*of_alert, "transaction_id", "account_id", "amount", "customer_id"))
-    merge_small_writes(draft, ALERT_MATCHES)
-    draft.replace(UNMATCHED_ALERTS, gather(waiting.join(transactions, "transaction_id", "anti"), []))
+    unknown = states.where(F.isnull("transaction")).select("transaction_id", F.unix_micros("asked_since").alias("asked_since"))
+    draft.append(HELD_ALERTS, gather(alerts.join(unknown, "transaction_id"), []))
+    for table in (ALERT_MATCHES, HELD_ALERTS):
+        merge_small_writes(draft, table)
+
+
+def _held_for(draft: Draft, awaited: DataFrame) -> DataFrame:
+    """The held alerts of some transactions. Files older than the first ask for any of them are skipped."""
+    since = awaited.agg(F.unix_micros(F.min("asked_since"))).first()[0]
+    return draft.read(HELD_ALERTS).where(F.col("asked_since") >= since).join(awaited, "transaction_id", "semi")
