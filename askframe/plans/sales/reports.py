@@ -173,12 +173,11 @@ def revenue_by_part_type(spark: SparkSession, data_dir: str, regions: Sequence[s
 
     Sums are exact and rounded to cents once, at the end.
     """
-    quantity = F.sum(cents("l_quantity", 12)).alias("quantity")
-    lines = read_table(spark, data_dir, "lineitem").groupBy("l_partkey", "l_suppkey").agg(quantity)
+    lines = read_table(spark, data_dir, "lineitem").withColumn("quantity", cents("l_quantity", 12))
     parts = read_table(spark, data_dir, "part").withColumn("price", cents("p_retailprice", 12))
     revenue = F.col("revenue")
     per_supplier = (
-        lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
+        lines.join(broadcast_if_small(parts), F.col("l_partkey") == F.col("p_partkey"))
         .groupBy(F.col("p_type").alias("part_type"), F.col("l_suppkey").alias("s_suppkey"))
         .agg(F.sum(F.col("price") * F.col("quantity")).alias("revenue"))
         .where(revenue.isNotNull())

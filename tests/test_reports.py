@@ -6,13 +6,25 @@ from decimal import Decimal as D
 
 import pytest
 
-from askframe.plans.banking.reports import monthly_summary
+from askframe.plans.banking import reports as banking
 from askframe.plans.campus.reports import course_offerings
 from askframe.plans.hotel import reports as hotel
 from askframe.plans.products.reports import catalog_overview
-from askframe.plans.rental.reports import customer_balance, overdue_rentals
-from askframe.plans.sales.reports import revenue_by_region
-from askframe.plans.staff.reports import staff_directory
+from askframe.plans.rental.reports import (
+    copy_availability,
+    customer_balance,
+    most_rented_films,
+    overdue_rentals,
+    sales_by_store,
+)
+from askframe.plans.sales.reports import (
+    best_selling_brands,
+    pending_orders,
+    revenue_by_part_type,
+    revenue_by_region,
+    top_customers,
+)
+from askframe.plans.staff.reports import department_payroll, staff_directory
 from tests.support import rows_of, write_table
 
 CUT_OFF = datetime(2025, 12, 15, tzinfo=timezone.utc)
@@ -57,7 +69,7 @@ def test_monthly_summary_works_balances_back_from_the_current_one(table, report)
         ("7", "B", march, D(-5), "Completed"),
         ("8", "unknown", march, D(1), "Completed"),
     )
-    assert report(monthly_summary) == [
+    assert report(banking.monthly_summary) == [
         ("A", "2025-01", 90, 70, 50, 70, 3, 40, 70),
         ("A", "2025-03", 70, 100, 30, 0, 1, 30, 30),
         ("B", "2025-03", None, None, 0, 5, 1, 5, 5),
@@ -185,3 +197,128 @@ def test_hotel_reports_keep_namesakes_apart_and_leave_cancellations_out(tmp_path
         (3, D("33.33")),
         (32, D("3.13")),
     ]
+
+
+@pytest.fixture
+def bank(table):
+    table(
+        "bank_accounts",
+        "account_id customer_id first_name last_name customer_segment account_status account_type current_balance",
+        ("A1", "C1", "Al", "Ames", "VIP", "Active", "Credit", D(-30)),
+        ("A2", "C1", "Al", "Zorn", None, "Active", "Credit", None),
+        ("A3", "C2", None, "Bell", "VIP", "active", "Credit", D(9)),
+    )
+    first, earlier = date(2025, 12, 1), date(2025, 11, 30)
+    table(
+        "bank_transactions",
+        "transaction_id account_id transaction_type transaction_date transaction_timestamp amount status merchant_name",
+        *[("T1", "A2", "Deposit", first, CUT_OFF, D(10), "Completed", "CAFÉ")] * 2,
+        ("T2", "A2", "Deposit", earlier, CUT_OFF, D(-7), "Completed", "Café"),
+        ("T3", "A2", "deposit", first, None, D(100), "Pending", "Cafe"),
+        ("T4", "A2", "Deposit", first, CUT_OFF - DAY, None, "Completed", None),
+        ("T5", "A3", "Deposit", date(2026, 3, 1), None, D(5), "Completed", None),
+        ("T6", "A1", "Deposit", first, None, D(-1), "Failed", None),
+        ("T7", "unknown", "Deposit", first, None, D(999), "Completed", None),
+    )
+
+
+def test_deposits_count_from_the_first_of_the_month_in_any_status(bank, report):
+    assert report(banking.deposits_by_segment) == [(None, 1, D(10), 10.0), ("VIP", 2, D(4), 2.0)]
+
+
+def test_volume_ignores_signs_and_takes_its_labels_from_the_first_account(bank, report):
+    assert report(banking.top_by_volume) == [(1, "C1", "Al Ames", "VIP", 3, D(17)), (2, "C2", None, "VIP", 1, D(5))]
+
+
+def test_recent_alerts_start_exactly_a_week_back_and_need_an_account(bank, table, report):
+    start = CUT_OFF - 7 * DAY
+    alerts = [("F1", "T1", start, "High", "Open")] * 2 + [("F1", "T1", start, "High", "Resolved")]
+    alerts += [("F2", "T1", start - TICK, "High", None), ("F3", "T5", CUT_OFF + DAY, "Critical", None)]
+    alerts += [("F4", "T1", start, "HIGH", None), ("F5", "T7", start, "High", None)]
+    table("fraud_alerts", "alert_id transaction_id alert_timestamp severity status", *alerts)
+    assert report(banking.recent_alerts, "alert_id", "status", "amount", "customer_name") == [
+        ("F1", "Open", D(10), "Al Zorn"),
+        ("F1", "Resolved", D(10), "Al Zorn"),
+        ("F3", None, D(5), None),
+    ]
+
+
+def test_an_account_without_a_balance_is_counted_but_not_averaged(bank, report):
+    assert report(banking.balance_by_account_type) == [("Credit", 2, -30.0, D(-30), D(-30))]
+
+
+def test_latest_transactions_put_the_undated_last(bank, report):
+    latest = report(banking.latest_transactions, "account_id", "recency", "transaction_id")
+    assert latest == [("A1", 1, "T6"), ("A2", 1, "T2"), ("A2", 2, "T1"), ("A2", 3, "T4")]
+
+
+def test_merchants_merge_by_case_but_not_by_accent(bank, report):
+    assert report(banking.merchant_totals) == [("cafe", 1, 1, D(100)), ("café", 2, 2, D(3))]
+
+
+@pytest.fixture
+def shop(table):
+    table("region", "r_regionkey r_name", (1, "ASIA"))
+    table("nation", "n_nationkey n_regionkey", (1, 1))
+    table("customer", "c_custkey c_name c_nationkey", (1, "Kim", 1), (2, "Kim", 9), (3, "Lee", 1))
+    noon, morning = datetime(2001, 1, 1, 12), datetime(2001, 1, 1, 8)
+    orders = [(2, "F", 5.005, None), (2, "F", None, None), (1, "F", 5.01, None), (3, "F", None, None)]
+    orders += [(9, "F", 99.0, None), (1, "P", 1.0, None), (3, "P", 2.0, noon), (2, "P", 3.0, morning)]
+    table("orders", "o_orderkey o_custkey o_orderstatus o_totalprice o_orderdate", *((n, *o) for n, o in enumerate(orders)))
+    table("supplier", "s_suppkey s_nationkey", (1, 1), (2, 9))
+    table("part", "p_partkey p_type p_brand p_retailprice", (1, "TIN", "b", 0.05), (2, None, "B", 2.0), (3, "X", None, None))
+    lines = [(1, 1, 0.1)] * 3 + [(1, 2, 1.0), (2, 7, 1.005), (2, 1, None), (3, 1, 1.0), (4, 1, 1.0)]
+    table("lineitem", "l_orderkey l_partkey l_suppkey l_quantity", *((1, *line) for line in lines))
+
+
+def test_top_customers_keep_namesakes_apart_and_break_ties_by_id(shop, report):
+    spent = D("5.01")
+    assert report(top_customers) == [(1, 1, "Kim", "ASIA", 1, spent), (2, 2, "Kim", None, 2, spent), (3, 3, "Lee", "ASIA", 1, None)]
+
+
+def test_pending_orders_go_by_day_and_then_by_id(shop, report):
+    assert report(pending_orders, "position", "order_id") == [(1, 6), (2, 7), (3, 5)]
+
+
+def test_revenue_by_part_type_rounds_only_the_sums(shop, report):
+    revenues = report(revenue_by_part_type, "part_type", "revenue", "asia", "europe")
+    assert revenues == [(None, D("2.02"), None, None), ("TIN", D("0.07"), D("0.02"), None)]
+
+
+def test_best_selling_brands_count_lines_and_not_quantities(shop, report):
+    assert report(best_selling_brands) == [(1, "b", 4), (2, "B", 2)]
+
+
+@pytest.fixture
+def video_stores(table):
+    table("films", "film_id title", (1, "Same"), (2, "Same"))
+    copies = [(1, 1, 1, "Oslo", "NO", "Ann"), (2, 1, 1, "Bergen", "NO", "Bo"), (3, 2, 2, "Oslo", "NO", "Ann")]
+    table("film_copies", "inventory_id film_id store_id store_city store_country store_manager", *copies)
+    table(
+        "rentals",
+        "rental_id inventory_id customer_id rental_date return_date payments",
+        (9, 2, 10, CUT_OFF - DAY, None, [{"amount": D(2)}, {"amount": D("0.50")}]),
+        (2, 2, 11, CUT_OFF, None, None),
+        (3, 2, 12, CUT_OFF, None, []),
+        (4, 2, 13, CUT_OFF + DAY, CUT_OFF + 2 * DAY, [{"amount": D(1)}]),
+        (5, 3, 10, CUT_OFF, CUT_OFF, [{"amount": None}]),
+        (6, 99, 10, CUT_OFF, None, [{"amount": D(50)}]),
+    )
+
+
+def test_a_copy_is_held_by_the_customer_of_its_latest_open_rental(video_stores, report):
+    assert report(copy_availability) == [(1, True, 0, None), (2, False, 3, 12), (3, True, 0, None)]
+
+
+def test_a_store_is_labelled_by_its_first_copy_even_if_that_was_never_rented(video_stores, report):
+    assert report(sales_by_store) == [(1, "Oslo,NO", "Ann", D("3.50"))]
+
+
+def test_films_of_one_title_are_ranked_apart(video_stores, report):
+    assert report(most_rented_films) == [(1, 1, "Same", 4), (2, 2, "Same", 1)]
+
+
+def test_payroll_shares_leave_out_the_inactive(table, report):
+    staff = [("A", True, D(10)), ("A", True, D(20)), ("A", True, None), ("B", True, D(90)), ("C", None, D(5))]
+    table("employees", "employee_id department is_active salary", *((n, *row) for n, row in enumerate(staff)))
+    assert report(department_payroll) == [("A", 3, 30, 15.0, 10, 20, 25.0), ("B", 1, 90, 90.0, 90, 90, 75.0)]
