@@ -68,7 +68,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     Documents without tokens (null or empty texts) are never selected. Null labels form nodes of their own, and null ids
     are ordered by their text. Repeated rows each count and are selected together; if the budget ends in them, they
     share what is left of it, rounded up. Columns named like the added ones are replaced, and an empty table gives an
-    empty result.
+    empty result. A text of any length is counted and returned whole, even where only some of its tokens are taken.
     """
     size = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(0))
     path = F.array(*(F.col(level).cast("string") for level in mixture.levels))

@@ -87,7 +87,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot. Shards' row counts are at most one apart, and equal texts stay together."""
+    """Each document's shard and slot. Shards' row counts are at most one apart, and equal texts stay together.
+
+    ``size`` is a text's bytes plus 1. A null text counts as empty, so it has size 1 and checksum 0.
+    """
     content = or_empty("text").cast("binary")
     digests = read_table(spark, data_dir, "documents").select(
         "doc_id",

@@ -65,7 +65,7 @@ def assign_shards(
     stay together unless such groups alone fill their shard. Then the bound wins, and ``tiebreak`` decides who moves on.
 
     Null is a key like any other. Repeated rows each get a slot, columns named like the added ones are replaced, and an
-    empty table gives an empty result.
+    empty table gives an empty result. Loads count rows, so a text of any length weighs as much as an empty one.
     """
     if slack < 0:
         raise ValueError("slack must not be negative")

@@ -1,5 +1,6 @@
 """The jobs over a data folder, and the pipeline that chains them."""
 
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -80,3 +81,47 @@ def test_each_stage_drops_what_was_planted_for_it(spark):
     sharded = corpus_pipeline.shard(spark, docs, data_dir)
     assert rows_of(sharded, "doc_id", "text") == sorted(after)
     assert len(set(rows_of(sharded, "shard", "slot"))) == len(after)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_rows(spark, name, stage):
+    rows = [tuple(row.values()) for row in sample_table("documents")]
+    _, longest, lang, *_ = max(rows, key=lambda row: row[4])
+    words = longest.split()
+    texts = {None: " ".join(words[::2]), 1000: None, 1001: "", 1002: " ".join(words[::3]), 1003: " ".join(words[::-1] * 30)}
+    odd = [(doc_id, text, lang if text else None, None, None) for doc_id, text in texts.items()]
+    docs = with_clashing_columns(frame(spark, [*rows, *odd, odd[3]], DOCUMENTS))
+    kept = rows_of(stage(spark, docs, sample_dir("sf0.001")).where("doc_id IS NULL OR doc_id >= 1000"), "doc_id", "text")
+    copies = [kept.count(row) for row in texts.items()]
+    assert sum(copies) == len(kept)
+    if name == "mixing":
+        assert copies[1:3] == [0, 0] and copies[3] in (0, 2)
+    else:
+        assert copies == {"language_id": [1, 0, 0, 2, 1], "near_dedup": [1, 1, 0, 1, 1]}.get(name, [1, 1, 1, 2, 1])
+
+
+def test_the_mixture_takes_its_share_of_the_sample_corpus(spark):
+    sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in sample_table("documents")}
+    taken, budgets = Counter(), {}
+    for row in queries.source_mixture(spark, sample_dir("sf0.001")).collect():
+        assert row.n_tokens == sizes[row.doc_id] and row.epoch < 2
+        taken[row.lang, row.source] += row.taken_tokens
+        budgets[row.lang, row.source] = row.leaf_budget
+    assert taken == budgets and taken.total() == pytest.approx(0.8 * sum(sizes.values()), abs=1)
+
+
+def test_the_longest_fitting_rule_decides_on_each_sample_page(spark):
+    verdicts = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    found = {row.page_id: row for row in queries.url_verdicts(spark, sample_dir("sf0.01")).collect()}
+    for page in sample_table("pages", "sf0.01"):
+        host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
+        parts = {rule: rule.split("/", 1) for rule in verdicts}
+        fitting = [rule for rule, (own, start) in parts.items() if f".{host.lower()}".endswith(f".{own}") and path.startswith(f"/{start}")]
+        rule, row = max(fitting, key=len, default=None), found.pop(page["page_id"])
+        assert (row.host, row.path, row.rule, row.verdict) == (host.lower(), path, rule, verdicts.get(rule, row.verdict))
+    assert not found
+
+
+def test_a_fifth_of_the_documents_is_held_out_of_the_language_model(spark):
+    expected = [(row["doc_id"], zlib.crc32(str(row["doc_id"]).encode()) % 5 == 1) for row in sample_table("documents")]
+    assert rows_of(queries.language_model_scores(spark, sample_dir("sf0.001")), "doc_id", "held_out") == expected

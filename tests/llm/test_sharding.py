@@ -34,6 +34,20 @@ def test_a_row_passes_only_shards_that_are_full(spark):
         assert all(loads[passed] == 440 for passed in clockwise[: clockwise.index(row.shard)])
 
 
+def test_without_slack_rows_land_where_a_plain_walk_puts_them(spark):
+    ids, ring = spark.range(503).toDF("doc_id"), Ring(5, 4, seed=0)
+    positions = dict(rows_of(ids, "doc_id", F.xxhash64(F.lit(0), "doc_id")))
+    arcs = {doc_id: bisect.bisect_left(ring.points, position) % len(ring) for doc_id, position in positions.items()}
+    room, loads, placed = [101, 101, 101, 100, 100], Counter(), {}
+    for step in range(len(ring)):
+        for doc_id in sorted(arcs.keys() - placed, key=lambda doc_id: (arcs[doc_id], positions[doc_id])):
+            shard = ring.owners[(arcs[doc_id] + step) % len(ring)]
+            if loads[shard] < room[shard]:
+                placed[doc_id] = doc_id, shard, loads[shard]
+                loads[shard] += 1
+    assert rows_of(assign_shards(ids, 5, virtual_nodes=4)) == sorted(placed.values())
+
+
 def test_one_more_shard_moves_few_rows(spark):
     ids = spark.range(6001).toDF("doc_id")
     before, after = (rows_of(assign_shards(ids, shards)) for shards in (8, 9))
