@@ -50,14 +50,14 @@ _REPAIRED = (
 
 
 def repair_conversations(messages: DataFrame, costs: Costs = Costs(), part_bytes: int = PART_BYTES) -> DataFrame:
-    """Edit each conversation, given as ``conv_id``, ``turn``, ``role`` and ``text``, into ``(system? (user assistant)+)?``.
+    """Edit messages (``conv_id``, ``turn``, ``role``, ``text``) into the order ``(system? (user assistant)+)?``.
 
     One row per conversation and ``part``, in ascending order, with its repaired ``messages``; ``is_whole`` marks a
     conversation that was not split. Roles go by their first letter. A message's first fault is counted: ``blank`` (only
-    white space), ``duplicate`` (role and text seen earlier) or ``truncated`` (it doesn't end in . ! or ?). The first two
-    must be deleted. ``gaps`` counts the skipped turn numbers, and ``illegal`` the neighbours in a wrong order of roles.
-    ``audit`` spells the edits (Delete, Insert, Keep, Rerole) of the least ``cost``, and among those the least in ASCII.
-    An inserted message has no turn and an empty text.
+    white space), ``duplicate`` (role and text seen earlier) or ``truncated`` (it doesn't end in . ! or ?). The first
+    two must be deleted. ``gaps`` counts the skipped turn numbers, and ``illegal`` the neighbours in a wrong order of
+    roles. ``audit`` spells the edits (Delete, Insert, Keep, Rerole) of the least ``cost``, and among those the least in
+    ASCII. An inserted message has no turn and an empty text.
 
     Messages go by turn, nulls first, and then by role and text. A null role or text is empty, a repeated row is a
     duplicate, and rows without a ``conv_id`` are one conversation. Texts of any length stay whole, other columns are
@@ -126,7 +126,7 @@ def _from_start_to_end() -> dict[str, Column]:
 
 
 def _split(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """The ``messages`` of each ``part``. Equal rows are one with its ``copies``; ``is_seen`` if an earlier turn said it."""
+    """The ``messages`` of each ``part``: distinct rows, their ``copies``, and ``is_seen`` if said in a former turn."""
     content = F.unhex(F.sha2(F.concat_ws(":", F.octet_length("role"), "role", "text"), 256))
     keyed, place = rows.withColumn("content", content), F.struct("turn")
     spans = keyed.groupBy("conv_id", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -142,7 +142,7 @@ def _split(rows: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _routes(layers: DataFrame, costs: Costs) -> DataFrame:
-    """For condensed parts: the ``source`` and ``target`` state of the best path in each, and the ``previous`` message."""
+    """Per condensed part: the ``source`` and ``target`` state of the best path, and the ``previous`` message."""
 
     def layers_of(group: dict) -> list[Layer]:
         return [[Move(**move) for move in member["moves"]] for member in group["members"]]

@@ -2,8 +2,8 @@
 
 Items and documents are cut into windows of tokens, which are hashed both as templates and as they stand (a change of
 case hides names), and joined on these hashes. Windows that agree on where the item starts form an alignment, and
-alignments that a few added or omitted words set apart form one occurrence. That has consistent slots if whatever was the
-same in the item is the same in the document, and different names stay different.
+alignments that a few added or omitted words set apart form one occurrence. That has consistent slots if whatever was
+the same in the item is the same in the document, and different names stay different.
 
 A Bloom filter of the benchmark's windows, of fixed size, lets tasks drop nearly all of the corpus's windows before the
 join. It never drops a match, and a benchmark too large for it only makes the join larger.
@@ -39,8 +39,8 @@ class Matching:
     """When a document leaks an item.
 
     It does if it has ``min_verbatim`` consecutive tokens of the item, or if an occurrence with consistent slots
-    covers ``min_coverage`` of it. An item shorter than a ``window`` must match whole; under ``min_words`` tokens it is too
-    common a phrase to match at all. For the same reason a template needs ``min_words`` that aren't placeholders.
+    covers ``min_coverage`` of it. An item shorter than a ``window`` must match whole; under ``min_words`` tokens it is
+    too common a phrase to match at all. For the same reason a template needs ``min_words`` that aren't placeholders.
     """
 
     window: int = 8

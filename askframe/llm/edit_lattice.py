@@ -96,7 +96,7 @@ def moves_along(layers: Sequence[Layer], path: Move) -> Iterator[Move]:
 
 
 def condensed(layers: Sequence[Layer]) -> Layer:
-    """One layer that stands for many. Each cheapest path is a move, whose audit is one letter that sorts like its own."""
+    """One layer in place of many. Each cheapest path is a move, whose audit is a letter that sorts like its own."""
     ends = itertools.product(_OPEN_STATES, {move.target for move in layers[-1]})
     paths = sorted(filter(None, (cheapest_path(layers, *pair) for pair in ends)), key=lambda path: path.audit)
     return [path._replace(audit=chr(ord("a") + rank)) for rank, path in enumerate(paths)]
@@ -116,7 +116,7 @@ def _best_moves(moves: Iterable[Move]) -> Layer:
 
 
 class _Side:
-    """One direction of the search. Among equal costs it settles shallow nodes first, as free moves lead on from them."""
+    """One direction of the search. At equal cost it settles shallow nodes first, as free moves lead on from them."""
 
     def __init__(self, layers: Sequence[Layer], origin: int, is_reverse: bool):
         self._layers, self._is_reverse = layers, is_reverse

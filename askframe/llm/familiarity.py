@@ -32,7 +32,7 @@ class KnownSpellings:
 
     @classmethod
     def of(cls, texts: DataFrame) -> KnownSpellings:
-        """From a single column of distinct texts as bytes. What only one of them holds stays unknown, even to itself."""
+        """From a single column of distinct texts as bytes. What only one of them holds stays unknown."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             holders = np.zeros(1 << _SLOT_BITS, np.int8)
@@ -44,7 +44,8 @@ class KnownSpellings:
 
         slots = texts.mapInArrow(count, "slot long, texts byte").groupBy("slot").agg(F.sum("texts").alias("texts"))
         mask = F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("mask")
-        words = slots.where(F.col("texts") >= _MIN_TEXTS).groupBy(F.shiftright("slot", 6).alias("word")).agg(mask).toArrow()
+        known = slots.where(F.col("texts") >= _MIN_TEXTS)
+        words = known.groupBy(F.shiftright("slot", 6).alias("word")).agg(mask).toArrow()
         bits = np.zeros(1 << _SLOT_BITS - 6, "<i8")
         bits[to_numpy(words["word"])] = to_numpy(words["mask"])
         return cls(bits.view(np.uint8))

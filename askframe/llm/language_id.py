@@ -99,8 +99,8 @@ def keep_identified(
 ) -> DataFrame:
     """The documents in which some language reaches ``min_score``, unchanged. Those without a letter always go.
 
-    The network gives even a foreign text one of its languages. So the share of a text that has known spellings must also
-    reach ``min_familiarity`` times what is usual for that language. A model without languages rejects no others.
+    The network gives even a foreign text one of its languages. So the share of a text that has known spellings must
+    also reach ``min_familiarity`` times what is usual for that language. A model without languages rejects no others.
     """
     if not model.languages:
         return docs.where(_has_letter(F.col("text")))

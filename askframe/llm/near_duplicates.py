@@ -180,7 +180,8 @@ def _prefix_buckets(shares: DataFrame, threshold: float) -> DataFrame:
     """Each ``node`` in a ``bucket`` for each shingle that could be the rarest that it has in common with a linked text.
 
     All that is rarer then lies outside their overlap. That is at most 1 - t of either text at the threshold t, and at
-    most (1 - t) / (1 + t) of the lighter one. A shingle that a single class holds can link nothing new, and comes first.
+    most (1 - t) / (1 + t) of the lighter one. A shingle that a single class holds can link nothing new, and comes
+    first.
     """
     in_several_classes = (F.min("label") < F.max("label")).alias("is_open")
     uses = shares.groupBy("shingle").agg(F.count("*").alias("texts"), in_several_classes).where("is_open")
@@ -201,7 +202,8 @@ def _shingle_shares(texts: DataFrame, similarity: Similarity) -> DataFrame:
             for part in text_slices(batch["text"]):
                 bags = shingle_bags(batch["text"][part], similarity.shingle_words)
                 text, totals = owners(bags.sizes), piece_sums(bags.weights, offsets_of(bags.sizes))
-                rows = batch[part].drop_columns("text").take(text).append_column("shingle", bags.elements.view(np.int64))
+                rows = batch[part].drop_columns("text").take(text)
+                rows = rows.append_column("shingle", bags.elements.view(np.int64))
                 yield rows.append_column("share", bags.weights / totals[text])
 
     return named.mapInArrow(listed, "node long, label long, bag long, shingle long, share double")

@@ -1,7 +1,8 @@
 """Connecting 64-bit fingerprints that differ in few bits, by a range join on the bit counts of their segments.
 
 A fingerprint becomes a point with one axis per segment, on which it lies at the segment's number of set bits. A changed
-bit moves the point by one step, so the Manhattan distance of two points never exceeds that of their fingerprints in bits.
+bit moves the point by one step, so the Manhattan distance of two points never exceeds that of their fingerprints in
+bits.
 
 One grid over all axes would have too many cells within range. So the axes are dealt into groups, and there is a grid
 for each way to leave out ``radius - 1`` of them. Two points in range either differ only in the groups that some grid
@@ -103,8 +104,8 @@ def connect_fingerprints(nodes: DataFrame, embedding: Embedding, tile_points: in
     """For distinct fingerprints, given as ``node``: the least of its component as the ``root`` of each other one.
 
     No cell is capped, and tasks return only the links that connect something. A crowded cell is cut into tiles, which
-    are first searched alone: that connects nearly all of a dense cluster in linear time. Only the strays, which are then
-    outside the cell's largest component, go on to meet all of its tiles.
+    are first searched alone: that connects nearly all of a dense cluster in linear time. Only the strays, which are
+    then outside the cell's largest component, go on to meet all of its tiles.
     """
     embed = F.arrow_udf(lambda node: pa.array(embedding.points(to_numpy(node)).view(np.int64)), "long")
     points = snapshot(nodes.select("node", embed("node").alias("point")))

@@ -82,8 +82,10 @@ def importance_ranks(
     """
     use_small_batches(docs.sparkSession)
     gains = bucket_gains(count_features(docs, features), count_features(target, features))
-    weighed = docs.select(F.col("doc_id").cast("long"), _weigh(features, gains).alias("found")).select("doc_id", "found.*")
-    scored = snapshot(weighed.withColumn("score", F.col("weight") + _gumbel_noise(draw.seed)))
+    weighed = docs.select(F.col("doc_id").cast("long"), _weigh(features, gains).alias("found"))
+    scored = snapshot(
+        weighed.select("doc_id", "found.*").withColumn("score", F.col("weight") + _gumbel_noise(draw.seed))
+    )
 
     is_candidate = (F.col("n_words") >= draw.min_words) & F.isnotnull("score")
     ranked = radix_ranks(scored.where(is_candidate), [F.bitwise_not("score"), F.col("doc_id")])

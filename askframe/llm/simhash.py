@@ -1,4 +1,4 @@
-"""Near duplicates by SimHash (Charikar, 2002): each bit of a text's fingerprint is the majority of its shingles' hashes."""
+"""Near duplicates by SimHash (Charikar, 2002): each bit of a fingerprint is the majority of its shingles' hashes."""
 
 from __future__ import annotations
 

@@ -127,7 +127,9 @@ def test_a_worked_repair(spark):
 
 def test_an_insert_is_chosen_where_it_is_cheapest(spark):
     repaired = repair_conversations(frame(spark, [(1, 0, "assistant", "Done.")], MESSAGES), CHEAP_INSERTS)
-    assert rows_of(repaired, "audit", "messages.role", "messages.text") == [("IK", ["user", "assistant"], ["", "Done."])]
+    assert rows_of(repaired, "audit", "messages.role", "messages.text") == [
+        ("IK", ["user", "assistant"], ["", "Done."])
+    ]
 
 
 @pytest.mark.parametrize("costs", [Costs(), CHEAP_INSERTS])

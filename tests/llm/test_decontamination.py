@@ -65,10 +65,16 @@ def test_random_parameters_leak_exactly_if_they_map_the_slots_one_to_one(spark):
     for doc_id in range(300):
         passages, leaks = [], False
         for _ in range(draw.choice([1, 1, 2])):
-            now = (*draw.choices(["Zoë", "Kim"], k=3), *draw.choices([5, 6], k=2), *draw.choices(["km", "km", "hours"], k=2))
+            now = (
+                *draw.choices(["Zoë", "Kim"], k=3),
+                *draw.choices([5, 6], k=2),
+                *draw.choices(["km", "km", "hours"], k=2),
+            )
             pairs = itertools.combinations(range(len(was)), 2)
             leaks |= all(now[a] == now[b] if was[a] == was[b] else b > 2 or now[a] != now[b] for a, b in pairs)
-            passages.append(QUESTION.format(*now).replace("there", draw.choice(["there", "there too", "there as well"])))
+            passages.append(
+                QUESTION.format(*now).replace("there", draw.choice(["there", "there too", "there as well"]))
+            )
         rows.append((doc_id, " ".join([prose(doc_id, 9), *passages])))
         expected += [(doc_id,)] * leaks
     assert rows_of(find_leaks(documents(spark, rows), benchmark(spark)), "doc_id") == expected and len(expected) > 30

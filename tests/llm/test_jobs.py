@@ -88,10 +88,14 @@ def test_each_stage_alone_on_odd_rows(spark, name, stage):
     rows = [tuple(row.values()) for row in sample_table("documents")]
     _, longest, lang, *_ = max(rows, key=lambda row: row[4])
     words = longest.split()
-    texts = {None: " ".join(words[::2]), 1000: None, 1001: "", 1002: " ".join(words[::3]), 1003: " ".join(words[::-1] * 30)}
+    texts = {
+        None: " ".join(words[::2]), 1000: None, 1001: "", 1002: " ".join(words[::3]), 1003: " ".join(words[::-1] * 30)
+    }
     odd = [(doc_id, text, lang if text else None, None, None) for doc_id, text in texts.items()]
     docs = with_clashing_columns(frame(spark, [*rows, *odd, odd[3]], DOCUMENTS))
-    kept = rows_of(stage(spark, docs, sample_dir("sf0.001")).where("doc_id IS NULL OR doc_id >= 1000"), "doc_id", "text")
+    kept = rows_of(
+        stage(spark, docs, sample_dir("sf0.001")).where("doc_id IS NULL OR doc_id >= 1000"), "doc_id", "text"
+    )
     copies = [kept.count(row) for row in texts.items()]
     assert sum(copies) == len(kept)
     if name == "mixing":
@@ -116,9 +120,15 @@ def test_the_longest_fitting_rule_decides_on_each_sample_page(spark):
     for page in sample_table("pages", "sf0.01"):
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
         parts = {rule: rule.split("/", 1) for rule in verdicts}
-        fitting = [rule for rule, (own, start) in parts.items() if f".{host.lower()}".endswith(f".{own}") and path.startswith(f"/{start}")]
+        fitting = [
+            rule
+            for rule, (own, start) in parts.items()
+            if f".{host.lower()}".endswith(f".{own}") and path.startswith(f"/{start}")
+        ]
         rule, row = max(fitting, key=len, default=None), found.pop(page["page_id"])
-        assert (row.host, row.path, row.rule, row.verdict) == (host.lower(), path, rule, verdicts.get(rule, row.verdict))
+        assert (row.host, row.path, row.rule, row.verdict) == (
+            host.lower(), path, rule, verdicts.get(rule, row.verdict)
+        )
     assert not found
 
 

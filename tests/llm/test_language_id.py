@@ -57,7 +57,9 @@ def plain_probabilities(network, text):
     for direction, order in enumerate([range(len(text)), reversed(range(len(text)))]):
         state = np.zeros(network.inputs.shape[-1])
         for at in order:
-            given, recalled = network.inputs[:, text[at] + (PAD + 1) * direction], state @ network.recurrent[:, direction]
+            given, recalled = network.inputs[:, text[at] + (PAD + 1) * direction], state @ network.recurrent[
+                :, direction
+            ]
             reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
             state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
             scores[at] += network.output[direction] @ state
@@ -78,7 +80,9 @@ def test_a_language_is_learned_from_all_parts_of_its_texts(spark):
     parts = {"ab": ["abba ", "baab ", "cddc "], "xy": ["xyzzy ", "uvvu ", "wwtt "]}
     labelled = [("".join(part * 20_000 for part in own), lang) for lang, own in parts.items()]
     model = learn_languages(frame(spark, labelled, "text string, lang string"), Training(steps=60))
-    probes = frame(spark, [(part * 9, lang) for lang, own in parts.items() for part in own] + labelled, "text string, lang string")
+    probes = frame(
+        spark, [(part * 9, lang) for lang, own in parts.items() for part in own] + labelled, "text string, lang string"
+    )
     assert identify_languages(probes, model).where("lang_pred = lang AND score > 0.95").count() == 8
 
 

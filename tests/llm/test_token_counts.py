@@ -70,5 +70,7 @@ def test_the_job_splices_long_texts_and_flags_those_over_the_limit(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_table("documents", "sf0.01")}
     counts = {doc_id: len(whole_text_encoder(VOCABULARIES[0])(text)) for doc_id, text in texts.items()}
     found = rows_of(document_token_counts(spark, sample_dir("sf0.01")))
-    assert [row[:4] for row in found] == [(key, len(texts[key].encode()), count, count > 2048) for key, count in counts.items()]
+    assert [row[:4] for row in found] == [
+        (key, len(texts[key].encode()), count, count > 2048) for key, count in counts.items()
+    ]
     assert max(row[4] for row in found) > 1
