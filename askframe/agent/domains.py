@@ -86,11 +86,12 @@ def examples_text(examples: Column) -> Column:
 def prompt_texts(domains: DataFrame) -> DataFrame:
     """Per ``domain_name``, its ``schema_text``, ``examples_text`` and ``dialect_note``, each rendered once."""
     dialect = F.when(F.col("source_kind") == "document", DOCUMENT_NOTE).otherwise(RELATIONAL_NOTE)
+    routines = [ROUTINE_NOTE] if ROUTINE_NOTE in domains.columns else []
     return domains.select(
         "domain_name",
         schema_text(F.col("table_schemas")).alias("schema_text"),
         examples_text(F.col("examples")).alias("examples_text"),
-        (F.concat_ws("\n", dialect, ROUTINE_NOTE) if ROUTINE_NOTE in domains.columns else dialect).alias("dialect_note"),
+        F.concat_ws("\n", dialect, *routines).alias("dialect_note"),
     )
 
 

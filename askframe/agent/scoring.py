@@ -43,7 +43,12 @@ def worked_examples(domains: DataFrame) -> DataFrame:
 
 
 def score_model(
-    examples: DataFrame, sources: DataSources, model: Model, warehouse: Warehouse, as_of: date, prompts: Prompts = Prompts()
+    examples: DataFrame,
+    sources: DataSources,
+    model: Model,
+    warehouse: Warehouse,
+    as_of: date,
+    prompts: Prompts = Prompts(),
 ) -> DataFrame:
     """Ask a model each example's question once, showing it no example, and ``score_replies`` under the name 'model'."""
     asked = with_any_history(examples).withColumns(
@@ -61,14 +66,18 @@ def score_model(
 
 
 def score_replies(
-    examples: DataFrame, replies: DataFrame, sources: DataSources, warehouse: Warehouse, at_once: int = STATEMENTS_AT_ONCE
+    examples: DataFrame,
+    replies: DataFrame,
+    sources: DataSources,
+    warehouse: Warehouse,
+    at_once: int = STATEMENTS_AT_ONCE,
 ) -> DataFrame:
     """The ``verdict`` on each ``reply_text``, named by ``reply``, to those ``worked_examples`` that themselves run.
 
     It is 'refused', 'failed', 'same' or 'different', with the ``expected_rows``, ``missing_rows`` and ``extra_rows``.
     Results compare by column position, with repeats counted. Names, row order and trailing zeros of numbers don't
-    matter, and null equals null. ``reply_differences`` keeps the ``cells`` of each row that a reply has too often or too
-    seldom, with its ``surplus``, and ``match_rates`` each domain's share of matching replies.
+    matter, and null equals null. ``reply_differences`` keeps the ``cells`` of each row that a reply has too often or
+    too seldom, with its ``surplus``, and ``match_rates`` each domain's share of matching replies.
     """
     wanted = _screened(examples, "sql_query", sources, *_REPLY[:2])
     given = _screened(replies, "reply_text", sources, *_REPLY)

@@ -30,7 +30,8 @@ def inserted_rows(inserts: DataFrame, columns: Sequence[DeclaredColumn]) -> Data
         return F.transform(F.regexp_extract_all(row, F.lit(LITERAL), 0), _literal_value)
 
     rows = compute_once(_with_places(inserts, INSERT, columns), "tuples", F.regexp_replace("code", INSERT, ""))
-    malformed = F.when(~F.col("tuples").rlike(rf"\A{_ROW}(?:\s*+,\s*+{_ROW})*+\z"), "the values are not rows of literals")
+    are_literals = F.col("tuples").rlike(rf"\A{_ROW}(?:\s*+,\s*+{_ROW})*+\z")
+    malformed = F.when(~are_literals, "the values are not rows of literals")
     return _typed(rows, F.transform(F.regexp_extract_all("tuples", F.lit(_ROW), 0), values), malformed, columns)
 
 
@@ -39,11 +40,12 @@ def copied_rows(blocks: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFra
     lines = F.split(F.regexp_replace("code", rf"\r?{COPY_END}|\r\z", ""), r"\r?\n")
     rows = _with_places(blocks, COPY, columns).select("*", F.posexplode(lines).alias("number", "line"))
     malformed = F.when(F.col("line").rlike(_NUMERIC_ESCAPE), "numeric escapes are not supported")
-    return _typed(rows.where("number > 0"), F.array(F.transform(F.split("line", "\t"), _field_value)), malformed, columns)
+    fields = F.transform(F.split("line", "\t"), _field_value)
+    return _typed(rows.where("number > 0"), F.array(fields), malformed, columns)
 
 
 def _with_places(statements: DataFrame, head: str, columns: Sequence[DeclaredColumn]) -> DataFrame:
-    """Add how many columns a statement lists, as ``width``, and the ``places`` from 1 of the declared ones among them."""
+    """Add how many columns a statement lists, as ``width``, and the declared ones' ``places`` from 1 among them."""
     declared = F.lit([column.name.lower() for column in columns])
     names = F.transform(F.regexp_extract_all(F.regexp_extract("code", head, 2), F.lit(NAME), 0), unquoted)
     listed = F.when(F.size("names") > 0, F.col("names")).otherwise(declared)

@@ -73,7 +73,8 @@ def declared_columns(creation: str, own_types: Mapping[str, str]) -> Iterator[De
     for name, rest in (part.groups() for part in parts):
         is_required = bool(re.search(r"(?i)(?<!IS )\bNOT\s+NULL\b", re.sub(TEXT, "", rest)))
         default = re.search(rf"(?i)\bDEFAULT\s+({LITERAL})", rest)
-        yield DeclaredColumn(name.strip(QUOTES), _type_name(rest, own_types), is_required, default[1] if default else "NULL")
+        type_name = _type_name(rest, own_types)
+        yield DeclaredColumn(name.strip(QUOTES), type_name, is_required, default[1] if default else "NULL")
 
 
 def _type_name(definition: str, own_types: Mapping[str, str]) -> str:

@@ -104,7 +104,8 @@ def _declared_tables(creations: DataFrame) -> tuple[dict[str, list[DeclaredColum
                 problems.append((code, "the table exists with other columns"))
         except ValueError as error:
             problems.append((code, str(error)))
-    return tables, creations.join(literal_table(creations.sparkSession, problems, f"code string, {PROBLEM} string"), "code")
+    verdicts = literal_table(creations.sparkSession, problems, f"code string, {PROBLEM} string")
+    return tables, creations.join(verdicts, "code")
 
 
 def _first_problems(judged: list[DataFrame]) -> DataFrame:

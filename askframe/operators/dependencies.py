@@ -32,7 +32,7 @@ _Candidates = dict[tuple[str, ...], list[str]]
 
 @dataclass
 class Dependencies:
-    """The ``columns`` of a table, and per set of them the ``dependents`` that it determines while no part of it does."""
+    """A table's ``columns``, and per set of them the ``dependents`` that it determines while no part of it does."""
 
     columns: list[str]
     dependents: _Candidates
@@ -134,7 +134,7 @@ class _Trial:
         self.candidates = {columns: dependents for columns, dependents in standing.items() if dependents}
 
     def _cases(self, rows: DataFrame) -> DataFrame:
-        """Each row once per candidate: its ``number``, its keys, the places of its ``dependents``, and all ``hashes``."""
+        """Each row once per candidate: its ``number``, its keys, its ``dependents``' places, and all ``hashes``."""
         places = [[[*map(self.columns.index, names)] for names in entry] for entry in self.candidates.items()]
         texts = [F.col("texts")[place] for place in range(len(self.columns))]
         hashed = rows.withColumn("hashes", F.array(*(F.xxhash64(text, text.isNull()) for text in texts)))

@@ -34,7 +34,7 @@ def find_relationships(tables: Mapping[str, DataFrame], min_percent: int = 90) -
     """
     if not tables:
         raise ValueError("There must be at least one table")
-    fields = {name: [f for f in df.schema if isinstance(f.dataType, (StringType, LongType))] for name, df in tables.items()}
+    fields = {name: [field for field in df.schema if _is_candidate(field)] for name, df in tables.items()}
     named = [(table, field.name) for table in tables for field in fields[table]]
     cells = union_all(_cells(tables[t], {named.index((t, field.name)): field for field in fields[t]}) for t in tables)
 
@@ -71,6 +71,10 @@ def find_relationships(tables: Mapping[str, DataFrame], min_percent: int = 90) -
     return Relationships(keys.drop("column"), references)
 
 
+def _is_candidate(field: StructField) -> bool:
+    return isinstance(field.dataType, (StringType, LongType))
+
+
 def _cells(df: DataFrame, numbered: Mapping[int, StructField]) -> DataFrame:
     """Each ``value`` of some fields as text, with the number of its ``column`` and a hash of its whole ``row``."""
     cells = (

@@ -17,8 +17,8 @@ WITH records AS (
     WINDOW own AS (PARTITION BY table_name, column_name)
 )
 SELECT c.table_name AS child_table, c.column_name AS child_column, p.table_name AS parent_table,
-       p.column_name AS parent_column, c.n_values AS child_values, count(*) AS matched_values, p.n_values AS parent_values,
-       CASE WHEN c.repeats THEN 'many_to_one' ELSE 'one_to_one' END AS cardinality
+       p.column_name AS parent_column, c.n_values AS child_values, count(*) AS matched_values,
+       p.n_values AS parent_values, CASE WHEN c.repeats THEN 'many_to_one' ELSE 'one_to_one' END AS cardinality
 FROM described c JOIN described p USING (data_type, value)
 WHERE p.is_key AND (c.table_name, c.column_name) <> (p.table_name, p.column_name)
 GROUP BY ALL

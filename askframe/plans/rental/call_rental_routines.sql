@@ -1,7 +1,8 @@
 WITH still_out AS (
     SELECT rental_id, customer_id, inventory_id, film_id, store_id,
            date_trunc('month', rental_date) + INTERVAL 1 MONTH AS month_end,
-           first_value(customer_id) OVER (PARTITION BY inventory_id ORDER BY rental_date DESC, rental_id DESC) AS holder_id
+           first_value(customer_id) OVER (PARTITION BY inventory_id ORDER BY rental_date DESC, rental_id DESC)
+           AS holder_id
     FROM rentals JOIN film_copies USING (inventory_id)
     WHERE return_date IS NULL
 ), stock AS (

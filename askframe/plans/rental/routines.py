@@ -13,7 +13,8 @@ RENTAL_TABLES = ("rentals", "film_copies", "films")
 
 _COPIES = """
     SELECT c.inventory_id
-    FROM film_copies c {kind} JOIN (SELECT DISTINCT inventory_id FROM rentals WHERE return_date IS NULL) USING (inventory_id)
+    FROM film_copies c
+    {kind} JOIN (SELECT DISTINCT inventory_id FROM rentals WHERE return_date IS NULL) USING (inventory_id)
     WHERE c.film_id = of_film AND c.store_id = at_store"""
 
 # Spark joins the ledger to the distinct arguments that are not plainly equal to a column. Comparing the customer's

@@ -4,7 +4,8 @@ WITH RECURSIVE removed(employee_id) AS (
     SELECT e.employee_id FROM employees e JOIN removed r ON e.manager_id = r.employee_id
 ), outcomes AS (
     SELECT 'cascade' AS rule, employee_id, manager_id,
-           CASE WHEN NOT is_active THEN 'deleted' WHEN employee_id IN (FROM removed) THEN 'cascaded' ELSE 'kept' END AS outcome
+           CASE WHEN NOT is_active THEN 'deleted' WHEN employee_id IN (FROM removed) THEN 'cascaded'
+                ELSE 'kept' END AS outcome
     FROM employees
     UNION ALL
     SELECT 'set_null', e.employee_id, e.manager_id,

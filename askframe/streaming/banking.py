@@ -105,7 +105,8 @@ def _match_alerts(draft: Draft, batch: DataFrame, accounts: DataFrame) -> None:
     matches = due.join(known, "transaction_id").join(accounts, "account_id", "left")
     of_alert = ["alert_id", "alert_timestamp", "severity", "status"]
     draft.append(ALERT_MATCHES, matches.select(*of_alert, "transaction_id", "account_id", "amount", "customer_id"))
-    unknown = states.where(F.isnull("transaction")).select("transaction_id", F.unix_micros("asked_since").alias("asked_since"))
+    since = F.unix_micros("asked_since").alias("asked_since")
+    unknown = states.where(F.isnull("transaction")).select("transaction_id", since)
     draft.append(HELD_ALERTS, gather(alerts.join(unknown, "transaction_id"), []))
     for table in (ALERT_MATCHES, HELD_ALERTS):
         merge_small_writes(draft, table)

@@ -39,7 +39,9 @@ def test_tables_outlive_a_failed_load_and_the_catalog(spark, warehouse):
     keys = {"numbers": ["id"]}
     distribute_tables(warehouse, {"numbers": spark.range(3)}, keys, 2)
     with pytest.raises(SPARK_ERRORS):
-        distribute_tables(warehouse, {"numbers": spark.range(9).where(F.assert_true(F.col("id") < 5).isNull())}, keys, 2)
+        distribute_tables(
+            warehouse, {"numbers": spark.range(9).where(F.assert_true(F.col("id") < 5).isNull())}, keys, 2
+        )
     assert spark.table("numbers").count() == 3
     spark.sql("DROP TABLE numbers")
     attach_tables(warehouse)

@@ -50,7 +50,9 @@ def stored_counts(monkeypatch):
 def test_a_walk_finds_the_least_of_the_shortest_paths(spark, monkeypatch, max_depth):
     monkeypatch.setattr(closure, "_LEVELS_PER_TABLE", 2)
     edges, starts = random_edges(0, 25, 70), [0, 0, 3, 7, 99, None]
-    found = walk_from(frame(spark, zip(starts), "x int"), frame(spark, edges, "node int, path int"), "node", "path", max_depth)
+    found = walk_from(
+        frame(spark, zip(starts), "x int"), frame(spark, edges, "node int, path int"), "node", "path", max_depth
+    )
     assert rows_of(found) == sorted(row for start in (0, 3, 7) for row in plain_walk(start, edges, max_depth))
 
 

@@ -40,9 +40,9 @@ def test_a_lateral_lookup_matches_a_search_per_row(spark, monkeypatch, n, inclus
         latest = sorted((pair for pair in own if pair[0] < row[1] + inclusive), reverse=True)[:n]
         matches = [(rank, *pair) for rank, pair in enumerate(latest, 1)] or [(None,) * 3] * (how == "left")
         expected += [row + match for match in matches]
-    sides = frame(spark, outer, "key string, until int, offer int"), frame(spark, inner, "key string, time int, tie int")
-    found = latest_before(*sides, "key", "until", ["time", "tie"], n, inclusive, how)
-    assert found.columns == ["key", "until", "offer", "recency", "time", "tie"]
+    sides = frame(spark, outer, "key string, end int, offer int"), frame(spark, inner, "key string, time int, tie int")
+    found = latest_before(*sides, "key", "end", ["time", "tie"], n, inclusive, how)
+    assert found.columns == ["key", "end", "offer", "recency", "time", "tie"]
     assert sorted(rows_of(found), key=repr) == sorted(expected, key=repr)
 
 
@@ -61,10 +61,16 @@ def test_alerts_get_the_transactions_strictly_before_them(spark, tmp_path):
     days = {"T1": 1, "T2": 2, "T10": 2, "T4": 3, "T5": 4}
     rows = [{"transaction_id": key, "account_id": "A", "transaction_timestamp": day(at)} for key, at in days.items()]
     write_table(tmp_path, "bank_transactions", rows * 2)
-    alerts = [("F1", "T1", day(4), "Open"), ("F1", "T1", day(4), "Resolved"), ("F2", "T1", day(1), None), ("F3", "?", day(9), None)]
+    alerts = [
+        ("F1", "T1", day(4), "Open"),
+        ("F1", "T1", day(4), "Resolved"),
+        ("F2", "T1", day(1), None),
+        ("F3", "?", day(9), None),
+    ]
     names = ["alert_id", "transaction_id", "alert_timestamp", "status"]
     write_table(tmp_path, "fraud_alerts", [dict(zip(names, alert)) for alert in alerts])
-    assert rows_of(transactions_before_alerts(spark, str(tmp_path)), "alert_id", "account_id", "recency", "earlier_id") == [
+    found = transactions_before_alerts(spark, str(tmp_path))
+    assert rows_of(found, "alert_id", "account_id", "recency", "earlier_id") == [
         ("F1", "A", 1, "T4"),
         ("F1", "A", 2, "T2"),
         ("F1", "A", 3, "T10"),
@@ -85,11 +91,14 @@ def test_an_outer_join_matches_the_plain_one_whichever_keys_are_hot(spark, monke
 
     left, right = table("one", [1, 2, 98, None]), table("other", [3, 2, 99, None])
     plain = left.join(right, F.expr("one.a = other.a AND one.b = other.b"), how).toDF(*"abcdef")
-    assert rows_of(outer_join(left, right, ["a", "b"], how).select("left.*", "right.*").toDF(*"abcdef")) == rows_of(plain)
+    found = outer_join(left, right, ["a", "b"], how).select("left.*", "right.*").toDF(*"abcdef")
+    assert rows_of(found) == rows_of(plain)
 
 
 def test_neither_a_dominant_key_nor_null_fills_one_task(spark):
-    left = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "map(id, 1) AS details")
+    left = spark.range(300_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "map(id, 1) AS details"
+    )
     right = spark.range(50).toDF("key")
     with settings(spark, UNAIDED | {"spark.sql.shuffle.partitions": "16"}):
         assert largest_share(left.join(right, "key", "full")) > 0.33
@@ -99,8 +108,17 @@ def test_neither_a_dominant_key_nor_null_fills_one_task(spark):
 
 def test_accounts_are_reconciled_row_by_row(spark, tmp_path):
     accounts = [("A", "C1", "USD"), ("B", "C2", None), ("Z", "C3", "USD")]
-    write_table(tmp_path, "bank_accounts", [dict(zip(["account_id", "customer_id", "currency"], row)) for row in accounts])
-    moves = [("T1", "A", "USD"), ("T1", "A", "USD"), ("T2", "A", None), ("T3", "B", None), ("T4", "a", "USD"), ("T5", None, None)]
+    write_table(
+        tmp_path, "bank_accounts", [dict(zip(["account_id", "customer_id", "currency"], row)) for row in accounts]
+    )
+    moves = [
+        ("T1", "A", "USD"),
+        ("T1", "A", "USD"),
+        ("T2", "A", None),
+        ("T3", "B", None),
+        ("T4", "a", "USD"),
+        ("T5", None, None),
+    ]
     names = ["transaction_id", "account_id", "currency"]
     write_table(tmp_path, "bank_transactions", [dict(zip(names, row), amount=Decimal(1)) for row in moves])
     assert rows_of(reconcile_accounts(spark, str(tmp_path)).drop("account_status")) == [
@@ -114,11 +132,27 @@ def test_accounts_are_reconciled_row_by_row(spark, tmp_path):
 
 
 def test_case_accents_and_trailing_spaces_form_one_group_with_a_fixed_representative(spark):
-    names = ["muller ", "Müller", "MULLER", "Müller", "Müller", " muller", "Weiß", "weiss", "O'Neil", "ONeil", "", "  ", None]
+    names = [
+        "muller ",
+        "Müller",
+        "MULLER",
+        "Müller",
+        "Müller",
+        " muller",
+        "Weiß",
+        "weiss",
+        "O'Neil",
+        "ONeil",
+        "",
+        "  ",
+        None,
+    ]
     expected = [("", 2), (" muller", 1), ("MULLER", 4), ("O'Neil", 1), ("ONeil", 1), ("Weiß", 2)]
     for order in (names, names[::-1]):
         assert rows_of(collated_groups(frame(spark, zip(order), "name string"), "name")) == expected
-    standard = dict(rows_of(with_representative(frame(spark, zip(names), "name string"), "name"), "name", "representative"))
+    standard = dict(
+        rows_of(with_representative(frame(spark, zip(names), "name string"), "name"), "name", "representative")
+    )
     assert (standard["muller "], standard["weiss"], standard["  "], standard[None]) == ("MULLER", "Weiß", "", None)
 
 
@@ -133,7 +167,9 @@ def test_a_collated_join_is_an_equi_join_that_keeps_both_spellings(spark):
 
 def test_each_person_counts_once_per_group_of_names(spark, tmp_path):
     write_table(tmp_path, "employees", [{"employee_id": 1, "first_name": "René", "last_name": "rene"}])
-    write_table(tmp_path, "bank_accounts", [{"account_id": key, "customer_id": "1", "last_name": "Rene "} for key in "AB"])
+    write_table(
+        tmp_path, "bank_accounts", [{"account_id": key, "customer_id": "1", "last_name": "Rene "} for key in "AB"]
+    )
     actors = [{"actor_id": 1, "first_name": "RENE"}, {"actor_id": 2, "last_name": "RENE"}, {"first_name": "AL"}, None]
     write_table(tmp_path, "films", [{"film_id": 1, "actors": actors}])
     assert rows_of(name_groups(spark, str(tmp_path))) == [("AL", 1, 0, 0, 0), ("RENE", 4, 1, 1, 2)]

@@ -106,11 +106,18 @@ def test_known_stems(spark):
 
 def test_stems_of_invented_words_match_the_plain_algorithm(spark):
     draw = random.Random(0)
-    suffixes = [*pairs(STEP_2), *pairs(STEP_3), *pairs(STEP_4), *"s sses ies ied us eed eedly ed edly ing ingly y e l".split() * 4]
+    suffixes = [
+        *pairs(STEP_2),
+        *pairs(STEP_3),
+        *pairs(STEP_4),
+        *"s sses ies ied us eed eedly ed edly ing ingly y e l".split() * 4,
+    ]
     starts = ["", "", "", "", "", "gener", "commu", "ars", "y"]
     parts = [*"aeiouybltsnwé2", "ll", "tt", "at", "iz"]
     words = {
-        "".join([draw.choice(starts), *draw.choices(parts, k=draw.randrange(6)), *draw.choices(suffixes, k=draw.randint(1, 2))])
+        "".join(
+            [draw.choice(starts), *draw.choices(parts, k=draw.randrange(6)), *draw.choices(suffixes, k=draw.randint(1, 2))]
+        )
         for _ in range(20_000)
     }
     assert dict(zip(words, evaluate(spark, english_stem, words))) == {word: plain_stem(word) for word in words}

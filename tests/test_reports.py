@@ -264,16 +264,28 @@ def shop(table):
     noon, morning = datetime(2001, 1, 1, 12), datetime(2001, 1, 1, 8)
     orders = [(2, "F", 5.005, None), (2, "F", None, None), (1, "F", 5.01, None), (3, "F", None, None)]
     orders += [(9, "F", 99.0, None), (1, "P", 1.0, None), (3, "P", 2.0, noon), (2, "P", 3.0, morning)]
-    table("orders", "o_orderkey o_custkey o_orderstatus o_totalprice o_orderdate", *((n, *o) for n, o in enumerate(orders)))
+    table(
+        "orders",
+        "o_orderkey o_custkey o_orderstatus o_totalprice o_orderdate",
+        *((n, *o) for n, o in enumerate(orders)),
+    )
     table("supplier", "s_suppkey s_nationkey", (1, 1), (2, 9))
-    table("part", "p_partkey p_type p_brand p_retailprice", (1, "TIN", "b", 0.05), (2, None, "B", 2.0), (3, "X", None, None))
+    table(
+        "part",
+        "p_partkey p_type p_brand p_retailprice",
+        (1, "TIN", "b", 0.05),
+        (2, None, "B", 2.0),
+        (3, "X", None, None),
+    )
     lines = [(1, 1, 0.1)] * 3 + [(1, 2, 1.0), (2, 7, 1.005), (2, 1, None), (3, 1, 1.0), (4, 1, 1.0)]
     table("lineitem", "l_orderkey l_partkey l_suppkey l_quantity", *((1, *line) for line in lines))
 
 
 def test_top_customers_keep_namesakes_apart_and_break_ties_by_id(shop, report):
     spent = D("5.01")
-    assert report(top_customers) == [(1, 1, "Kim", "ASIA", 1, spent), (2, 2, "Kim", None, 2, spent), (3, 3, "Lee", "ASIA", 1, None)]
+    assert report(top_customers) == [
+        (1, 1, "Kim", "ASIA", 1, spent), (2, 2, "Kim", None, 2, spent), (3, 3, "Lee", "ASIA", 1, None)
+    ]
 
 
 def test_pending_orders_go_by_day_and_then_by_id(shop, report):

@@ -103,8 +103,11 @@ def test_harmless_lookalikes_run(sandbox, statement, rows):
 
 def test_document_clauses_are_restated_outside_literals_only(spark):
     note = "ARRAY_LENGTH(c.a) ) SELECT TOP 1 VALUE"
-    items = frame(spark, [(key, note, [1] * key, [1]) for key in range(7)], "id int, n string, a array<int>, b array<int>")
-    query = f"SELECT TOP 3 VALUE c.id FROM c WHERE c.n = '{note}' AND ARRAY_LENGTH(c.a) > array_length(c.b) ORDER BY c.id"
+    items = frame(
+        spark, [(key, note, [1] * key, [1]) for key in range(7)], "id int, n string, a array<int>, b array<int>"
+    )
+    condition = f"c.n = '{note}' AND ARRAY_LENGTH(c.a) > array_length(c.b)"
+    query = f"SELECT TOP 3 VALUE c.id FROM c WHERE {condition} ORDER BY c.id"
     assert rows_of(DocumentSandbox(spark, {"items": items}).select(query)) == [(2,), (3,), (4,)]
 
 

@@ -32,7 +32,9 @@ def plain_dependencies(table, max_width):
             for name in reached:
                 if not any(determines(set(columns) - {one}, name) for one in columns):
                     middles = [[middle] for middle in reached if middle != name]
-                    transitive = any(determines(middle, name) and not determines(middle, *columns) for middle in middles)
+                    transitive = any(
+                        determines(middle, name) and not determines(middle, *columns) for middle in middles
+                    )
                     rows.append((",".join(columns), name, width, determines(columns, *table), transitive))
     return sorted(rows)
 
@@ -49,7 +51,9 @@ def test_wider_sets_and_a_single_exception_that_no_sample_holds(spark, monkeypat
     monkeypatch.setattr(dependencies, "_SETS_PER_SCAN", 12)
     draw = random.Random(0)
     points = [(draw.randrange(4), draw.randrange(4), draw.randrange(4)) for _ in range(400)]
-    rows = [(key, a, b, c, (a + b + c) % 4, a // 2 or None, b if key != 77 else 9) for key, (a, b, c) in enumerate(points)]
+    rows = [
+        (key, a, b, c, (a + b + c) % 4, a // 2 or None, b if key != 77 else 9) for key, (a, b, c) in enumerate(points)
+    ]
     table = frame(spark, rows, "id int, a int, b int, c int, `a.b` int, half int, nearly_b int")
     found = rows_of(find_dependencies(table, 3).as_table(spark))
     assert found == plain_dependencies(dict(zip(table.columns, zip(*rows))), 3)
@@ -58,7 +62,10 @@ def test_wider_sets_and_a_single_exception_that_no_sample_holds(spark, monkeypat
 
 
 def test_values_of_any_type_are_told_apart_exactly(spark):
-    rows = [(0.0, [None, 1], datetime(2025, 1, 1), None, b"\xff"), (-0.0, [1, None], datetime(2025, 1, 1, 0, 0, 0, 1), "", b"\xfe")]
+    rows = [
+        (0.0, [None, 1], datetime(2025, 1, 1), None, b"\xff"),
+        (-0.0, [1, None], datetime(2025, 1, 1, 0, 0, 0, 1), "", b"\xfe"),
+    ]
     table = frame(spark, rows, "zero double, list array<int>, time timestamp_ntz, text string, bytes binary")
     assert find_dependencies(table, 0).dependents == {(): ["zero"]}
 
@@ -67,7 +74,9 @@ def test_keys_and_references_go_by_values_and_types(spark):
     items = [(key, str(key), key // 2) for key in range(10)]
     tables = {
         "items": frame(spark, items + items[:1], "id long, code string, parent long"),
-        "sales": frame(spark, [*((key, key + 1, key) for key in range(1, 11)), (None, 2, 0)], "nine long, eight long, n int"),
+        "sales": frame(
+            spark, [*((key, key + 1, key) for key in range(1, 11)), (None, 2, 0)], "nine long, eight long, n int"
+        ),
         "nothing": frame(spark, [], "id long"),
         "flags": frame(spark, [(True,)], "flag boolean"),
     }
