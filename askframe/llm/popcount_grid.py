@@ -38,6 +38,7 @@ TILE_POINTS = 2048
 _SEATS_PER_BLOCK = 1 << 19
 _PAIRS_AT_ONCE = 1 << 17
 _SAMPLES_PER_TILE = 32
+_REACH_GROWTH = 16
 
 # Shuffling one seat takes about as long as comparing this many pairs.
 _PAIRS_PER_SEAT = 60
@@ -104,8 +105,8 @@ def connect_fingerprints(nodes: DataFrame, embedding: Embedding, tile_points: in
     """For distinct fingerprints, given as ``node``: the least of its component as the ``root`` of each other one.
 
     No cell is capped, and tasks return only the links that connect something. A crowded cell is cut into tiles, which
-    are first searched alone: that connects nearly all of a dense cluster in linear time. Only the strays, which are
-    then outside the cell's largest component, go on to meet all of its tiles.
+    are first searched alone: that connects most of a dense cluster in linear time. The strays, which are then outside
+    the cell's largest component, meet ever more of its tiles. Only those that find no link have to meet them all.
     """
     embed = F.arrow_udf(lambda node: pa.array(embedding.points(to_numpy(node)).view(np.int64)), "long")
     points = snapshot(nodes.select("node", embed("node").alias("point")))
@@ -120,14 +121,20 @@ def connect_fingerprints(nodes: DataFrame, embedding: Embedding, tile_points: in
     if crowded.isEmpty():
         return roots
 
-    labelled = points.join(broadcast_if_small(roots), "node", "left").withColumn("label", F.coalesce("root", "node"))
-    members = _seats(labelled, probes).join(crowded, "cell").select("cell", "node", "label")
-    cells = snapshot(_cells_with_strays(members, tile_points))
-    expected = cells.agg(F.sum(F.col("tiles") * F.col("stray_tiles") * 2 * tile_points)).first()[0]
-    if not expected:
-        return roots
-    seats = _stray_seats(members.join(broadcast_if_small(cells), "cell"))
-    return connected_components(roots.union(_meet(seats, expected, embedding)))
+    settled, reach = 0, _REACH_GROWTH
+    while True:
+        labelled = points.join(broadcast_if_small(roots), "node", "left")
+        labelled = labelled.select("node", "point", F.coalesce("root", "node").alias("label"))
+        members = _seats(labelled, probes).join(crowded, "cell").select("cell", "node", "label")
+        cells = _cells_with_strays(members, tile_points).where(F.col("tiles") > settled)
+        crowded = broadcast_if_small(snapshot(cells.withColumn("reach", F.least("tiles", F.lit(reach)))))
+        meetings, most_tiles = crowded.agg(F.expr("sum(reach * stray_tiles)"), F.max("tiles")).first()
+        if meetings:
+            links = _meet(_stray_seats(members.join(crowded, "cell")), 2 * meetings * tile_points, embedding)
+            roots = connected_components(roots.union(links))
+        if not meetings or most_tiles <= reach:
+            return roots
+        settled, reach = reach, reach * _REACH_GROWTH
 
 
 def _seats(points: DataFrame, probes: list[Probe]) -> DataFrame:
@@ -164,14 +171,14 @@ def _cells_with_strays(members: DataFrame, tile_points: int) -> DataFrame:
 
 
 def _stray_seats(members: DataFrame) -> DataFrame:
-    """Let each tile of a cell's strays be the hosts of each tile of its members."""
+    """Let each tile of a cell's strays be the hosts of each tile of its members within ``reach``."""
 
     def each_of(tiles: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
 
-    hosts = members.where("label <> main").withColumn("other", each_of("tiles"))
+    hosts = members.where("label <> main").withColumn("other", each_of("reach"))
     hosts = hosts.select(F.xxhash64("cell", _tile("stray_tiles"), "other"), F.lit(True), "node")
-    visitors = members.withColumn("other", each_of("stray_tiles"))
+    visitors = members.where(_tile("tiles") < F.col("reach")).withColumn("other", each_of("stray_tiles"))
     visitors = visitors.select(F.xxhash64("cell", "other", _tile("tiles")), F.lit(False), "node")
     return hosts.union(visitors).toDF("meeting", "is_host", "node")
 

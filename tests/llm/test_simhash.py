@@ -73,7 +73,8 @@ def test_grids_get_finer_as_the_corpus_grows():
 
 
 @pytest.mark.parametrize("tile_points", [12, 2048])
-def test_crowded_cells_lose_no_link(spark, tile_points):
+def test_crowded_cells_lose_no_link(spark, monkeypatch, tile_points):
+    monkeypatch.setattr(popcount_grid, "_REACH_GROWTH", 4)
     draw = random.Random(6)
     centre, chain = draw.getrandbits(64), [2**63]
     for step in range(40):
