@@ -85,6 +85,25 @@ def find_dependencies(df: DataFrame, max_width: int = 2) -> Dependencies:
     return found
 
 
+def split_off_lookups(df: DataFrame, found: Dependencies) -> tuple[DataFrame, dict[tuple[str, ...], DataFrame]]:
+    """Move all that depends on less than a key into lookup tables. Returns what is left, and each lookup by its key.
+
+    Determinants of the fewest columns go first, so a chain of dependencies becomes a chain of tables; among equivalent
+    ones the leftmost stays. Joining the lookups back in reverse order, null to null, gives exactly the original rows.
+    """
+
+    def precedence(columns: tuple[str, ...]) -> tuple:
+        return len(columns), len(found.determined_by(columns)), sorted(map(df.columns.index, columns))
+
+    left, lookups = df.columns, {}
+    for key in sorted(found.dependents, key=precedence):
+        moved = [column for column in left if column in found.determined_by(key) and column not in key]
+        if moved and set(key) <= set(left) and not found.is_key(key):
+            lookups[key] = df.select(*map(quoted, [*key, *moved])).distinct()
+            left = [column for column in left if column not in moved]
+    return df.select(*map(quoted, left)), lookups
+
+
 def _shrinking_samples(rows: DataFrame, size: int) -> Iterator[DataFrame]:
     while size >= SMALLEST_SAMPLE * _SAMPLE_GROWTH:
         rows, size = counted_snapshot(rows.sample(1 / _SAMPLE_GROWTH, seed=0))

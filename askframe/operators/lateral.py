@@ -2,15 +2,16 @@
 
 As a join, such a lookup pairs every outer row with all inner rows of its key before it keeps a few, and so costs their
 product on a busy key. Here both sides are merged into one sequence per key, in which an outer row stands at its bound
-and reads off the inner rows just before it. Long sequences are cut into blocks, which pass on only their last rows.
+and reads off the inner rows just before it, or their sums so far. Long sequences are cut into blocks, which pass on
+only their last rows and their sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askframe.operators.frames import quoted, union_all
@@ -43,13 +44,11 @@ def latest_before(
     ties = [f"tie_{number}" for number in range(len(tiebreaks))]
     details = F.struct(*(quoted(name) for name in inner.columns if name != key))
     offers = inner.select(group, time, F.lit(not inclusive), details, *tiebreaks)
-    offers = offers.toDF("key", "time", "is_second", "offer", *ties).where("key IS NOT NULL AND time IS NOT NULL")
+    offers = offers.toDF("key", "time", "is_second", "offer", *ties)
     askers = outer.select(group, quoted(bound), F.lit(inclusive), F.struct("*"))
     askers = _told_apart(askers.toDF("key", "time", "is_second", "asker"))
-    if is_small(askers):
-        offers = offers.join(F.broadcast(askers.select("key").distinct()), "key", "semi")
 
-    merged = union_all([_told_apart(offers), askers])
+    merged = union_all([_told_apart(_asked_for(offers, askers)), askers])
     window = SplitWindow(merged, "key", ["time", "is_second", *ties, "number"])
     answered = window.apply(merged, previous={"found": (F.col("offer"), n)}).where(F.isnotnull("asker"))
     explode = F.posexplode_outer if how == "left" else F.posexplode
@@ -57,6 +56,37 @@ def latest_before(
     return listed.select("asker.*", (F.col("age") + 1).alias(rank), "found.*")
 
 
+def totals_between(
+    outer: DataFrame, inner: DataFrame, key: str, start: Column, end: Column, time: str, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Add to each outer row some ``sums`` over the inner rows of its ``key`` from its ``start`` to before its ``end``.
+
+    A sum is the difference of two running totals, so it is exact for integers and decimals. It is 0 if there is nothing
+    to add, as for a null key or bound. Repeated rows count each time, on both sides.
+    """
+    group, names = F.col(quoted(key)).alias("key"), [f"sum_{number}" for number in range(len(sums))]
+    values = (value.alias(name) for name, value in zip(names, sums.values()))
+    offers = inner.select(group, F.col(quoted(time)).alias("time"), *values, F.lit(True).alias("is_second"))
+    span = (F.when(start < end, bound).alias(name) for name, bound in {"start": start, "end": end}.items())
+    askers = _told_apart(outer.select(group, *span, F.struct("*").alias("asker")))
+    probes = askers.selectExpr("key", "number", "stack(2, start, -1, NULL, end, 1, asker) AS (time, sign, asker)")
+
+    merged = union_all([_told_apart(_asked_for(offers, askers)), probes.withColumn("is_second", F.lit(False))])
+    window = SplitWindow(merged, "key", ["time", "is_second", "number", "sign"])
+    so_far = {f"{name}_so_far": F.col(name) for name in names}
+    answered, is_end = window.apply(merged, running=so_far).where(~F.col("is_second")), F.col("sign") > 0
+    signed = (F.when(is_end, F.col(total)).otherwise(-F.col(total)) for total in so_far)
+    differences = (F.sum(total).alias(name) for name, total in zip(names, signed))
+    totals = answered.groupBy("number").agg(F.first("asker", ignorenulls=True).alias("asker"), *differences)
+    return totals.select("asker.*", *(F.col(own).alias(name) for own, name in zip(names, sums)))
+
+
+def _asked_for(offers: DataFrame, askers: DataFrame) -> DataFrame:
+    """The inner rows that can match. If the outer ones are few, those of other keys go before any shuffle."""
+    offers = offers.where("key IS NOT NULL AND time IS NOT NULL")
+    return offers.join(F.broadcast(askers.select("key").distinct()), "key", "semi") if is_small(askers) else offers
+
+
 def _told_apart(rows: DataFrame) -> DataFrame:
     """Rows stored with a ``number`` each, so that even a mass of equal ones can be cut into blocks."""
     return snapshot(rows.withColumn("number", F.monotonically_increasing_id()))

@@ -17,7 +17,7 @@ from askframe.functions.dates import in_period, utc_midnight, year_month
 from askframe.functions.numbers import mean, money, ratio, total, total_or_zero
 from askframe.functions.text import full_name
 from askframe.operators import charts
-from askframe.operators.lateral import latest_before
+from askframe.operators.lateral import latest_before, totals_between
 from askframe.operators.outer_joins import reconcile
 from askframe.operators.profiling import percentile_estimates
 from askframe.operators.ranking import first_per_group, paginate, top_k, top_per_group
@@ -184,12 +184,29 @@ def transactions_before_alerts(spark: SparkSession, data_dir: str, n: int = 3) -
 
     An alert that was sent again counts once. One whose account is unknown, or had made none yet, stays with nulls.
     """
-    details = {"transaction_timestamp": "earlier_timestamp", "amount": "earlier_amount"}
-    transactions = snapshot(_transactions(spark, data_dir, F.isnotnull("account_id"), "account_id", *details))
+    alerts, transactions = _alerts_and_transactions(spark, data_dir)
+    earlier = transactions.toDF("earlier_id", "account_id", "earlier_timestamp", "earlier_amount")
+    return latest_before(alerts, earlier, "account_id", "alert_timestamp", ["earlier_timestamp", "earlier_id"], n)
+
+
+def activity_before_alerts(spark: SparkSession, data_dir: str, hours: int = 7 * 24) -> DataFrame:
+    """Every fraud alert with its account's number of transactions, money in and money out in the week before."""
+    alerts, transactions = _alerts_and_transactions(spark, data_dir)
+    raised, amount = F.col("alert_timestamp"), F.col("amount")
+    start = F.timestamp_micros(F.unix_micros(raised) - timedelta(hours=hours) // timedelta(microseconds=1))
+    flows = {"money_in": F.when(amount > 0, amount), "money_out": F.when(amount < 0, -amount)}
+    sums = {"transaction_count": F.lit(1), **flows}
+    totals = totals_between(alerts, transactions, "account_id", start, raised, "transaction_timestamp", sums)
+    return totals.withColumns({name: money(F.col(name)) for name in flows})
+
+
+def _alerts_and_transactions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Each distinct alert with its account, if that is known, and the transactions of all accounts."""
+    columns = ["account_id", "transaction_timestamp", "amount"]
+    transactions = snapshot(_transactions(spark, data_dir, F.isnotnull("account_id"), *columns))
     alerts = read_table(spark, data_dir, "fraud_alerts").select("alert_id", "transaction_id", "alert_timestamp")
-    placed = alerts.distinct().join(transactions, "transaction_id", "left").select(*alerts.columns, "account_id")
-    earlier = transactions.withColumnsRenamed({"transaction_id": "earlier_id", **details})
-    return latest_before(placed, earlier, "account_id", "alert_timestamp", ["earlier_timestamp", "earlier_id"], n)
+    placed = alerts.distinct().join(transactions, "transaction_id", "left")
+    return placed.select(*alerts.columns, "account_id"), transactions
 
 
 def reconcile_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from askframe.functions.numbers import mean
 from askframe.operators.aggregates import count_children
-from askframe.operators.closure import transitive_closure
+from askframe.operators.closure import transitive_closure, walk_from
 from askframe.operators.frames import union_all, union_labelled
 from askframe.operators.mutations import cascade_deletes
 from askframe.plans.campus.model import ORIGIN, SECTION_KEY, TABLES, accept_parents_first, campus_files, entries
@@ -104,9 +104,20 @@ def direct_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("course_id", "title", "prereq_id", "prereq_title")
 
 
-def prerequisite_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def prerequisite_closure(spark: SparkSession, data_dir: str, max_depth: int | None = None) -> DataFrame:
     """Every direct and indirect prerequisite of each course. A course that requires itself exposes a loop."""
-    return transitive_closure(entries(_files(spark, data_dir, ["prereq"]), "prereq"), "course_id", "prereq_id")
+    links = entries(_files(spark, data_dir, ["prereq"]), "prereq")
+    return transitive_closure(links, "course_id", "prereq_id", max_depth)
+
+
+def prerequisite_paths(
+    spark: SparkSession, data_dir: str, department: str = "Computing", levels: int | None = 4
+) -> DataFrame:
+    """The prerequisites within some levels of each course of a department, with the shortest chain to each."""
+    files = _files(spark, data_dir, ["course", "prereq"])
+    courses = entries(files, "course").where(F.col("dept_name") == department).select("course_id")
+    paths = walk_from(courses, entries(files, "prereq"), "course_id", "prereq_id", levels)
+    return paths.toDF("course_id", "prereq_id", "depth", "chain")
 
 
 def cascade_campus_deletes(

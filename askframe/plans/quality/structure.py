@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.operators.collation import with_representative
-from askframe.operators.dependencies import find_dependencies
-from askframe.operators.frames import union_labelled
+from askframe.operators.dependencies import find_dependencies, split_off_lookups
+from askframe.operators.frames import plain_names, union_labelled
 from askframe.operators.relationships import find_relationships
-from askframe.sources.tables import discover_table, read_table
+from askframe.session import map_concurrently
+from askframe.sources.tables import discover_table, literal_table, read_table
 from askframe.sources.warehouse import Warehouse
 
 RELATED_TABLES = ("bank_accounts", "bank_transactions", "fraud_alerts", "films", "film_copies", "rentals")
@@ -24,6 +25,23 @@ def discover_dependencies(
     return find_dependencies(discover_table(spark, data_dir, table), max_width).as_table(spark)
 
 
+def normalize_table(
+    spark: SparkSession, data_dir: str, target: str | None = None, table: str = "reservations", max_width: int = 1
+) -> DataFrame:
+    """Store a flat table without the columns that others determine, and those in lookups; list the tables stored."""
+    flat = discover_table(spark, data_dir, table)
+    rest, lookups = split_off_lookups(flat, find_dependencies(flat, max_width))
+    names = plain_names([table, *("_".join([table, "by", *key]) for key in lookups)])
+    with Warehouse(spark, target).publish() as draft:
+
+        def store(part: tuple[str, tuple[str, ...] | None, DataFrame]) -> tuple:
+            name, key, rows = part
+            return name, key, rows.columns, draft.replace(name, rows).count()
+
+        listed = map_concurrently(spark, store, zip(names, [None, *lookups], [rest, *lookups.values()]))
+    return literal_table(spark, listed, "table_name string, key array<string>, columns array<string>, row_count bigint")
+
+
 def discover_relationships(
     spark: SparkSession,
     data_dir: str,

@@ -38,6 +38,7 @@ RENTAL_ROUTINES = (
         "of_copy BIGINT",
         "BOOLEAN",
         "whether a copy has no rental that is still open.",
+        ("rentals",),
         "SELECT count(*) = 0 FROM rentals r WHERE r.inventory_id = of_copy AND r.return_date IS NULL",
     ),
     Routine(
@@ -45,6 +46,7 @@ RENTAL_ROUTINES = (
         "of_copy BIGINT",
         "BIGINT",
         "the customer of a copy's latest open rental; null if it is in stock.",
+        ("rentals",),
         """SELECT max_by(r.customer_id, struct(r.rental_date, r.rental_id))
            FROM rentals r WHERE r.inventory_id = of_copy AND r.return_date IS NULL""",
     ),
@@ -53,6 +55,7 @@ RENTAL_ROUTINES = (
         "of_film BIGINT, at_store BIGINT",
         "TABLE (inventory_id BIGINT)",
         "the copies of a film that are on a store's shelf.",
+        ("rentals", "film_copies"),
         _COPIES.format(kind="ANTI"),
     ),
     Routine(
@@ -60,6 +63,7 @@ RENTAL_ROUTINES = (
         "of_film BIGINT, at_store BIGINT",
         "TABLE (inventory_id BIGINT)",
         "a store's copies of a film that are out.",
+        ("rentals", "film_copies"),
         _COPIES.format(kind="SEMI"),
     ),
     Routine(
@@ -67,6 +71,7 @@ RENTAL_ROUTINES = (
         "of_customer BIGINT, at_time TIMESTAMP",
         "DECIMAL(38, 2)",
         "what a customer owes at a time: rental fees, plus 1.00 per whole day that a return was late, minus payments.",
+        RENTAL_TABLES,
         _BALANCE,
     ),
 )

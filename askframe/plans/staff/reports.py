@@ -13,10 +13,12 @@ from askframe.functions.numbers import mean, total
 from askframe.functions.text import full_name
 from askframe.operators.aggregates import count_children, flag_above_average, share_of_total
 from askframe.operators.closure import transitive_closure, walk_from
+from askframe.operators.collation import collated, collated_join
 from askframe.operators.frames import explode_numbered
 from askframe.operators.ranking import repeatable_sample, top_k, top_ranks
 from askframe.operators.windows import nulls_last, number_rows
-from askframe.sources.tables import read_table
+from askframe.sources.scratch import snapshot
+from askframe.sources.tables import broadcast_if_small, read_table
 
 REPORT_DAY = date(2025, 12, 15)
 HEAD_TITLES = ("Director", "Head of Unit", "Crew Chief")
@@ -119,11 +121,11 @@ def staff_directory(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY
     )
 
 
-def management_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def management_chains(spark: SparkSession, data_dir: str, max_depth: int | None = None) -> DataFrame:
     """Every employee's superiors, with their distance. A chain stops at an unknown manager or on closing a loop."""
     employees = _employees(spark, data_dir)
     with_known_manager = employees.join(employees.selectExpr("employee_id AS manager_id"), "manager_id", "left_semi")
-    chains = transitive_closure(with_known_manager, "employee_id", "manager_id")
+    chains = transitive_closure(with_known_manager, "employee_id", "manager_id", max_depth)
     return chains.where("employee_id <> manager_id").withColumnRenamed("manager_id", "superior_id")
 
 
@@ -141,6 +143,26 @@ def manager_teams(
     return teams_of(employees.where(F.col("is_active") & F.col("title").isin(*titles)), employees, levels)
 
 
+def staff_account_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employees whose name, regardless of case and accents, is on bank accounts, for a conflict-of-interest review.
+
+    Holders are counted per name before the join, so a common name pairs nobody.
+    """
+    accounts = read_table(spark, data_dir, "bank_accounts").where(F.isnotnull(full_name()))
+    spellings = accounts.groupBy("first_name", "last_name", "customer_id").count()
+    holders = spellings.groupBy(collated("first_name").alias("first"), collated("last_name").alias("last")).agg(
+        F.min("first_name").alias("holder_first"),
+        F.min("last_name").alias("holder_last"),
+        F.count_distinct("customer_id").alias("holder_count"),
+        F.sum("count").alias("account_count"),
+        F.min("customer_id").alias("first_holder_id"),
+    )
+    names = [("first_name", "holder_first"), ("last_name", "holder_last")]
+    holders = broadcast_if_small(snapshot(holders.drop("first", "last")))
+    matched = collated_join(_employees(spark, data_dir), holders, names)
+    return matched.select("employee_id", "employee_name", "holder_count", "account_count", "first_holder_id")
+
+
 def chart_scatter(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, points: int = 500) -> DataFrame:
     """Salary against days of service for a sample that is small enough to draw and the same in every run."""
     service_days = F.datediff(F.lit(as_of), "hire_date").alias("service_days")

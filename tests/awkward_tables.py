@@ -130,8 +130,9 @@ class _Maker(random.Random):
                 "l_partkey": self.pick(None, *range(44)),
                 "l_suppkey": self.pick(None, *range(10)),
                 "l_quantity": self.pick(None, 1.0, 0.125, 7.5, -2.0, 1e10),
+                "l_extendedprice": price,
             }
-            for _ in range(200)
+            for price in [None, 1.005, -2.675, 1e16, float("nan")] * 40
         ]
         return self.with_copies(rows)
 
@@ -221,6 +222,7 @@ class _Maker(random.Random):
         return [
             {
                 "account_id": f"A{key}",
+                "currency": (None, "USD", "usd")[key % 3],
                 "customer_id": f"C{self.randrange(12)}",
                 "first_name": self.text(),
                 "last_name": self.text(),
@@ -256,6 +258,7 @@ class _Maker(random.Random):
         rows = [
             {
                 "transaction_id": f"T{key}",
+                "currency": (None, "USD")[key % 2],
                 "account_id": self.pick("A1", "A1", "A2", "ghost", None, f"A{self.randrange(40)}"),
                 "transaction_timestamp": None if self.random() < 0.1 else self.instant(),
                 "transaction_date": None if self.random() < 0.1 else self.instant().date(),
@@ -395,7 +398,7 @@ class _Maker(random.Random):
                 "last_name": self.text(),
                 "email": self.pick("e" * 100, "e" * 101, "e", "e"),
                 "department": self.pick(None, "", "Ops", "Ops", "Ops", "ops", f"alone {key}"),
-                "title": self.text(),
+                "title": (self.text(), "Director")[key % 3 == 0],
                 "hire_date": day(),
                 "salary": self.money(None, "0", "100", "100", "100.0001", "300", "-5"),
                 "manager_id": self.pick(None, 999, key, key - 1, key - 1, key - 1, key - 1, key + 3, 0),

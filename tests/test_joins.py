@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from askframe.operators import outer_joins, windows
 from askframe.operators.collation import collated_groups, collated_join, with_representative
-from askframe.operators.lateral import latest_before
+from askframe.operators.lateral import latest_before, totals_between
 from askframe.operators.outer_joins import outer_join
 from askframe.plans.banking.reports import reconcile_accounts, transactions_before_alerts
 from askframe.plans.quality.structure import name_groups
@@ -46,6 +46,27 @@ def test_a_lateral_lookup_matches_a_search_per_row(spark, monkeypatch, n, inclus
     assert sorted(rows_of(found), key=repr) == sorted(expected, key=repr)
 
 
+def test_totals_between_bounds_match_a_sum_per_row(spark, monkeypatch):
+    monkeypatch.setattr(windows, "MIN_BLOCK_ROWS", 5)
+    draw = random.Random(2)
+    keys, times = ["hot"] * 5 + ["a", None], [None, *range(12)]
+    outer, inner = ([(draw.choice(keys), *draw.choices(times, k=2)) for _ in range(150)] for _ in range(2))
+
+    def totals(key, start, end):
+        own = [
+            row[2] or 0
+            for row in inner
+            if None not in (*row[:2], start, end) and row[0] == key and start <= row[1] < end
+        ]
+        return key, start, end, len(own), sum(own)
+
+    sides = frame(spark, outer, "key string, end int, start int"), frame(spark, inner, "key string, sign int, time int")
+    found = totals_between(
+        *sides, "key", F.col("end"), F.col("start"), "sign", {"number": F.lit(1), "sum": F.col("time")}
+    )
+    assert sorted(rows_of(found), key=repr) == sorted((totals(*row) for row in outer), key=repr)
+
+
 def test_a_lateral_lookup_on_one_key_is_spread_and_forms_no_product(spark):
     outer = spark.range(100_000).selectExpr("1 AS account", "2 * id + 1 AS bound")
     inner = spark.range(100_000).selectExpr("1 AS account", "2 * id AS time")

@@ -115,10 +115,8 @@ def test_stems_of_invented_words_match_the_plain_algorithm(spark):
     starts = ["", "", "", "", "", "gener", "commu", "ars", "y"]
     parts = [*"aeiouybltsnwé2", "ll", "tt", "at", "iz"]
     words = {
-        "".join(
-            [draw.choice(starts), *draw.choices(parts, k=draw.randrange(6)), *draw.choices(suffixes, k=draw.randint(1, 2))]
-        )
-        for _ in range(20_000)
+        "".join([draw.choice(starts), *draw.choices(parts, k=draw.randrange(6)), *draw.choices(suffixes, k=1 + n % 2)])
+        for n in range(20_000)
     }
     assert dict(zip(words, evaluate(spark, english_stem, words))) == {word: plain_stem(word) for word in words}
 

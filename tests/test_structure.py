@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from askframe.operators import dependencies
-from askframe.operators.dependencies import find_dependencies
+from askframe.operators.dependencies import find_dependencies, split_off_lookups
 from askframe.operators.relationships import find_relationships
-from askframe.plans.quality.structure import discover_dependencies
-from tests.support import frame, rows_of, sample_dir
+from askframe.plans.quality.structure import discover_dependencies, normalize_table
+from askframe.sources.tables import read_table
+from tests.support import assert_same_rows, frame, rows_of, sample_dir
 
 
 def plain_dependencies(table, max_width):
@@ -70,6 +71,24 @@ def test_values_of_any_type_are_told_apart_exactly(spark):
     assert find_dependencies(table, 0).dependents == {(): ["zero"]}
 
 
+def test_a_chain_of_dependencies_becomes_a_chain_of_lookups(spark):
+    flat = spark.range(40).selectExpr("id", "id DIV 4 AS town", "-(id DIV 4) AS name", "id DIV 8 AS land", "1 AS one")
+    flat = flat.withColumn("is_north", flat.land < 2)
+    rest, lookups = split_off_lookups(flat, find_dependencies(flat, 1))
+    assert rest.columns == ["id", "town"]
+    assert [table.columns for table in lookups.values()] == [["one"], ["land", "is_north"], ["town", "name", "land"]]
+
+
+def test_the_normalized_bookings_join_back_to_the_original(spark, warehouse):
+    facts, *lookups = normalize_table(spark, sample_dir("sf0.01"), warehouse.root).collect()
+    assert ["guest_key", "guest_name", "loyalty_tier"] in [lookup.columns for lookup in lookups]
+    joined, flat = warehouse.read(facts.table_name), read_table(spark, sample_dir("sf0.01"), "reservations")
+    for name, (key,), *_ in reversed(lookups):
+        lookup = warehouse.read(name)
+        joined = joined.join(lookup, joined[key].eqNullSafe(lookup[key])).drop(lookup[key])
+    assert_same_rows(joined.select(*flat.columns), flat)
+
+
 def test_keys_and_references_go_by_values_and_types(spark):
     items = [(key, str(key), key // 2) for key in range(10)]
     tables = {
