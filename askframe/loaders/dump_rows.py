@@ -1,4 +1,4 @@
-"""The typed rows that a dump's INSERT statements and COPY blocks carry, or the first problem in them."""
+"""The rows that a dump's INSERT statements and COPY blocks carry: first as texts, then under a table's types."""
 
 from __future__ import annotations
 
@@ -23,62 +23,63 @@ _ESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"}
 _NUMERIC_ESCAPE = r"(?<!\\)(?:\\\\)*+\\(?:[0-7]|x\p{XDigit})"
 
 
-def inserted_rows(inserts: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
-    """The ``file`` and ``place`` of each INSERT into one table, with its ``rows`` and its ``problem``, if any."""
+def with_values(statements: DataFrame) -> DataFrame:
+    """Add to each INSERT and COPY the column ``names`` that it lists, its ``rows`` of texts, and any ``problem``.
 
-    def values(row: Column) -> Column:
-        return F.transform(F.regexp_extract_all(row, F.lit(LITERAL), 0), _literal_value)
-
-    rows = compute_once(_with_places(inserts, INSERT, columns), "tuples", F.regexp_replace("code", INSERT, ""))
-    are_literals = F.col("tuples").rlike(rf"\A{_ROW}(?:\s*+,\s*+{_ROW})*+\z")
-    malformed = F.when(~are_literals, "the values are not rows of literals")
-    return _typed(rows, F.transform(F.regexp_extract_all("tuples", F.lit(_ROW), 0), values), malformed, columns)
-
-
-def copied_rows(blocks: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
-    """Like ``inserted_rows`` for each line of the COPY blocks of one table."""
-    lines = F.split(F.regexp_replace("code", rf"\r?{COPY_END}|\r\z", ""), r"\r?\n")
-    rows = _with_places(blocks, COPY, columns).select("*", F.posexplode(lines).alias("number", "line"))
-    malformed = F.when(F.col("line").rlike(_NUMERIC_ESCAPE), "numeric escapes are not supported")
-    fields = F.transform(F.split("line", "\t"), _field_value)
-    return _typed(rows.where("number > 0"), F.array(fields), malformed, columns)
-
-
-def _with_places(statements: DataFrame, head: str, columns: Sequence[DeclaredColumn]) -> DataFrame:
-    """Add how many columns a statement lists, as ``width``, and the declared ones' ``places`` from 1 among them."""
-    declared = F.lit([column.name.lower() for column in columns])
-    names = F.transform(F.regexp_extract_all(F.regexp_extract("code", head, 2), F.lit(NAME), 0), unquoted)
-    listed = F.when(F.size("names") > 0, F.col("names")).otherwise(declared)
-    rows = compute_once(statements, "names", names).withColumn("width", F.size(listed))
-    return compute_once(rows, "places", F.transform(declared, lambda name: F.array_position(listed, name).cast("int")))
+    Statements come with their ``kind``, and their ``code`` without comments. No table need be known for this.
+    """
+    code, is_insert, is_copy = F.col("code"), F.col("kind") == "insert", F.col("kind") == "copy"
+    listing = F.when(is_insert, F.regexp_extract(code, INSERT, 2)).when(is_copy, F.regexp_extract(code, COPY, 2))
+    tuples = F.regexp_replace(code, INSERT, "")
+    lines = F.regexp_replace(code, rf"\A[^\n]*+|\r?{COPY_END}|\r(?=\n|\z)", "")
+    bodies, body = compute_once(statements, "body", F.when(is_insert, tuples).when(is_copy, lines)), F.col("body")
 
+    def literals(row: Column) -> Column:
+        return F.transform(F.regexp_extract_all(row, F.lit(LITERAL), 0), _literal_value)
 
-def _typed(rows: DataFrame, given: Column, malformed: Column, columns: Sequence[DeclaredColumn]) -> DataFrame:
-    """Type the ``given`` rows, which are lists of texts in the order of the statement's own columns."""
-
-    def in_table_order(row: Column) -> Column:
-        places = [F.col("places")[at] for at in range(len(columns))]
-        defaults = (_literal_value(F.lit(column.default)) for column in columns)
-        return F.array(*(F.when(at > 0, F.get(row, at - 1)).otherwise(value) for at, value in zip(places, defaults)))
-
-    def typed(row: Column) -> Column:
-        return F.struct(*(column.typed(row[at]).alias(column.name) for at, column in enumerate(columns)))
-
-    def first_fault(row: Column) -> Column:
-        return F.coalesce(*(column.fault(row[at]) for at, column in enumerate(columns)))
-
-    rows = compute_once(compute_once(rows, "given", given), "values", F.transform("given", in_table_order))
+    def fields(line: Column) -> Column:
+        plain = F.split(line, "\t")
+        return F.when(line.contains("\\"), F.transform(plain, _field_value)).otherwise(plain)
+
+    inserted = F.transform(F.regexp_extract_all(body, F.lit(_ROW), 0), literals)
+    copied = F.transform(F.regexp_extract_all(body, F.lit(r"\n([^\n]*+)"), 1), fields)
+    has_other_values = is_insert & ~body.rlike(rf"\A{_ROW}(?:\s*+,\s*+{_ROW})*+\z")
+    problem = F.when(has_other_values, "the values are not rows of literals")
+    return bodies.withColumns(
+        {
+            "names": F.transform(F.regexp_extract_all(listing, F.lit(NAME), 0), unquoted),
+            "rows": F.when(is_insert, inserted).when(is_copy, copied),
+            PROBLEM: problem.when(is_copy & body.rlike(_NUMERIC_ESCAPE), "numeric escapes are not supported"),
+        }
+    ).drop("body")
+
+
+def typed_rows(statements: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
+    """Each ``row`` of one table's statements ``with_values``, with its ``file``, ``place`` and any ``problem``."""
+    declared = [column.name.lower() for column in columns]
+    listed = F.when(F.size("names") > 0, F.col("names")).otherwise(F.lit(declared))
+    places = F.array(*(F.array_position(listed, name).cast("int") for name in declared))
+    placed = compute_once(statements, "places", places).withColumn("width", F.size(listed))
+    rows = placed.select("file", "place", PROBLEM, "places", "width", F.explode("rows").alias("given"))
+
+    def text_of(at: int, column: DeclaredColumn) -> Column:
+        place = F.col("places")[at]
+        return F.when(place > 0, F.get("given", place - 1)).otherwise(_literal_value(F.lit(column.default)))
+
+    texts = {column: text_of(at, column) for at, column in enumerate(columns)}
     problem = F.coalesce(
-        malformed,
+        F.col(PROBLEM),
         F.when(F.size(F.array_remove("places", 0)) < F.col("width"), "unknown or repeated column"),
-        F.when(F.exists("given", lambda row: F.size(row) != F.col("width")), "wrong number of values"),
-        F.get(F.array_compact(F.transform("values", first_fault)), 0),
+        F.when(F.size("given") != F.col("width"), "wrong number of values"),
+        *(column.fault(text) for column, text in texts.items()),
     )
-    return rows.select("file", "place", problem.alias(PROBLEM), F.transform("values", typed).alias("rows"))
+    row = F.struct(*(column.typed(text).alias(column.name) for column, text in texts.items()))
+    return rows.select("file", "place", problem.alias(PROBLEM), row.alias("row"))
 
 
 def _literal_value(literal: Column) -> Column:
-    inner = F.replace(F.regexp_extract(literal, r"(?s)'(.*)'", 1), F.lit("''"), F.lit("'"))
+    opening = F.instr(literal, "'")
+    inner = F.replace(F.substr(literal, opening + 1, F.length(literal) - opening - 1), F.lit("''"), F.lit("'"))
     return F.when(literal.endswith("'"), inner).when(F.upper(literal) != "NULL", literal)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.functions.text import WHITE_SPACE
-from askframe.loaders.dump_rows import COPY, INSERT, copied_rows, inserted_rows
+from askframe.loaders.dump_rows import COPY, INSERT, typed_rows, with_values
 from askframe.loaders.dump_schema import (
     CREATE_TABLE,
     CREATE_TYPE,
@@ -40,7 +40,6 @@ _SKIPPED = (
 )
 _NAMING_KINDS = {"insert": INSERT, "copy": COPY, "table": CREATE_TABLE, "type": CREATE_TYPE}
 _HOPELESS_KINDS = {"other": "not a statement that can be restored", "cut": "never closed, or too long"}
-_ROW_READERS = {"insert": inserted_rows, "copy": copied_rows}
 
 
 def load_sql_scripts(
@@ -53,35 +52,30 @@ def load_sql_scripts(
     and ``problem``, a long block in several rows, and stops nothing else. The report counts executed, skipped and
     failed statements, and each table's rows as stored.
     """
-    classified = _classified(read_statements(spark, source, chunk_chars))
-    statements = Warehouse(spark).replace("statements", classified, ["kind", "folder"])
+    texts = read_statements(spark, source, chunk_chars)
+    statements = Warehouse(spark).replace("statements", _parsed(texts), ["kind", "folder"])
     tables, misdeclared = _declared_tables(statements.where("kind IN ('table', 'type')"))
     stored_names = dict(zip(tables, plain_names([*_OWN_TABLES, *tables])[len(_OWN_TABLES) :]))
 
-    def failing(condition: str, problem: str) -> DataFrame:
-        return statements.where(condition).withColumn(PROBLEM, F.lit(problem))
-
-    hopeless = {kind: failing(f"kind = '{kind}'", problem) for kind, problem in _HOPELESS_KINDS.items()}
-    homeless = failing("kind IN ('insert', 'copy')", "no such table").where(~F.col("name").isin(list(tables)))
+    with_rows = statements.where("kind IN ('insert', 'copy')")
+    homeless = with_rows.where(~F.col("name").isin(list(tables))).withColumn(PROBLEM, F.lit("no such table"))
+    rows = {
+        name: typed_rows(with_rows.where(F.col("folder") == folder_name(F.lit(name))), tables[name]) for name in tables
+    }
+    faults = _one_problem_each([statements, misdeclared, homeless, *rows.values()])
 
     with Warehouse(spark, target).publish() as draft:
-
-        def load(table: str) -> DataFrame:
-            own = statements.where(F.col("folder") == folder_name(F.lit(table)))
-            read = (reader(own.where(F.col("kind") == kind), tables[table]) for kind, reader in _ROW_READERS.items())
-            judged = snapshot(union_all(read))
-            faults = _first_problems([judged, hopeless["cut"]])
-            draft.replace(stored_names[table], judged.join(faults, _STATEMENT_ID, "anti").select(F.inline("rows")))
-            return judged
-
-        faults = _first_problems([misdeclared, homeless, *hopeless.values(), *map_concurrently(spark, load, tables)])
-        failed = statements.join(faults, _STATEMENT_ID).select(*_STATEMENT_ID, "text", PROBLEM)
-        draft.replace(FAILED_STATEMENTS, failed)
+        writes = {stored_names[name]: rows[name].join(faults, _STATEMENT_ID, "anti").select("row.*") for name in tables}
+        writes[FAILED_STATEMENTS] = texts.join(faults, _STATEMENT_ID).drop("is_cut")
+        map_concurrently(spark, lambda name: draft.replace(name, writes[name]), writes)
         return write_load_report(draft, "script", stored_names.values(), _statement_counts(statements, faults.count()))
 
 
-def _classified(statements: DataFrame) -> DataFrame:
-    """Each statement with any ``code`` besides comments: its ``kind``, and the lower-case ``name`` of its subject."""
+def _parsed(statements: DataFrame) -> DataFrame:
+    """Each statement that is more than comments, ``with_values``, its ``kind`` and its subject's lower-case ``name``.
+
+    Only declarations keep their ``code``.
+    """
     code, patterns = F.col("code"), _NAMING_KINDS | {"skipped": _SKIPPED}
     bare = F.btrim(F.regexp_replace("text", _QUOTED_OR_COMMENT, " $1"), F.lit(WHITE_SPACE + ";"))
     rows = compute_once(statements, "code", F.coalesce(F.nullif(F.regexp_extract("text", _BLOCK, 1), F.lit("")), bare))
@@ -89,7 +83,14 @@ def _classified(statements: DataFrame) -> DataFrame:
     kind = F.coalesce(F.when(F.col("is_cut"), "cut"), *kinds, F.lit("other"))
     names = (F.when(F.col("kind") == kind, F.regexp_extract(code, head, 1)) for kind, head in _NAMING_KINDS.items())
     rows = compute_once(compute_once(rows.where(code != ""), "kind", kind), "name", unquoted(F.concat_ws("", *names)))
-    return rows.select(*_STATEMENT_ID, "text", "code", "name", "kind", folder_name("name").alias("folder"))
+    hopeless = (F.when(F.col("kind") == kind, problem) for kind, problem in _HOPELESS_KINDS.items())
+    return with_values(rows).drop("text", "is_cut").withColumns(
+        {
+            "code": F.when(F.col("kind").isin("table", "type"), code),
+            "folder": folder_name("name"),
+            PROBLEM: F.coalesce(*hopeless, F.col(PROBLEM)),
+        }
+    )
 
 
 def _declared_tables(creations: DataFrame) -> tuple[dict[str, list[DeclaredColumn]], DataFrame]:
@@ -105,10 +106,10 @@ def _declared_tables(creations: DataFrame) -> tuple[dict[str, list[DeclaredColum
         except ValueError as error:
             problems.append((code, str(error)))
     verdicts = literal_table(creations.sparkSession, problems, f"code string, {PROBLEM} string")
-    return tables, creations.join(verdicts, "code")
+    return tables, creations.drop(PROBLEM).join(verdicts, "code")
 
 
-def _first_problems(judged: list[DataFrame]) -> DataFrame:
+def _one_problem_each(judged: list[DataFrame]) -> DataFrame:
     """One ``problem`` for each statement that has any."""
     problems = union_all(part.select(*_STATEMENT_ID, PROBLEM) for part in judged).where(F.isnotnull(PROBLEM))
     return broadcast_if_small(snapshot(problems.groupBy(*_STATEMENT_ID).agg(F.min(PROBLEM).alias(PROBLEM))))

@@ -61,7 +61,11 @@ def read_statements(
     several rows that share their place, each with the block's first line. ``is_cut`` marks what is left of a statement
     or block that is never closed, or of a statement of over ``max_chars``. A single line must fit in memory.
     """
-    chunks = _chunks(spark, path, chunk_chars).withColumns(
+    usual = F.regexp_extract_all("text", F.lit(rf"(?s)\G{_STATEMENT}"), 0)
+    chunks = compute_once(
+        _chunks(spark, path, chunk_chars), "sizes", F.transform(usual, lambda each: F.octet_length(each))
+    )
+    chunks = chunks.withColumns(
         {
             "outcomes": F.transform(F.transform(F.lit(_MARKS), _rest), _outcome),
             "closes_badly": F.concat(F.lit("'"), "text").rlike(rf"\A{_TEXT}{_JAMMED}"),
@@ -101,8 +105,23 @@ def _chunks(spark: SparkSession, path: str, chunk_chars: int) -> DataFrame:
 
 
 def _rest(mark: Column) -> Column:
-    """What is left of a chunk after the statements that end in it, and whether any does."""
-    return F.regexp_replace(F.concat(mark, "text"), rf"(?s)\A(?:{_STATEMENT})++", ";")
+    """What is left of a chunk after the statements that end in it, behind a semicolon if any does.
+
+    ``sizes`` are those of its statements if nothing is open. Under any other mark, the first one mostly ends where one
+    of these does, and the chunk need not be read again.
+    """
+
+    def end_from(least: Column) -> Column:
+        return F.aggregate("sizes", F.lit(0), lambda end, size: F.when(end < least, end + size).otherwise(end))
+
+    def rest_after(first_end: Column) -> Column:
+        usual = F.substr(F.col("text").cast("binary"), end_from(F.octet_length("text")) + 1).cast("string")
+        falls_in = F.when(first_end <= 0, marked).when(end_from(first_end) == first_end, F.concat(F.lit(";"), usual))
+        return falls_in.otherwise(F.regexp_replace(marked, rf"(?s)\A(?:{_STATEMENT})++", ";"))
+
+    marked = F.concat(mark, "text")
+    first = F.regexp_extract(marked, rf"(?s)\A{_STATEMENT}", 0)
+    return F.transform(F.array(F.octet_length(first) - F.octet_length(mark)), rest_after)[0]
 
 
 def _outcome(rest: Column) -> Column:
