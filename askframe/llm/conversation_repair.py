@@ -34,6 +34,7 @@ TALLIES = ("gaps", BLANK, DUPLICATE, TRUNCATED, "illegal", "cost")
 # A message takes at least this much of a part, which bounds the messages of a part as well as its bytes.
 MIN_MESSAGE_BYTES = 2048
 _PARTS_PER_SEARCH = 1024
+_CUT_CHARS = 256
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _SENTENCE_ENDS = (".", "!", "?")
@@ -134,7 +135,9 @@ def _split(rows: DataFrame, part_bytes: int) -> DataFrame:
     is_seen = F.coalesce(place > F.col("first"), F.lit(False)).alias("is_seen")
     distinct = marked.groupBy(*rows.columns, is_seen).agg(F.count("*").alias("copies"))
 
-    window = SplitWindow(rows, "conv_id", ["turn", "role", "text"])
+    # Cut points become constants of the plan, so they are kept short. Rows are still ordered by their whole texts.
+    abridged = rows.withColumn("text", F.left("text", F.lit(_CUT_CHARS)))
+    window = SplitWindow(abridged, "conv_id", ["turn", "role", "text"])
     placed = window.apply(distinct, running={"end": _size()}, keep_blocks=True)
     # Counting the block in makes a part end with its block, so that parts are gathered where the window has left them.
     part = F.expr(f"(end - 1) DIV {part_bytes} + _block").alias("part")
