@@ -6,12 +6,13 @@ shape (direction, sequence, unit), and the weights of the reset gate, update gat
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from askframe.llm.arrays import subdivide
+from askframe.llm.arrays import slices
 
 # The symbol that fills a sequence up. Its update gate is saturated, so it changes no state and passes no gradient.
 PAD = 256
@@ -19,8 +20,9 @@ _SYMBOLS = 257
 _RESET, _UPDATE, _CANDIDATE = range(3)
 _SATURATED = 1e4
 
-WINDOW_BYTES = 1024
-_BYTES_AT_ONCE = 1 << 18
+WINDOW_BYTES = 2048
+_BYTES_AT_ONCE = 1 << 20
+_STEPS_AT_ONCE = 16
 
 # States this close move the mean probability of a text by about the rounding of single precision.
 _SAME_STATE = 1e-4
@@ -44,45 +46,37 @@ def new_network(units: int, labels: int, random: np.random.Generator) -> Network
     return Network(*(weights.astype(np.float32) for weights in (inputs, recurrent, output, np.zeros((labels, 1)))))
 
 
-def padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, min_steps: int = 0) -> np.ndarray:
+def padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Ranges of some bytes as a matrix of sequences."""
-    steps = np.arange(max(lengths.max(), min_steps))[:, None]
+    steps = np.arange(lengths.max())[:, None]
     return np.where(steps < lengths, data.take(starts + steps, mode="clip"), np.int16(PAD))
 
 
 def label_positions(network: Network, sequences: np.ndarray) -> np.ndarray:
     """The probability of each label at each position, as (label, step, sequence); 0 where a sequence is padded."""
-    return _labels(network, _states(network, sequences), sequences)
+    symbols = _both_ways(sequences)
+    states = _blank_states(network, symbols)
+    _traverse(network, symbols, states)
+    return _softmax(network, _aligned(states[1:])).reshape(-1, *sequences.shape) * (sequences != PAD)
 
 
 def label_totals(network: Network, data: np.ndarray, offsets: np.ndarray, window: int = WINDOW_BYTES) -> np.ndarray:
     """Per text and label, the sum of the probabilities that one traversal of the whole text gives its positions.
 
-    The windows of all texts are read side by side. Each starts from a guess at the states that its neighbours end in,
-    taken from their nearest bytes, and is read again as long as they turn out to end in others.
+    Texts are strung together, with a symbol between them that clears the state, and cut into windows to be read side by
+    side. Each window then starts again from the state that its neighbour ends in, until that changes nothing.
     """
-    text, starts, lengths = subdivide(offsets[:-1], np.diff(offsets), window)
-    later = np.flatnonzero(text[1:] == text[:-1]) + 1
-    shape = (2, len(text), network.inputs.shape[-1])
-    entering, leaving = np.zeros(shape, network.inputs.dtype), np.zeros(shape, network.inputs.dtype)
-    reach = -(-window // 4)
-    for some in _groups(later, reach):
-        behind = padded(data, starts[some] - reach, np.full(len(some), reach))
-        ahead = padded(data, starts[some], np.minimum(lengths[some], reach), reach)
-        entering[0, some], entering[1, some - 1] = _states(network, behind, ahead=ahead)[-1]
-
-    sums, stale = np.zeros((len(text), len(network.bias))), np.arange(len(text))
-    while len(stale):
-        for some in _groups(stale[np.argsort(lengths[stale], kind="stable")], window):
-            sequences = padded(data, starts[some], lengths[some])
-            states = _states(network, sequences, entering[:, some])
-            leaving[:, some], sums[some] = states[-1], _labels(network, states, sequences).sum(axis=1, dtype=float).T
-        used = entering.copy()
-        entering[0, later], entering[1, later - 1] = leaving[0, later - 1], leaving[1, later]
-        is_stale = (np.abs(entering - used) > _SAME_STATE).any(axis=(0, 2))
-        entering[:, ~is_stale], stale = used[:, ~is_stale], np.flatnonzero(is_stale)
+    clearing = network.inputs.copy()
+    clearing[:_CANDIDATE, PAD::_SYMBOLS], clearing[_CANDIDATE, PAD::_SYMBOLS] = -_SATURATED, 0
     totals = np.zeros((len(offsets) - 1, len(network.bias)))
-    np.add.at(totals, text, sums)
+    for texts in slices(np.diff(offsets) + 1, _BYTES_AT_ONCE):
+        bounds = offsets[texts.start : texts.stop + 1]
+        string = np.insert(data[bounds[0] : bounds[-1]].astype(np.int16), bounds[1:] - bounds[0], PAD)
+        steps = min(window, len(string))
+        sequences = np.pad(string, (0, -len(string) % steps), constant_values=PAD).reshape(-1, steps).T
+        labelled = _label_string(network._replace(inputs=clearing), sequences)
+        starts = bounds[:-1] - bounds[0] + np.arange(len(bounds) - 1)
+        totals[texts] = np.transpose([np.add.reduceat(own.T.ravel(), starts, dtype=float) for own in labelled])
     return totals
 
 
@@ -128,28 +122,50 @@ def train(network: Network, batches: Iterable[tuple[np.ndarray, np.ndarray]], ra
             weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
 
-def _groups(numbers: np.ndarray, steps: int) -> list[np.ndarray]:
-    return np.array_split(numbers, -(-len(numbers) // max(_BYTES_AT_ONCE // steps, 1))) if len(numbers) else []
-
-
-def _states(
-    network: Network, sequences: np.ndarray, initial: np.ndarray | float = 0, ahead: np.ndarray | None = None
-) -> np.ndarray:
-    """The initial states and those after each step. The backward direction reads the sequences ``ahead``, if given."""
-    symbols = _both_ways(sequences, ahead)
+def _label_string(network: Network, sequences: np.ndarray) -> np.ndarray:
+    """Like ``label_positions`` for sequences that each continue the one before."""
+    symbols = _both_ways(sequences)
     states = _blank_states(network, symbols)
-    states[0] = initial
+    stretches = [slice(first, first + _STEPS_AT_ONCE) for first in range(0, len(symbols), _STEPS_AT_ONCE)]
+    _traverse(network, symbols, states)
+    while len(stale := _hand_over(states)):
+        # A sequence is read again only until it has fallen back into the states that it had before.
+        for steps in itertools.takewhile(lambda _: len(stale), stretches):
+            stored = states[steps.start : steps.stop + 1]
+            renewed = stored.take(stale, axis=2)
+            _traverse(network, symbols[steps].take(stale, axis=2), renewed)
+            has_moved = _differ(renewed[-1], stored[-1][:, stale])
+            stored[:, :, stale], stale = renewed, stale[has_moved]
+
+    forward, backward = states[1:, 0], states[:0:-1, 1]
+    labelled = np.empty((len(network.bias), *sequences.shape), states.dtype)
+    for steps in stretches:
+        aligned = np.stack([forward[steps], backward[steps]]).reshape(2, -1, states.shape[-1])
+        labelled[:, steps] = _softmax(network, aligned).reshape(-1, *sequences[steps].shape) * (sequences[steps] != PAD)
+    return labelled
+
+
+def _hand_over(states: np.ndarray) -> np.ndarray:
+    """Have each sequence start in the states that its neighbours end in. Returns those for which that is a change."""
+    wanted = states[0].copy()
+    wanted[0, 1:], wanted[1, :-1] = states[-1, 0, :-1], states[-1, 1, 1:]
+    stale = np.flatnonzero(_differ(wanted, states[0]))
+    states[0][:, stale] = wanted[:, stale]
+    return stale
+
+
+def _differ(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (np.abs(one - other) > _SAME_STATE).any(axis=(0, 2))
+
+
+def _traverse(network: Network, symbols: np.ndarray, states: np.ndarray) -> None:
+    """Work out the states after the first, one for each step."""
     for step, current in enumerate(symbols):
         states[step + 1], *_ = _advance(network, states[step], current)
-    return states
-
-
-def _labels(network: Network, states: np.ndarray, sequences: np.ndarray) -> np.ndarray:
-    return _softmax(network, _aligned(states[1:])).reshape(-1, *sequences.shape) * (sequences != PAD)
 
 
-def _both_ways(sequences: np.ndarray, ahead: np.ndarray | None = None) -> np.ndarray:
-    return np.stack([sequences, (sequences if ahead is None else ahead)[::-1] + _SYMBOLS], axis=1)
+def _both_ways(sequences: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.stack([sequences, sequences[::-1] + _SYMBOLS], axis=1))
 
 
 def _blank_states(network: Network, symbols: np.ndarray) -> np.ndarray:
@@ -159,8 +175,15 @@ def _blank_states(network: Network, symbols: np.ndarray) -> np.ndarray:
 def _advance(network: Network, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
     """The next state, followed by the values that its gradient needs."""
     given, recalled = network.inputs.take(symbols, axis=1), state @ network.recurrent
-    reset, update = 0.5 + 0.5 * np.tanh(0.5 * (given[:_CANDIDATE] + recalled[:_CANDIDATE]))
-    candidate = np.tanh(given[_CANDIDATE] + reset * recalled[_CANDIDATE])
+    gates, candidate = given[:_CANDIDATE], given[_CANDIDATE]
+    gates += recalled[:_CANDIDATE]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates += 1
+    gates *= 0.5
+    reset, update = gates
+    candidate += reset * recalled[_CANDIDATE]
+    np.tanh(candidate, out=candidate)
     return candidate + update * (state - candidate), reset, update, candidate, recalled[_CANDIDATE]
 
 
