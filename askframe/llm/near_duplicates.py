@@ -188,8 +188,11 @@ def _prefix_buckets(shares: DataFrame, threshold: float) -> DataFrame:
     common = shares.join(broadcast_if_small(snapshot(uses.drop("is_open"))), "shingle")
     rarer = 1 - _ROUNDING - F.sum("share").over(Window.partitionBy("node", "bag").orderBy(F.desc("texts"), "shingle"))
     prefixes = snapshot(common.withColumn("rarer", rarer).where(F.col("rarer") <= 1 - threshold))
-    spans = prefixes.groupBy("shingle").agg(F.min("rarer").alias("least"), in_several_classes)
-    needed = spans.where(F.col("is_open") & (F.col("least") <= (1 - threshold) / (1 + threshold))).select("shingle")
+    holders = F.array(F.min("bag"), F.bit_xor("bag")).alias("holders")
+    spans = prefixes.groupBy("shingle").agg(F.min("rarer").alias("least"), in_several_classes, holders)
+    useful = spans.where(F.col("is_open") & (F.col("least") <= (1 - threshold) / (1 + threshold)))
+    # The shingles of one passage have the same holders, so one bucket serves for all of them.
+    needed = useful.groupBy("holders").agg(F.min("shingle").alias("shingle")).drop("holders")
     return prefixes.join(broadcast_if_small(snapshot(needed)), "shingle").selectExpr("node", "shingle AS bucket")
 
 
@@ -219,7 +222,7 @@ def _stray_seats(members: DataFrame, tile_bytes: int) -> DataFrame:
         ((F.count("*") > 1) & (F.min("first_tile") < F.max("last_tile"))).alias("is_open"),
     )
     unsettled = members.join(broadcast_if_small(snapshot(buckets.where("is_open"))), "bucket")
-    unsettled = unsettled.selectExpr("bucket", "node", "size", "label", "main", "label <> main AS is_stray")
+    unsettled = snapshot(unsettled.selectExpr("bucket", "node", "size", "label", "main", "label <> main AS is_stray"))
 
     # Strays get tiles of their own. The fewer tiles hold one, the fewer meetings the others have to attend.
     near = F.xxhash64(F.mode("main", deterministic=True), F.max("is_stray")).alias("near")
