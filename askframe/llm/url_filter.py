@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from askframe.llm.columns import restore_row, valid_text, whole_row
+from askframe.operators.outer_joins import outer_join
+from askframe.sources.scratch import snapshot
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -84,12 +86,27 @@ class Vocabulary:
     min_soft_terms: int = 2
     min_soft_weight: float = 1.0
 
+    @classmethod
+    def from_table(cls, terms: DataFrame, max_terms: int = 100_000, **thresholds: float) -> Vocabulary:
+        """The vocabulary in a table of ``term``, ``is_strict`` and ``weight``.
+
+        Null and empty terms are ignored, and a null weight is 0. A repeated term is strict if any of its rows is, and
+        has its greatest weight. Every task holds all terms, so more than ``max_terms`` are an error.
+        """
+        named = terms.where(F.col("term") != "").groupBy("term")
+        rows = named.agg(F.bool_or("is_strict"), F.max(F.col("weight").cast("double"))).take(max_terms + 1)
+        if len(rows) > max_terms:
+            raise ValueError(f"The vocabulary has more than {max_terms} terms")
+        strict = sorted(term for term, is_strict, _ in rows if is_strict)
+        lightest_first = sorted((weight or 0.0, term.casefold()) for term, is_strict, weight in rows if not is_strict)
+        return cls(strict, {term: weight for weight, term in lightest_first}, **thresholds)
+
 
 DEFAULT_VOCABULARY = Vocabulary(STRICT_TERMS, SOFT_TERMS)
 
 
 def judge_urls(
-    df: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary = DEFAULT_VOCABULARY, url: str = "url"
+    df: DataFrame, rules: Sequence[Rule] | DataFrame = (), vocabulary: Vocabulary = DEFAULT_VOCABULARY, url: str = "url"
 ) -> DataFrame:
     """Add each URL's ``host``, ``path``, longest fitting ``rule`` and ``verdict``: the rule's, else the vocabulary's.
 
@@ -98,22 +115,24 @@ def judge_urls(
     holds no "sex". The evidence is added too: all ``strict_hits`` and ``soft_hits``, the number of different
     ``soft_terms`` with their ``soft_weight``, and the ``terms`` found. Among equally long rules, block wins.
 
+    A list of ``rules`` is tried on every row, without a shuffle. A table of them (``verdict``, ``host``, ``path``) may
+    have any size, and is looked up by joins. There a null path is "/", and a null host or unknown verdict an error.
+
     A URL that is null or lacks ``://`` has an empty host and path, and a null one is allowed. Every row is judged
-    alone, without a shuffle, so repeated rows stay and an empty table gives an empty result. A URL of any length is
-    searched whole, and columns named like the added ones are replaced.
+    alone, so repeated rows stay and an empty table gives an empty result. A URL of any length is searched whole, and
+    columns named like the added ones are replaced.
     """
-    parsed = df.select(whole_row(df), valid_text(url).alias("url")).withColumns(
-        {
-            "host": F.translate(F.regexp_extract("url", _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase),
-            "path": F.regexp_extract("url", _HOST_AND_PATH, 2),
-            "hits": _vocabulary_hits(F.col("url"), vocabulary),
-        }
-    )
+    host, path = (F.regexp_extract("url", _HOST_AND_PATH, part) for part in (1, 2))
+    parsed = df.select(whole_row(df), valid_text(url).alias("url")).withColumns({"host": _lower(host), "path": path})
+    if isinstance(rules, DataFrame):
+        ruled = _join_longest_rule(parsed, rules)
+    else:
+        ruled = parsed.withColumn("best", _longest_rule(rules, F.col("host"), F.col("path")))
     has_several = F.col("hits.soft_terms") >= vocabulary.min_soft_terms
     weighs_enough = F.col("hits.soft_weight") >= vocabulary.min_soft_weight
     by_vocabulary = F.when((F.col("hits.strict_hits") > 0) | (has_several & weighs_enough), BLOCK).otherwise(ALLOW)
     return restore_row(
-        parsed.withColumn("best", _longest_rule(rules, F.col("host"), F.col("path"))),
+        ruled.withColumn("hits", _vocabulary_hits(F.col("url"), vocabulary)),
         {
             "host": F.col("host"),
             "path": F.col("path"),
@@ -124,14 +143,51 @@ def judge_urls(
     )
 
 
+def _lower(host: Column) -> Column:
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
+
+
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     def fits(rule: Column) -> Column:
         is_below = F.concat(F.lit("."), host).endswith(F.concat(F.lit("."), rule["host"]))
         return is_below & path.startswith(rule["path"])
 
     longest_first = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule.host))
-    listed = F.array(*(F.struct(*map(F.lit, (rule.verdict, rule.host.lower(), rule.path))) for rule in longest_first))
-    return F.get(F.filter(listed.cast("array<struct<verdict: string, host: string, path: string>>"), fits), 0)
+    listed = (F.struct(F.lit(rule.verdict), _lower(F.lit(rule.host)), F.lit(rule.path)) for rule in longest_first)
+    return F.get(F.filter(F.array(*listed).cast("array<struct<verdict: string, host: string, path: string>>"), fits), 0)
+
+
+def _join_longest_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``best`` rule of a table to each page, without pairing the pages of a host with all of its rules.
+
+    A distinct address first learns how long the paths are that its domains have rules for, and then asks for just those
+    prefixes of its own. Each join has one row per key on its right, and splits the keys that are hot on its left.
+    """
+    rules = rules.select("verdict", _lower(F.col("host")).alias("domain"), F.nvl("path", F.lit("/")).alias("prefix"))
+    is_sound = F.coalesce(F.col("verdict").isin(ALLOW, BLOCK) & F.isnotnull("domain"), F.lit(False))
+    unsound, most_labels = rules.agg(F.count_if(~is_sound), F.max(_label_count("domain"))).first()
+    if unsound:
+        raise ValueError(f"{unsound} rules lack a host, or a verdict of '{ALLOW}' or '{BLOCK}'")
+    rules = snapshot(rules.groupBy("domain", "prefix").agg(F.bool_and(F.col("verdict") == ALLOW).alias("allows")))
+    lengths = snapshot(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+
+    addresses = snapshot(pages.select("host", "path").distinct())
+    labels = F.explode(F.sequence(F.lit(1), F.least(_label_count("host"), F.lit(most_labels or 1))))
+    domains = addresses.withColumn("labels", labels).withColumn("domain", F.expr("substring_index(host, '.', -labels)"))
+    cuts = outer_join(domains, lengths, ["domain"], "left").select("left.*", F.explode("right.lengths").alias("cut"))
+    asked = snapshot(cuts.where(F.col("cut") <= F.length("path")).withColumn("prefix", F.left("path", "cut")))
+
+    fitting = outer_join(asked, rules, ["domain", "prefix"], "left").select("left.*", "right.allows").dropna()
+    precedence = F.struct((-F.length("domain") - F.col("cut")).alias("shortness"), "allows", "domain", "prefix")
+    first = fitting.groupBy("host", "path").agg(F.min(precedence).alias("rule"))
+    verdict = F.when(F.col("rule.allows"), ALLOW).otherwise(BLOCK).alias("verdict")
+    best = F.struct(verdict, F.col("rule.domain").alias("host"), F.col("rule.prefix").alias("path")).alias("best")
+    decided = snapshot(first.select("host", "path", best))
+    return outer_join(pages, decided, ["host", "path"], "left").select("left.*", "right.best")
+
+
+def _label_count(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
 
 
 def _vocabulary_hits(url: Column, vocabulary: Vocabulary) -> Column:

@@ -1,13 +1,18 @@
 import random
 import re
 
+import pytest
+
 from askframe.llm.queries import URL_RULES
 from askframe.llm.url_filter import SOFT_TERMS, STRICT_TERMS, Rule, Vocabulary, judge_urls
+from askframe.operators import outer_joins
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, rows_of
 
 # All addresses here are made up for the tests.
 
+RULES = "verdict string, host string, path string"
+
 
 def judged(spark, urls, *columns, **options) -> list[tuple]:
     pages = with_clashing_columns(frame(spark, enumerate(urls), "page_id long, url string"))
@@ -56,3 +61,50 @@ def test_counts_match_a_search_for_each_term(spark):
     counted = [(hits(url, STRICT_TERMS), hits(url, SOFT_TERMS)) for url in urls]
     expected = [(sum(strict), sum(soft), sum(map(bool, soft))) for strict, soft in counted]
     assert judged(spark, urls, "strict_hits", "soft_hits", "soft_terms") == expected
+
+
+def test_a_table_of_rules_decides_as_trying_every_rule_does(spark, monkeypatch):
+    monkeypatch.setattr(outer_joins, "MIN_PIECE_ROWS", 20)
+    draw = random.Random(2)
+
+    def address(most: int) -> tuple[str, str]:
+        labels, steps = (draw.choices(["a", "B", "ab", "Ä", ""], k=draw.randint(1, most)) for _ in range(2))
+        return ".".join(labels), "/" + "/".join(steps)
+
+    rules = [(draw.choice(["allow", "block"]), *address(2)) for _ in range(60)]
+    rules += [("allow", "tie", "/"), ("block", "TIE", None), ("block", "bare", "")]
+    addresses = [address(4) for _ in range(300)] + [("x.tie", "/")] * 150 + [("bare", ""), ("a." * 50_000 + "b", "/a")]
+    urls = [f"x://{host}{path}" for host, path in addresses] + [None, ""]
+    plain = [(verdict, host.encode().lower().decode(), "/" if path is None else path) for verdict, host, path in rules]
+
+    def decision(host: str, path: str) -> tuple:
+        fitting = [
+            (-len(domain + prefix), verdict == "allow", domain, domain + prefix, verdict)
+            for verdict, domain, prefix in plain
+            if f".{host.encode().lower().decode()}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return min(fitting)[3:] if fitting else (None, "allow")
+
+    expected = [decision(*each) for each in addresses] + [(None, "allow")] * 2
+    assert len(set(expected)) > 20
+    assert judged(spark, urls, "rule", "verdict", rules=frame(spark, rules, RULES)) == expected
+    listed = [Rule(*(part for part in rule if part is not None)) for rule in rules]
+    assert judged(spark, urls, "rule", "verdict", rules=listed) == expected
+
+
+def test_tables_of_rules_and_pages_may_be_empty_but_rules_must_be_sound(spark):
+    assert judged(spark, ["x://a/casino"], "rule", "verdict", rules=frame(spark, [], RULES)) == [(None, "block")]
+    assert judged(spark, [], "verdict", rules=frame(spark, [("block", "a", "/")], RULES)) == []
+    with pytest.raises(ValueError, match="3 rules"):
+        judged(spark, [], rules=frame(spark, [("deny", "a", "/"), (None, "a", "/"), ("block", None, "/")], RULES))
+
+
+def test_a_vocabulary_comes_from_a_table_of_bounded_size(spark):
+    rows = [("Scam", True, None), ("scam", False, 0.1), ("GOLD", None, 0.7), ("gold", False, 0.2), ("fast", False, 0.2)]
+    rows += [("now", False, None), ("", True, 1.0), (None, True, 1.0)]
+    terms = frame(spark, rows, "term string, is_strict boolean, weight double")
+    vocabulary = Vocabulary.from_table(terms, min_soft_weight=0.9)
+    verdicts = judged(spark, ["x://scam/", "x://fast-gold/", "x://gold/now"], "verdict", vocabulary=vocabulary)
+    assert verdicts == [("block",), ("block",), ("allow",)]
+    with pytest.raises(ValueError, match="more than 3"):
+        Vocabulary.from_table(terms, max_terms=3)
