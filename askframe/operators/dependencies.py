@@ -10,10 +10,11 @@ Determining values are compared exactly. Dependent ones are compared by a hash o
 from __future__ import annotations
 
 import itertools
+import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.functions.identity import exact_text
@@ -25,6 +26,7 @@ from askframe.sources.tables import literal_table
 SMALLEST_SAMPLE = 64
 _SAMPLE_GROWTH = 24
 _SETS_PER_SCAN = 1024
+_BYTES_PER_WORD = 8
 
 # Sets of determining columns, each with the columns that it may determine.
 _Candidates = dict[tuple[str, ...], list[str]]
@@ -77,11 +79,7 @@ def find_dependencies(df: DataFrame, max_width: int = 2) -> Dependencies:
     samples = list(_shrinking_samples(whole, size))[::-1]
     for width in range(min(max_width, len(found.columns)) + 1):
         for batch in itertools.batched(_candidates(found, width).items(), _SETS_PER_SCAN):
-            trial = _Trial(found.columns, dict(batch), width)
-            for sample in samples:
-                trial.refute(sample)
-            trial.refute(whole, expect_few=True)
-            found.dependents |= trial.candidates
+            found.dependents |= _confirmed(dict(batch), found.columns, samples, whole)
     return found
 
 
@@ -118,53 +116,47 @@ def _candidates(found: Dependencies, width: int) -> _Candidates:
     return {columns: dependents for columns, dependents in candidates.items() if dependents}
 
 
-@dataclass
-class _Trial:
-    """The ``candidates`` of one ``width`` that still stand, for rows that list the ``texts`` of the ``columns``."""
+def _confirmed(candidates: _Candidates, columns: list[str], samples: list[DataFrame], whole: DataFrame) -> _Candidates:
+    """What holds of some candidates in the whole table. Only those that it faults, but not wholly, are tried again."""
+    hash_bytes, confirmed = itertools.cycle(range(_BYTES_PER_WORD)), {}
+    for rows in itertools.chain(samples, itertools.repeat(whole)):
+        if not candidates:
+            return confirmed
+        sound, doubtful = _judge(rows, columns, candidates, next(hash_bytes))
+        confirmed, candidates = (confirmed | sound, doubtful) if rows is whole else (confirmed, sound | doubtful)
 
-    columns: list[str]
-    candidates: _Candidates
-    width: int
-
-    def refute(self, rows: DataFrame, expect_few: bool = False) -> None:
-        """Strike out each dependent in which two of the rows differ although they agree on the determinant.
-
-        If few will, one hash of all dependents finds the groups at fault, and only those are compared by column.
-        """
-        if not self.candidates:
-            return
-        group = ["number", *(f"key_{slot}" for slot in range(self.width))]
-        cases = self._cases(rows)
-        if expect_few:
-            doubts = cases.groupBy(*group).agg(_varies(F.xxhash64(*self._dependents())).alias("varies"))
-            faulty, count = counted_snapshot(doubts.where("varies").select(F.struct(*group).alias("group")))
-            if not count:
-                return
-            cases = cases.join(faulty, F.struct(*group) == F.col("group"), "semi")
-
-        places = enumerate(self._dependents())
-        varying = F.array(*(F.when(_varies(value), slot) for slot, value in places)).alias("slots")
-        broken = cases.groupBy(*group).agg(varying).select("number", F.explode("slots")).dropna().distinct()
-        refuted = set(map(tuple, broken.collect()))
-        standing = {
-            columns: [name for slot, name in enumerate(dependents) if (number, slot) not in refuted]
-            for number, (columns, dependents) in enumerate(self.candidates.items())
-        }
-        self.candidates = {columns: dependents for columns, dependents in standing.items() if dependents}
-
-    def _cases(self, rows: DataFrame) -> DataFrame:
-        """Each row once per candidate: its ``number``, its keys, its ``dependents``' places, and all ``hashes``."""
-        places = [[[*map(self.columns.index, names)] for names in entry] for entry in self.candidates.items()]
-        texts = [F.col("texts")[place] for place in range(len(self.columns))]
-        hashed = rows.withColumn("hashes", F.array(*(F.xxhash64(text, text.isNull()) for text in texts)))
-        listed = F.from_json(F.lit(str(places)), "array<array<array<int>>>")
-        cases = hashed.select("*", F.posexplode(listed).alias("number", "places"))
-        keys = (F.get("texts", F.col("places")[0][slot]).alias(f"key_{slot}") for slot in range(self.width))
-        return cases.select("number", *keys, F.col("places")[1].alias("dependents"), "hashes")
-
-    def _dependents(self) -> list[Column]:
-        return [F.get("hashes", F.get("dependents", slot)) for slot in range(max(map(len, self.candidates.values())))]
-
-
-def _varies(number: Column) -> Column:
-    return F.min(number) < F.max(number)
+
+def _judge(rows: DataFrame, columns: list[str], candidates: _Candidates, byte: int) -> tuple[_Candidates, _Candidates]:
+    """The candidates that hold in some rows, and the others with those of their dependents that still may.
+
+    One hash of all dependents tells whether any varies within a group. One ``byte`` of each column's hash, eight to a
+    word, tells which: it never blames a sound column, and one that it misses shows in another byte.
+    """
+    cases = _cases(rows, columns, candidates, byte)
+    keys, words = ([name for name in cases.columns if name.startswith(kind)] for kind in ("key_", "word_"))
+    spreads = (F.expr(f"bit_or({word}) ^ bit_and({word}) AS {word}") for word in words)
+    groups = cases.groupBy("number", *keys).agg(F.expr("min(digest) < max(digest) AS varies"), *spreads)
+    verdicts = groups.groupBy("number").agg(F.bool_or("varies"), *map(F.bit_or, words)).collect()
+
+    sound, doubtful, determinants = dict(candidates), {}, list(candidates)
+    for number, varies, *spread in verdicts:
+        if varies:
+            differs = dict(zip(columns, struct.pack(f"<{len(spread)}q", *spread)))
+            if left := [name for name in sound.pop(determinants[number]) if not differs[name]]:
+                doubtful[determinants[number]] = left
+    return sound, doubtful
+
+
+def _cases(rows: DataFrame, columns: list[str], candidates: _Candidates, byte: int) -> DataFrame:
+    """Each row once per candidate: its ``number``, its keys, the ``digest`` of its dependents, and the row's words."""
+    places, width = range(len(columns)), len(next(iter(candidates)))
+    hashes = ", ".join(f"xxhash64(texts[{place}], isnull(texts[{place}]))" for place in places)
+    bits = (f"shiftleft(shiftright(hashes[{at}], {8 * byte}) & 255, {8 * (at % _BYTES_PER_WORD)})" for at in places)
+    words = {f"word_{at}": F.expr(" | ".join(part)) for at, part in enumerate(itertools.batched(bits, _BYTES_PER_WORD))}
+    hashed = rows.withColumn("hashes", F.expr(f"array({hashes})")).withColumns(words)
+
+    sides = [[[*map(columns.index, names)] for names in entry] for entry in candidates.items()]
+    listed = F.posexplode(F.from_json(F.lit(str(sides)), "array<array<array<int>>>")).alias("number", "sides")
+    keys = (f"get(texts, sides[0][{slot}]) AS key_{slot}" for slot in range(width))
+    dependents = ", ".join(f"get(hashes, get(sides[1], {slot}))" for slot in range(max(map(len, candidates.values()))))
+    return hashed.select("*", listed).selectExpr("number", *keys, f"xxhash64({dependents}) AS digest", *words)

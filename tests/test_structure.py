@@ -62,6 +62,13 @@ def test_wider_sets_and_a_single_exception_that_no_sample_holds(spark, monkeypat
     assert ("b", "nearly_b") not in [row[:2] for row in found]
 
 
+def test_values_whose_hashes_begin_alike_are_told_apart(spark):
+    hashed = spark.range(2000).selectExpr("xxhash64(string(id), false) & 65535 AS low_bytes", "string(id) AS text")
+    one, other = next((a, b) for (low, a), (next_low, b) in itertools.pairwise(rows_of(hashed)) if low == next_low)
+    table = frame(spark, [(1, one), (1, other)], "constant int, text string")
+    assert find_dependencies(table, 0).dependents == {(): ["constant"]}
+
+
 def test_values_of_any_type_are_told_apart_exactly(spark):
     rows = [
         (0.0, [None, 1], datetime(2025, 1, 1), None, b"\xff"),
