@@ -1,4 +1,4 @@
-"""What is reachable in a hierarchy or graph: from every node, from chosen ones, or below chosen ones."""
+"""What is reachable in a hierarchy or graph: from every node, from chosen ones, or below or above chosen ones."""
 
 from __future__ import annotations
 
@@ -88,6 +88,23 @@ def with_descendants(roots: DataFrame, parents: DataFrame) -> DataFrame:
         found, waiting = found.union(jumped.where(F.isnull("parent")).select("node")), jumped.dropna()
 
 
+def with_ancestors(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each distinct ``node`` of ``nodes`` and all above it, given at most one ``parent`` per ``node``, loops allowed.
+
+    All nodes found so far jump as far as they already cover, and then the length of a jump is doubled. Only what is new
+    is stored, so a head that most chains lead to counts once.
+    """
+    found, jumps = nodes.select("node"), parents.select("node", "parent").dropna()
+    while True:
+        jumps = snapshot(jumps)
+        reached = jumps.join(broadcast_if_small(found), "node", "semi").selectExpr("parent AS node").distinct()
+        fresh, count = counted_snapshot(reached.join(broadcast_if_small(found), "node", "anti"))
+        if not count:
+            return found
+        onward = broadcast_if_small(jumps.toDF("parent", "further"))
+        found, jumps = found.union(fresh), jumps.join(onward, "parent").selectExpr("node", "further AS parent")
+
+
 def _check_depth(max_depth: int | None) -> None:
     if max_depth is not None and max_depth < 1:
         raise ValueError("max_depth must be at least 1, or None for no limit")

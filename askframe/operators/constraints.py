@@ -19,7 +19,11 @@ class ForeignKey:
     columns: tuple[str, ...]
     parent: str
     parent_columns: tuple[str, ...]
-    on_delete: Literal["cascade", "set null"] = "cascade"
+    on_delete: Literal["cascade", "set null", "restrict"] = "cascade"
+
+    def __post_init__(self):
+        if self.on_delete not in ("cascade", "set null", "restrict"):
+            raise ValueError(f"on_delete is 'cascade', 'set null' or 'restrict', not {self.on_delete!r}")
 
     def keys_of(self, parent: DataFrame) -> DataFrame:
         """The parent's keys under the child's column names."""

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from askframe.operators.closure import with_descendants
+from askframe.operators.closure import with_ancestors, with_descendants
 from askframe.operators.constraints import ForeignKey, any_null
+from askframe.operators.frames import union_all
 from askframe.sources.scratch import counted_snapshot
 from askframe.sources.tables import broadcast_if_small
 from askframe.sources.warehouse import Draft
 
-_MARKS = ("_chosen", "_deleted", "_cleared")
+_MARKS = ("_restricted", "_chosen", "_deleted", "_cleared")
 
 # A table, and the columns of it that some foreign key refers to.
 _Key = tuple[str, tuple[str, ...]]
@@ -72,8 +73,11 @@ class Deletion:
 
     @property
     def outcomes(self) -> DataFrame:
-        """Every row with its ``outcome``: 'deleted' as asked, 'cascaded', 'cleared' of a reference, or 'kept'."""
-        marks = zip(_MARKS, ("deleted", "cascaded", "cleared"))
+        """Every row with its ``outcome``.
+
+        That of a chosen row is 'restricted' or 'deleted'. Any other is 'cascaded', 'cleared' of a reference, or 'kept'.
+        """
+        marks = zip(_MARKS, ("restricted", "deleted", "cascaded", "cleared"))
         outcome = F.coalesce(*(F.when(F.col(mark), name) for mark, name in marks), F.lit("kept"))
         return self.marked.withColumn("outcome", outcome).drop(*_MARKS)
 
@@ -98,14 +102,20 @@ def cascade_deletes(
     Keys may form cycles, within a table or across several. The deleted values of a key are worked out again whenever
     those of a key above it have grown, until nothing grows. Without a cycle that is once each, and a table's reference
     to itself takes about log(depth) passes. Rows on a loop go together if any of them goes.
+
+    Under a restricting key each chosen row is judged alone, on the tables as given: it stays if its cascade would take
+    a row that such a key refers to, and the other chosen rows still go.
     """
     links = {name: [link for link in links.get(name, ()) if link.parent in tables] for name in tables}
     cascades = {name: [link for link in links[name] if link.on_delete == "cascade"] for name in tables}
+    needed = _needed_values(tables, links, cascades)
+    links = {name: [link for link in links[name] if link.on_delete != "restrict"] for name in tables}
     gone: dict[_Key, DataFrame] = {}
 
     def deletion(name: str, followed: Sequence[ForeignKey]) -> Deletion:
-        chosen = F.coalesce(conditions.get(name, F.lit(False)), F.lit(False))
-        rows = tables[name].withColumns(dict(zip(_MARKS, (chosen, chosen, F.lit(False)))))
+        chosen, stays = F.coalesce(conditions.get(name, F.lit(False)), F.lit(False)), F.col("_needed")
+        marks = dict(zip(_MARKS, (chosen & stays, chosen, chosen & ~stays, F.lit(False))))
+        rows = _mark_needed(tables[name], name, needed if name in conditions else {}).withColumns(marks).drop("_needed")
         for link in followed:
             rows = _follow(rows, link, gone[_referred(link)]) if _referred(link) in gone else rows
         return Deletion(rows)
@@ -119,13 +129,56 @@ def cascade_deletes(
         if size != sizes.get(key):
             for link in cascades[name]:
                 if size and _referred(link) == key:
-                    values, size = counted_snapshot(_with_subordinates(values, tables[name], link))
+                    values, size = counted_snapshot(_extended(values, tables[name], link, with_descendants))
             gone[key], sizes[key] = values, size
             stale |= {other for other in keys if key in map(_referred, cascades[other[0]])}
     # References are cleared last, since a cascading key may share their columns.
     return {name: deletion(name, sorted(links[name], key=lambda link: link.on_delete != "cascade")) for name in tables}
 
 
+def _needed_values(
+    tables: Mapping[str, DataFrame],
+    links: Mapping[str, Sequence[ForeignKey]],
+    cascades: Mapping[str, Sequence[ForeignKey]],
+) -> dict[_Key, DataFrame]:
+    """The values of each key that must stay: a restricting key names them, or a cascading one of a row that must.
+
+    This is the cascade in reverse, children first, so no chosen row is ever paired with the rows below it.
+    """
+    holders = [(name, link) for name in tables for link in links[name] if link.on_delete != "set null"]
+    restricted = [_referred(link) for _, link in holders if link.on_delete == "restrict"]
+    keys, stale = _parents_first(restricted, cascades), set(restricted)
+    needed, sizes = {}, {}
+
+    def named_by(child: str, link: ForeignKey) -> DataFrame:
+        is_direct = link.on_delete == "restrict"
+        rows = tables[child] if is_direct else _mark_needed(tables[child], child, needed).where("_needed")
+        return rows.where(~any_null(link.columns)).select(*link.columns).toDF(*link.parent_columns)
+
+    while stale:
+        stale.remove(key := max(stale, key=keys.index))
+        name, _ = key
+        named = union_all(named_by(child, link) for child, link in holders if _referred(link) == key)
+        values, size = counted_snapshot(named.distinct())
+        if size > sizes.get(key, 0):
+            for link in cascades[name]:
+                if _referred(link) == key:
+                    values, size = counted_snapshot(_extended(values, tables[name], link, with_ancestors))
+            needed[key], sizes[key] = values, size
+            stale |= set(map(_referred, cascades[name]))
+    return needed
+
+
+def _mark_needed(table: DataFrame, name: str, needed: Mapping[_Key, DataFrame]) -> DataFrame:
+    """A table with ``_needed``, which tells whether a row holds a needed value in any of its keys."""
+    rows = table.withColumn("_needed", F.lit(False))
+    for (owner, columns), values in needed.items():
+        if owner == name:
+            joined = rows.join(broadcast_if_small(values.withColumn("_named", F.lit(True))), list(columns), "left")
+            rows = joined.withColumn("_needed", F.coalesce("_named", "_needed")).select(*rows.columns)
+    return rows
+
+
 def _referred(link: ForeignKey) -> _Key:
     return link.parent, link.parent_columns
 
@@ -146,8 +199,10 @@ def _parents_first(keys: Sequence[_Key], cascades: Mapping[str, Sequence[Foreign
     return order
 
 
-def _with_subordinates(gone_keys: DataFrame, table: DataFrame, link: ForeignKey) -> DataFrame:
-    """Some keys of a table that refers to itself, and those of the rows below them.
+def _extended(
+    keys: DataFrame, table: DataFrame, link: ForeignKey, search: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Some keys of a table that refers to itself, and those that a ``search`` finds below or above them.
 
     Of rows that share a key only one is followed here; the caller's next pass finds what the others add.
     """
@@ -157,7 +212,7 @@ def _with_subordinates(gone_keys: DataFrame, table: DataFrame, link: ForeignKey)
 
     node, linked = as_key(link.parent_columns).alias("node"), table.where(~any_null(link.parent_columns + link.columns))
     parents = linked.select(node, as_key(link.columns).alias("parent")).dropDuplicates(["node"])
-    return with_descendants(gone_keys.select(node), parents).select("node.*")
+    return search(keys.select(node), parents).select("node.*")
 
 
 def _follow(rows: DataFrame, link: ForeignKey, gone_keys: DataFrame) -> DataFrame:

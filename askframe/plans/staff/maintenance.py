@@ -38,3 +38,21 @@ def cascade_staff_deletes(
             return deletion.outcomes.select("employee_id", "outcome").join(stored, "employee_id", "left")
 
         return union_labelled(dict(zip(rules, map_concurrently(spark, apply, rules))), "rule")
+
+
+def restrict_staff_deletes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Delete the inactive employees and all below them, except where that would drop a pending leave request.
+
+    Such a request restricts the deletion of its employee, and so of everyone above them, at any depth and round loops.
+    Those who stay are stored as ``employees``. Returns each given employee's ``outcome``.
+    """
+    employees = read_table(spark, data_dir, "employees")
+    pending = employees.select("employee_id", F.inline("time_off")).where(F.col("status") == "Pending")
+    links = {
+        "employees": [ForeignKey(("manager_id",), "employees", ("employee_id",), "cascade")],
+        "pending": [ForeignKey(("employee_id",), "employees", ("employee_id",), "restrict")],
+    }
+    tables, inactive = {"employees": employees, "pending": pending}, {"employees": ~F.col("is_active")}
+    deletion = cascade_deletes(tables, inactive, links)["employees"]
+    Warehouse(spark, target).replace("employees", deletion.remaining)
+    return deletion.outcomes.select("employee_id", "outcome")

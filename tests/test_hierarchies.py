@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from askframe.operators import closure
-from askframe.operators.closure import transitive_closure, walk_from
+from askframe.operators.closure import transitive_closure, walk_from, with_ancestors
 from askframe.operators.constraints import ForeignKey
 from askframe.operators.mutations import cascade_deletes
-from askframe.plans.staff.maintenance import cascade_staff_deletes, delete_employees
+from askframe.plans.staff.maintenance import cascade_staff_deletes, delete_employees, restrict_staff_deletes
 from askframe.plans.staff.reports import manager_teams
 from askframe.sources.scratch import counted_snapshot
 from askframe.sources.tables import read_table
@@ -134,3 +134,72 @@ def test_a_table_may_refer_to_itself_by_several_columns(spark):
     link = ForeignKey(("in_kind", "in_no"), "parts", ("kind", "no"))
     deletion = cascade_deletes(parts, {"parts": F.isnull("in_kind")}, {"parts": [link]})["parts"]
     assert rows_of(deletion.remaining) == rows[3:]
+
+
+def test_a_pending_request_saves_everyone_above_it(spark, tmp_path, warehouse):
+    staff = {
+        1: (None, False, None, "restricted"),
+        2: (1, True, "Approved", "kept"),
+        3: (2, True, "Pending", "kept"),
+        4: (1, False, "Approved", "deleted"),
+        5: (4, None, None, "cascaded"),
+        6: (7, False, None, "restricted"),
+        7: (6, False, "Pending", "restricted"),
+        8: (7, False, None, "deleted"),
+        9: (99, False, "Pending", "restricted"),
+    }
+    rows = [
+        {"employee_id": key, "manager_id": manager, "is_active": is_active, "time_off": status and [{"status": status}]}
+        for key, (manager, is_active, status, _) in staff.items()
+    ]
+    write_table(tmp_path, "employees", rows)
+    found = restrict_staff_deletes(spark, str(tmp_path), warehouse.root)
+    assert rows_of(found) == [(key, row[-1]) for key, row in staff.items()]
+    assert warehouse.read("employees").dtypes == read_table(spark, str(tmp_path), "employees").dtypes
+    assert rows_of(warehouse.read("employees"), "employee_id") == [(1,), (2,), (3,), (6,), (7,), (9,)]
+
+
+def test_the_ancestors_of_a_long_chain_take_few_passes(spark, stored_counts):
+    chain = spark.range(1, 100).selectExpr("id AS node", "id - 1 AS parent")
+    assert rows_of(with_ancestors(spark.range(40, 41).toDF("node"), chain)) == list(zip(range(41)))
+    assert stored_counts == [1, 2, 4, 8, 16, 9, 0]
+
+
+def test_restricted_deletes_equal_trying_each_row_alone(spark):
+    draw = random.Random(3)
+    people = [(key, *(draw.choice([None, draw.randrange(count)]) for count in (42, 13))) for key in [*range(40), 4, 5]]
+    units = [(key, draw.randrange(40)) for key in range(12)]
+    loans = [draw.randrange(40) for _ in range(4)] * 2 + [None, 99]
+    tables = {
+        "people": frame(spark, people, "id int, boss int, unit int"),
+        "units": frame(spark, units, "id int, head int"),
+        "loans": frame(spark, zip(loans), "debtor int"),
+    }
+    links = {
+        "people": [ForeignKey(("boss",), "people", ("id",)), ForeignKey(("unit",), "units", ("id",))],
+        "units": [ForeignKey(("head",), "people", ("id",))],
+        "loans": [ForeignKey(("debtor",), "people", ("id",), "restrict")],
+    }
+    deletions = cascade_deletes(tables, {"people": F.col("id") % 3 > 0}, links)
+
+    def taken_with(first):
+        left = {first}
+        for _ in people:
+            closed = {key for key, head in units if head in left}
+            left |= {key for key, boss, unit in people if boss in left or unit in closed}
+        return left
+
+    trials = {key: taken_with(key) for key in range(40) if key % 3}
+    refused = {key for key, taken in trials.items() if taken & set(loans)}
+    left = set().union(*(taken for key, taken in trials.items() if key not in refused))
+    assert refused - set(loans) and left - set(trials)
+    outcomes = rows_of(deletions["people"].outcomes, "id", "outcome")
+    assert {key for key, outcome in outcomes if outcome == "restricted"} == refused
+    assert {key for key, outcome in outcomes if outcome in ("deleted", "cascaded")} == left
+    assert rows_of(deletions["units"].remaining) == [(key, head) for key, head in units if head not in left]
+    assert rows_of(deletions["loans"].remaining) == rows_of(tables["loans"])
+
+
+def test_an_unknown_rule_is_refused():
+    with pytest.raises(ValueError, match="no action"):
+        ForeignKey(("boss",), "people", ("id",), "no action")
