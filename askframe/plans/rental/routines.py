@@ -1,4 +1,4 @@
-"""The stock and balance routines of a rental domain, over its tables ``rentals``, ``film_copies`` and ``films``."""
+"""The stock, balance and reward routines of a rental domain, over ``rentals``, ``film_copies`` and ``films``."""
 
 from __future__ import annotations
 
@@ -32,6 +32,23 @@ _BALANCE = f"""
     ) ledger
     WHERE ~ledger.customer_id = ~of_customer AND ledger.booked_at <= at_time"""
 
+# Arguments are compared only with finished monthly totals, so any number of calls share one pass over the payments.
+_REWARDS = """
+    SELECT customer_id, contact.customer_name, contact.customer_email, payment_count, total_paid
+    FROM (
+        SELECT r.customer_id, trunc(payment.payment_date, 'MONTH') AS paid_in,
+               count(*) AS payment_count, sum(payment.amount) AS total_paid
+        FROM rentals r LATERAL VIEW explode(r.payments) AS payment
+        GROUP BY ALL
+    ) JOIN (
+        SELECT customer_id, max_by(struct(customer_name, customer_email), rental_id) AS contact
+        FROM rentals
+        GROUP BY customer_id
+    ) USING (customer_id)
+    WHERE paid_in = add_months(trunc(as_of, 'MONTH'), -3)
+      AND payment_count > if(min_payments <= 0, raise_error('min_payments must be greater than zero'), min_payments)
+      AND total_paid > if(min_amount <= 0, raise_error('min_amount must be greater than zero'), min_amount)"""
+
 RENTAL_ROUTINES = (
     Routine(
         "inventory_in_stock",
@@ -74,6 +91,15 @@ RENTAL_ROUTINES = (
         RENTAL_TABLES,
         _BALANCE,
     ),
+    Routine(
+        "rewards_report",
+        "min_payments BIGINT, min_amount DECIMAL(38, 2), as_of DATE",
+        "TABLE (customer_id BIGINT, customer_name STRING, customer_email STRING, payment_count BIGINT,"
+        " total_paid DECIMAL(38, 2))",
+        "the customers whose payments in the month three months before a day exceed both thresholds, each above zero.",
+        ("rentals",),
+        _REWARDS,
+    ),
 )
 
 OPEN_RENTAL_REVIEW = """
@@ -84,6 +110,11 @@ OPEN_RENTAL_REVIEW = """
     FROM rentals r JOIN film_copies c ON c.inventory_id = r.inventory_id
     WHERE r.return_date IS NULL"""
 
+REWARDS_OF_EVERY_MONTH = """
+    SELECT report_month, rewarded.*
+    FROM (SELECT DISTINCT add_months(trunc(rental_date, 'MONTH'), 3) AS report_month FROM rentals),
+         LATERAL rewards_report(1, 5.00, report_month) rewarded"""
+
 
 def rental_sandbox(spark: SparkSession, data_dir: str) -> Sandbox:
     """A sandbox whose statements can read the rental tables and call the rental routines."""
@@ -96,3 +127,8 @@ def call_rental_routines(spark: SparkSession, data_dir: str, statement: str = OP
     That review gives each its copy's holder, its film's copies at that store, and the customer's balance at month end.
     """
     return rental_sandbox(spark, data_dir).select(statement, max_rows=None)
+
+
+def monthly_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rewards report on every month that has rentals, by a lateral call of the routine, as due three months on."""
+    return call_rental_routines(spark, data_dir, REWARDS_OF_EVERY_MONTH)
