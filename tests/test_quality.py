@@ -1,5 +1,6 @@
 import bisect
 import math
+import re
 from collections import defaultdict
 from datetime import datetime
 
@@ -7,12 +8,12 @@ import pytest
 
 from askframe.agent.discovery import check_declared_schemas, discover_schema_text, with_discovered_schemas
 from askframe.agent.domains import prompt_texts
-from askframe.operators.profiling import small_value_sets
+from askframe.operators.profiling import column_profile, small_value_sets
 from askframe.plans.banking.reports import approx_amount_quantiles
 from askframe.plans.quality.checks import ROW_RULES, check_row_rules, verify_row_counts
 from askframe.plans.quality.profiles import BANK_TABLES, LARGEST_TABLES, approx_distinct_counts, profile_columns
 from askframe.sources.tables import read_table
-from tests.support import rows_of, run_sql, sample_dir, write_table
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, sample_dir, write_table
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -41,6 +42,25 @@ def test_profiles_agree_with_plain_python(spark, data_dir):
     assert rows_of(profile.where("column_name = 'amount'"), "ordinal", "data_type") == [(6, "decimal(18,2)")]
 
 
+def test_a_large_table_is_profiled_column_by_column_without_sorting_its_values(spark, tmp_path):
+    spark.range(2_100_000).selectExpr("id", "string(nullif(id % 12, 0)) AS label").write.parquet(str(tmp_path / "t"))
+    profile = column_profile(spark.read.parquet(str(tmp_path / "t")))
+    plan = plan_of(profile)
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["id:bigint", "label:string"]
+    assert not re.search(r"\) Sort\nInput .*\b_0#", plan)
+    assert rows_of(profile) == [
+        ("id", 1, "bigint", 2_100_000, 0, 2_100_000, "0", "2099999"),
+        ("label", 2, "string", 2_100_000, 175_000, 11, "1", "9"),
+    ]
+
+
+@pytest.mark.parametrize("columns_at_once", [1, 3])
+def test_a_profile_is_the_same_however_many_columns_share_a_scan(spark, awkward_dir, empty_dir, columns_at_once):
+    for folder, name in [(awkward_dir, "bank_accounts"), (awkward_dir, "fraud_alerts"), (empty_dir, "fraud_alerts")]:
+        table = read_table(spark, folder, name)
+        assert_same_rows(column_profile(table, columns_at_once * table.count()), column_profile(table))
+
+
 def test_distinct_estimates_are_close(spark, data_dir):
     columns = columns_of(data_dir, LARGEST_TABLES)
     estimates = approx_distinct_counts(spark, data_dir).collect()
