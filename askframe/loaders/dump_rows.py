@@ -17,6 +17,8 @@ INSERT = rf"(?i)\AINSERT\s++INTO\s++{QUALIFIED}(?:\(([^)]*+)\))?\s*+VALUES\s*+"
 COPY = rf"(?i)\ACOPY\s++{QUALIFIED}(?:\(([^)]*+)\))?\s*+FROM\s++stdin\s*+;"
 
 _ROW = rf"\(\s*+{LITERAL}(?:\s*+,\s*+{LITERAL})*+\s*+\)"
+_NEXT_ROW = rf"\G(?:\A|(?!\A)\s*+,\s*+){_ROW}"
+_NEXT_LITERAL = rf"\G[\s,(]*+({LITERAL})"
 
 # The letters that stand for control characters after a backslash in a COPY block.
 _ESCAPES = {"b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"}
@@ -33,17 +35,18 @@ def with_values(statements: DataFrame) -> DataFrame:
     tuples = F.regexp_replace(code, INSERT, "")
     lines = F.regexp_replace(code, rf"\A[^\n]*+|\r?{COPY_END}|\r(?=\n|\z)", "")
     bodies, body = compute_once(statements, "body", F.when(is_insert, tuples).when(is_copy, lines)), F.col("body")
+    bodies = compute_once(bodies, "tuples", F.when(is_insert, F.regexp_extract_all(body, F.lit(_NEXT_ROW), 0)))
 
     def literals(row: Column) -> Column:
-        return F.transform(F.regexp_extract_all(row, F.lit(LITERAL), 0), _literal_value)
+        return F.transform(F.regexp_extract_all(row, F.lit(_NEXT_LITERAL), 1), _literal_value)
 
     def fields(line: Column) -> Column:
         plain = F.split(line, "\t")
         return F.when(line.contains("\\"), F.transform(plain, _field_value)).otherwise(plain)
 
-    inserted = F.transform(F.regexp_extract_all(body, F.lit(_ROW), 0), literals)
+    inserted = F.transform("tuples", literals)
     copied = F.transform(F.regexp_extract_all(body, F.lit(r"\n([^\n]*+)"), 1), fields)
-    has_other_values = is_insert & ~body.rlike(rf"\A{_ROW}(?:\s*+,\s*+{_ROW})*+\z")
+    has_other_values = is_insert & ((body == "") | (F.array_join("tuples", "") != body))
     problem = F.when(has_other_values, "the values are not rows of literals")
     return bodies.withColumns(
         {
@@ -51,7 +54,7 @@ def with_values(statements: DataFrame) -> DataFrame:
             "rows": F.when(is_insert, inserted).when(is_copy, copied),
             PROBLEM: problem.when(is_copy & body.rlike(_NUMERIC_ESCAPE), "numeric escapes are not supported"),
         }
-    ).drop("body")
+    ).drop("body", "tuples")
 
 
 def typed_rows(statements: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:

@@ -3,13 +3,14 @@
 A semicolon ends a statement unless it stands in a quote, a comment or the rows of a COPY block, and whether it does
 depends on all text before it. So files are first cut into chunks of whole lines. Each chunk tells what it would leave
 open, for everything that might be open at its start; following these answers through a file, without its text, gives
-each chunk's true start.
+each chunk's true start. A chunk is split only once, as if nothing were open: from any other start, reading mostly falls
+in step with that split after a statement or two.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,13 @@ COPY_END = r"\n\\\.\r?(?=\n|\z)"
 
 # What may be open at the end of a line: nothing, one of four kinds of quote, a comment, or a COPY block.
 _ANY_BLOCK = "COPY any FROM stdin;"
-_MARKS = ["", "'", '"', "`", "$$", "/*", _ANY_BLOCK]
+_NEEDED_TO_CLOSE = {"'": "'", '"': '"', "`": "`", "$$": "$", "/*": "*/", _ANY_BLOCK: "\n\\."}
+_MARKS = ["", *_NEEDED_TO_CLOSE]
 _IN_STATEMENT = " "
 
+# A reading that is out of step with a chunk's split after this many statements goes on to the end of the chunk.
+_STATEMENTS_TO_FALL_IN = 8
+
 # A quote is stray if its text would run over the start of another statement, and doesn't stand as a value does.
 _TEXT = r"'(?:[^']++|'')*+'"
 _JAMMED = r"[^\s,;:)]"
@@ -62,18 +67,19 @@ def read_statements(
     or block that is never closed, or of a statement of over ``max_chars``. A single line must fit in memory.
     """
     usual = F.regexp_extract_all("text", F.lit(rf"(?s)\G{_STATEMENT}"), 0)
-    chunks = compute_once(
-        _chunks(spark, path, chunk_chars), "sizes", F.transform(usual, lambda each: F.octet_length(each))
-    )
+    chunks = compute_once(_chunks(spark, path, chunk_chars), "statements", usual)
+    tail_start = F.aggregate("statements", F.lit(1), lambda start, each: start + F.octet_length(each))
+    chunks = compute_once(chunks, "tail", F.substr(F.col("text").cast("binary"), tail_start).cast("string"))
+    rests = F.zip_with(F.lit(_MARKS), F.lit(["", *_NEEDED_TO_CLOSE.values()]), _rest)
     chunks = chunks.withColumns(
         {
-            "outcomes": F.transform(F.transform(F.lit(_MARKS), _rest), _outcome),
+            "outcomes": F.transform(rests, _outcome),
             "closes_badly": F.concat(F.lit("'"), "text").rlike(rf"\A{_TEXT}{_JAMMED}"),
             "size": F.octet_length("text"),
         }
     )
-    chunks = snapshot(chunks)
-    starts = broadcast_if_small(snapshot(_true_starts(chunks.drop("text"), max_chars)))
+    chunks = snapshot(chunks.drop("text"))
+    starts = broadcast_if_small(snapshot(_true_starts(chunks.drop("statements", "tail"), max_chars)))
     chunks = chunks.join(starts, ["file", "chunk"])
 
     has_parts = _is_joined(F.col("open_before")) | _is_joined(F.col("open_after"))
@@ -104,24 +110,42 @@ def _chunks(spark: SparkSession, path: str, chunk_chars: int) -> DataFrame:
     return lines.mapInArrow(gather, "file string, chunk array<bigint>, text string")
 
 
-def _rest(mark: Column) -> Column:
+def _rest(mark: Column, needed: Column) -> Column:
     """What is left of a chunk after the statements that end in it, behind a semicolon if any does.
 
-    ``sizes`` are those of its statements if nothing is open. Under any other mark, the first one mostly ends where one
-    of these does, and the chunk need not be read again.
+    If nothing is open, the chunk consists of its ``statements`` and its ``tail``. If it lacks what is ``needed`` to
+    close the mark, the mark alone stands for it.
     """
+    marked, usual = F.concat(mark, "text"), F.concat(F.lit(";"), "tail")
+
+    def rest_if_in_step(statements: int) -> Column:
+        read = F.regexp_extract(marked, rf"(?s)\A(?:{_STATEMENT}){{1,{statements}}}+", 0)
+        end = F.octet_length(read) - F.octet_length(mark)
+        return _using(end, lambda end: F.when(end <= 0, marked).when(_statements_before(end).isNotNull(), usual))
+
+    return F.coalesce(
+        F.when(mark == "", F.when(F.size("statements") > 0, usual).otherwise(marked)),
+        F.when(~F.contains("text", needed), mark),
+        rest_if_in_step(1),
+        rest_if_in_step(_STATEMENTS_TO_FALL_IN),
+        F.regexp_replace(marked, rf"(?s)\A(?:{_STATEMENT})++", ";"),
+    )
+
 
-    def end_from(least: Column) -> Column:
-        return F.aggregate("sizes", F.lit(0), lambda end, size: F.when(end < least, end + size).otherwise(end))
+def _statements_before(end: Column) -> Column:
+    """How many of a chunk's ``statements`` make up its first ``end`` bytes; null if none ends just there."""
 
-    def rest_after(first_end: Column) -> Column:
-        usual = F.substr(F.col("text").cast("binary"), end_from(F.octet_length("text")) + 1).cast("string")
-        falls_in = F.when(first_end <= 0, marked).when(end_from(first_end) == first_end, F.concat(F.lit(";"), usual))
-        return falls_in.otherwise(F.regexp_replace(marked, rf"(?s)\A(?:{_STATEMENT})++", ";"))
+    def step(read: Column, statement: Column) -> Column:
+        further = F.struct((read.bytes + F.octet_length(statement)).alias("bytes"), (read.number + 1).alias("number"))
+        return F.when(read.bytes < end, further).otherwise(read)
 
-    marked = F.concat(mark, "text")
-    first = F.regexp_extract(marked, rf"(?s)\A{_STATEMENT}", 0)
-    return F.transform(F.array(F.octet_length(first) - F.octet_length(mark)), rest_after)[0]
+    nothing = F.struct(F.lit(0).alias("bytes"), F.lit(0).alias("number"))
+    return F.aggregate("statements", nothing, step, lambda read: F.when(read.bytes == end, read.number))
+
+
+def _using(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate an expression once for all its uses in another, and only where that one is needed."""
+    return F.transform(F.array(costly), use)[0]
 
 
 def _outcome(rest: Column) -> Column:
@@ -167,11 +191,25 @@ def _is_joined(mark: Column) -> Column:
 def _pieces(chunks: DataFrame) -> DataFrame:
     """The statements of each chunk. Its first and last may belong to longer ones, and then share their place."""
     before, after = F.col("open_before"), F.col("open_after")
-    hopeful, final = (
-        F.regexp_extract_all(F.concat(before, "text"), F.lit(rf"(?s)\G(?:{statement}|.+)"), 0)
-        for statement in (_STATEMENT, _FINAL_STATEMENT)
-    )
-    split = compute_once(chunks, "pieces", F.when(after == "'", hopeful).otherwise(final))
+
+    def split_up(text: Column) -> Column:
+        hopeful, final = (
+            F.regexp_extract_all(text, F.lit(rf"(?s)\G(?:{statement}|.+)"), 0)
+            for statement in (_STATEMENT, _FINAL_STATEMENT)
+        )
+        return F.when(after == "'", hopeful).otherwise(final)
+
+    def if_in_step(first: Column) -> Column:
+        replaced = _using(F.octet_length(first) - F.octet_length(before), _statements_before)
+        return F.concat(F.array(first), F.slice("statements", replaced + 1, F.size("statements")))
+
+    marked = F.concat(before, F.array_join("statements", ""), "tail")
+    resumed = _using(F.regexp_extract(marked, rf"(?s)\A{_STATEMENT}", 0), if_in_step)
+    known = F.when(before == "", F.col("statements")).otherwise(resumed)
+    # The semicolon stands in for the statement before the tail, which thus doesn't begin a line.
+    of_tail = F.filter(split_up(F.concat(F.lit(";"), "tail")), lambda _, at: at > 0)
+    reused = F.when(F.size("statements") > 0, F.concat(known, of_tail))
+    split = compute_once(chunks, "pieces", F.coalesce(reused, split_up(marked)))
     pieces = split.withColumn("last", F.size("pieces") - 1).select("*", F.posexplode("pieces"))
     is_last = F.col("pos") == F.col("last")
     continues, goes_on = (F.col("pos") == 0) & (before != ""), is_last & (after != "")

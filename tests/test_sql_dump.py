@@ -1,6 +1,7 @@
 """The scripts here, broken statements included, are made up for the tests."""
 
 import random
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 
 from askframe.loaders.sql_dump import load_sql_scripts
 from askframe.sources.sql_scripts import read_statements
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 SCHEMA_SCRIPT = """
 -- It's the schema; nothing more
@@ -50,6 +51,18 @@ def test_statements_are_found_wherever_a_file_is_cut(spark, tmp_path, chunk_char
     assert [row.text for row in found] == statements
 
 
+@pytest.mark.parametrize("out_of_step", [0, 3, 20])
+def test_statements_are_read_back_as_stored_unless_their_chunk_began_in_a_comment(spark, tmp_path, out_of_step):
+    # Read from its second line, the comment opens a quoted name that hides the ends of the next statements.
+    hidden = ["\nSELECT 2;"] * out_of_step
+    statements = [f"\nSELECT 1 /*\n{' ' * 400}; ` */;", *hidden, "\nSELECT 3 /* ` */;", "\nSELECT 'é';"] * 5
+    (tmp_path / "script.sql").write_bytes("".join(statements).encode())
+    found = read_statements(spark, str(tmp_path), chunk_chars=400)
+    scans = " ".join(re.findall(r"ReadSchema: (.*)", plan_of(found)))
+    assert "statements:array<string>" in scans and "text:string" not in scans
+    assert [row.text for row in found.orderBy("place").collect()] == statements
+
+
 def test_sound_statements_load_whole_and_the_others_are_set_aside(spark, tmp_path, warehouse):
     (scripts := tmp_path / "scripts").mkdir()
     (scripts / "data.sql").write_text(DATA_SCRIPT, encoding="utf-8")
@@ -90,6 +103,14 @@ def load(spark, tmp_path, warehouse, script, chunk_chars=100_000):
     return report, [row.problem for row in failed.orderBy("place").collect()]
 
 
+def test_values_must_be_rows_with_one_comma_between_them(spark, tmp_path, warehouse):
+    values = ["( 1 ) ,\n(2),(3)", "", ", (4)", "(5),", "(6) (7)", "(8),, (9)", "((10))", "(11), (1 + 1), (12)"]
+    script = "CREATE TABLE t (id INT);" + "".join(f"INSERT INTO t VALUES {each};" for each in values)
+    _, problems = load(spark, tmp_path, warehouse, script)
+    assert rows_of(warehouse.read("t")) == [(1,), (2,), (3,)]
+    assert problems == ["the values are not rows of literals"] * 7
+
+
 def test_columns_may_be_named_like_constraints(spark, tmp_path, warehouse):
     columns = "key TEXT, index VARCHAR(9), check INT, fulltext NVARCHAR(MAX), date DATE"
     rules = "KEY date (date), INDEX (key(5)), UNIQUE KEY `k` USING BTREE (key), CHECK (1 < 2), PRIMARY KEY (key)"
